@@ -1,0 +1,136 @@
+"""Each user's pages, arranged so that similar pages are found without pairing all of them.
+
+The score of a neighbor for a page is the sum, over shared users, of the page's `weight` times the
+neighbor's `unit` weight (its weight over the length of its vector). Users come in two kinds:
+
+* A *narrow* user has at most `head` pages, and so adds at most `head` terms per cell.
+* A *broad* user has more. Their pages are sorted by unit weight into blocks that double in size,
+  and are paired only where an upper bound on the score says that the pair may matter.
+
+The bound is that of L2-norm pruning (Anastasiu and Karypis, "L2AP", ICDE 2014). Take the broad
+users in the order of their page counts. If u is the first one that two pages share, then by the
+Cauchy-Schwarz inequality all their broad users together add at most
+
+    weight(page, u) * unit(neighbor, u) + rest(page, u) * unit_rest(neighbor, u)
+
+where `rest` is the length of the part of a page's vector that does not come before u.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from placekin.functions.weights import is_kept
+from placekin.operators.joins import lookup
+from placekin.operators.staging import stage
+
+HEAD = 32
+
+# A user with more pages than this is sorted in several independent strands.
+STRAND_PAGES = 32_768
+
+# Scores are compared at 12 decimals, so that the order of a sum cannot decide a rank.
+GRADES_PER_UNIT = "1e12"
+
+# Widens every upper bound by more than its rounding error.
+SAFETY = "(1 + 1e-12)"
+
+BLOCK = ["user_key", "strand", "level"]
+
+
+def grade(score: str) -> str:
+    """SQL for a score at the resolution at which it is ranked."""
+    return f"rint(({score}) * {GRADES_PER_UNIT})"
+
+
+def broad_bound(cell: str, other: str) -> str:
+    """SQL for the bound above, between a cell and another cell or the summary of a block."""
+    return f"({cell}.weight * {other}.unit + {cell}.rest * {other}.unit_rest) * {SAFETY}"
+
+
+def build_postings(
+    weights: DataFrame, page_columns: DataFrame | None = None, head: int = HEAD
+) -> DataFrame:
+    """Stage one row per cell of (page, user_key, df, weight) that can link two pages.
+
+    Weights that vanish as 32-bit floats count towards `length` only. Besides the terms above, each
+    row has its block (level 0 holds the user's `head` best pages), the page's number of `users`
+    and `broad_users`, the `broad_length` of its vector, and the columns of `page_columns`.
+    """
+    tiered = weights.withColumn("kept", is_kept("weight")).selectExpr(
+        "page", "user_key", "df", "weight", "kept", f"if(kept and df > {head}, df, 0) as tier"
+    )
+    profiles = _page_profiles(tiered)
+    if page_columns is not None:
+        profiles = profiles.join(page_columns, "page", "left")
+    cells = lookup(tiered.where("kept and df > 1"), profiles, ["page", "tier"]).selectExpr(
+        "* except (df, kept, tier, tier_squares, later_squares)",
+        "tier > 0 as broad",
+        "weight / length as unit",
+        "if(tier > 0, sqrt(greatest(tier_squares - weight * weight, 0) + later_squares), 0) as rest",
+        f"int(pmod(xxhash64(page), df div {STRAND_PAGES} + 1)) as strand",
+    )
+    # Where scores round to zero the lowest page numbers win, so those go first.
+    order = f"if({grade('weight * unit')} > 0, unit, 0) desc, page"
+    depth = f"row_number() over (partition by user_key, strand order by {order}) - 1"
+    level = f"if(depth < {head}, least(strand, 1), int(log2(depth div {head})) + 1)"
+    return stage(
+        cells.withColumn("depth", F.expr(depth)).selectExpr(
+            "* except (depth)", "rest / length as unit_rest", f"{level} as level"
+        ),
+        "postings",
+    )
+
+
+def _page_profiles(tiered: DataFrame) -> DataFrame:
+    """Lengths of the parts of each page's vector, per page and tier.
+
+    A tier is all broad users with one page count; tier 0 is everyone else. The windows therefore
+    see at most one row per distinct page count, however many users a page has.
+    """
+    tiers = tiered.groupBy("page", "tier").agg(
+        F.expr("sum(weight * weight) as tier_squares"), F.expr("count(*) as members")
+    )
+    ordered = "partition by page order by tier desc rows between unbounded preceding and"
+    whole = f"over ({ordered} unbounded following)"
+    return tiers.selectExpr(
+        "page",
+        "tier",
+        "tier_squares",
+        f"coalesce(sum(tier_squares) over ({ordered} 1 preceding), 0) as later_squares",
+        f"sqrt(sum(tier_squares) {whole}) as length",
+        f"sqrt(sum(if(tier > 0, tier_squares, 0)) {whole}) as broad_length",
+        f"sum(members) {whole} as users",
+        f"sum(if(tier > 0, members, 0)) {whole} as broad_users",
+    )
+
+
+def block_summaries(cells: DataFrame) -> DataFrame:
+    """Per block, its size and the most favourable value that any of its pages has in a column."""
+    return cells.groupBy(*BLOCK).agg(
+        F.expr("max(unit) as unit"),
+        F.expr("max(unit_rest) as unit_rest"),
+        F.expr("min(page) as page"),
+        F.expr("count(*) as size"),
+    )
+
+
+def complete_scores(pairs: DataFrame, postings: DataFrame, *carried: str) -> DataFrame:
+    """Add the broad users' terms to chosen pairs, giving (page, neighbor, *carried, score).
+
+    Each pair comes once, with `narrow_score`, the sum over its narrow users. The broad users of one
+    page are looked up on the other; `from_neighbor` says that the neighbor has fewer, so a hot page
+    is never spelled out for each of its many partners.
+    """
+    broad = postings.where("broad")
+    listed = broad.selectExpr("page as lean", "user_key", "weight as lean_weight", "unit as lean_unit")
+    probed = broad.selectExpr("page as rich", "user_key", "weight as rich_weight", "unit as rich_unit")
+    sided = pairs.selectExpr(
+        "*", "if(from_neighbor, neighbor, page) as lean", "if(from_neighbor, page, neighbor) as rich"
+    )
+    term = "if(from_neighbor, rich_weight * lean_unit, lean_weight * rich_unit)"
+    return (
+        sided.join(listed, "lean", "left")
+        .join(probed, ["rich", "user_key"], "left")
+        .groupBy("page", "neighbor", *carried)
+        .agg(F.expr(f"max(narrow_score) + coalesce(sum({term}), 0) as score"))
+    )

@@ -1,0 +1,193 @@
+"""The exact best neighbors of every page, by branch and bound over the users' postings.
+
+1. Every cell meets the head of its user's pages. That settles all terms of narrow users, and
+   gives each page a first list with true scores.
+2. The last entry of a list is the bar for any other neighbor. A cell of a broad user visits only
+   the blocks whose bound clears that bar, and only the pages that clear it themselves are scored.
+3. If the bars are still too low to rule out much, the shallow blocks go first and raise them.
+
+No pair is left out for being one too many; what is skipped provably cannot enter a list.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from placekin.functions.geo import chord, squared_chord_sql, unit_vector
+from placekin.functions.literals import double, double_array
+from placekin.operators.postings import (
+    BLOCK,
+    HEAD,
+    SAFETY,
+    block_summaries,
+    broad_bound,
+    build_postings,
+    complete_scores,
+    grade,
+)
+from placekin.operators.ranking import top_per_group
+from placekin.operators.staging import stage
+
+# The candidates of a page are sifted in one slice for every so many of its users.
+USERS_PER_SLICE = 4096
+
+# One pass tests at most this many pages per cell of a broad user, on average, before the bars are
+# raised. It decides the number of passes, never the result.
+VISITS_PER_CELL = 256
+
+
+def top_neighbors(
+    weights: DataFrame,
+    limit: int,
+    min_kms: Sequence[float] = (0.0,),
+    places: DataFrame | None = None,
+    head: int = HEAD,
+    visits_per_cell: int = VISITS_PER_CELL,
+) -> DataFrame:
+    """One list per page and least distance: (min_km, page, rank, neighbor, score).
+
+    `weights` has (page, user_key, df, weight); `places` has (page, lat, lng) and is needed for any
+    distance above 0. A score is the dot product over the neighbor's length alone, which ranks as
+    the cosine does. Pairs at an unknown distance may enter every list. Ties go to the lower page.
+    """
+    min_kms = sorted(set(min_kms))
+    vectors = places.select("page", *unit_vector()) if min_kms[-1] > 0 else None
+    postings = build_postings(weights, vectors, head)
+    zone = _zone(min_kms)
+
+    shortlist = _shortlist(_head_pairs(postings, zone), limit)
+    lists = _best(_enter_lists(complete_scores(shortlist, postings, "zone")), limit)
+    level = 1
+    while level is not None:
+        lists = stage(lists, "lists")
+        visits = _block_visits(postings, lists, limit, len(min_kms), level)
+        load = dict(visits.groupBy("level").agg(F.sum("size")).collect())
+        if not load:
+            break
+        level = _first_level_beyond(load, visits_per_cell * postings.where("broad").count())
+        if level is not None:
+            visits = visits.where(f"level < {level}")
+        scored = complete_scores(_challengers(visits, postings, zone), postings, "zone")
+        # A challenger comes without its narrow users. If it has any, the first step knew it: it is
+        # either listed with its full score, which the maximum keeps, or already beaten.
+        merged = lists.drop("rank").unionByName(_enter_lists(scored))
+        lists = _best(
+            merged.groupBy("zone", "page", "neighbor").agg(F.expr("max(score) as score")), limit
+        )
+    return lists.selectExpr(
+        f"{double_array(min_kms)}[zone] as min_km", "page", "rank", "neighbor", "score"
+    )
+
+
+def _zone(min_kms: Sequence[float]) -> str:
+    """SQL for the index of the greatest distance that the pages `a` and `b` keep, or -1."""
+    apart = squared_chord_sql("a.", "b.")
+    too_close = [
+        f"when {apart} < {double(chord(km) ** 2)} then {index - 1}"
+        for index, km in enumerate(min_kms)
+        if km > 0
+    ]
+    return f"case {' '.join(too_close)} else {len(min_kms) - 1} end" if too_close else "0"
+
+
+def _head_pairs(postings: DataFrame, zone: str) -> DataFrame:
+    """The pairs that meet in the head of a user, with a lower and an upper bound on their score."""
+    terms = (
+        postings.alias("a")
+        .join(postings.where("level = 0").alias("b"), "user_key")
+        .where("a.page != b.page")
+        .selectExpr(
+            "a.page",
+            "b.page as neighbor",
+            f"{zone} as zone",
+            f"int(pmod(hash(b.page), a.users div {USERS_PER_SLICE} + 1)) as slice",
+            "b.broad_users < a.broad_users as from_neighbor",
+            "a.broad",
+            "a.weight * b.unit as term",
+            "a.broad_length * b.broad_length / b.length as broad_limit",
+        )
+        .where("zone >= 0")
+    )
+    return terms.groupBy("page", "neighbor", "zone", "slice", "from_neighbor").agg(
+        F.expr("sum(if(broad, 0, term)) as narrow_score"),
+        F.expr("sum(term) as at_least"),
+        F.expr("max(broad_limit) as broad_limit"),
+    )
+
+
+def _shortlist(pairs: DataFrame, limit: int) -> DataFrame:
+    """Drop the pairs that `limit` others of the same page, zone and slice are sure to beat."""
+    bar = (
+        f"nth_value(at_least, {limit}) over (partition by page, zone, slice order by at_least desc "
+        "rows between unbounded preceding and current row)"
+    )
+    at_most = f"(narrow_score + broad_limit) * {SAFETY}"
+    return pairs.withColumn("bar", F.expr(bar)).where(
+        f"bar is null or {grade(at_most)} >= {grade('bar')}"
+    )
+
+
+def _enter_lists(scored: DataFrame) -> DataFrame:
+    """A pair competes in the list of its own zone and in those of all smaller distances."""
+    return scored.withColumn("zone", F.expr("explode(sequence(0, zone))"))
+
+
+def _best(entries: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(entries, "page, zone", f"{grade('score')} desc, neighbor", limit)
+
+
+def _clears_bar(cell: str, other: str) -> str:
+    """SQL: `other`, a page or the best case of a block, may outrank the end of the cell's list."""
+    best = grade(broad_bound(cell, other))
+    return f"({best} > bar or ({best} = bar and {other}.page < bar_neighbor))"
+
+
+def _block_visits(
+    postings: DataFrame, lists: DataFrame, limit: int, zones: int, first_level: int
+) -> DataFrame:
+    """One row per cell of a broad user, list of its page, and block that may improve that list."""
+    broad = postings.where("broad")
+    bars = lists.where(f"rank = {limit}").selectExpr(
+        "page", "zone", f"{grade('score')} as bar", "neighbor as bar_neighbor"
+    )
+    cells = (
+        broad.drop("strand", "level")
+        .withColumn("zone", F.expr(f"explode(sequence(0, {zones - 1}))"))
+        .join(bars, ["page", "zone"], "left")
+        .fillna(-1, ["bar", "bar_neighbor"])
+    )
+    blocks = block_summaries(broad.where(f"level >= {first_level}"))
+    return (
+        cells.alias("a")
+        .join(blocks.alias("b"), F.expr(f"a.user_key = b.user_key and {_clears_bar('a', 'b')}"))
+        .select("a.*", "strand", "level", "size")
+    )
+
+
+def _first_level_beyond(load: dict[int, int], budget: int) -> int | None:
+    """The level at which the visits exceed the budget; the shallowest one is always afforded."""
+    shallowest, *deeper = sorted(load)
+    spent = load[shallowest]
+    for level in deeper:
+        spent += load[level]
+        if spent > budget:
+            return level
+    return None
+
+
+def _challengers(visits: DataFrame, postings: DataFrame, zone: str) -> DataFrame:
+    """The distinct pairs in the visited blocks whose own bound clears the bar."""
+    return (
+        visits.alias("a")
+        .join(postings.where("broad and level > 0").alias("b"), BLOCK)
+        .where(f"{_clears_bar('a', 'b')} and a.page != b.page and zone = {zone}")
+        .selectExpr(
+            "a.page",
+            "b.page as neighbor",
+            "zone",
+            "b.broad_users < a.broad_users as from_neighbor",
+            "0D as narrow_score",
+        )
+        .distinct()
+    )

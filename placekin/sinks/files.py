@@ -1,0 +1,22 @@
+"""Listings and small marker files, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet. There is deliberately no way to remove anything."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(location).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to the folder and sorted."""
+        found = self._system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
+        return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file and its parent folders; fail if the file exists."""
+        self._system.create(self._hadoop_path(f"{self.path}/{name}"), False).close()
