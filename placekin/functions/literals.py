@@ -9,4 +9,4 @@ def double(value: float) -> str:
 
 
 def double_array(values: Iterable[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
+    return f"cast(array({', '.join(map(double, values))}) as array<double>)"

@@ -3,11 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placekin.functions.literals import double
 
-def bell_weight(edits: str, df: str, centre: str, divisor: str) -> Column:
+
+def bell_weight(edits: str, df: str, centre: float, divisor: float) -> Column:
     """Damped edit count, over the user's number of pages `df`, times a bell that fades bots out."""
-    gap = f"(double({df}) - {centre})"
-    return F.expr(f"ln(1 + {edits}) / {df} * exp(-({gap} * {gap}) / {divisor})")
+    bell = f"exp(-pow({df} - {double(centre)}, 2) / {double(divisor)})"
+    return F.expr(f"ln(1 + {edits}) / {df} * {bell}")
 
 
 def is_kept(weight: str) -> Column:

@@ -45,6 +45,16 @@ def coordinate_records(saves: DataFrame) -> DataFrame:
     return placed.selectExpr("rid", "rpageid as id", "rtitle as title", "lat", "lng")
 
 
+def latest_coordinates(saves: DataFrame) -> DataFrame:
+    """(id, rid, title, lat, lng) of each page's save with the highest `rid`, batch or streaming.
+
+    The coordinate is read before the shuffle, so that no markup has to be moved or kept as state.
+    """
+    placed = with_coordinate(saves.where("rpageid is not null"))
+    latest = F.expr("max_by(struct(rid, rtitle as title, lat, lng), rid) as latest")
+    return placed.groupBy(F.expr("rpageid as id")).agg(latest).select("id", "latest.*")
+
+
 def own_coordinates(saves: DataFrame) -> DataFrame:
     """(rid, id, title, lat, lng, source, other_places) for each article that says where it lies.
 

@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from placekin.functions.geo import clamp_latitude
 from placekin.functions.users import user_key
-from placekin.operators.joins import key_set
+from placekin.operators.joins import key_set, lookup
 from placekin.operators.ranking import number_rows
 
 
 def geotagged_ids(coords: DataFrame) -> DataFrame:
-    """The distinct `rpageid` values that have a coordinate record, ready to be joined to."""
+    """The `rpageid` values that have a coordinate record, ready for a semi join."""
     return key_set(coords.selectExpr("id as rpageid"), "rpageid")
 
 
 def prune(revisions: DataFrame, page_ids: DataFrame) -> DataFrame:
     """The revisions of the given pages, repeats and columns unchanged."""
-    return revisions.join(page_ids, "rpageid", "left_semi").select(*revisions.columns)
+    return revisions.join(page_ids, "rpageid", "left_semi").selectExpr(*revisions.columns)
+
+
+def mark_geotagged(rows: DataFrame, coords: DataFrame) -> DataFrame:
+    """Add `geotagged`: whether the row's page has a coordinate record."""
+    page_ids = key_set(coords.selectExpr("id as rpageid").distinct(), "rpageid")
+    marked = rows.join(page_ids.selectExpr("rpageid", "true as geotagged"), "rpageid", "left")
+    return marked.fillna({"geotagged": False})
 
 
 def count_cells(edits: DataFrame) -> DataFrame:
@@ -29,23 +36,24 @@ def marginals(cells: DataFrame, key: str, partners: str) -> DataFrame:
     return cells.groupBy(key).agg(F.expr("sum(edits) as edits"), F.expr(f"count(*) as {partners}"))
 
 
-def dense_ids(totals: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
-    """Number the keys by descending `edits`, ties by key. Number 0 is kept free for "none"."""
-    numbered = number_rows(totals, [F.desc("edits"), key], name, start)
-    return numbered.withColumn(name, F.expr(f"int({name})"))
+def dense_ids(
+    totals: DataFrame, key: str, name: str, start: int = 1, by: str = "edits"
+) -> DataFrame:
+    """Number the keys by descending totals, ties by key. Number 0 is kept free for "none"."""
+    numbered = number_rows(totals, [F.desc(by), key], "_number", start)
+    return numbered.selectExpr("* except (_number)", f"int(_number) as {name}")
 
 
-def one_record_per_id(coords: DataFrame) -> DataFrame:
-    """Of the coordinate records of each id the smallest by title, lat and lng, nulls last.
+def with_page(rows: DataFrame, page_ids: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `page`, the number of each row's `rpageid`."""
+    return lookup(rows, page_ids.select("rpageid", "page"), "rpageid", how)
 
-    `records` tells how many there were.
-    """
+
+def one_record_per_id(coords: DataFrame) -> DataFrame:
+    """Of the coordinate records of each id the smallest by title, lat and lng, nulls last."""
     smallest = "min(struct(title is null, title, lat is null, lat, lng is null, lng)) as kept"
-    return (
-        coords.groupBy("id")
-        .agg(F.expr(smallest), F.expr("count(*) as records"))
-        .select("id", "kept.title", "kept.lat", "kept.lng", "records")
-    )
+    kept = coords.groupBy("id").agg(F.expr(smallest))
+    return kept.selectExpr("id", "kept.title", "kept.lat", "kept.lng")
 
 
 def page_table(coords: DataFrame, page_ids: DataFrame) -> DataFrame:

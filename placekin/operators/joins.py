@@ -14,22 +14,29 @@ def lookup(
 ) -> DataFrame:
     """Join rows, which may pile up on a few keys, to a table with few rows per key.
 
-    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits the
-    partitions of hot keys over many tasks.
+    Spark broadcasts the table if it is below the session's size threshold. Otherwise adaptive
+    execution splits the partitions of hot keys over many tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(_with_own_shuffle(table, keys[0]), keys, how)
 
 
 def key_set(rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The distinct non-null keys, marked for broadcast only if they are measured to fit.
+    """The non-null keys for a semi or anti join, broadcast only if they are measured to fit.
 
     Joining to a broadcast set spares the big side its shuffle. A larger set takes part in a
     shuffle join whose hot partitions can be split.
     """
-    keys = rows.select(key).dropna().distinct()
+    keys = rows.select(key).where(f"{key} is not null")
     size = keys.selectExpr(f"sum(octet_length(string({key})) + {HASH_ENTRY_BYTES})").first()[0]
-    return F.broadcast(keys) if (size or 0) <= max_bytes else _with_own_shuffle(keys, key)
+    if (size or 0) <= max_bytes:
+        return F.broadcast(keys)
+    return _with_own_shuffle(keys.distinct(), key)
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number proves that they fit."""
+    return F.broadcast(rows) if count * HASH_ENTRY_BYTES <= BROADCAST_BYTES else rows
 
 
 def _with_own_shuffle(table: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.functions.literals import double_array
-from placekin.operators.postings import GRADES_PER_UNIT, grade
+from placekin.functions.rounding import SCORE_DECIMALS, grade_sql
 from placekin.operators.ranking import number_rows
 
 BINS = 256
@@ -45,17 +45,17 @@ def sketched_edges(lists: DataFrame, bins: int = BINS) -> DataFrame:
 
 
 def edge_table(spark: SparkSession, edges: Sequence[float]) -> DataFrame:
-    return spark.sql(f"select posexplode(cast({double_array(edges)} as array<double>)) as (bin, edge)")
+    return spark.sql(f"select posexplode({double_array(edges)}) as (bin, edge)")
 
 
 def quantise(lists: DataFrame, edges: Sequence[float]) -> DataFrame:
     """Add `bin`, the first whose edge reaches the score or else the last, and its edge `quantised`."""
     edges = list(edges) or [0.0]
-    grades = double_array(round(edge * float(GRADES_PER_UNIT)) for edge in edges)
+    grades = double_array(round(edge * 10.0**SCORE_DECIMALS) for edge in edges)
     last = len(edges) - 1
     # A binary search: each step moves on if the last edge that it would pass is below the score.
     steps = ", ".join(str(1 << bit) for bit in reversed(range(max(last.bit_length(), 1))))
-    search = f"""aggregate(array({steps}), 0, (bin, step) ->
-        if(bin + step <= {last} and get({grades}, bin + step - 1) < {grade('score')}, bin + step, bin))"""
+    passes = f"bin + step <= {last} and get({grades}, bin + step - 1) < {grade_sql('score')}"
+    search = f"aggregate(array({steps}), 0, (bin, step) -> if({passes}, bin + step, bin))"
     binned = lists.withColumn("bin", F.expr(search))
     return binned.withColumn("quantised", F.expr(f"{double_array(edges)}[bin]"))

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from placekin.operators.staging import stage
 
 
-def top_per_group(
-    rows: DataFrame, group: str, order: str, limit: int, name: str = "rank"
-) -> DataFrame:
-    """The first rows of each group, numbered from 1. Group and order are SQL lists.
+def top_per_group(rows: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+    """The first rows of each group, with their `rank` from 1. Group and order are SQL lists.
 
     Spark applies the limit in every task before the shuffle, so a hot group arrives at its reducer
     with at most `limit` rows per task.
     """
-    place = F.expr(f"row_number() over (partition by {group} order by {order})")
-    return rows.withColumn(name, place).where(f"{name} <= {limit}")
+    rank = F.expr(f"row_number() over (partition by {group} order by {order})")
+    return rows.withColumn("rank", rank).where(f"rank <= {limit}")
+
+
+def top_with_count(rows: DataFrame, key: str, order: str, limit: int, name: str) -> DataFrame:
+    """Like `top_per_group`, and add the size of the whole group. The rows are read twice."""
+    counts = rows.groupBy(key).agg(F.expr(f"count(*) as {name}"))
+    # Both sides arrive partitioned by the key, so they are merged in place.
+    return top_per_group(rows, key, order, limit).join(counts.hint("merge"), key)
 
 
 def number_rows(
@@ -31,14 +36,13 @@ def number_rows(
     placed = stage(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() as _part", "monotonically_increasing_id() as _serial"
-        ),
-        "sorted",
+        )
     )
-    parts = placed.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect()
-    shifts = [0] * (max((part for part, _, _ in parts), default=0) + 1)
-    for part, size, first_serial in sorted(parts):
-        shifts[part] = start - first_serial
-        start += size
-    shift = ", ".join(f"{value}L" for value in shifts)
-    numbered = placed.withColumn(name, F.expr(f"_serial + array({shift})[_part]"))
-    return numbered.drop("_part", "_serial")
+    shifts = [start] * max(placed.rdd.getNumPartitions(), 1)
+    if len(shifts) > 1:
+        parts = placed.groupBy("_part").agg(F.expr("count(*)"), F.expr("min(_serial)"))
+        for part, size, first_serial in sorted(parts.collect()):
+            shifts[part] = start - first_serial
+            start += size
+    shift = f"array({', '.join(map(str, shifts))})[_part]"
+    return placed.selectExpr("* except (_part, _serial)", f"_serial + {shift} as {name}")

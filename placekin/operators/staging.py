@@ -1,8 +1,4 @@
-"""Intermediate tables in the cluster's shared folder.
-
-Staging cuts lineage, survives the loss of executors, and tells the planner the true size of a
-result, so that it broadcasts only what is measured to be small.
-"""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
 import uuid
@@ -16,33 +12,38 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """This application's checkpoint folder. Only a local session may leave the setting unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placekin-"))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="placekin-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/placekin-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, and return a DataFrame that reads the stored result."""
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as Parquet, which tells the planner the true size instead of an estimate."""
     spark = rows.sparkSession
-    path = fresh_folder(spark, label)
+    path = fresh_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent Spark actions together; return their results or raise the first error."""
+    shared_folder(spark)
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

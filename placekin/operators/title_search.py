@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.tokens import tokens
 from placekin.operators.joins import lookup
-from placekin.operators.ranking import top_per_group
+from placekin.operators.ranking import top_per_group, top_with_count
 from placekin.operators.staging import stage
 
 ANSWERS = 10
@@ -41,14 +41,16 @@ def prefix_completions(titles: DataFrame, limit: int = ANSWERS) -> DataFrame:
         .where("before is null or not startswith(before, prefix)")
         .drop("before")
     )
-    return _best_with_count(prefixes, "prefix", limit).select("prefix", "rank", "page", "matches")
+    best = top_with_count(prefixes, "prefix", "page", limit, "matches")
+    return best.select("prefix", "rank", "page", "matches")
 
 
 def match_words(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS) -> DataFrame:
     """(search_id, rank, page, matches): titles that hold all the typed words, in any order."""
     asked = _questions(searches, F.array_sort(F.array_distinct(tokens("typed_text"))))
     matching = _candidates(titles, asked).where("size(array_except(words, title_words)) = 0")
-    best = _best_with_count(stage(matching.select("question", "page"), "matches"), "question", limit)
+    matches = stage(matching.select("question", "page"))
+    best = top_with_count(matches, "question", "page", limit, "matches")
     return lookup(asked, best, "question").select("search_id", "rank", "page", "matches")
 
 
@@ -93,7 +95,7 @@ def _candidates(
     question_keys: str = "words",
 ) -> DataFrame:
     """Each distinct question, as `words`, with the titles that are filed under its rarest key."""
-    split = stage(titles.select("page", "title", tokens("title").alias("title_words")), "titles")
+    split = stage(titles.select("page", "title", tokens("title").alias("title_words")))
     filed = split.withColumn("key", F.expr(f"explode(array_distinct({title_keys}))"))
     frequencies = filed.groupBy("key").agg(F.expr("count(*) as titles"))
     keys = (
@@ -109,9 +111,3 @@ def _candidates(
         .withColumn("words", F.expr("split(question, ' ')"))
     )
     return filed.join(rarest, "key")
-
-
-def _best_with_count(matching: DataFrame, group: str, limit: int) -> DataFrame:
-    counts = matching.groupBy(group).agg(F.expr("count(*) as matches"))
-    # Both sides arrive partitioned by the group, so they are merged in place.
-    return top_per_group(matching, group, "page", limit).join(counts.hint("merge"), group)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.functions.literals import double
-from placekin.functions.weights import bell_weight
+from placekin.functions.weights import bell_weight, is_kept
 from placekin.operators.joins import lookup
-from placekin.params import DEFAULTS, Params
+from placekin.params import Params
 
 
 def with_document_frequency(cells: DataFrame) -> DataFrame:
@@ -14,13 +13,25 @@ def with_document_frequency(cells: DataFrame) -> DataFrame:
     return lookup(cells, cells.groupBy("user_key").agg(F.expr("count(*) as df")), "user_key")
 
 
-def weigh(cells: DataFrame, params: Params = DEFAULTS) -> DataFrame:
-    """Add `df` and `weight` to every cell, however small its weight."""
-    weight = bell_weight("edits", "df", double(params.bell_centre), double(params.bell_divisor))
-    return with_document_frequency(cells).withColumn("weight", weight)
+def weigh(cells: DataFrame, params: Params) -> DataFrame:
+    """Add `weight` to cells that have `edits` and `df`, however small it is."""
+    weight = bell_weight("edits", "df", params.bell_centre, params.bell_divisor)
+    return cells.withColumn("weight", weight)
 
 
 def inverse_lengths(weights: DataFrame, key: str) -> DataFrame:
     """One over the Euclidean length of each page's weights; pages of length 0 have no row."""
     squares = weights.groupBy(key).agg(F.expr("sum(weight * weight) as squares"))
     return squares.where("squares > 0").selectExpr(key, "1 / sqrt(squares) as inverse_magnitude")
+
+
+def linking_cells(weights: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    """The cells that can link two pages, with their `unit` weight and the columns of `pages`.
+
+    Weights that vanish, and those of users with a single page, count only towards its length.
+    """
+    normalised = inverse_lengths(weights, key).join(pages, key)
+    linking = weights.where("df > 1").where(is_kept("weight")).selectExpr(key, "user_key", "weight")
+    return lookup(linking, normalised, key).selectExpr(
+        "* except (inverse_magnitude)", "weight * inverse_magnitude as unit"
+    )

@@ -6,75 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.functions.users import user_key
-from placekin.operators.history import one_record_per_id
+from placekin.operators.history import page_table, with_page
 from placekin.operators.joins import lookup
 from placekin.operators.staging import side_by_side
 from placekin.plans.ingest import store_pruned
-from placekin.plans.snapshot import Snapshot
+from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.versions import Output
 
 log = logging.getLogger(__name__)
 
+PAGE_DICTIONARY = ("rpageid", "page", "edits")
+USER_DICTIONARY = ("user_key", "user_id", "edits")
+
 
 def prune_revisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cut the history down to the pages that have a coordinate record."""
-    snapshot = Snapshot.read(spark, folder)
-    return store_pruned(snapshot.revisions, snapshot.coords, Output(spark, output))
+    return store_pruned(Snapshot.read(spark, folder), Output(spark, output))
 
 
 def dense_page_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The page dictionary, numbered from the most edited page."""
-    return _page_dictionary(Snapshot.read(spark, folder))
+    return Snapshot.read(spark, folder).page_ids.select(*PAGE_DICTIONARY)
 
 
 def dense_user_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The user dictionary, numbered from the most active user."""
-    return _user_dictionary(Snapshot.read(spark, folder))
+    return Snapshot.read(spark, folder).user_ids.select(*USER_DICTIONARY)
 
 
 def dense_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Every coordinate record with its page number, which is null if it has no revisions."""
-    return _dense_articles(Snapshot.read(spark, folder))
+    snapshot = Snapshot.read(spark, folder)
+    return _dense_articles(snapshot.coords, snapshot.page_ids)
 
 
 def densify_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store both dictionaries, and the edits and articles with numbers in place of their keys."""
     snapshot, target = Snapshot.read(spark, folder), Output(spark, output)
-    store_dictionaries(snapshot, target)
-    edits = _numbered(snapshot, snapshot.edits.select("rpageid", user_key(), "rtime"))
+    page_ids, user_ids = store_dictionaries(snapshot.matrix(), target)
+    edits = _numbered(snapshot.edits.select("rpageid", user_key(), "rtime"), page_ids, user_ids)
     dense_revisions, _ = side_by_side(
         spark,
         lambda: (target / "dense_revisions").write_lines(edits.select("page", "user_id", "rtime")),
-        lambda: (target / "dense_articles").write_lines(_dense_articles(snapshot)),
+        lambda: (target / "dense_articles").write_lines(_dense_articles(snapshot.coords, page_ids)),
     )
     return dense_revisions
 
 
 def build_page_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store one row per page number, with its title and its coordinate as the map gets it."""
-    return store_page_table(Snapshot.read(spark, folder), Output(spark, output))
+    snapshot = Snapshot.read(spark, folder)
+    return store_page_table(snapshot.coords, snapshot.page_ids, Output(spark, output))
 
 
 def build_edit_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the sparse page-by-user matrix of edit counts as 32-bit integers."""
-    return store_edit_counts(Snapshot.read(spark, folder), Output(spark, output))
+    matrix = EditMatrix.read(spark, folder)
+    page_ids, user_ids = side_by_side(spark, lambda: matrix.page_ids, lambda: matrix.user_ids)
+    return store_edit_counts(matrix.cells, page_ids, user_ids, Output(spark, output))
 
 
-def store_dictionaries(snapshot: Snapshot, output: Output) -> None:
-    side_by_side(
+def store_dictionaries(matrix: EditMatrix, output: Output) -> list[DataFrame]:
+    """Write the page dictionary and the user dictionary, and return them in that order."""
+    return side_by_side(
         output.spark,
-        lambda: (output / "page_dictionary").write_table(_page_dictionary(snapshot)),
-        lambda: (output / "user_dictionary").write_table(_user_dictionary(snapshot)),
+        lambda: (output / "page_dictionary").write_table(matrix.page_ids.select(*PAGE_DICTIONARY)),
+        lambda: (output / "user_dictionary").write_table(matrix.user_ids.select(*USER_DICTIONARY)),
     )
 
 
-def store_page_table(snapshot: Snapshot, output: Output) -> DataFrame:
+def store_page_table(coords: DataFrame, page_ids: DataFrame, output: Output) -> DataFrame:
     """Write the table in page order, and beside it a report of the records that it leaves out."""
-    pages = snapshot.pages.select("page", "title", "lat", "lng").orderBy("page")
-    records = one_record_per_id(snapshot.coords).selectExpr("id as rpageid", "records")
-    dropped = snapshot.with_page(records, "left").agg(
-        F.expr("count_if(page is null) as articles_without_revisions"),
-        F.expr("coalesce(sum(records - 1), 0) as repeated_records"),
+    pages = page_table(coords, page_ids).select("page", "title", "lat", "lng").orderBy("page")
+    records = coords.groupBy(F.expr("id as rpageid")).agg(F.expr("count(*) as records"))
+    dropped = with_page(records, page_ids, "left").selectExpr(
+        "count_if(page is null) as articles_without_revisions",
+        "coalesce(sum(records - 1), 0) as repeated_records",
     )
     stored, report = side_by_side(
         output.spark,
@@ -85,29 +92,20 @@ def store_page_table(snapshot: Snapshot, output: Output) -> DataFrame:
     return stored
 
 
-def store_edit_counts(snapshot: Snapshot, output: Output) -> DataFrame:
-    counts = _numbered(snapshot, snapshot.cells)
+def store_edit_counts(
+    cells: DataFrame, page_ids: DataFrame, user_ids: DataFrame, output: Output
+) -> DataFrame:
+    counts = _numbered(cells, page_ids, user_ids)
     return (output / "edit_counts").write_table(
         counts.selectExpr("page", "user_id", "int(edits) as edits")
     )
 
 
-def _page_dictionary(snapshot: Snapshot) -> DataFrame:
-    return snapshot.page_ids.select("rpageid", "page", "edits")
-
-
-def _user_dictionary(snapshot: Snapshot) -> DataFrame:
-    return snapshot.user_ids.select("user_key", "user_id", "edits")
-
-
-def _dense_articles(snapshot: Snapshot) -> DataFrame:
-    numbered = snapshot.with_page(snapshot.coords.withColumnRenamed("id", "rpageid"), "left")
+def _dense_articles(coords: DataFrame, page_ids: DataFrame) -> DataFrame:
+    numbered = with_page(coords.withColumnRenamed("id", "rpageid"), page_ids, "left")
     return numbered.selectExpr("rpageid as id", "page", "title", "lat", "lng")
 
 
-def _numbered(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, page_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Add `page` and `user_id` to rows that have both keys."""
-    with_page, users = side_by_side(
-        rows.sparkSession, lambda: snapshot.with_page(rows), lambda: snapshot.user_ids
-    )
-    return lookup(with_page, users.select("user_key", "user_id"), "user_key")
+    return lookup(with_page(rows, page_ids), user_ids.select("user_key", "user_id"), "user_key")

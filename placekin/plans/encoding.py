@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from placekin.functions.codes import decoded_score, edge_code, log_code
 from placekin.operators.percentiles import edge_table, exact_edges, quantise, sketched_edges
+from placekin.operators.staging import stage
 from placekin.params import DEFAULTS, FAR, NEAR, Params
-from placekin.plans.snapshot import Snapshot
+from placekin.plans.snapshot import EditMatrix
 
 
 def score_percentiles(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The exact edges of 256 equally filled bins of the listed scores, each with its code."""
-    edges = edge_table(spark, exact_edges(Snapshot.read(spark, folder, params).lists(NEAR)))
+    lists = stage(EditMatrix.read(spark, folder, params).lists(NEAR))
+    edges = edge_table(spark, exact_edges(lists))
     return edges.withColumn("edge_code", edge_code("edge", params.code_base))
 
 
@@ -19,23 +21,23 @@ def approx_score_percentiles(
     spark: SparkSession, folder: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """The same edges from a sketch, for when there are too many scores to sort."""
-    return sketched_edges(Snapshot.read(spark, folder, params).lists(NEAR))
+    return sketched_edges(EditMatrix.read(spark, folder, params).lists(NEAR))
 
 
 def quantise_scores(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Every listed score replaced by the upper edge of its bin."""
-    lists = Snapshot.read(spark, folder, params).lists(NEAR)
+    lists = stage(EditMatrix.read(spark, folder, params).lists(NEAR))
     return quantise(lists, exact_edges(lists)).select("page", "rank", "neighbor", "bin", "quantised")
 
 
 def log_codes(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Both lists in one long table, with logarithmic codes and packed cells."""
-    return Snapshot.read(spark, folder, params).codes(NEAR, FAR)
+    return EditMatrix.read(spark, folder, params).codes(NEAR, FAR)
 
 
 def encoding_error(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """For each encoding, the levels that it uses and the relative error of the decoded scores."""
-    lists = Snapshot.read(spark, folder, params).lists(NEAR)
+    lists = stage(EditMatrix.read(spark, folder, params).lists(NEAR))
     encodings = "stack(2, 'percentile', bin, quantised, 'log', int(code), estimate)"
     levels = (
         quantise(lists, exact_edges(lists))

@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekin.operators import history
 from placekin.operators.coordinates import coordinate_records, own_coordinates
 from placekin.operators.staging import side_by_side
+from placekin.plans.snapshot import Snapshot
 from placekin.sinks.parsed_dump import ParsedDump
 from placekin.sinks.versions import Output
 from placekin.sources import json_lines
@@ -34,15 +34,9 @@ def ingest(folder: str, month: Output, kind: DumpKind, day: date) -> ParsedDump:
     return parsed
 
 
-def ingest_both(folder: str, month: Output, day: date) -> list[ParsedDump]:
-    """The parsed history and the parsed articles."""
-    jobs = (partial(ingest, folder, month, kind, day) for kind in (HISTORY, ARTICLES))
-    return side_by_side(month.spark, *jobs)
-
-
 def snapshot_shard_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which history shards each snapshot has, and which is the newest complete snapshot."""
-    return shard_inventory(read_dump(spark, folder, HISTORY))
+    return shard_inventory(read_dump(spark, folder, HISTORY).pages)
 
 
 def ingest_history_dump(
@@ -64,19 +58,24 @@ def select_geotagged_history(
     spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """From both raw dumps, the revisions of the articles that carry a coordinate."""
-    month = Output(spark, output) / snapshot_of(day)
-    revisions, articles = ingest_both(folder, month, day)
+    return store_geotagged(folder, Output(spark, output) / snapshot_of(day), day)
+
+
+def store_geotagged(folder: str, month: Output, day: date) -> DataFrame:
+    """Parse both dumps, then write the coordinate records and the history of their pages."""
+    jobs = (partial(ingest, folder, month, kind, day) for kind in (HISTORY, ARTICLES))
+    history, articles = side_by_side(month.spark, *jobs)
     coords = (month / "coordinates").write_lines(coordinate_records(articles.records()))
-    return store_pruned(revisions.records(), coords, month)
+    return store_pruned(Snapshot(history.records(), coords), month)
 
 
-def store_pruned(revisions: DataFrame, coords: DataFrame, output: Output) -> DataFrame:
+def store_pruned(snapshot: Snapshot, output: Output) -> DataFrame:
     """Write the set of geotagged page ids and, shard by shard, the revisions of those pages."""
-    page_ids = history.geotagged_ids(coords)
+    page_ids = snapshot.coords.select("id").dropna().distinct()
     _, pruned = side_by_side(
         output.spark,
-        lambda: (output / "page_id_set").write_table(coords.select("id").dropna().distinct()),
-        lambda: (output / "pruned").write_lines(history.prune(revisions, page_ids), ["shard"]),
+        lambda: (output / "page_id_set").write_table(page_ids),
+        lambda: (output / "pruned").write_lines(snapshot.edits, ["shard"]),
     )
     return pruned
 

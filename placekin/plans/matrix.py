@@ -6,25 +6,24 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import MAX_PACKED_PAGE
 from placekin.functions.users import user_key
 from placekin.functions.weights import is_kept
-from placekin.operators.history import count_cells, marginals
+from placekin.operators.history import count_cells, marginals, mark_geotagged
 from placekin.operators.ranking import number_rows
-from placekin.operators.weighting import inverse_lengths, weigh
+from placekin.operators.weighting import inverse_lengths, weigh, with_document_frequency
 from placekin.params import DEFAULTS, Params
-from placekin.plans.snapshot import Snapshot
+from placekin.plans.snapshot import EditMatrix, Snapshot
+
+# A row counts once for its page and once for its user, so that one shuffle groups by both.
+PAGE_AND_USER = "stack(2, true, rpageid, false, user_key) as (is_page, key)"
 
 
 def namespace_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per namespace, how many rows, pages and users there are before and after pruning."""
     snapshot = Snapshot.read(spark, folder)
-    flagged = snapshot.revisions.join(
-        snapshot.geotagged_ids.withColumn("kept", F.lit(True)), "rpageid", "left"
-    )
-    # A revision counts for its page and for its user, so one shuffle finds the distinct ones.
+    marked = mark_geotagged(snapshot.revisions, snapshot.coords).select("*", user_key())
     members = (
-        flagged.select("rpagens", "kept", "rpageid", user_key())
-        .selectExpr("rpagens", "kept", "stack(2, true, rpageid, false, user_key) as (is_page, key)")
+        marked.selectExpr("rpagens", "geotagged", PAGE_AND_USER)
         .groupBy("rpagens", "is_page", "key")
-        .agg(F.expr("count(*) as total"), F.expr("count(kept) as kept"))
+        .agg(F.expr("count(*) as total"), F.expr("count_if(geotagged) as kept"))
     )
     return members.groupBy("rpagens").agg(
         F.expr("sum(if(is_page, total, 0)) as all_rows"),
@@ -79,11 +78,10 @@ def user_marginals(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_totals(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """One row with the matrix's shape, its cells before and after weighting, and its pair terms."""
-    weights = weigh(Snapshot.read(spark, folder).cells, params).withColumn("kept", is_kept("weight"))
     lines = (
-        weights.selectExpr(
-            "edits", "kept", "stack(2, true, rpageid, false, user_key) as (is_page, key)"
-        )
+        _weights(spark, folder, params)
+        .withColumn("kept", is_kept("weight"))
+        .selectExpr("edits", "kept", PAGE_AND_USER)
         .groupBy("is_page", "key")
         .agg(*map(F.expr, ["sum(edits) as edits", "count(*) as cells", "count_if(kept) as kept"]))
     )
@@ -101,7 +99,7 @@ def matrix_totals(spark: SparkSession, folder: str, params: Params = DEFAULTS) -
 
 def inverse_df_curve(spark: SparkSession, folder: str) -> DataFrame:
     """All pages over each user's pages, ascending: the curve from which the weighting is chosen."""
-    cells = Snapshot.read(spark, folder).cells
+    cells = EditMatrix.read(spark, folder).cells
     pages = cells.select("rpageid").distinct().count()
     curve = _by_descending_cells(cells, "user_key")
     return curve.selectExpr("pos", f"{pages}L / cells as inverse_df")
@@ -115,13 +113,17 @@ def inverse_users_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def bell_weights(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The weight of every cell, without those of bots so broad that their weight vanishes."""
-    weights = weigh(Snapshot.read(spark, folder).cells, params).where(is_kept("weight"))
+    weights = _weights(spark, folder, params).where(is_kept("weight"))
     return weights.select("rpageid", "user_key", "edits", "df", "weight")
 
 
 def inverse_magnitudes(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The factor that normalises each page as a neighbor: one over the length of its weights."""
-    return inverse_lengths(weigh(Snapshot.read(spark, folder).cells, params), "rpageid")
+    return inverse_lengths(_weights(spark, folder, params), "rpageid")
+
+
+def _weights(spark: SparkSession, folder: str, params: Params) -> DataFrame:
+    return weigh(with_document_frequency(EditMatrix.read(spark, folder).cells), params)
 
 
 def _violations(rows: DataFrame, **checks: str) -> DataFrame:

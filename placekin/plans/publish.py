@@ -15,7 +15,7 @@ from placekin.operators.joins import lookup
 from placekin.operators.packing import published_ranks, unpack, widen
 from placekin.operators.staging import side_by_side, stage
 from placekin.params import DEFAULTS, FAR, NEAR, Params
-from placekin.plans.snapshot import Snapshot
+from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.positional import write_positional
 from placekin.sinks.versions import Output
 from placekin.sources.positional import read_positional
@@ -44,7 +44,7 @@ def publish_tops_wide(
     spark: SparkSession, folder: str, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Store each page's codes and neighbors as one wide row."""
-    wide = wide_cells(Snapshot.read(spark, folder, params), [NEAR])
+    wide = wide_cells(EditMatrix.read(spark, folder, params), [NEAR])
     return store_wide(wide, Output(spark, output), params)
 
 
@@ -52,14 +52,14 @@ def publish_packed_tops(
     spark: SparkSession, folder: str, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Publish the near lists as packed integers: a table, and an export by position."""
-    return _publish_packed(Snapshot.read(spark, folder, params), NEAR, Output(spark, output))
+    return _publish_packed(EditMatrix.read(spark, folder, params), NEAR, Output(spark, output))
 
 
 def publish_packed_far_tops(
     spark: SparkSession, folder: str, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Publish the far lists as packed integers: a table, and an export by position."""
-    return _publish_packed(Snapshot.read(spark, folder, params), FAR, Output(spark, output))
+    return _publish_packed(EditMatrix.read(spark, folder, params), FAR, Output(spark, output))
 
 
 def publish_rank_files(
@@ -67,7 +67,7 @@ def publish_rank_files(
 ) -> DataFrame:
     """Export each rank of each list on its own, so that a client loads only what it shows."""
     target = Output(spark, output)
-    export_ranks(wide_cells(Snapshot.read(spark, folder, params), [NEAR, FAR]), target, params)
+    export_ranks(wide_cells(EditMatrix.read(spark, folder, params), [NEAR, FAR]), target, params)
     values = read_positional(spark, (target / RANK_EXPORTS).current(), "packed int")
     return values.withColumnRenamed("export", "output_name")
 
@@ -76,18 +76,18 @@ def decode_published_tops(
     spark: SparkSession, folder: str, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Publish the three positional exports, then check and decode them from the files alone."""
-    snapshot, target = Snapshot.read(spark, folder, params), Output(spark, output)
-    wide = wide_cells(snapshot, [NEAR, FAR])
+    matrix, target = EditMatrix.read(spark, folder, params), Output(spark, output)
+    wide = stage(wide_cells(matrix, [NEAR, FAR]))
     side_by_side(
         spark,
-        partial(export_pages, snapshot.pages, target),
+        partial(export_pages, matrix.pages, target),
         *(partial(export_packed, wide, variant, target, params) for variant in PACKED),
     )
     return decode_exports(target, params).drop("packed")
 
 
-def wide_cells(snapshot: Snapshot, variants: Sequence[str]) -> DataFrame:
-    return widen(snapshot.codes(*variants), variants, snapshot.page_count, snapshot.params)
+def wide_cells(matrix: EditMatrix, variants: Sequence[str]) -> DataFrame:
+    return widen(matrix.codes(*variants), variants, matrix.page_count, matrix.params)
 
 
 def export_pages(pages: DataFrame, output: Output) -> None:
@@ -139,7 +139,7 @@ def decode_exports(output: Output, params: Params = DEFAULTS) -> DataFrame:
         read_packed(output, variant, params).selectExpr(f"'{variant}' as variant", "*")
         for variant in PACKED
     ]
-    rows = stage(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exports), "exports")
+    rows = stage(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), exports))
     _check_exports(rows, params)
 
     pages = rows.where("variant = 'pages'").withColumn("page", F.expr("int(pos + 1)"))
@@ -191,6 +191,6 @@ def _check_exports(rows: DataFrame, params: Params) -> None:
             raise BrokenExport(f"the {variant} export lists a neighbor outside the page export")
 
 
-def _publish_packed(snapshot: Snapshot, variant: str, output: Output) -> DataFrame:
-    export_packed(wide_cells(snapshot, [variant]), variant, output, snapshot.params)
-    return read_packed(output, variant, snapshot.params)
+def _publish_packed(matrix: EditMatrix, variant: str, output: Output) -> DataFrame:
+    export_packed(wide_cells(matrix, [variant]), variant, output, matrix.params)
+    return read_packed(output, variant, matrix.params)

@@ -1,34 +1,36 @@
-"""The tables that the jobs derive from one month's revisions and coordinates."""
+"""The tables that the jobs derive from one month's revisions and coordinates.
+
+Both classes only wire operators together. A table is built when a job first asks for it, and is
+then shared by the rest of that job.
+"""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from placekin.functions.codes import require_packable
+from placekin.functions.users import user_key
 from placekin.operators import history
-from placekin.operators.joins import lookup
-from placekin.operators.staging import stage
-from placekin.operators.top_neighbors import top_neighbors
-from placekin.operators.weighting import weigh
-from placekin.params import DEFAULTS, FAR, NEAR, Params
+from placekin.operators.neighbors import variant_lists
+from placekin.operators.packing import encode
+from placekin.operators.staging import side_by_side, stage
+from placekin.operators.tiles import Grid, PageVectors
+from placekin.operators.weighting import linking_cells, weigh, with_document_frequency
+from placekin.params import DEFAULTS, FAR, Params
 from placekin.sources.tables import read_table
 
 
 class Snapshot:
-    """Wires the operators together for one job.
-
-    A table is built when it is first asked for. The history is scanned once, for `cells`;
-    everything after that works on the much smaller matrix.
-    """
+    """The full history of a wiki, and the coordinate records of its articles."""
 
-    def __init__(self, revisions: DataFrame, coords: DataFrame, params: Params = DEFAULTS):
+    def __init__(self, revisions: DataFrame, coords: DataFrame):
         self.revisions = revisions
         self.coords = coords
-        self.params = params
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, params: Params = DEFAULTS) -> "Snapshot":
-        revisions = read_table(spark, folder, "revisions")
-        return cls(revisions, read_table(spark, folder, "coords"), params)
+    def read(cls, spark: SparkSession, folder: str) -> "Snapshot":
+        return cls(read_table(spark, folder, "revisions"), read_table(spark, folder, "coords"))
 
     @cached_property
     def geotagged_ids(self) -> DataFrame:
@@ -41,15 +43,56 @@ class Snapshot:
         return history.prune(self.revisions, self.geotagged_ids)
 
     @cached_property
-    def cells(self) -> DataFrame:
-        """(rpageid, user_key, edits)"""
-        return stage(history.count_cells(self.edits), "cells")
+    def page_ids(self) -> DataFrame:
+        """(rpageid, edits, page), from a scan of one column, for jobs that need no users."""
+        totals = self.edits.groupBy("rpageid").agg(F.expr("count(*) as edits"))
+        return history.dense_ids(totals, "rpageid", "page")
+
+    @cached_property
+    def user_ids(self) -> DataFrame:
+        """(user_key, edits, user_id), for jobs that need no pages."""
+        totals = self.edits.groupBy(user_key()).agg(F.expr("count(*) as edits"))
+        return history.dense_ids(totals, "user_key", "user_id")
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The columns of `page_ids`, with (title, lat, lng)."""
+        return history.page_table(self.coords, self.page_ids)
+
+    def matrix(self, params: Params = DEFAULTS) -> "EditMatrix":
+        """Scan the history once; everything after that works on the much smaller matrix."""
+        return EditMatrix(stage(history.count_cells(self.edits)), self.coords, params)
+
+
+class EditMatrix:
+    """Stored cells of (rpageid, user_key, edits), and what follows from them.
+
+    Pages are numbered by their edits, unless `numbers` gives the (rpageid, page) to keep.
+    """
+
+    def __init__(
+        self,
+        cells: DataFrame,
+        coords: DataFrame,
+        params: Params = DEFAULTS,
+        numbers: DataFrame | None = None,
+    ):
+        self.cells = cells
+        self.coords = coords
+        self.params = params
+        self._numbers = numbers
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, params: Params = DEFAULTS) -> "EditMatrix":
+        return Snapshot.read(spark, folder).matrix(params)
 
     @cached_property
     def page_ids(self) -> DataFrame:
         """(rpageid, edits, users, page)"""
         totals = history.marginals(self.cells, "rpageid", "users")
-        return history.dense_ids(totals, "rpageid", "page")
+        if self._numbers is None:
+            return history.dense_ids(totals, "rpageid", "page")
+        return stage(history.with_page(totals, self._numbers))
 
     @cached_property
     def user_ids(self) -> DataFrame:
@@ -67,20 +110,28 @@ class Snapshot:
         return history.page_table(self.coords, self.page_ids)
 
     @cached_property
-    def weights(self) -> DataFrame:
-        """(rpageid, user_key, edits, df, weight, page)"""
-        return self.with_page(weigh(self.cells, self.params))
+    def cells_with_df(self) -> DataFrame:
+        """(user_key, rpageid, edits, df)"""
+        return stage(with_document_frequency(self.cells))
+
+    @cached_property
+    def grid(self) -> Grid:
+        return Grid.fit(self.page_ids)
 
-    def with_page(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the number of each row's `rpageid`."""
-        return lookup(rows, self.page_ids.select("rpageid", "page"), "rpageid", how)
+    def vectors(self, located: bool = False, params: Params | None = None) -> PageVectors:
+        """The weighted cells, with their pages' places if `located`, perhaps by other params."""
+        spark = self.cells.sparkSession
+        cells, grid = side_by_side(spark, lambda: self.cells_with_df, lambda: self.grid)
+        weights = weigh(cells, params or self.params)
+        pages = self.pages if located else self.page_ids
+        return PageVectors(linking_cells(weights, pages, "rpageid"), grid)
 
     def lists(self, *variants: str) -> DataFrame:
-        """(variant, page, rank, neighbor, score) of the near lists, the far lists or both at once."""
-        min_km = {NEAR: 0.0, FAR: self.params.far_km}
-        found = top_neighbors(
-            self.weights, self.params.neighbors, [min_km[name] for name in variants], self.pages
-        )
-        return found.selectExpr(
-            f"if(min_km > 0, '{FAR}', '{NEAR}') as variant", "page", "rank", "neighbor", "score"
-        )
+        """(variant, page, rank, neighbor, score). To be staged by a job that reads it twice."""
+        return variant_lists(self.vectors(located=FAR in variants), variants, self.params)
+
+    def codes(self, *variants: str) -> DataFrame:
+        """The lists as published: (variant, page, rank, neighbor, code, packed)."""
+        lists = self.lists(*variants)
+        require_packable(self.page_count)
+        return encode(lists, self.params)

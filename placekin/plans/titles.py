@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.operators import title_search as search
-from placekin.plans.snapshot import Snapshot
+from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.versions import Output
 from placekin.sources.tables import read_table
 
@@ -30,8 +30,8 @@ def build_prefix_completions(
 
 def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The pages whose title is exactly the typed text, with coordinate and number of users."""
-    pages, searches = _pages_and_searches(spark, folder)
-    found = searches.withColumnRenamed("typed_text", "title").join(pages, "title")
+    searches = read_table(spark, folder, "title_searches").withColumnRenamed("typed_text", "title")
+    found = searches.join(EditMatrix.read(spark, folder).pages, "title")
     return found.select("search_id", "page", "lat", "lng", "users")
 
 

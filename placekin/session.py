@@ -4,20 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on a hot page or user rely on adaptive execution to split the oversized partition.
-REQUIRED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that a running session can still take.
+RUNTIME_DEFAULTS = {
+    # Split the partition of a hot page or user even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a name that a JSON line repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams accept edits however late, so their state has to live outside the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-PREFERRED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A rebuild has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark drops a checkpoint of this application once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -28,12 +36,12 @@ def build_session(
     builder = SparkSession.builder.appName("placekin")
     if master:
         builder = builder.master(master)
-    merged = {**PREFERRED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
-    return builder.config(map=merged).getOrCreate()
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give a session the runtime defaults, except those that its owner has chosen otherwise."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark

@@ -1,7 +1,6 @@
 """A Parquet table that takes inserts, updates and deletes without being rewritten each time."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,41 +31,46 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.output.versions())
 
+    def create(self, rows: Callable[[], DataFrame]) -> None:
+        """Compute and write the first version, unless there is one."""
+        if not self.exists():
+            self._publish(rows().select(*self.columns), FULL)
+
+    def merge(self, changes: DataFrame, delete_where: str = "false") -> None:
+        """Insert or update the rows, but delete those that meet the condition. Keys come once."""
+        marked = changes.selectExpr(*self.columns, f"{delete_where} as _deleted")
+        layers = len(self._layers())
+        if not layers:
+            self._publish(marked.where("not _deleted").drop("_deleted"), FULL)
+            return
+        self._publish(marked, CHANGES)
+        if layers >= MAX_CHANGE_SETS:
+            self._publish(self.read(), FULL)
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        spark = self.output.spark
         layers = self._layers()
-        if not layers:
-            return spark.createDataFrame([], self.schema).limit(0)
-        full = spark.read.schema(self.schema).parquet(layers[0])
-        if len(layers) == 1:
+        full = self._read(self.schema, layers[:1])
+        if len(layers) <= 1:
             return full
-        changes = spark.read.schema(f"{self.schema}, _deleted boolean").parquet(*layers[1:])
+        changes = self._read(f"{self.schema}, _deleted boolean", layers[1:])
         if len(layers) > 2:
             newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
             changes = changes.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
         untouched = full.join(changes, self.key, "left_anti").select(*self.columns)
-        return untouched.union(changes.where("not _deleted").select(*self.columns))
+        return untouched.union(changes.where("not _deleted").drop("_deleted"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self.output.publish(rows.select(*self.columns).write.mode("append").parquet, FULL)
-
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or update the upserts and delete the keys of `deletes`. No key may come twice."""
-        layers = len(self._layers())
-        if not layers:
-            self.replace(upserts)
-            return
-        parts = [upserts.selectExpr(*self.columns, "false as _deleted")]
-        if deletes is not None:
-            parts.append(deletes.selectExpr(*self.key, "true as _deleted"))
-        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        self.output.publish(changes.write.mode("append").parquet, CHANGES)
-        if layers >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+    def original(self) -> DataFrame:
+        """The rows with which the table was created."""
+        return self._read(self.schema, [self.output.versions()[0].path])
 
     def _layers(self) -> list[str]:
         versions = self.output.versions()
         start = max((at for at, version in enumerate(versions) if version.tag == FULL), default=0)
         return [version.path for version in versions[start:]]
+
+    def _read(self, schema: str, paths: Sequence[str]) -> DataFrame:
+        return self.output.spark.read.schema(schema).parquet(*paths)
+
+    def _publish(self, rows: DataFrame, tag: str) -> None:
+        self.output.publish(rows.write.mode("append").parquet, tag)

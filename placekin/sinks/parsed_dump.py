@@ -9,19 +9,22 @@ A file is done when a complete attempt lists it. A restart parses only the other
 """
 
 import uuid
+from collections import defaultdict
 from functools import partial
+from itertools import batched
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.files import Folder
 from placekin.operators.staging import side_by_side
-from placekin.sinks.files import Folder
 from placekin.sinks.versions import COMPLETE, Output
-from placekin.sources.dumps import DumpKind, parse_pages
+from placekin.sources.dumps import Dump, DumpKind, parse_pages
 
-# A failure costs the work on at most this many files.
+# Files are committed in groups of at least this many; a failure costs only the work of its group.
 FILES_PER_COMMIT = 9
+MAX_COMMITS = 8
 
 
 class ParsedDump:
@@ -39,18 +42,18 @@ class ParsedDump:
         markers = (marker.split("/") for marker in self.folder.find("*/_done/*"))
         return {unquote(unit) for attempt, _, unit in markers if attempt in attempts}
 
-    def ingest(self, dump: DataFrame, files_per_commit: int = FILES_PER_COMMIT) -> list[str]:
+    def ingest(self, dump: Dump, files_per_commit: int = FILES_PER_COMMIT) -> list[str]:
         """Parse the snapshot's files that are not done yet, and return their units."""
-        unit = self.kind.unit_of(self.snapshot).cast("string")
-        paths: dict[str, list[str]] = {}
-        for path, name in dump.select("dump_path").distinct().select("*", unit).dropna().collect():
-            paths.setdefault(name, []).append(path)
+        files = dump.paths.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
+        paths = defaultdict(list)
+        for path, unit in files.where("unit is not null").collect():
+            paths[unit].append(path)
         pending = sorted(paths.keys() - self.done())
-        groups = [
-            {name: paths[name] for name in pending[at : at + files_per_commit]}
-            for at in range(0, len(pending), files_per_commit)
-        ]
-        side_by_side(self.spark, *(partial(self._commit, dump, group) for group in groups))
+        commits = (
+            partial(self._commit, dump.pages, {unit: paths[unit] for unit in group})
+            for group in batched(pending, max(files_per_commit, -(-len(pending) // MAX_COMMITS)))
+        )
+        side_by_side(self.spark, *commits)
         return pending
 
     def records(self) -> DataFrame:
@@ -61,11 +64,11 @@ class ParsedDump:
         """The bad records, with their path and what is wrong with them."""
         return self._read("quarantine", ("dump_path", "problem", "page_xml"))
 
-    def _commit(self, dump: DataFrame, paths: dict[str, list[str]]) -> None:
+    def _commit(self, pages: DataFrame, paths: dict[str, list[str]]) -> None:
         kind, attempt = self.kind, f"attempt-{uuid.uuid4().hex}"
         units = {path: unit for unit, found in paths.items() for path in found}
         unit_by_path = F.map_from_arrays(F.lit(list(units)), F.lit(list(units.values())))
-        parsed = parse_pages(dump.where(F.col("dump_path").isin(list(units)))).select(
+        parsed = parse_pages(pages.where(F.col("dump_path").isin(list(units)))).select(
             F.expr("if(problem is null, 'records', 'quarantine') as kind"),
             unit_by_path[F.col("dump_path")].alias(kind.unit),
             *kind.fields,

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from placekin.files import Folder
 from placekin.operators.staging import fresh_folder
-from placekin.sinks.files import Folder
 
 STARTED = "_STARTED"
 COMPLETE = "_COMPLETE"
@@ -77,5 +77,10 @@ class Output:
     def read_table(self) -> DataFrame:
         return self.spark.read.parquet(self.current())
 
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows of all complete versions, for an output that is only ever added to."""
+        paths = (version.path for version in self.versions())
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_lines(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).json(self.current())

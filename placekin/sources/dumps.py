@@ -1,7 +1,6 @@
 """Wiki XML dumps: choosing a month's files, and flattening page elements into revision records.
 
-A dump is a DataFrame of (dump_path, page_xml) with one page element per row. It comes from the
-tables `history_dump` and `article_dump`, or from the compressed files through `read_dump_files`.
+A dump comes from the tables `history_dump` and `article_dump`, or from the compressed files.
 """
 
 import re
@@ -9,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.session import prepare
-from placekin.sinks.files import Folder
-from placekin.sources.tables import read_table
+from placekin.sources.tables import has_table, read_table
 
 HISTORY_SHARDS = 27
 
@@ -32,6 +31,13 @@ ROWS_PER_BATCH = 4096
 NO_CONTRIBUTOR = (None,) * len(CONTRIBUTOR_FIELDS)
 
 
+class Dump(NamedTuple):
+    """The (dump_path, page_xml) of every page element, and each `dump_path` without reading it."""
+
+    pages: DataFrame
+    paths: DataFrame
+
+
 @dataclass(frozen=True)
 class DumpKind:
     """A family of dump files.
@@ -77,36 +83,37 @@ def snapshot_of(day: date) -> str:
     return f"{day:%Y%m}01"
 
 
-def read_dump(spark: SparkSession, folder: str, kind: DumpKind) -> DataFrame:
+def read_dump(spark: SparkSession, folder: str, kind: DumpKind) -> Dump:
     """The folder's table of that kind if it has one, else the dump files in and below it."""
-    if Folder(spark, folder).find(f"{kind.table}.parquet"):
-        return read_table(spark, folder, kind.table).select("dump_path", "page_xml")
-    return read_dump_files(spark, folder, kind)
+    if not has_table(spark, folder, kind.table):
+        return read_dump_files(spark, folder, kind)
+    pages = read_table(spark, folder, kind.table).select("dump_path", "page_xml")
+    return Dump(pages, pages.select("dump_path").distinct())
 
 
-def read_dump_files(spark: SparkSession, folder: str, kind: DumpKind) -> DataFrame:
+def read_dump_files(spark: SparkSession, folder: str, kind: DumpKind) -> Dump:
     """Cut gzip or bzip2 dump files into page elements; a filter on `dump_path` skips whole files.
 
     Records are cut at opening tags, so a page that breaks off does not swallow the next one.
     """
-    pieces = prepare(spark).read.text(
-        folder, lineSep="<page>", pathGlobFilter=kind.glob, recursiveFileLookup=True
-    )
+    chosen = {"pathGlobFilter": kind.glob, "recursiveFileLookup": True}
+    path = F.col("_metadata.file_path").alias("dump_path")
+    pieces = prepare(spark).read.text(folder, lineSep="<page>", **chosen)
     is_header = F.col("value").rlike(r"\A\uFEFF?\s*+(<\?xml|<mediawiki|\z)")
-    body = F.regexp_replace("value", r"</mediawiki>\s*+\z", "")
-    return pieces.where(~is_header).select(
-        F.col("_metadata.file_path").alias("dump_path"),
-        F.concat(F.lit("<page>"), F.rtrim(body, F.lit(" \t\r\n"))).alias("page_xml"),
+    body = F.rtrim(F.regexp_replace("value", r"</mediawiki>\s*+\z", ""), F.lit(" \t\r\n"))
+    return Dump(
+        pieces.where(~is_header).select(path, F.concat(F.lit("<page>"), body).alias("page_xml")),
+        spark.read.load(folder, format="binaryFile", **chosen).select(path),
     )
 
 
-def parse_pages(dump: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per revision with the declared fields, or one with `problem` per bad record.
 
     Spark's from_xml accepts any root element and any text after it, so a strict parser is used.
     """
     schema = ", ".join(f"{name} string" for name in PARSED_COLUMNS)
-    return dump.select("dump_path", "page_xml").mapInArrow(_parse_batches, schema)
+    return pages.select("dump_path", "page_xml").mapInArrow(_parse_batches, schema)
 
 
 def shard_inventory(history_dump: DataFrame) -> DataFrame:
@@ -155,6 +162,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _parse_record(path: str, page_xml: str | None) -> Iterator[tuple]:
     try:
         page = ElementTree.fromstring(page_xml or "")
+        _drop_namespace(page)
         if page.tag != "page":
             raise ValueError(f"the root element is {page.tag}")
     except (ElementTree.ParseError, ValueError) as problem:
@@ -167,5 +175,12 @@ def _parse_record(path: str, page_xml: str | None) -> Iterator[tuple]:
         yield (*start, *_texts(revision, REVISION_FIELDS), *user)
 
 
+def _drop_namespace(page: ElementTree.Element) -> None:
+    """A page that was cut out by an XML tool repeats the default namespace of its file."""
+    if page.tag.startswith("{"):
+        for element in page.iter():
+            element.tag = element.tag.rpartition("}")[2]
+
+
 def _texts(parent: ElementTree.Element, fields: dict[str, str]) -> list[str | None]:
     return [parent.findtext(tag) or None for tag in fields.values()]

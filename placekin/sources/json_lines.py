@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from placekin.operators.staging import stage
 from placekin.session import prepare
-from placekin.sinks.files import Folder
-from placekin.sources.tables import read_table
+from placekin.sources.tables import has_table, read_table
 
 FIELDS = ("rpageid", "rpagens", "rtime", "runm", "ruid", "ruip")
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
@@ -19,7 +18,7 @@ JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of lines if it has one, else its shard files."""
-    if Folder(spark, folder).find("revision_lines.parquet"):
+    if has_table(spark, folder, "revision_lines"):
         return read_table(spark, folder, "revision_lines")
     return read_line_files(spark, folder)
 
@@ -40,7 +39,7 @@ def with_document(lines: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores the rest. So the line is parsed as an
     array together with its own hash: only a line with nothing after its value leaves that second.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare(lines.sparkSession)
     seal = "string(xxhash64(json_line))"
     sealed = F.expr(f"""try_parse_json(concat('[', json_line, ',"', {seal}, '"]'))""")
     is_object = (
@@ -102,8 +101,7 @@ def field_statistics(lines: DataFrame) -> DataFrame:
             F.expr("count_if(json_type = 'null') as null_values"),
             F.expr("count_if(opens_line) as lines_opened"),
             F.expr(f"concat_ws(',', {seen}) as json_types"),
-        ),
-        "fields",
+        )
     )
     absent = fields.selectExpr("sum(lines_opened)").scalar() - F.col("present")
     return fields.where("field_name is not null").select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placekin.files import Folder
 from placekin.session import prepare
 
 SCHEMAS = {
@@ -22,6 +23,10 @@ SCHEMAS = {
 BYTES_PER_BATCH = 1 << 30
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return bool(Folder(spark, folder).find(f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of the folder."""
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current between monthly rebuilds."""
+"""Structured Streaming jobs over files that keep arriving in the input folder.
+
+A call works off everything that has arrived and returns the resulting table; the next call with the
+same `output` resumes from its checkpoint. There are no watermarks, because an edit counts however
+late it comes. State therefore grows with the feed, until the next monthly rebuild starts afresh.
+"""
