@@ -16,7 +16,8 @@ WHITE_SPACE = r"' \t\n\u000B\u000C\r'"
 
 def without_comments(text: str) -> Column:
     """The text without its closed <!-- --> comments, in one pass even if many are left open."""
-    return F.expr(f"regexp_replace({text}, r'(?s)<!--.*?-->|(<!--.*)', '$1')")
+    stripped = f"regexp_replace({text}, r'(?s)<!--.*?-->|(<!--.*)', '$1')"
+    return F.expr(f"if(contains({text}, '<!--'), {stripped}, {text})")
 
 
 def first_coordinate(text: str) -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a run of ASCII letters, ASCII digits and any characters beyond ASCII.
-SEPARATORS = r"[\x00-\x7F&&[^a-z0-9]]+"
+TOKEN = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def tokens(text: str) -> Column:
     """The tokens in order. Only A to Z are lower-cased, so accented capitals stay."""
     folded = f"translate({text}, '{CAPITALS}', '{CAPITALS.lower()}')"
-    return F.expr(f"array_remove(split({folded}, r'{SEPARATORS}'), '')")
+    return F.expr(f"regexp_extract_all({folded}, r'{TOKEN}', 0)")

@@ -3,33 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.functions.markup import (
-    first_coordinate,
-    places_sql,
-    positional_fields_sql,
-    without_comments,
-)
+from placekin.functions.markup import first_coordinate, without_comments
 
 IS_ARTICLE = "rpagens = '0'"
 
-# Infobox parameters that hold degrees, minutes, seconds and hemisphere.
-LATITUDE_PARAMETERS = ("latitude|lat_deg|lat_d|latd|lat", "lat_min|lat_m|latm",
-                       "lat_sec|lat_s|lats", "lat_dir|lat_ns|latns")
-LONGITUDE_PARAMETERS = ("longitude|long?_deg|long?_d|long?d|long?|lng", "long?_min|long?_m|long?m",
-                        "long?_sec|long?_s|long?s", "long?_dir|long?_ew|long?ew")
-
-# Markup that cites or quotes, and so never places the article itself.
-QUOTED = r"(?is)<(ref|nowiki|pre)\b[^<>]*+(?<!/)>(?:[^<]++|<(?!/?\1\b))*+</\1\s*+>"
-# Templates that only format their content, and templates of any other kind inside a coordinate.
-WRAPPER = r"(?i)\{\{\s*+(?:nowrap|nobr|small|big|formatnum)\s*+[|:]([^{}]*+)\}\}"
-NESTED = r"\{\{[^{}]*+\}\}"
-# A coordinate template, after the infobox parameter or list bullet that introduces it, if any.
-MENTION = (
-    r"(?im)(?:\|\s*+coord(?:inate)?s?\s*+=\s*+|^[*#][^{\n]*+)?"
-    rf"\{{\{{\s*+(?:coord|coor[ _](?:title[ _]|at[ _])?dm?s?)\s*+\|(?:[^{{}}]++|{NESTED})*+\}}\}}"
-)
-OTHER_GLOBE = r"(?i)globe:(?!earth)"
-
 
 def with_coordinate(saves: DataFrame) -> DataFrame:
     """Replace `rtext` by lat and lng, which are null unless the row is an article with a place."""
@@ -53,71 +30,3 @@ def latest_coordinates(saves: DataFrame) -> DataFrame:
     placed = with_coordinate(saves.where("rpageid is not null"))
     latest = F.expr("max_by(struct(rid, rtitle as title, lat, lng), rid) as latest")
     return placed.groupBy(F.expr("rpageid as id")).agg(latest).select("id", "latest.*")
-
-
-def own_coordinates(saves: DataFrame) -> DataFrame:
-    """(rid, id, title, lat, lng, source, other_places) for each article that says where it lies.
-
-    Unlike `coordinate_records` this reads infobox parameters and nested templates, forgives common
-    slips of notation, and prefers what is marked as the article's own place. `source` is the first
-    that exists of 'title' (a template displayed beside the title), 'infobox' (the template in the
-    coordinates parameter), 'fields' (separate parameters) and 'inline' (the first in running text).
-    Templates in lists or with a name of their own are about other places.
-    """
-    text = F.regexp_replace(without_comments("rtext"), QUOTED, "")
-    text = F.translate(F.regexp_replace(text, WRAPPER, "$1"), "\u2212\u2013", "--")
-    articles = saves.where(IS_ARTICLE).withColumn("rtext", text)
-
-    source = r"""case
-        when mention rlike r'\A[*#]' then 'other'
-        when mention rlike r'(?i)display\s*+=[^|}]*\b(title|t|it|ti)\b|coor[ _](title|at)' then 'title'
-        when mention rlike r'\A\|' then 'infobox'
-        when mention rlike r'(?i)\|\s*+name\s*+=\s*+[^\s|}]' and not contains(mention, rtitle)
-        then 'named' else 'inline' end"""
-    body = rf"""regexp_replace(
-        regexp_extract(mention, r'(?s)\{{\{{[^|]*+\|(.*)\}}\}}\z'), r'{NESTED}', '')"""
-    mentions = f"filter(regexp_extract_all(rtext, r'{MENTION}', 0), m -> m not rlike r'{OTHER_GLOBE}')"
-    fields = f"concat_ws('|', {_angle(LATITUDE_PARAMETERS, 'NS')}, {_angle(LONGITUDE_PARAMETERS, 'EW')})"
-    notations = f"array_append(transform(mentions, mention -> {positional_fields_sql(body)}), {fields})"
-    found = articles.withColumn("mentions", F.expr(mentions)).selectExpr(
-        "rid",
-        "rpageid as id",
-        "rtitle as title",
-        f"array_append(transform(mentions, mention -> {source}), 'fields') as source",
-        places_sql(f"transform({notations}, raw -> {_mend('raw')})") + " as place",
-    )
-    valid = found.withColumn(
-        "valid", F.expr("filter(arrays_zip(source, place), entry -> entry.place is not null)")
-    )
-    preferred = ", ".join(
-        f"filter(valid, entry -> entry.source = '{name}')"
-        for name in ("title", "infobox", "fields", "inline")
-    )
-    sole_named = "filter(valid, entry -> entry.source = 'named' and size(valid) = 1)"
-    own = F.expr(f"explode(slice(concat({preferred}, {sole_named}), 1, 1))")
-    return valid.withColumn("own", own).selectExpr(
-        "rid",
-        "id",
-        "title",
-        "own.place.lat",
-        "own.place.lng",
-        "own.source",
-        "size(array_distinct(valid.place)) - 1 as other_places",
-    )
-
-
-def _angle(parameters: tuple[str, ...], hemispheres: str) -> str:
-    """SQL that writes the infobox parameters of one axis as the fields of a template."""
-    degrees, minutes, seconds, hemisphere = (
-        rf"nullif(regexp_extract(rtext, r'(?i)\|\s*+(?:{names})\s*+=[ \t]*+([^\s|{{}}<]*+)'), '')"
-        for names in parameters
-    )
-    side = f"if(startswith(degrees, '-'), '{hemispheres[1]}', coalesce({hemisphere}, '{hemispheres[0]}'))"
-    written = f"concat_ws('|', ltrim('-', degrees), {minutes}, {seconds}, {side})"
-    return f"get(transform(array_compact(array({degrees})), degrees -> {written}), 0)"
-
-
-def _mend(fields: str) -> str:
-    """SQL that repairs decimal commas, unit signs, small letters and a longitude given first."""
-    plain = f"upper(translate({fields}, ',+\u00b0\u2032\u2033', '.'))"
-    return rf"regexp_replace({plain}, r'\A([^A-Z]++[EW])\|([^A-Z]++[NS])\z', '$2|$1')"

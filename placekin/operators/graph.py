@@ -1,6 +1,8 @@
 """Graph algorithms over `pages` (page) and `edges` (page, neighbor).
 
-Long iterations are staged as they go, so plans stay short and a lost executor costs one step.
+All of them pass values along the edges in steps. A step refers to the one before only once, because
+each page also has an edge to itself. So several steps form one plan that shuffles the edges once,
+and the result is staged after each such run.
 """
 
 from itertools import count
@@ -8,36 +10,34 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.operators.joins import broadcast_if_few, lookup
+from placekin.operators.joins import lookup
 from placekin.operators.staging import stage, stage_table
 
-LEVELS_PER_MERGE = 16
+STEPS_PER_RUN = 6
 
 
 def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """(page, component, component_size), taking edges as undirected; named by the lowest page.
 
-    Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into the
-    neighbor that comes first in a random order. The graph shrinks by a constant factor each time,
+    Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into the one
+    nearby that comes first in a random order. The graph shrinks by a constant factor each time,
     however long its chains are.
     """
-    merges = []
+    members = pages.selectExpr("page", "page as leader")
+    # Size estimates would multiply from one contraction to the next; a table has a true size.
     edges = stage_table(edges.select("page", "neighbor"))
-    while not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        merged = _relabel(_relabel(edges, "page", leaders), "neighbor", leaders)
+    for seed in count():
+        if edges.isEmpty():
+            break
+        leaders = stage(_leaders(edges, seed))
+        members = _relabel(members, "leader", leaders)
         edges = stage_table(
-            merged.where("page != neighbor")
+            _relabel(_relabel(edges, "page", leaders), "neighbor", leaders)
+            .where("page != neighbor")
             .selectExpr("least(page, neighbor) as page", "greatest(page, neighbor) as neighbor")
             .distinct()
         )
-    members = pages.selectExpr("page", "page as leader")
-    if merges:
-        final = merges.pop()
-        for leaders in reversed(merges):
-            final = _relabel(leaders, "leader", final)
-        members = stage(_relabel(members, "leader", final))
+    members = stage(members)
     components = members.groupBy("leader").agg(
         F.expr("min(page) as component"), F.expr("count(*) as component_size")
     )
@@ -45,16 +45,16 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def propagate_labels(pages: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
-    """(page, community, community_size) for undirected edges that each come once.
+    """(page, community, community_size) for undirected edges, of which each page has few.
 
     In each step all pages take the most frequent label around and on them, the lowest on a tie.
     """
-    voters = stage(_both_ways(edges).union(pages.select("page", "page")))
+    links = _links(pages, _both_ways(edges))
     labels = pages.selectExpr("page", "page as community")
     for _ in range(steps):
         labels = (
-            voters.join(labels.hint("shuffle_hash"), "page")
-            .selectExpr("neighbor as page", "community")
+            with_links(labels, links)
+            .selectExpr("explode(reach) as page", "community")
             .repartition("page")
             .groupBy("page", "community")
             .agg(F.expr("count(*) as votes"))
@@ -69,27 +69,35 @@ def propagate_labels(pages: DataFrame, edges: DataFrame, steps: int) -> DataFram
 def shortest_paths(pages: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """(page, hops, via): the fewest edges from `start`, and the lowest page just before it.
 
-    Both are null without a path. Pages are expected to have few outgoing edges each.
+    Both are null without a path. Each page has few outgoing edges.
     """
-    exits = stage(edges.groupBy("page").agg(F.expr("collect_set(neighbor) as neighbors")))
+    links = _links(pages, edges)
     reached = pages.where(f"page = {start}").selectExpr("page", "0 as hops", "int(null) as via")
-    frontier = reached
-    for hops in count(1):
-        size = frontier.count()
-        if not size:
-            return pages.select("page").join(reached, "page", "left")
-        arrivals = exits.join(broadcast_if_few(frontier, size), "page", "left_semi").selectExpr(
-            "explode(neighbors)", str(hops), "page"
+    for level in count(1):
+        # Hops and the page before share one number, so that a plain minimum orders by both.
+        route = "if(target = page, (bigint(hops) << 32) + coalesce(via, 0), (hops + 1L << 32) + page)"
+        reached = (
+            with_links(reached, links)
+            .selectExpr("*", "explode(reach) as target")
+            .groupBy(F.expr("target as page"))
+            .agg(F.expr(f"min({route}) as route"))
+            .selectExpr("page", "int(route >> 32) as hops", "nullif(int(route % (1L << 32)), 0) via")
         )
-        frontier = stage(
-            reached.union(arrivals)
-            .groupBy("page")
-            .agg(F.expr("min(hops) as hops"), F.expr("min(via) as via"))
-            .where(f"hops = {hops}")
-        )
-        reached = reached.union(frontier)
-        if hops % LEVELS_PER_MERGE == 0:
-            reached = stage(reached.repartition("page"))
+        if level % STEPS_PER_RUN == 0:
+            reached = stage(reached)
+            if reached.where(f"hops = {level}").isEmpty():
+                return pages.select("page").join(reached, "page", "left")
+
+
+def with_links(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the pages' state to their links where the state lies, without sorting or broadcast."""
+    return links.join(state.hint("shuffle_hash"), "page")
+
+
+def _links(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """(page, reach): every page with its neighbors and itself."""
+    looped = edges.select("page", "neighbor").union(pages.select("page", "page"))
+    return stage(looped.groupBy("page").agg(F.expr("collect_set(neighbor) as reach")))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -97,14 +105,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, leader): of a node and its neighbors, the one with the least hash."""
-    around = _both_ways(edges).selectExpr("page as node", "explode(array(page, neighbor)) as near")
-    return around.groupBy("node").agg(F.expr(f"min_by(near, xxhash64(near, {seed})) as leader"))
+    """(page, leader): of the nodes within a few steps, the one with the least hash."""
+    # A merged node may have any number of neighbors, so these edges are not gathered into arrays.
+    looped = _both_ways(edges).selectExpr("page", "explode(array(page, neighbor)) as neighbor")
+    offers = looped.withColumn("leader", F.col("page"))
+    for _ in range(STEPS_PER_RUN):
+        leaders = offers.groupBy(F.expr("neighbor as page")).agg(
+            F.expr(f"min_by(leader, xxhash64(leader, {seed})) as leader")
+        )
+        offers = with_links(leaders, looped)
+    return leaders
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, if they have any."""
-    renamed = leaders.selectExpr(f"node as {column}", "leader as _leader")
+    renamed = leaders.selectExpr(f"page as {column}", "leader as _leader")
     return lookup(rows, renamed, column, "left").selectExpr(
         f"* except ({column}, _leader)", f"coalesce(_leader, {column}) as {column}"
     )

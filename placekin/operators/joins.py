@@ -34,9 +34,9 @@ def key_set(rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> Data
     return _with_own_shuffle(keys.distinct(), key)
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number proves that they fit."""
-    return F.broadcast(rows) if count * HASH_ENTRY_BYTES <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if at_most * 2 * HASH_ENTRY_BYTES <= BROADCAST_BYTES else rows
 
 
 def _with_own_shuffle(table: DataFrame, key: str) -> DataFrame:

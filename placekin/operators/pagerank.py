@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.literals import double
+from placekin.operators.graph import with_links
 from placekin.operators.staging import stage
 from placekin.operators.tall_matrix import gram
 
@@ -24,29 +25,36 @@ def pagerank(
     pages: DataFrame, edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-9
 ) -> DataFrame:
     """(page, centrality) for edges (page, neighbor, score), of which each page has few."""
-    share = f"{double(damping)} * score / sum(score) over (partition by page) as share"
-    # Along its edge to itself, which has no share, a page keeps what it already knows.
-    flows = stage(
-        edges.selectExpr("page", "neighbor", share).union(pages.selectExpr("page", "page", "0D"))
-    )
+    links = _links(pages, edges, damping)
     state = pages.selectExpr("page", "0D as visits", "1D as r0")
     error = np.inf
     while error > accuracy:
         for step in range(STEPS_PER_RUN):
-            state = _pass_on(state, flows, step)
+            state = _pass_on(state, links, step)
         state, error = _combine(stage(state))
     total = state.selectExpr("sum(visits + r0)").scalar()
     return state.select("page", (F.expr("visits + r0") / total).alias("centrality"))
 
 
-def _pass_on(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
+def _links(pages: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """(page, reach): the page's neighbors with their shares, and the page itself without one."""
+    looped = edges.select("page", "neighbor", "score").union(pages.selectExpr("page", "page", "null"))
+    listed = looped.groupBy("page").agg(
+        F.expr("collect_list(struct(neighbor, score)) as edges"), F.expr("sum(score) as total")
+    )
+    link = f"struct(edge.neighbor as neighbor, {double(damping)} * edge.score / total as share)"
+    return stage(listed.selectExpr("page", f"transform(edges, edge -> {link}) as reach"))
+
+
+def _pass_on(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the next residual to a state with the residuals r0 to r<step>."""
     known = ["visits", *(f"r{earlier}" for earlier in range(step + 1))]
-    kept = [f"sum(if(share = 0, {name}, 0)) as {name}" for name in known]
+    kept = [f"sum({name}) filter (where share is null) as {name}" for name in known]
     return (
-        flows.join(state.hint("shuffle_hash"), "page")
+        with_links(state, links)
+        .selectExpr(*known, "inline(reach)")
         .groupBy(F.expr("neighbor as page"))
-        .agg(*map(F.expr, kept), F.expr(f"sum(share * r{step}) as r{step + 1}"))
+        .agg(*map(F.expr, kept), F.expr(f"coalesce(sum(share * r{step}), 0) as r{step + 1}"))
     )
 
 

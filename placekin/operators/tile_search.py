@@ -130,21 +130,19 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def search(tile: Tile, goal: Goal, allowed: PairTest | None = None) -> Iterator[dict[str, np.ndarray]]:
-    """(page, rank, neighbor, score) of the pairs that meet the goal, among the allowed ones."""
+    """(page, neighbor, score) of the allowed pairs that meet the goal; with a limit also `rank`."""
     rows, depth = np.arange(len(tile.own.pages)), FIRST_DEPTH
     while len(rows):
         unsettled = []
         for probe in tile.probes(depth, rows):
             row, column, score, settled = _settle(probe, goal, allowed)
             unsettled.append(probe.rows[~settled])
-            rank = _ranks(row, score)
-            kept = (score >= goal.floor) & (rank <= (goal.limit or len(rank)))
-            yield {
-                "page": tile.own.pages[probe.rows[row[kept]]],
-                "rank": rank[kept],
-                "neighbor": tile.others.pages[column[kept]],
-                "score": score[kept],
-            }
+            pages, neighbors = tile.own.pages[probe.rows[row]], tile.others.pages[column]
+            found, kept = {"page": pages, "neighbor": neighbors, "score": score}, score >= goal.floor
+            if goal.limit:
+                found["rank"] = _ranks(row, score)
+                kept &= found["rank"] <= goal.limit
+            yield {name: values[kept] for name, values in found.items()}
         rows, depth = np.concatenate(unsettled), depth * DEEPENING
 
 

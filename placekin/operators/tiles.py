@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +30,20 @@ TILES_PER_CORE = 2
 MAX_TASKS = 100_000
 
 
+class MatrixShape(NamedTuple):
+    """The number of pages, of cells, and of cells of the page that has most."""
+
+    pages: int
+    cells: int
+    widest: int
+
+    @classmethod
+    def measure(cls, page_totals: DataFrame) -> "MatrixShape":
+        """From one row per page with its number of `users`."""
+        measured = page_totals.selectExpr("count(*)", "sum(users)", "max(users)").collect()[0]
+        return cls(*(value or 0 for value in measured))
+
+
 class Grid(NamedTuple):
     """Page p lies in strand p % strands and in block p % blocks; a block is part of one strand."""
 
@@ -37,10 +51,8 @@ class Grid(NamedTuple):
     blocks: int
 
     @classmethod
-    def fit(cls, page_totals: DataFrame) -> "Grid":
-        """The grid for a matrix whose pages have these numbers of `users`."""
-        spark = page_totals.sparkSession
-        cells, widest = page_totals.selectExpr("sum(users)", "max(users)").first()
+    def fit(cls, spark: SparkSession, shape: MatrixShape) -> "Grid":
+        _, cells, widest = shape
         if not cells:
             return cls(1, 1)
         tiles = min(TILES_PER_CORE * spark.sparkContext.defaultParallelism, cells / MIN_BLOCK_CELLS)
@@ -78,7 +90,7 @@ def map_tiles(
         _meetings(vectors.cells, strands)
         .selectExpr("*", f"explode({own_blocks}) as block")
         .selectExpr(
-            f"strand * {blocks} + block as tile",
+            f"others[0].page % {strands} * {blocks} + block as tile",
             f"filter(own, cell -> cell.page % {blocks} = block) as own",
             "others",
         )
@@ -89,10 +101,12 @@ def map_tiles(
 
 
 def _meetings(cells: DataFrame, strands: int) -> DataFrame:
-    """Per user and two strands that they link: their cells `own` in one, `others` in `strand`."""
+    """Per user and two strands that they link, their cells in each: `own` and `others`."""
     cell = "page, weight, unit, lat, lng" if "lat" in cells.columns else "page, weight, unit"
-    pieces = cells.groupBy("user_key", F.expr(f"page % {strands} as strand")).agg(
-        F.expr(f"collect_list(struct({cell})) as others")
+    pieces = (
+        cells.groupBy("user_key", F.expr(f"page % {strands}"))
+        .agg(F.expr(f"collect_list(struct({cell})) as others"))
+        .select("user_key", "others")
     )
     if strands == 1:
         met = pieces.selectExpr("*", "others as own")

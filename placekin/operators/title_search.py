@@ -19,7 +19,7 @@ from placekin.operators.staging import stage
 ANSWERS = 10
 
 # An unfinished word is looked up by up to this many characters, and then compared in full.
-LOOKUP_CHARACTERS = 6
+LOOKUP_CHARACTERS = 12
 
 
 def title_postings(titles: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def complete_titles(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS
 
 
 def _questions(searches: DataFrame, words: Column) -> DataFrame:
-    return searches.select("search_id", F.array_join(words, " ").alias("question"))
+    return stage(searches.select("search_id", F.array_join(words, " ").alias("question")))
 
 
 def _candidates(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.weights import bell_weight, is_kept
-from placekin.operators.joins import lookup
+from placekin.operators.joins import broadcast_if_few, lookup
+from placekin.operators.tiles import Grid, MatrixShape, PageVectors
 from placekin.params import Params
 
 
@@ -25,13 +26,14 @@ def inverse_lengths(weights: DataFrame, key: str) -> DataFrame:
     return squares.where("squares > 0").selectExpr(key, "1 / sqrt(squares) as inverse_magnitude")
 
 
-def linking_cells(weights: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+def page_vectors(weights: DataFrame, pages: DataFrame, key: str, shape: MatrixShape) -> PageVectors:
     """The cells that can link two pages, with their `unit` weight and the columns of `pages`.
 
     Weights that vanish, and those of users with a single page, count only towards its length.
     """
-    normalised = inverse_lengths(weights, key).join(pages, key)
+    normalised = broadcast_if_few(inverse_lengths(weights, key).join(pages, key), shape.pages)
     linking = weights.where("df > 1").where(is_kept("weight")).selectExpr(key, "user_key", "weight")
-    return lookup(linking, normalised, key).selectExpr(
+    cells = lookup(linking, normalised, key).selectExpr(
         "* except (inverse_magnitude)", "weight * inverse_magnitude as unit"
     )
+    return PageVectors(cells, Grid.fit(weights.sparkSession, shape))

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placekin.operators.coordinates import coordinate_records, own_coordinates
+from placekin.operators.coordinates import coordinate_records
+from placekin.operators.infobox import own_coordinates
 from placekin.operators.staging import side_by_side
 from placekin.plans.snapshot import Snapshot
 from placekin.sinks.parsed_dump import ParsedDump

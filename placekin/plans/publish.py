@@ -87,7 +87,7 @@ def decode_published_tops(
 
 
 def wide_cells(matrix: EditMatrix, variants: Sequence[str]) -> DataFrame:
-    return widen(matrix.codes(*variants), variants, matrix.page_count, matrix.params)
+    return widen(matrix.codes(*variants), variants, matrix.shape.pages, matrix.params)
 
 
 def export_pages(pages: DataFrame, output: Output) -> None:

@@ -16,8 +16,8 @@ from placekin.operators.history import count_cells, marginals
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode, widen
 from placekin.operators.staging import side_by_side, stage
-from placekin.operators.tiles import Grid, PageVectors
-from placekin.operators.weighting import linking_cells, weigh, with_document_frequency
+from placekin.operators.tiles import MatrixShape
+from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
 from placekin.params import DEFAULTS, FAR, NEAR, Params
 from placekin.plans import densify, ingest, publish
 from placekin.plans.snapshot import EditMatrix
@@ -91,12 +91,11 @@ def publish_titles(month: Output) -> None:
 
 def compare_pages(month: Output, params: Params) -> None:
     """Store both lists with their exact scores."""
-    pages = (month / "pages").read_table()
-    require_packable(pages.count())
     counts = (month / "edit_counts").read_table().withColumnRenamed("user_id", "user_key")
+    shape = MatrixShape.measure(marginals(counts, "page", "users"))
+    require_packable(shape.pages)
     weights = weigh(stage(with_document_frequency(counts)), params)
-    grid = Grid.fit(marginals(counts, "page", "users"))
-    vectors = PageVectors(linking_cells(weights, pages, "page"), grid)
+    vectors = page_vectors(weights, (month / "pages").read_table(), "page", shape)
     (month / "lists").write_table(variant_lists(vectors, [NEAR, FAR], params))
 
 

@@ -32,13 +32,16 @@ def approx_heavy_users(spark: SparkSession, folder: str, min_share: float = 0.00
     edits = read_table(spark, folder, "revisions").select("rpageid", user_key())
     most = int(1 / min_share) + 1
     frequent = f"approx_top_k(user_key, {2 * most}, {COUNTERS_PER_CANDIDATE * most}).item"
-    total, candidates = edits.selectExpr("count(*)", frequent).first()
-    wanted = spark.createDataFrame([(name,) for name in candidates or []], "user_key string")
+    # The sketch returns a fixed number of users, so they are safe to broadcast.
+    candidates = edits.selectExpr("count(*) as total", f"{frequent} as users").selectExpr(
+        "explode(users) as user_key", f"ceil(total * {min_share}BD) as min_edits"
+    )
     return (
-        edits.join(F.broadcast(wanted), "user_key", "left_semi")
-        .groupBy("user_key")
+        edits.join(F.broadcast(candidates), "user_key")
+        .groupBy("user_key", "min_edits")
         .agg(F.expr("count(*) as approx_edits"), F.expr(f"{_distinct('rpageid')} as approx_pages"))
-        .where(F.col("approx_edits") >= round(min_share * total, 6))
+        .where("approx_edits >= min_edits")
+        .drop("min_edits")
     )
 
 

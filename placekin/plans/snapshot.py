@@ -15,8 +15,8 @@ from placekin.operators import history
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode
 from placekin.operators.staging import side_by_side, stage
-from placekin.operators.tiles import Grid, PageVectors
-from placekin.operators.weighting import linking_cells, weigh, with_document_frequency
+from placekin.operators.tiles import MatrixShape, PageVectors
+from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
 from placekin.params import DEFAULTS, FAR, Params
 from placekin.sources.tables import read_table
 
@@ -101,8 +101,8 @@ class EditMatrix:
         return history.dense_ids(totals, "user_key", "user_id")
 
     @cached_property
-    def page_count(self) -> int:
-        return self.page_ids.count()
+    def shape(self) -> MatrixShape:
+        return MatrixShape.measure(self.page_ids)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -114,17 +114,13 @@ class EditMatrix:
         """(user_key, rpageid, edits, df)"""
         return stage(with_document_frequency(self.cells))
 
-    @cached_property
-    def grid(self) -> Grid:
-        return Grid.fit(self.page_ids)
-
     def vectors(self, located: bool = False, params: Params | None = None) -> PageVectors:
         """The weighted cells, with their pages' places if `located`, perhaps by other params."""
         spark = self.cells.sparkSession
-        cells, grid = side_by_side(spark, lambda: self.cells_with_df, lambda: self.grid)
+        cells, shape = side_by_side(spark, lambda: self.cells_with_df, lambda: self.shape)
         weights = weigh(cells, params or self.params)
         pages = self.pages if located else self.page_ids
-        return PageVectors(linking_cells(weights, pages, "rpageid"), grid)
+        return page_vectors(weights, pages, "rpageid", shape)
 
     def lists(self, *variants: str) -> DataFrame:
         """(variant, page, rank, neighbor, score). To be staged by a job that reads it twice."""
@@ -133,5 +129,5 @@ class EditMatrix:
     def codes(self, *variants: str) -> DataFrame:
         """The lists as published: (variant, page, rank, neighbor, code, packed)."""
         lists = self.lists(*variants)
-        require_packable(self.page_count)
+        require_packable(self.shape.pages)
         return encode(lists, self.params)

@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot page or user even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Late stages do much work per byte, so even small shuffles are spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join by hashing instead of sorting where every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stages that differ only in their number, as the steps of an iteration do, share their code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Of a name that a JSON line repeats, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept edits however late, so their state has to live outside the heap.

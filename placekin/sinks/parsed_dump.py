@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placekin.files import Folder
 from placekin.operators.staging import side_by_side
-from placekin.sinks.versions import COMPLETE, Output
+from placekin.sinks.versions import COMPLETE, GZIP, Output
 from placekin.sources.dumps import Dump, DumpKind, parse_pages
 
 # Files are committed in groups of at least this many; a failure costs only the work of its group.
@@ -76,8 +76,8 @@ class ParsedDump:
             "problem",
             "page_xml",
         )
-        writer = parsed.write.partitionBy("kind", kind.unit)
-        writer.json(f"{self.folder.path}/{attempt}", compression="gzip")
+        writer = parsed.write.options(**GZIP).partitionBy("kind", kind.unit)
+        writer.json(f"{self.folder.path}/{attempt}")
         for unit in paths:
             self.folder.touch(f"{attempt}/_done/{quote(unit, safe='')}")
         self.folder.touch(f"{attempt}/{COMPLETE}")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from placekin.definitions import definition
 from placekin.sources.tables import SCHEMAS
@@ -26,8 +25,8 @@ def defined_rows(name: str, folder: str) -> list[dict]:
     return run_sql(definition(name), folder).to_pylist()
 
 
-def assert_as_defined(result: DataFrame, name: str, folder: str) -> None:
-    actual, expected = result.toArrow(), run_sql(definition(name), folder)
+def assert_as_defined(actual: pa.Table, name: str, folder: str) -> None:
+    expected = run_sql(definition(name), folder)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(tuples(actual), tuples(expected))
 
