@@ -23,5 +23,5 @@ def definition(name: str) -> str:
         bodies[relation] = body
 
     include(name)
-    tables = ",\n".join(f"{relation} as materialized (\n{body})" for relation, body in bodies.items())
+    tables = ",\n".join(f"{table} as materialized (\n{body})" for table, body in bodies.items())
     return f"with {tables}\nselect * from {name}"

@@ -13,7 +13,8 @@ MAX_PACKED_PAGE = 2**31 // CODES - 1
 def log_code(score: str, base: float) -> Column:
     """1 for the best scores up to 255 for the faintest; 0 for a score too small to publish."""
     steps = _steps_below_one(score, base)
-    return F.expr(f"smallint(if({score} > 0 and {steps} < {CODES}, greatest(floor({steps}), 1), 0))")
+    is_published = f"{score} > 0 and {steps} < {CODES}"
+    return F.expr(f"smallint(if({is_published}, greatest(floor({steps}), 1), 0))")
 
 
 def edge_code(edge: str, base: float) -> Column:

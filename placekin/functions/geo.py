@@ -11,6 +11,9 @@ from placekin.functions.literals import double
 EARTH_RADIUS_KM = 6373.0
 MAX_LATITUDE = 89.999
 
+GRID_DEGREES = 5
+GRID_ROWS, GRID_COLUMNS = 180 // GRID_DEGREES, 360 // GRID_DEGREES
+
 
 def clamp_latitude(lat: str) -> Column:
     """The latitude moved off the poles. Null and NaN stay as they are."""
@@ -34,6 +37,13 @@ def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     return F.expr(f"if({_finite(lat_a, lng_a, lat_b, lng_b)}, {km}, null)")
 
 
+def grid_cell(lat: str = "lat", lng: str = "lng") -> list[Column]:
+    """The columns cell_y and cell_x of a located place, from the south-west; longitudes wrap."""
+    north = f"floor({lat} / {GRID_DEGREES}) + {GRID_ROWS // 2}"
+    east = f"floor(double({lng}) % 360 / {GRID_DEGREES}) + {GRID_COLUMNS // 2}"
+    return [F.expr(f"int({north}) cell_y"), F.expr(f"int(pmod({east}, {GRID_COLUMNS})) cell_x")]
+
+
 def unit_vector(lat: str = "lat", lng: str = "lng") -> list[Column]:
     """The columns x, y and z of a place on the unit sphere; null unless it is located."""
     axes = {

@@ -21,7 +21,7 @@ def without_comments(text: str) -> Column:
 
 
 def first_coordinate(text: str) -> Column:
-    """The struct (lat, lng) of the first valid {{coord|...}} in a text without comments, or null."""
+    """The (lat, lng) of the first valid {{coord|...}} in a text without comments, or null."""
     bodies = f"regexp_extract_all({text}, r'{TEMPLATE}')"
     places = places_sql(f"transform({bodies}, body -> {positional_fields_sql('body')})")
     return F.expr(f"get(array_compact({places}), 0)")
@@ -49,4 +49,5 @@ def places_sql(notations: str) -> str:
     )
     fractions = ", ".join(f"double(part[{at}])" for at in (1, 2, 5, 6))
     valid = f"greatest({fractions}) < 60 and abs({lat}) <= 90 and abs({lng}) <= 180"
-    return f"transform({spelled_out}, part -> if({valid}, struct({lat} as lat, {lng} as lng), null))"
+    place = f"struct({lat} as lat, {lng} as lng)"
+    return f"transform({spelled_out}, part -> if({valid}, {place}, null))"

@@ -28,6 +28,7 @@ JOBS = {
         ingest.extract_coordinates,
         ingest.select_geotagged_history,
         ingest.snapshot_shard_check,
+        ingest.dump_quarantine_report,
         ingest.read_revision_lines,
         ingest.infer_line_schema,
         ingest.extract_infobox_coordinates,
@@ -71,6 +72,7 @@ JOBS = {
         titles.build_prefix_completions,
         geography.nearest_pages,
         geography.geo_grid_density,
+        geography.far_link_flows,
         geography.user_footprint,
         list_reports.neighbor_distances,
         list_reports.near_far_overlap,
@@ -98,6 +100,7 @@ JOBS = {
         models.page_embeddings,
         models.recommend_pages,
         models.predict_page_locations,
+        models.suspect_coordinates,
         models.cluster_page_locations,
         sketches.approx_page_users,
         sketches.approx_heavy_users,

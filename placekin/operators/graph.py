@@ -15,6 +15,9 @@ from placekin.operators.staging import stage, stage_table
 
 STEPS_PER_RUN = 6
 
+# More than any page number, so that a count and a page fit one number that orders by both.
+SPAN = 1 << 32
+
 
 def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """(page, component, component_size), taking edges as undirected; named by the lowest page.
@@ -59,7 +62,7 @@ def propagate_labels(pages: DataFrame, edges: DataFrame, steps: int) -> DataFram
             .groupBy("page", "community")
             .agg(F.expr("count(*) as votes"))
             .groupBy("page")
-            .agg(F.expr("min_by(community, community - (votes << 32)) as community"))
+            .agg(F.expr(f"min_by(community, community - votes * {SPAN}) as community"))
         )
     labels = stage(labels)
     sizes = labels.groupBy("community").agg(F.expr("count(*) as community_size"))
@@ -72,21 +75,22 @@ def shortest_paths(pages: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     Both are null without a path. Each page has few outgoing edges.
     """
     links = _links(pages, edges)
-    reached = pages.where(f"page = {start}").selectExpr("page", "0 as hops", "int(null) as via")
+    # A route is hops * SPAN + the page before, so that the least one is the shortest, then lowest.
+    reached = pages.where(f"page = {start}").selectExpr("page", "0L as route")
+    hops = f"int(route div {SPAN})"
     for level in count(1):
-        # Hops and the page before share one number, so that a plain minimum orders by both.
-        route = "if(target = page, (bigint(hops) << 32) + coalesce(via, 0), (hops + 1L << 32) + page)"
         reached = (
             with_links(reached, links)
             .selectExpr("*", "explode(reach) as target")
             .groupBy(F.expr("target as page"))
-            .agg(F.expr(f"min({route}) as route"))
-            .selectExpr("page", "int(route >> 32) as hops", "nullif(int(route % (1L << 32)), 0) via")
+            .agg(F.expr(f"min(if(target = page, route, ({hops} + 1) * {SPAN} + page)) as route"))
         )
         if level % STEPS_PER_RUN == 0:
             reached = stage(reached)
-            if reached.where(f"hops = {level}").isEmpty():
-                return pages.select("page").join(reached, "page", "left")
+            if reached.where(f"{hops} = {level}").count() == 0:
+                break
+    via = f"nullif(int(route % {SPAN}), 0) as via"
+    return pages.join(reached, "page", "left").selectExpr("page", f"{hops} as hops", via)
 
 
 def with_links(state: DataFrame, links: DataFrame) -> DataFrame:

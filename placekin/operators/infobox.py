@@ -58,7 +58,7 @@ def own_coordinates(saves: DataFrame) -> DataFrame:
         articles.withColumn("rtext", _plain_markup())
         .withColumn("mentions", F.expr(on_earth))
         .withColumns({"source": F.expr(sources), "place": F.expr(places)})
-        .withColumn("found", F.expr("filter(arrays_zip(source, place), it -> it.place is not null)"))
+        .selectExpr("*", "filter(arrays_zip(source, place), it -> it.place is not null) as found")
     )
     preferred = [f"filter(found, it -> it.source = '{source}')" for source in SOURCES]
     preferred.append("filter(found, it -> it.source = 'named' and size(found) = 1)")

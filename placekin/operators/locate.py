@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.geo import (
     chord,
+    distance_km,
     is_located,
     latitude_of,
     longitude_of,
@@ -13,32 +14,64 @@ from placekin.functions.geo import (
 )
 from placekin.functions.literals import double
 from placekin.operators.joins import lookup
+from placekin.operators.ranking import top_per_group
+
+# Slips in writing down a coordinate, each with the latitude and longitude that undo it.
+SLIPS = {
+    "north_south": ("-lat", "lng"),
+    "east_west": ("lat", "-lng"),
+    "both_signs": ("-lat", "-lng"),
+    "swapped": ("lng", "lat"),
+}
 
 
 def guess_places(pages: DataFrame, lists: DataFrame, within_km: float) -> DataFrame:
-    """Add `guess_lat` and `guess_lng` to (page, lat, lng), never looking at the page's own place.
+    """Add `guess_lat` and `guess_lng`, which ignore the page's own place, and their `error_km`.
 
     Each located entry of a page's list votes, with its score, for all entries within the distance,
     and the place with the most votes wins. Without voters the lowest other located page stands in.
     """
-    places = pages.where(is_located()).select(F.col("page").alias("neighbor"), *unit_vector())
-    agrees = f"{squared_chord_sql('voter.', 'place.')} < {double(chord(within_km) ** 2)}"
-    votes = f"aggregate(voters, 0D, (votes, voter) -> votes + if({agrees}, voter.score, 0))"
-    winners = (
-        lookup(lists, places, "neighbor")
-        .groupBy("page")
-        .agg(F.expr("sort_array(collect_list(struct(rank, score, x, y, z))) as voters"))
-        .selectExpr(
-            "page",
-            f"array_min(transform(voters, place -> struct(-{votes}, place as place))).place as won",
-        )
-    )
-    stand_ins = places.orderBy("neighbor").limit(2).selectExpr("sort_array(collect_list(struct(*)))")
-    x, y, z = (f"coalesce(won.{axis}, stand_in.{axis}, 0)" for axis in "xyz")
+    places = pages.where(is_located()).select(F.expr("page as neighbor"), *unit_vector())
+    lowest_two = places.orderBy("neighbor").limit(2)
+    stand_ins = lowest_two.selectExpr("sort_array(collect_list(struct(*)))")
+    x, y, z = (f"coalesce({axis}, stand_in.{axis}, 0)" for axis in "xyz")
     return (
-        pages.join(winners, "page", "left")
-        .withColumn("stand_in", stand_ins.scalar())
-        .withColumn("stand_in", F.expr("get(filter(stand_in, other -> other.neighbor != page), 0)"))
+        pages.join(_winners(lookup(lists, places, "neighbor"), within_km), "page", "left")
+        .withColumn("stand_ins", stand_ins.scalar())
+        .selectExpr("*", "get(filter(stand_ins, other -> other.neighbor != page), 0) as stand_in")
         .withColumns({"guess_lat": latitude_of(x, y, z), "guess_lng": longitude_of(x, y)})
-        .drop("won", "stand_in")
+        .select(*pages.columns, "guess_lat", "guess_lng")
+        .withColumn("error_km", distance_km("guess_lat", "guess_lng", "lat", "lng"))
+    )
+
+
+def likely_slips(guesses: DataFrame, wrong_km: float, right_km: float) -> DataFrame:
+    """The pages that lie far from their guess, but close to it once a slip is undone.
+
+    Adds the `slip`, the place `fixed_lat` and `fixed_lng`, and its distance `fixed_km`.
+    """
+    fixes = ", ".join(f"'{slip}', {lat}, {lng}" for slip, (lat, lng) in SLIPS.items())
+    tried = (
+        guesses.where(f"error_km >= {double(wrong_km)}")
+        .selectExpr("*", f"stack({len(SLIPS)}, {fixes}) as (slip, fixed_lat, fixed_lng)")
+        .withColumn("fixed_km", distance_km("guess_lat", "guess_lng", "fixed_lat", "fixed_lng"))
+        .where(f"abs(fixed_lat) <= 90 and fixed_km < {double(right_km)}")
+    )
+    return top_per_group(tried, "page", "fixed_km, slip", 1).drop("rank")
+
+
+def _winners(entries: DataFrame, within_km: float) -> DataFrame:
+    """(page, x, y, z) of the entry with the most votes in each page's short list."""
+    tallies = (
+        entries.groupBy("page")
+        .agg(F.expr("sort_array(collect_list(struct(rank, score, x, y, z))) as entries"))
+        .selectExpr("*", "explode(entries) as place")
+        .selectExpr("page", "place", "explode(entries) as voter")
+        .where(f"{squared_chord_sql('voter.', 'place.')} < {double(chord(within_km) ** 2)}")
+        .groupBy("page", F.expr("place.rank as listed"))
+        .agg(
+            F.expr("sum(voter.score) as votes"),
+            *(F.expr(f"first(place.{axis}) as {axis}") for axis in "xyz"),
+        )
     )
+    return top_per_group(tallies, "page", "float(votes) desc, listed", 1).select("page", *"xyz")

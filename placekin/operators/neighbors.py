@@ -36,7 +36,9 @@ def top_neighbors(
     lists = map_tiles(vectors, best_of_tile, schema)
     if vectors.grid.strands == 1:
         return lists
-    return top_per_group(lists, "page, min_km", f"{grade_sql('score')} desc, neighbor", limit)
+    # The lists of each strand are already cut, so they are shuffled without being sorted first.
+    order = f"{grade_sql('score')} desc, neighbor"
+    return top_per_group(lists.repartition("page"), "page, min_km", order, limit)
 
 
 def variant_lists(vectors: PageVectors, variants: Sequence[str], params: Params) -> DataFrame:
@@ -71,7 +73,7 @@ def scores_by_distance(vectors: PageVectors, bands_km: Sequence[int]) -> DataFra
     def totals_of_tile(tile: Tile) -> Iterator[dict]:
         apart = _squared_chords(tile)
         pairs, total, best = np.zeros(len(bands), int), np.zeros(len(bands)), np.zeros(len(bands))
-        for probe in tile.probes(depth=len(tile.others.pages)):
+        for probe in tile.probe().batches():
             row, column, score = probe.read()
             band = np.searchsorted(upper_ends, apart(probe.rows[row], column), side="right")
             pairs += np.bincount(band, minlength=len(bands))

@@ -29,18 +29,16 @@ def published_ranks(params: Params) -> range:
 def widen(codes: DataFrame, variants: Sequence[str], page_count: int, params: Params) -> DataFrame:
     """One row per page from 0 on, with a packed cell or 0 in each column <variant><rank>."""
     every_page = codes.sparkSession.range(page_count + 1).selectExpr("int(id) as page")
-    slots = [f"{variant}{rank}" for variant in variants for rank in published_ranks(params)]
-    cells = codes.selectExpr("page", "concat(variant, rank) as slot", "packed")
-    filled = (
-        cells.unionByName(every_page, allowMissingColumns=True)
-        .groupBy("page")
-        .agg(F.expr("map_from_entries(collect_list(nvl2(slot, struct(slot, packed), null))) as cell"))
-    )
-    return filled.selectExpr("page", *(f"coalesce(cell['{slot}'], 0) as {slot}" for slot in slots))
+    names = [f"{variant}{rank}" for variant in variants for rank in published_ranks(params)]
+    nth_variant = f"find_in_set(variant, '{','.join(variants)}')"
+    cells = codes.selectExpr("page", f"{nth_variant} * {params.neighbors} - rank as slot", "packed")
+    pivoted = (f"max(if(slot = {slot}, packed, 0)) as {name}" for slot, name in enumerate(names))
+    filled = cells.unionByName(every_page, allowMissingColumns=True)
+    return filled.groupBy("page").agg(*map(F.expr, pivoted))
 
 
 def unpack(packed_rows: DataFrame, params: Params) -> DataFrame:
-    """From rows with the columns psK, one row per non-zero cell with its rank, neighbor and code."""
+    """From rows with the columns psK, one row per non-zero cell with rank, neighbor and code."""
     ranks = published_ranks(params)
     cells = ", ".join(f"{rank}, ps{rank}" for rank in ranks)
     kept = [name for name in packed_rows.columns if name not in {f"ps{rank}" for rank in ranks}]

@@ -18,7 +18,7 @@ from placekin.operators.graph import with_links
 from placekin.operators.staging import stage
 from placekin.operators.tall_matrix import gram
 
-STEPS_PER_RUN = 16
+STEPS_PER_RUN = 12
 
 
 def pagerank(
@@ -38,7 +38,8 @@ def pagerank(
 
 def _links(pages: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """(page, reach): the page's neighbors with their shares, and the page itself without one."""
-    looped = edges.select("page", "neighbor", "score").union(pages.selectExpr("page", "page", "null"))
+    loops = pages.selectExpr("page", "page as neighbor", "null as score")
+    looped = edges.select(*loops.columns).union(loops)
     listed = looped.groupBy("page").agg(
         F.expr("collect_list(struct(neighbor, score)) as edges"), F.expr("sum(score) as total")
     )

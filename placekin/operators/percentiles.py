@@ -49,7 +49,7 @@ def edge_table(spark: SparkSession, edges: Sequence[float]) -> DataFrame:
 
 
 def quantise(lists: DataFrame, edges: Sequence[float]) -> DataFrame:
-    """Add `bin`, the first whose edge reaches the score or else the last, and its edge `quantised`."""
+    """Add the first `bin` whose edge reaches the score, or the last, and its edge `quantised`."""
     edges = list(edges) or [0.0]
     grades = double_array(round(edge * 10.0**SCORE_DECIMALS) for edge in edges)
     last = len(edges) - 1

@@ -30,8 +30,8 @@ def cluster_places(places: DataFrame, regions: int) -> DataFrame:
     members = stage(_assign(points, centres).select("page", "region"))
     names = members.groupBy("region").agg(F.expr("min(page) as cluster_id"))
     x, y, z = (f"{double_array(axis)}[region]" for axis in centres.T)
-    named = names.withColumns({"centre_lat": latitude_of(x, y, z), "centre_lng": longitude_of(x, y)})
-    return lookup(members, named, "region").drop("region")
+    centre = {"centre_lat": latitude_of(x, y, z), "centre_lng": longitude_of(x, y)}
+    return lookup(members, names.withColumns(centre), "region").drop("region")
 
 
 def _train(points: DataFrame, regions: int) -> np.ndarray:

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from placekin.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="placekin-"))
     return context.getCheckpointDir()
@@ -34,7 +36,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_table(rows: DataFrame) -> DataFrame:
-    """Like `stage`, but as Parquet, which tells the planner the true size instead of an estimate."""
+    """Like `stage`, but as Parquet, which gives the planner a true size, not an estimate."""
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
     rows.write.parquet(path)

@@ -2,7 +2,7 @@
 
 This is the threshold algorithm (Fagin, Lotem and Naor, PODS 2001). Each user's pages are sorted by
 unit weight and read only to some depth. The first unread weights bound what the rest can add, and
-only a page whose result the rest could still change is read again, deeper.
+only a page whose result the rest could still change is read again, deeper where it matters most.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +13,12 @@ import pyarrow as pa
 
 from placekin.functions.rounding import SCORE_DECIMALS
 
-FIRST_DEPTH = 32
-DEEPENING = 4
-TERMS_PER_BATCH = 200_000
+# These decide only how much is read at once, never the result. A user with up to SHORT_LIST pages
+# is read whole; a page starts with FIRST_TERMS of its others, and adds GROWTH times what it has.
+SHORT_LIST = 32
+FIRST_TERMS = 48
+GROWTH = 3
+TERMS_PER_BATCH = 100_000
 
 # Widens every upper bound by more than its rounding error.
 SAFETY = 1 + 1e-12
@@ -23,9 +26,11 @@ SAFETY = 1 + 1e-12
 # Terms below this cannot be told apart by their grade, so they are read in page order.
 NEGLIGIBLE = 10.0 ** -(SCORE_DECIMALS + 3)
 
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Goal(NamedTuple):
-    """Each page's best `limit` neighbors (all, if None) that score at least `floor`.
+    """Each page's best `limit` neighbors or, without a limit, all that score at least `floor`.
 
     With `slack` above 1, a neighbor may be missed unless it beats the last one by that factor.
     """
@@ -38,136 +43,155 @@ class Goal(NamedTuple):
 class Side:
     """The cells on one side of a tile. `slot` is the place of a cell's page in `pages`."""
 
-    def __init__(self, cells_per_user: pa.ChunkedArray, value: str):
+    def __init__(self, cells_per_user: pa.ChunkedArray):
         lists = cells_per_user.combine_chunks()
         self._cells = lists.flatten()
         self.user = lists.value_parent_indices().to_numpy()
-        self.value = self._column(value)
-        self.pages, self.slot = np.unique(self._column("page"), return_inverse=True)
+        self.pages, self.slot = np.unique(self.field("page"), return_inverse=True)
+
+    def field(self, name: str) -> np.ndarray:
+        return self._cells.field(name).to_numpy(zero_copy_only=False)
 
     def places(self) -> np.ndarray:
         """The x, y and z of every page on the unit sphere; NaN where it is not located."""
         lat, lng = angles = np.empty((2, len(self.pages)))
-        angles[:, self.slot] = np.radians([self._column("lat"), self._column("lng")], dtype=float)
+        angles[:, self.slot] = np.radians([self.field("lat"), self.field("lng")], dtype=float)
         angles[~np.isfinite(angles)] = np.nan
         return np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
 
-    def _column(self, name: str) -> np.ndarray:
-        return self._cells.field(name).to_numpy(zero_copy_only=False)
-
 
 class Tile:
-    """Rows (the `own` pages) with their cells, and per user the sorted columns (the `others`)."""
+    """The `own` pages as rows of cells, and the `others` as each user's sorted list of columns."""
 
     def __init__(self, users: pa.Table):
-        self.own, self.others = own, others = Side(users["own"], "weight"), Side(users["others"], "unit")
-        self.by_row = np.argsort(own.slot)
+        self.own, self.others = own, others = Side(users["own"]), Side(users["others"])
+        self.width = len(others.pages)
+
+        by_row = np.argsort(own.slot)
+        self.user, self.weight = own.user[by_row], own.field("weight")[by_row]
         self.row_start, self.row_size = _extents(own.slot, len(own.pages))
 
-        heaviest = np.zeros(len(users))
-        np.maximum.at(heaviest, own.user, own.value)
-        ceiling = np.maximum(others.value, NEGLIGIBLE / heaviest[others.user])
+        heaviest, unit = np.zeros(len(users)), others.field("unit")
+        np.maximum.at(heaviest, self.user, self.weight)
+        ceiling = np.maximum(unit, NEGLIGIBLE / heaviest[others.user])
         order = np.lexsort((others.slot, -ceiling, others.user))
-        self.column, self.unit, self.ceiling = others.slot[order], others.value[order], ceiling[order]
-        self.user_start, self.user_size = _extents(others.user, len(users))
+        self.column, self.unit, self.ceiling = others.slot[order], unit[order], ceiling[order]
         self.next_ceiling = _next_lower(others.user, self.ceiling)
+        self.list_start, self.list_size = _extents(others.user, len(users))
 
-        keys = others.user * len(others.pages) + self.column
+        keys = others.user * self.width + self.column
         self._by_key = np.argsort(keys)
         self._keys = keys[self._by_key]
 
-    def probes(self, depth: int, rows: np.ndarray | None = None) -> Iterator["Probe"]:
-        """The rows, by default all of them, in batches with a bounded number of terms."""
-        rows = np.arange(len(self.own.pages)) if rows is None else rows
-        terms = np.bincount(self.own.slot, np.minimum(self.user_size, depth)[self.own.user])[rows]
-        cuts = np.flatnonzero(np.diff(np.cumsum(terms) // TERMS_PER_BATCH)) + 1
-        return (Probe(self, batch, depth) for batch in np.split(rows, cuts))
+    def probe(self, longest_list: float = np.inf) -> "Probe":
+        """All rows, to be matched with the lists up to a length and with nothing of the others."""
+        size = self.list_size[self.user]
+        return Probe(self, np.arange(len(self.own.pages)), np.where(size <= longest_list, size, 0))
 
     def find(self, user: np.ndarray, column: np.ndarray) -> np.ndarray:
         """Where each user's entry for a column lies, or -1."""
-        keys = user * len(self.others.pages) + column
+        keys = user * self.width + column
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._by_key[at], -1)
 
 
 class Probe:
-    """Some rows, matched with the first `depth` columns of their users. `row` indexes `rows`."""
-
-    def __init__(self, tile: Tile, rows: np.ndarray, depth: int):
-        self.tile, self.rows, self.depth = tile, rows, depth
-        self.row, at = _spell_out(tile.row_start[rows], tile.row_size[rows])
-        self.user, self.weight = tile.own.user[tile.by_row[at]], tile.own.value[tile.by_row[at]]
-        self.unfinished = np.flatnonzero(tile.user_size[self.user] > depth)
+    """Some `rows`, each cell matched with its user's list to a depth. `row` indexes `rows`."""
+
+    def __init__(self, tile: Tile, rows: np.ndarray, depths: np.ndarray):
+        self.tile, self.rows, self._depths = tile, rows, depths
+        self._row, self._cell = _spell_out(tile.row_start[rows], tile.row_size[rows])
+        self._user, self._weight = tile.user[self._cell], tile.weight[self._cell]
+        self._start, self._depth = tile.list_start[self._user], depths[self._cell]
+        # The cells whose lists are not read to the end, their rows, and their first unread entries.
+        self._open = np.flatnonzero(self._depth < tile.list_size[self._user])
+        self._open_row = self._row[self._open]
+        self._open_at = (self._start + self._depth)[self._open]
+        self.terms = np.bincount(self._row, self._depth, len(rows))
+        self.open_lists = np.bincount(self._open_row, minlength=len(rows))
+
+    def only(self, rows: np.ndarray) -> "Probe":
+        return Probe(self.tile, rows, self._depths)
+
+    def deeper(self, growth: int) -> "Probe":
+        """More terms for each row, shared among its lists by what their next entries may add."""
+        promise = self._weight[self._open] * self.tile.ceiling[self._open_at]
+        share = promise / np.bincount(self._open_row, promise)[self._open_row]
+        more = np.ceil(share * (FIRST_TERMS + growth * self.terms[self._open_row])).astype(int)
+        depths, size = self._depths.copy(), self.tile.list_size[self._user[self._open]]
+        depths[self._cell[self._open]] = np.minimum(self._depth[self._open] + more, size)
+        return Probe(self.tile, self.rows, depths)
+
+    def batches(self) -> Iterator["Probe"]:
+        """The same rows in parts with a bounded number of terms."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.terms) // TERMS_PER_BATCH)) + 1
+        return map(self.only, np.split(self.rows, cuts))
 
     def read(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, column, sum of the terms read) for pairs of different pages, sorted."""
-        tile, width = self.tile, len(self.tile.others.pages)
-        cell, at = _spell_out(tile.user_start[self.user], tile.user_size[self.user].clip(max=self.depth))
-        pairs, pair = np.unique(self.row[cell] * width + tile.column[at], return_inverse=True)
-        sums = np.bincount(pair, self.weight[cell] * tile.unit[at])
-        row, column = np.divmod(pairs, width)
+        tile, (cell, at) = self.tile, _spell_out(self._start, self._depth)
+        pairs, pair = np.unique(self._row[cell] << 32 | tile.column[at], return_inverse=True)
+        sums = np.bincount(pair, self._weight[cell] * tile.unit[at])
+        row, column = pairs >> 32, pairs & 0xFFFFFFFF
         different = tile.own.pages[self.rows][row] != tile.others.pages[column]
         return row[different], column[different], sums[different]
 
     def unread(self, row: np.ndarray, column: np.ndarray) -> np.ndarray:
-        """The sum of the other terms of chosen pairs."""
-        start, size = _extents(self.row[self.unfinished], len(self.rows))
-        pair, nth = _spell_out(start[row], size[row])
-        user, weight = self.user[self.unfinished][nth], self.weight[self.unfinished][nth]
-        at = self.tile.find(user, column[pair])
-        is_unread = at >= self.tile.user_start[user] + self.depth
-        return np.bincount(pair, weight * self.tile.unit[at] * is_unread, len(row))
+        """The sum of the other terms of chosen pairs, which are sorted by row."""
+        start, size = _extents(row, len(self.rows))
+        nth, pair = _spell_out(start[self._open_row], size[self._open_row])
+        at = self.tile.find(self._user[self._open][nth], column[pair])
+        terms = self._weight[self._open][nth] * self.tile.unit[at] * (at >= self._open_at[nth])
+        return np.bincount(pair, terms, len(row))
 
     def unread_at_most(self, before: np.ndarray) -> np.ndarray:
         """Per row, a bound on the unread terms of any column before the given one."""
-        tile, row = self.tile, self.row[self.unfinished]
-        at = tile.user_start[self.user[self.unfinished]] + self.depth
+        tile, row, at = self.tile, self._open_row, self._open_at
+        # Equal ceilings are sorted by column, so an earlier column can only come with a lower one.
         ceiling = np.where(tile.column[at] < before[row], tile.ceiling[at], tile.next_ceiling[at])
-        return np.bincount(row, self.weight[self.unfinished] * ceiling, len(self.rows)) * SAFETY
-
-
-PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+        return np.bincount(row, self._weight[self._open] * ceiling, len(self.rows)) * SAFETY
 
 
-def search(tile: Tile, goal: Goal, allowed: PairTest | None = None) -> Iterator[dict[str, np.ndarray]]:
+def search(tile: Tile, goal: Goal, allowed: PairTest | None = None) -> Iterator[dict]:
     """(page, neighbor, score) of the allowed pairs that meet the goal; with a limit also `rank`."""
-    rows, depth = np.arange(len(tile.own.pages)), FIRST_DEPTH
-    while len(rows):
+    pending = tile.probe(SHORT_LIST).deeper(growth=0)
+    while len(pending.rows):
         unsettled = []
-        for probe in tile.probes(depth, rows):
+        for probe in pending.batches():
             row, column, score, settled = _settle(probe, goal, allowed)
             unsettled.append(probe.rows[~settled])
-            pages, neighbors = tile.own.pages[probe.rows[row]], tile.others.pages[column]
-            found, kept = {"page": pages, "neighbor": neighbors, "score": score}, score >= goal.floor
+            page, neighbor = tile.own.pages[probe.rows[row]], tile.others.pages[column]
+            found, kept = {"page": page, "neighbor": neighbor, "score": score}, score >= goal.floor
             if goal.limit:
                 found["rank"] = _ranks(row, score)
-                kept &= found["rank"] <= goal.limit
+                kept = found["rank"] <= goal.limit
             yield {name: values[kept] for name, values in found.items()}
-        rows, depth = np.concatenate(unsettled), depth * DEEPENING
+        pending = pending.only(np.concatenate(unsettled)).deeper(GROWTH)
 
 
 def _settle(probe: Probe, goal: Goal, allowed: PairTest | None) -> tuple[np.ndarray, ...]:
-    """The fully scored contenders of the rows that need no deeper look, and which rows those are."""
+    """The fully scored contenders of the rows that need no deeper look, and those rows."""
     row, column, score = probe.read()
     if allowed:
         kept = allowed(probe.rows[row], column)
         row, column, score = row[kept], column[kept], score[kept]
 
     # A contender has to outrank the last entry of the list that the terms read so far would give.
-    beyond_all = np.full(len(probe.rows), len(probe.tile.others.pages))
+    beyond_all = np.full(len(probe.rows), probe.tile.width)
     bar, bar_column = np.full(len(probe.rows), _grade(goal.floor)), beyond_all.copy()
     if goal.limit:
         last = _ranks(row, score) == goal.limit
         bar[row[last]], bar_column[row[last]] = _grade(score[last]), column[last]
 
-    rest, rest_of_lower = probe.unread_at_most(beyond_all), probe.unread_at_most(bar_column)
-    may_beat = _grade(rest / goal.slack) > bar
-    may_win_tie = (rest_of_lower > 0) & (_grade(rest_of_lower / goal.slack) >= bar)
-    hope = _grade(score + rest[row] / goal.slack)
-    contends = (hope > bar[row]) | ((hope == bar[row]) & (column <= bar_column[row]))
-    # Looking up the unread terms of many contenders costs more than reading on.
-    crowded = np.bincount(row[contends], minlength=len(bar)) > probe.depth * DEEPENING
-    settled = (rest == 0) | ~(may_beat | may_win_tie | crowded)
+    rest = probe.unread_at_most(beyond_all) / goal.slack
+    rest_of_earlier = probe.unread_at_most(bar_column) / goal.slack
+    unseen_may_win_tie = (rest_of_earlier > 0) & (_grade(rest_of_earlier) >= bar)
+    unseen_may_enter = (_grade(rest) > bar) | unseen_may_win_tie
+    hope = _grade(score + rest[row])
+    contends = (hope > bar[row]) | (hope == bar[row]) & (column <= bar_column[row])
+    # Looking up the unread terms of many more contenders than can win costs more than reading on.
+    surplus = np.bincount(row[contends], minlength=len(bar)) - (goal.limit or 0)
+    settled = ~unseen_may_enter & (surplus * probe.open_lists <= 2 * GROWTH * probe.terms)
 
     kept = contends & settled[row]
     row, column = row[kept], column[kept]
@@ -180,8 +204,12 @@ def _grade(score: np.ndarray | float) -> np.ndarray:
 
 def _ranks(row: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Ranks from 1 by descending grade within the sorted rows; ties keep their order."""
+    grade, (start, _) = _grade(score).astype(int), _extents(row, 0)
+    span = int(grade.max(initial=0)) + 1
+    # One combined key sorts five times faster than two, as long as it fits an integer.
+    keys = [row * span - grade] if len(start) * span < 2**63 else [-grade, row]
     rank = np.empty(len(row), np.int32)
-    rank[np.lexsort((-_grade(score), row))] = np.arange(1, len(row) + 1) - _extents(row, 0)[0][row]
+    rank[np.lexsort(keys)] = np.arange(1, len(row) + 1) - start[row]
     return rank
 
 

@@ -1,4 +1,4 @@
-"""The title index, and batches of searches against it.
+"""The title index, and batches of searches against the titles.
 
 Titles are (page, title) and searches are (search_id, typed_text). A lower page number means more
 edits, so the best answers are the lowest matching numbers.
@@ -30,16 +30,15 @@ def title_postings(titles: DataFrame) -> DataFrame:
 
 def prefix_completions(titles: DataFrame, limit: int = ANSWERS) -> DataFrame:
     """(prefix, rank, page, matches): the best pages for every beginning of a token."""
-    words = titles.select("page", F.array_sort(F.array_distinct(tokens("title"))).alias("words"))
+    words = titles.select("page", F.sort_array(F.array_distinct(tokens("title"))).alias("words"))
     # Among sorted words, a prefix is new exactly where the word before does not start with it.
     prefixes = (
-        words.selectExpr("page", "words", "posexplode(words) as (pos, word)")
-        .selectExpr(
-            "page", "word", "get(words, pos - 1) as before", "explode(sequence(1, length(word))) as n"
-        )
-        .selectExpr("left(word, n) as prefix", "page", "before")
+        stage(words)
+        .selectExpr("*", "posexplode(words) as (pos, word)")
+        .selectExpr("page", "word", "get(words, pos - 1) as before")
+        .selectExpr("*", "explode(sequence(1, length(word))) as characters")
+        .selectExpr("left(word, characters) as prefix", "page", "before")
         .where("before is null or not startswith(before, prefix)")
-        .drop("before")
     )
     best = top_with_count(prefixes, "prefix", "page", limit, "matches")
     return best.select("prefix", "rank", "page", "matches")
@@ -47,7 +46,7 @@ def prefix_completions(titles: DataFrame, limit: int = ANSWERS) -> DataFrame:
 
 def match_words(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS) -> DataFrame:
     """(search_id, rank, page, matches): titles that hold all the typed words, in any order."""
-    asked = _questions(searches, F.array_sort(F.array_distinct(tokens("typed_text"))))
+    asked = _questions(searches, F.sort_array(F.array_distinct(tokens("typed_text"))))
     matching = _candidates(titles, asked).where("size(array_except(words, title_words)) = 0")
     matches = stage(matching.select("question", "page"))
     best = top_with_count(matches, "question", "page", limit, "matches")
@@ -57,8 +56,8 @@ def match_words(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS) ->
 def match_phrases(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS) -> DataFrame:
     """(search_id, rank, page, pos): titles that hold the typed words in a row, and where."""
     asked = _questions(searches, tokens("typed_text"))
-    starts_here = "(word, at) -> word = words[0] and slice(title_words, at + 1, size(words)) = words"
-    pos = f"int(array_position(transform(title_words, {starts_here}), true)) - 1"
+    starts_here = "word = words[0] and slice(title_words, at + 1, size(words)) = words"
+    pos = f"int(array_position(transform(title_words, (word, at) -> {starts_here}), true)) - 1"
     matching = _candidates(titles, asked).selectExpr("question", "page", f"{pos} as pos")
     best = top_per_group(matching.where("pos >= 0"), "question", "page", limit)
     return lookup(asked, best, "question").select("search_id", "rank", "page", "pos")
@@ -68,13 +67,14 @@ def complete_titles(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS
     """(search_id, rank, page, title): like `match_words`, but the last word may be unfinished."""
     asked = _questions(searches, tokens("typed_text"))
     finished, unfinished = "slice(words, 1, size(words) - 1)", "element_at(words, -1)"
-    beginnings = f"""flatten(transform(title_words, word -> transform(
-        sequence(1, least(length(word), {LOOKUP_CHARACTERS})), n -> concat(left(word, n), '*'))))"""
+    # A star, which no token holds, tells the key of a beginning from that of a whole word.
+    lengths = f"sequence(1, least(length(word), {LOOKUP_CHARACTERS}))"
+    beginnings = f"transform({lengths}, characters -> left(word, characters) || '*')"
     candidates = _candidates(
         titles,
         asked,
-        title_keys=f"concat(title_words, {beginnings})",
-        question_keys=f"array_append({finished}, concat(left({unfinished}, {LOOKUP_CHARACTERS}), '*'))",
+        title_keys=f"concat(title_words, flatten(transform(title_words, word -> {beginnings})))",
+        question_keys=f"array_append({finished}, left({unfinished}, {LOOKUP_CHARACTERS}) || '*')",
     )
     matching = candidates.where(
         f"size(array_except({finished}, title_words)) = 0 "
@@ -94,20 +94,30 @@ def _candidates(
     title_keys: str = "title_words",
     question_keys: str = "words",
 ) -> DataFrame:
-    """Each distinct question, as `words`, with the titles that are filed under its rarest key."""
-    split = stage(titles.select("page", "title", tokens("title").alias("title_words")))
-    filed = split.withColumn("key", F.expr(f"explode(array_distinct({title_keys}))"))
-    frequencies = filed.groupBy("key").agg(F.expr("count(*) as titles"))
-    keys = (
-        asked.select("question")
-        .distinct()
-        .withColumn("words", F.expr("split(question, ' ')"))
-        .selectExpr("question", f"explode({question_keys}) as key")
+    """Each distinct question, as `words`, with the titles that may have all of its keys.
+
+    These are filed under its rarest key, and pass a one-word Bloom filter for the others.
+    """
+    keyed = titles.select("page", "title", tokens("title").alias("title_words")).selectExpr(
+        "*", f"array_distinct({title_keys}) as keys"
     )
+    bits = f"aggregate(keys, 0L, (bits, key) -> bits | {_bit_sql('key')}) as title_bits"
+    filed = stage(keyed.selectExpr("*", bits)).selectExpr("* except (keys)", "explode(keys) as key")
+    frequencies = filed.groupBy("key").agg(F.expr("count(*) as titles"))
+
+    words = "split(question, ' ') as words"
+    questions = asked.select("question").distinct().selectExpr("question", words)
+    keys = questions.selectExpr("question", f"explode({question_keys}) as key")
     rarest = (
         lookup(keys, frequencies, "key", "left")
         .groupBy("question")
-        .agg(F.expr("min(struct(coalesce(titles, 0), key)).key as key"))
-        .withColumn("words", F.expr("split(question, ' ')"))
+        .agg(
+            F.expr("min(struct(coalesce(titles, 0), key)).key as key"),
+            F.expr(f"bit_or({_bit_sql('key')}) as bits"),
+        )
     )
-    return filed.join(rarest, "key")
+    return filed.join(rarest.selectExpr("*", words), "key").where("(title_bits & bits) = bits")
+
+
+def _bit_sql(key: str) -> str:
+    return f"shiftleft(1L, hash({key}) & 63)"

@@ -27,7 +27,8 @@ def approx_score_percentiles(
 def quantise_scores(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Every listed score replaced by the upper edge of its bin."""
     lists = stage(EditMatrix.read(spark, folder, params).lists(NEAR))
-    return quantise(lists, exact_edges(lists)).select("page", "rank", "neighbor", "bin", "quantised")
+    binned = quantise(lists, exact_edges(lists))
+    return binned.select("page", "rank", "neighbor", "bin", "quantised")
 
 
 def log_codes(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:

@@ -1,18 +1,17 @@
-"""Where the pages lie, and where their editors are at home."""
+"""Where the pages lie, where their lists lead, and where their editors are at home."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placekin.functions.geo import distance_km, is_located
+from placekin.functions.geo import GRID_COLUMNS, GRID_ROWS, distance_km, grid_cell, is_located
 from placekin.functions.literals import double
 from placekin.operators.joins import lookup
 from placekin.operators.nearest import nearest_neighbors
+from placekin.operators.neighbors import describe_pairs
 from placekin.operators.staging import stage
-from placekin.params import DEFAULTS, Params
+from placekin.params import DEFAULTS, FAR, Params
 from placekin.plans.snapshot import EditMatrix, Snapshot
 
-CELL_DEGREES = 5
-
 
 def nearest_pages(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Each located page's nearest pages: the baseline against which the lists are judged."""
@@ -22,16 +21,13 @@ def nearest_pages(spark: SparkSession, folder: str, params: Params = DEFAULTS) -
 
 def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Pages, edits and the most edited page in every cell of a five-degree world grid."""
-    rows, columns = 180 // CELL_DEGREES, 360 // CELL_DEGREES
-    north = f"floor(lat / {CELL_DEGREES}) + {rows // 2}"
-    east = f"pmod(floor(double(lng) % 360 / {CELL_DEGREES}) + {columns // 2}, {columns})"
-    located = Snapshot.read(spark, folder).pages.where(is_located())
-    placed = located.selectExpr(f"({north}) * {columns} + {east} as id", "page", "edits")
+    every_cell = spark.range(GRID_ROWS * GRID_COLUMNS, numPartitions=1).selectExpr(
+        f"int(id div {GRID_COLUMNS}) as cell_y", f"int(id % {GRID_COLUMNS}) as cell_x"
+    )
     return (
-        placed.unionByName(spark.range(rows * columns, numPartitions=1), allowMissingColumns=True)
-        .groupBy(
-            F.expr(f"int(id div {columns}) as cell_y"), F.expr(f"int(id % {columns}) as cell_x")
-        )
+        _on_grid(Snapshot.read(spark, folder).pages)
+        .unionByName(every_cell, allowMissingColumns=True)
+        .groupBy("cell_y", "cell_x")
         .agg(
             F.expr("count(page) as page_count"),
             F.expr("coalesce(sum(edits), 0) as edits"),
@@ -40,14 +36,24 @@ def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def far_link_flows(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
+    """The far lists summed from grid cell to grid cell, to draw which regions share editors."""
+    matrix = EditMatrix.read(spark, folder, params)
+    links = describe_pairs(matrix.lists(FAR), _on_grid(matrix.pages), "cell_y", "cell_x")
+    ends = ("cell_y_a as from_y", "cell_x_a as from_x", "cell_y_b as to_y", "cell_x_b as to_x")
+    return links.groupBy(*map(F.expr, ends)).agg(
+        F.expr("count(*) as links"),
+        F.expr("count_if(rank = 1) as first_links"),
+        F.expr("avg(score) as mean_score"),
+    )
+
+
 def user_footprint(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Each user's most edited located page, and how far from it their edits reach."""
     matrix = EditMatrix.read(spark, folder, params)
     places = matrix.pages.where(is_located()).select("rpageid", "page", "lat", "lng")
     cells = stage(lookup(matrix.cells, places, "rpageid").drop("rpageid"))
-    homes = cells.groupBy("user_key").agg(
-        F.expr("min(struct(-edits, page, lat, lng)) as home")
-    )
+    homes = cells.groupBy("user_key").agg(F.expr("min(struct(-edits, page, lat, lng)) as home"))
     return (
         lookup(cells, homes, "user_key")
         .withColumn("km", distance_km("home.lat", "home.lng", "lat", "lng"))
@@ -59,3 +65,7 @@ def user_footprint(spark: SparkSession, folder: str, params: Params = DEFAULTS)
             F.expr(f"sum(if(km >= {double(params.far_km)}, edits, 0)) / sum(edits) as far_share"),
         )
     )
+
+
+def _on_grid(pages: DataFrame) -> DataFrame:
+    return pages.where(is_located()).select("page", "edits", *grid_cell())

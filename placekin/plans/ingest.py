@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placekin.operators.coordinates import coordinate_records
 from placekin.operators.infobox import own_coordinates
@@ -55,6 +56,22 @@ def ingest_article_dump(
     return parsed.records().select(*ARTICLES.fields)
 
 
+def dump_quarantine_report(
+    spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
+) -> DataFrame:
+    """The records set aside per dump file and reason, to tell which files to fetch again."""
+    history, articles = _ingest_both(folder, Output(spark, output) / snapshot_of(day), day)
+    return (
+        history.quarantine()
+        .union(articles.quarantine())
+        .groupBy("dump_path", F.expr("split_part(problem, ': line', 1) as problem"))
+        .agg(
+            F.expr("count(*) as records"),
+            F.expr("coalesce(sum(octet_length(page_xml)), 0) as xml_bytes"),
+        )
+    )
+
+
 def select_geotagged_history(
     spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -64,8 +81,7 @@ def select_geotagged_history(
 
 def store_geotagged(folder: str, month: Output, day: date) -> DataFrame:
     """Parse both dumps, then write the coordinate records and the history of their pages."""
-    jobs = (partial(ingest, folder, month, kind, day) for kind in (HISTORY, ARTICLES))
-    history, articles = side_by_side(month.spark, *jobs)
+    history, articles = _ingest_both(folder, month, day)
     coords = (month / "coordinates").write_lines(coordinate_records(articles.records()))
     return store_pruned(Snapshot(history.records(), coords), month)
 
@@ -108,5 +124,10 @@ def read_revision_lines(spark: SparkSession, folder: str, output: str | None = N
 
 
 def infer_line_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields that the JSON lines really have, with their types and how often they are missing."""
+    """The fields that the JSON lines really have, their types, and how often they are missing."""
     return json_lines.field_statistics(json_lines.read_lines(spark, folder))
+
+
+def _ingest_both(folder: str, month: Output, day: date) -> list[ParsedDump]:
+    jobs = (partial(ingest, folder, month, kind, day) for kind in (HISTORY, ARTICLES))
+    return side_by_side(month.spark, *jobs)

@@ -147,7 +147,7 @@ def decode_exports(output: Output, params: Params = DEFAULTS) -> DataFrame:
         "page as neighbor", "title as neighbor_title", "lat as neighbor_lat", "lng as neighbor_lng"
     )
     lists = rows.where("variant != 'pages'").drop("title", "lat", "lng")
-    titled = lists.withColumn("page", F.expr("int(pos)")).join(pages.select("page", "title"), "page")
+    titled = lists.selectExpr("*", "int(pos) as page").join(pages.select("page", "title"), "page")
     return lookup(unpack(titled, params), neighbors, "neighbor").select(
         "variant",
         "page",
@@ -184,7 +184,7 @@ def _check_exports(rows: DataFrame, params: Params) -> None:
     for variant in PACKED:
         summary = found.get(variant)
         if summary is None or summary.length != pages + 1:
-            raise BrokenExport(f"the {variant} export must have one row more than the {pages} pages")
+            raise BrokenExport(f"the {variant} export needs one row more than the {pages} pages")
         if summary.first_listing == 0:
             raise BrokenExport(f"row 0 of the {variant} export is not empty")
         if summary.lowest is not None and not 1 <= summary.lowest <= summary.highest <= pages:

@@ -38,14 +38,16 @@ def monthly_rebuild(
     output: str | None = None,
     day: date = ingest.DEFAULT_DAY,
     params: Params = DEFAULTS,
+    min_shards: int = 0,
 ) -> DataFrame:
     """Rebuild the snapshot of a date's month, and return both lists as a client reads them.
 
     A failed stage stops the run; starting it again with the same output skips finished stages.
+    Missing history shards cause a warning, or stop the run if fewer than `min_shards` are there.
     """
     month = Output(spark, output) / snapshot_of(day)
     run = partial(_run_stage, Folder(spark, month.path))
-    run("select", lambda: select_history(folder, month, day))
+    run("select", lambda: select_history(folder, month, day, min_shards))
     run("number", lambda: number_history(month))
     side_by_side(
         spark,
@@ -58,12 +60,15 @@ def monthly_rebuild(
     )
 
 
-def select_history(folder: str, month: Output, day: date) -> None:
+def select_history(folder: str, month: Output, day: date, min_shards: int) -> None:
     """Parse the dumps; store the coordinates and the revisions of their pages."""
     ingest.store_geotagged(folder, month, day)
     shards = len(ParsedDump(month / HISTORY.table, HISTORY, snapshot_of(day)).done())
+    shortfall = f"snapshot {snapshot_of(day)} has {shards} of {HISTORY_SHARDS} history shards"
+    if shards < min_shards:
+        raise FileNotFoundError(shortfall)
     if shards < HISTORY_SHARDS:
-        log.warning("%s has only %d of %d history shards", snapshot_of(day), shards, HISTORY_SHARDS)
+        log.warning(shortfall)
 
 
 def number_history(month: Output) -> None:

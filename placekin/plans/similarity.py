@@ -6,7 +6,7 @@ from placekin.functions.literals import double
 from placekin.functions.rounding import RATIO_DECIMALS, grade_sql
 from placekin.operators.joins import lookup
 from placekin.operators.neighbors import describe_pairs, pairs_above, top_neighbors
-from placekin.operators.tiles import PageVectors
+from placekin.operators.tiles import Grid, PageVectors
 from placekin.params import DEFAULTS, FAR, NEAR, Params
 from placekin.plans.snapshot import EditMatrix
 
@@ -62,8 +62,8 @@ def approx_editor_overlap(
     pages = matrix.page_ids.where(f"users >= {min_users}")
     members = lookup(matrix.cells, pages.select("rpageid", "page", "users"), "rpageid")
     units = members.selectExpr("user_key", "page", "1 / sqrt(users) as unit")
-    min_cosine = 2 * min_jaccard / (1 + min_jaccard)
-    candidates = pairs_above(PageVectors(units, matrix.grid), min_cosine - MARGIN)
+    vectors = PageVectors(units, Grid.fit(spark, matrix.shape))
+    candidates = pairs_above(vectors, 2 * min_jaccard / (1 + min_jaccard) - MARGIN)
     return (
         describe_pairs(candidates, pages, "rpageid", "users")
         .selectExpr("*", "rint(cosine * sqrt(users_a) * sqrt(users_b)) as shared")

@@ -1,5 +1,7 @@
 with bells as (
-    select * from (values (128), (2048)) c(centre) cross join (values (700000), (7000000)) d(divisor)
+    select *
+    from (values (128), (2048)) c(centre)
+    cross join (values (700000), (7000000)) d(divisor)
 ), weights as (
     select centre, divisor, page, user_key,
         ln(1 + edits) / df * exp(-pow(df - centre, 2) / divisor) as w,

@@ -8,7 +8,8 @@ with templates as (
     )
 ), notations as (
     select rid, nth,
-        [regexp_replace(f, '^[[:space:]]+|[[:space:]]+$', '', 'g') for f in split(body, '|')] as fields,
+        [regexp_replace(f, '^[[:space:]]+|[[:space:]]+$', '', 'g')
+            for f in split(body, '|')] as fields,
         array_to_string([f for f in fields[2:] if regexp_full_match(f, '[^:=]+')], '|') as notation
     from templates
     where regexp_full_match(fields[1], '[cC][oO][oO][rR][dD]')

@@ -33,5 +33,7 @@ select rpageid, page, earlier_page,
     count(was_listed)::int - kept as dropped
 from dense_page_ids
 left join earlier_ids using (rpageid)
-left join (select * from current_lists full join earlier_lists using (rpageid, other)) using (rpageid)
+left join (
+    select * from current_lists full join earlier_lists using (rpageid, other)
+) using (rpageid)
 group by rpageid, page, earlier_page

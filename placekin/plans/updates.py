@@ -77,7 +77,8 @@ def refresh_similar_pages(
     table.merge(changed, delete_where="neighbor is null")
 
     previous = table.original().selectExpr("page", "neighbor", "rank as previous_rank")
-    return fresh.join(previous, ["page", "neighbor"], "left").select(*table.columns, "previous_rank")
+    compared = fresh.join(previous, ["page", "neighbor"], "left")
+    return compared.select(*table.columns, "previous_rank")
 
 
 def upsert_coordinates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings that a running session can still take.
 RUNTIME_DEFAULTS = {
-    # Split the partition of a hot page or user even if that costs another shuffle.
+    # Split the partition of a hot page or user early, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Late stages do much work per byte, so even small shuffles are spread over the cores.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # Shuffled rows are narrow and cause much work per byte, so partitions are kept small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -47,7 +50,15 @@ def build_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the runtime defaults, except those that its owner has chosen otherwise."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -62,7 +62,7 @@ class ParsedDump:
 
     def quarantine(self) -> DataFrame:
         """The bad records, with their path and what is wrong with them."""
-        return self._read("quarantine", ("dump_path", "problem", "page_xml"))
+        return self._read("quarantine", ("dump_path", "problem", "page_xml")).drop(self.kind.unit)
 
     def _commit(self, pages: DataFrame, paths: dict[str, list[str]]) -> None:
         kind, attempt = self.kind, f"attempt-{uuid.uuid4().hex}"

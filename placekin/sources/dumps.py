@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placekin.operators.staging import stage
 from placekin.session import prepare
 from placekin.sources.tables import has_table, read_table
 
@@ -128,9 +129,11 @@ def shard_inventory(history_dump: DataFrame) -> DataFrame:
         .groupBy(F.regexp_extract("dump_path", pattern, 1).alias("snapshot"), "shard")
         .agg(F.expr("struct(sum(records) as records, sum(xml_bytes) as xml_bytes) as size"))
     )
-    snapshots = present.groupBy("snapshot").agg(
-        F.expr("map_from_entries(collect_list(struct(shard, size))) as sizes"),
-        F.expr(f"count(*) = {HISTORY_SHARDS} as is_complete"),
+    snapshots = stage(
+        present.groupBy("snapshot").agg(
+            F.expr("map_from_entries(collect_list(struct(shard, size))) as sizes"),
+            F.expr(f"count(*) = {HISTORY_SHARDS} as is_complete"),
+        )
     )
     newest_complete = snapshots.selectExpr("max(if(is_complete, snapshot, null))").scalar()
     return (

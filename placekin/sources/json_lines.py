@@ -1,36 +1,35 @@
 """Revision records as JSON lines: strict parsing, validation and schema inference.
 
 Lines are a DataFrame of (line_id, shard, json_line), batch or streaming. They come from the table
-`revision_lines`, or from gzip files through `read_line_files`.
+`revision_lines`, or from gzip files named <anything><shard>.json.gz.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from placekin.operators.staging import stage
 from placekin.session import prepare
-from placekin.sources.tables import has_table, read_table
+from placekin.sources.tables import has_table, read_table, stream_table
 
+TABLE = "revision_lines"
 FIELDS = ("rpageid", "rpagens", "rtime", "runm", "ruid", "ruip")
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's table of lines if it has one, else its shard files."""
-    if has_table(spark, folder, "revision_lines"):
-        return read_table(spark, folder, "revision_lines")
-    return read_line_files(spark, folder)
+    """The folder's table of lines if it has one, else its shard files, with ids for one scan."""
+    if has_table(spark, folder, TABLE):
+        return read_table(spark, folder, TABLE)
+    return _shard_lines(prepare(spark).read, folder, "monotonically_increasing_id()")
 
 
-def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files named <anything><shard>.json.gz as one input. Line ids hold for one scan."""
-    lines = prepare(spark).read.text(folder, pathGlobFilter="*[0-9].json.gz", lineSep="\n")
-    return lines.selectExpr(
-        "monotonically_increasing_id() as line_id",
-        r"int(regexp_extract(_metadata.file_name, r'([0-9]+)\.json\.gz\z')) as shard",
-        "value as json_line",
-    )
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as a stream of arriving files. Lines of shard files have no id here."""
+    if has_table(spark, folder, TABLE):
+        return stream_table(spark, folder, TABLE)
+    return _shard_lines(prepare(spark).readStream, folder, "bigint(null)")
 
 
 def with_document(lines: DataFrame) -> DataFrame:
@@ -107,3 +106,11 @@ def field_statistics(lines: DataFrame) -> DataFrame:
     return fields.where("field_name is not null").select(
         "field_name", "present", "null_values", absent.alias("absent"), "json_types"
     )
+
+
+def _shard_lines(reader: DataFrameReader | DataStreamReader, folder: str, ids: str) -> DataFrame:
+    return reader.text(folder, pathGlobFilter="*[0-9].json.gz", lineSep="\n").selectExpr(
+        f"{ids} as line_id",
+        r"int(regexp_extract(_metadata.file_name, r'([0-9]+)\.json\.gz\z')) as shard",
+        "value as json_line",
+    )

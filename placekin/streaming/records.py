@@ -18,7 +18,7 @@ def stream_ingest_shards(spark: SparkSession, folder: str, output: str | None =
     fields, rejected ones their raw text, and pruned ones only their id. The account follows that.
     """
     target = Output(spark, output)
-    checked = json_lines.classify(stream_table(spark, folder, "revision_lines"))
+    checked = json_lines.classify(json_lines.stream_lines(spark, folder))
     lines = mark_geotagged(checked, read_table(spark, folder, "coords")).selectExpr(
         "line_id",
         "status",

@@ -17,7 +17,8 @@ OTHERS = [name for name in JOBS if name not in FILES]
 def results(request, spark):
     """The selected cases, run a few at a time because a job on small tables leaves cores idle."""
     folders = {wiki: request.getfixturevalue(wiki) for wiki in WIKIS}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(name, wiki):
         return JOBS[name](spark, folders[wiki]).toArrow()

@@ -55,7 +55,8 @@ def test_compressed_files_are_chosen_by_month_and_a_cut_page_harms_no_other(
 
 
 def test_a_restart_parses_only_unfinished_shards(spark, odd_wiki):
-    parsed, dump = ParsedDump(Output(spark), HISTORY, "20240301"), read_dump(spark, odd_wiki, HISTORY)
+    parsed = ParsedDump(Output(spark), HISTORY, "20240301")
+    dump = read_dump(spark, odd_wiki, HISTORY)
     with stop_before_marker("_done/2$"), pytest.raises(Stopped):
         parsed.ingest(dump, files_per_commit=1)
     assert {row.shard for row in parsed.records().collect()} == {1, 27}
@@ -66,6 +67,22 @@ def test_a_restart_parses_only_unfinished_shards(spark, odd_wiki):
     assert parsed.quarantine().count() == 7
 
 
+def test_the_quarantine_report_counts_bad_records_by_file_and_reason(spark, odd_wiki):
+    report = ingest.dump_quarantine_report(spark, odd_wiki).collect()
+    reasons = {
+        "no element found": 2,
+        "unclosed token": 1,
+        "junk after document element": 2,
+        "the root element is other": 1,
+        "undefined entity": 1,
+    }
+    assert {row[:2]: row.records for row in report} == {
+        (path, reason): records
+        for path in (history_path(2), article_path(2))
+        for reason, records in reasons.items()
+    }
+
+
 def test_the_newest_complete_snapshot_is_chosen(spark, tmp_path):
     shards = {"20240101": 27, "20240201": 27, "20240301": 26}
     paths = [history_path(n + 1, month) for month, count in shards.items() for n in range(count)]

@@ -67,7 +67,8 @@ def test_escapes_are_decoded_and_nothing_is_trimmed(spark):
 
 
 def test_field_statistics_count_the_last_value_of_each_name(spark):
-    lines = ['{"a": 1, "a": "1", "A": null}', '{"a": [1], "": 1.5}', '{"a": true}', "{}", "[]", None]
+    lines = ['{"a": 1, "a": "1", "A": null}', '{"a": [1], "": 1.5}', '{"a": true}', "{}"]
+    lines += ["[]", None]
     assert sorted(map(tuple, field_statistics(as_lines(spark, lines)).collect())) == [
         ("", 1, 0, 3, "number"),
         ("A", 1, 1, 3, ""),

@@ -10,7 +10,7 @@ from placekin.plans import models
 from placekin.sinks.versions import Output
 from tests.compare import assert_same_rows, defined_rows
 from tests.sphere import directions, distances_km, places_table
-from tests.wiki import BOT, odd_tables, write_tables
+from tests.wiki import BOT, odd_tables, read_rows, write_tables
 
 
 @pytest.fixture(params=["sample_wiki", "odd_wiki"])
@@ -24,9 +24,8 @@ def located(folder):
 
 def test_embeddings_explain_nearly_as_much_as_any_can(spark, wiki):
     cells = [cell for cell in defined_rows("weighted_cells", wiki) if cell["kept"]]
-    (pages, row), (users, column) = (
-        np.unique([cell[key] for cell in cells], return_inverse=True) for key in ("page", "user_key")
-    )
+    pages, row = np.unique([cell["page"] for cell in cells], return_inverse=True)
+    users, column = np.unique([cell["user_key"] for cell in cells], return_inverse=True)
     weights = np.zeros((len(pages), len(users)))
     weights[row, column] = [cell["weight"] for cell in cells]
     units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
@@ -83,7 +82,8 @@ def test_recommendations_are_new_pages_and_beat_popularity_on_later_edits(spark,
     known, later = defaultdict(set), defaultdict(set)
     for edit in defined_rows("geotagged_edits", sample_wiki):
         if edit["rtime"] is not None:
-            (known if edit["rtime"] < "2023-03-01" else later)[edit["user_key"]].add(edit["rpageid"])
+            period = known if edit["rtime"] < "2023-03-01" else later
+            period[edit["user_key"]].add(edit["rpageid"])
     users_of = Counter(page for pages in known.values() for page in pages)
     popular = sorted(users_of, key=lambda page: (-users_of[page], page))
     eligible = {
@@ -111,7 +111,8 @@ def test_later_edits_do_not_influence_recommendations(spark, odd_wiki, tmp_path)
     tables = odd_tables()
     training = [row for row in tables["revisions"] if row[3] is not None and row[3] < "2023-03-01"]
     folder = write_tables(tmp_path, coords=tables["coords"], revisions=training)
-    assert_same_rows(*(models.recommend_pages(spark, wiki).collect() for wiki in (folder, odd_wiki)))
+    without_later = models.recommend_pages(spark, folder).collect()
+    assert_same_rows(models.recommend_pages(spark, odd_wiki).collect(), without_later)
 
 
 def test_guessed_places_beat_any_single_place(spark, sample_wiki):
@@ -138,3 +139,18 @@ def test_a_guess_does_not_depend_on_the_page_s_own_place(spark, tmp_path, revisi
         folder = write_tables(tmp_path / str(nth), revisions=history, coords=coords)
         guesses.add(models.predict_page_locations(spark, folder).where("page = 1").first()[1:3])
     assert len(guesses) == 1 and None not in guesses.pop()
+
+
+def test_planted_slips_are_found_and_few_right_places_are_doubted(spark, sample_wiki, tmp_path):
+    number = {row["rpageid"]: row["page"] for row in defined_rows("dense_page_ids", sample_wiki)}
+    planted, coords = {}, []
+    for page_id, title, lat, lng in map(dict.values, read_rows(sample_wiki, "coords")):
+        if number.get(page_id, 41) <= 40 and lat and lng and abs(lat) > 10:
+            planted[number[page_id]], lat = "north_south", -lat
+        coords.append((page_id, title, lat, lng))
+    revisions = [tuple(row.values()) for row in read_rows(sample_wiki, "revisions")]
+    folder = write_tables(tmp_path, coords=coords, revisions=revisions)
+
+    found = {row.page: row.slip for row in models.suspect_coordinates(spark, folder).collect()}
+    assert len(found.items() & planted.items()) >= len(planted) / 3
+    assert len(found.keys() - planted.keys()) <= len(coords) / 20

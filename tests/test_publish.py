@@ -22,7 +22,8 @@ def stored_table(folder):
 
 
 def exported(folder):
-    return pa.concat_tables(pa.ipc.open_stream(p).read_all() for p in sorted(folder.glob("*.arrow")))
+    files = sorted(folder.glob("*.arrow"))
+    return pa.concat_tables(pa.ipc.open_stream(path).read_all() for path in files)
 
 
 def test_densify_stores_dictionaries_and_gzip_lines(spark, odd_wiki, tmp_path):

@@ -26,7 +26,8 @@ OUTPUTS = {
 def parsed_wiki(dumps, target):
     """The dumps as tables of revisions and coordinates, made without the code under test."""
     revisions = [(0, *record[2:], record[0]) for record in history_records(dumps)]
-    saves = [(n, *record[1:4], MARCH, record[-1]) for n, record in enumerate(article_records(dumps))]
+    articles = enumerate(article_records(dumps))
+    saves = [(rid, *record[1:4], MARCH, record[-1]) for rid, record in articles]
     folder = write_tables(target, revisions=revisions, article_texts=saves)
     coords = [tuple(row.values())[1:] for row in defined_rows("extract_coordinates", folder)]
     return write_tables(target, coords=coords)
@@ -63,6 +64,12 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, odd_wiki,
         assert runs == {2 if name in stopped_stages else 1}
 
 
+def test_too_few_shards_stop_the_run_before_anything_is_published(spark, odd_wiki, tmp_path):
+    with pytest.raises(FileNotFoundError, match="3 of 27"):
+        monthly_rebuild(spark, odd_wiki, str(tmp_path), min_shards=27)
+    assert not (tmp_path / "20240301/_finished").exists()
+
+
 def test_geotagged_history_is_the_history_of_articles_with_a_place(spark, odd_wiki, tmp_path):
     articles = defined_rows("extract_coordinates", parsed_wiki(odd_wiki, tmp_path))
     placed = {row["id"] for row in articles} - {None}

@@ -77,7 +77,8 @@ def test_shorter_lists_are_the_beginnings_of_longer_ones(spark, odd_wiki):
 
 
 def test_approximate_lists_find_nearly_all_neighbors_with_true_scores(spark, sample_wiki):
-    scores = {(r["page"], r["neighbor"]): r["score"] for r in defined_rows("pair_scores", sample_wiki)}
+    pairs = defined_rows("pair_scores", sample_wiki)
+    scores = {(row["page"], row["neighbor"]): row["score"] for row in pairs}
     exact = {(row["page"], row["neighbor"]) for row in defined_rows("similar_pages", sample_wiki)}
     rough = similarity.approx_similar_pages(spark, sample_wiki).collect()
     assert all(row.score == pytest.approx(scores[row.page, row.neighbor]) for row in rough)

@@ -36,7 +36,8 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_compaction(spark, m
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     table, expected = KeyedTable(Output(spark), "key string, value int", ["key"]), {}
     assert table.read().isEmpty()
-    for changes in [{"a": 1, "b": 1, "x": None}, {"a": None}, {"a": 3, "c": 3}, {"b": None}, {"c": 5}]:
+    merges = [{"a": 1, "b": 1, "x": None}, {"a": None}, {"a": 3, "c": 3}, {"b": None}, {"c": 5}]
+    for changes in merges:
         table.merge(spark.createDataFrame(list(changes.items()), table.schema), "value is null")
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert sorted(table.read().collect()) == sorted(expected.items())

@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the order of arrival, the batches and the stops."""
 
+import gzip
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -43,7 +45,7 @@ def test_a_late_edit_joins_two_sittings_and_leaves_others_alone(spark, tmp_path)
     def sittings_after(*times):
         feed = [(at, "1", "0", MARCH + minutes(at), *BOT, MARCH) for at in times]
         write_tables(tmp_path, recent_edits=feed)
-        rows = edits.stream_edit_sessions(spark, folder, str(tmp_path / "out")).toArrow().to_pylist()
+        rows = edits.stream_edit_sessions(spark, folder, f"{folder}/out").toArrow().to_pylist()
         return sorted(((row["started_at"] - MARCH) / minutes(1), row["edits"]) for row in rows)
 
     assert sittings_after(0, 100, 160, 191) == [(0, 1), (100, 1), (160, 1), (191, 1)]
@@ -61,3 +63,12 @@ def test_kept_lines_are_stored_by_shard_and_rejected_ones_with_status(spark, odd
         assert line.rtime == (expected[line.line_id]["rtime"] if line.outcome == "kept" else None)
     assert "[1]" in {line.json_line for line in lines if line.outcome == "rejected"}
     assert (tmp_path / "lines/rows/outcome=kept/shard=1").is_dir()
+
+
+def test_gzip_shards_are_picked_up_as_they_arrive(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", coords=[("1", None, None, None)])
+    lines = b'{"rpageid": "1", "rtime": "2020-01-01T00:00:00Z"}\nnot a record'
+    for shard in (3, 12):
+        (tmp_path / f"in/{shard}.json.gz").write_bytes(gzip.compress(lines))
+        account = records.stream_ingest_shards(spark, folder, str(tmp_path / "out"))
+    assert sorted(account.collect()) == [(3, 2, 1, 1, 0), (12, 2, 1, 1, 0)]

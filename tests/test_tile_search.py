@@ -49,7 +49,8 @@ def matrices(draw):
     """Users from narrow to everywhere, and from heavy to below the grades, with many ties."""
     rng = np.random.default_rng(draw(st.integers(0, 2**32)))
     pages = draw(st.sampled_from([2, 30, 33, 140, 300]))
-    reach, scale = st.sampled_from([0.02, 0.2, 0.7, 1]), st.sampled_from([1, 1e-3, 1e-6, 1e-12, 1e-40])
+    reach = st.sampled_from([0.02, 0.2, 0.7, 1])
+    scale = st.sampled_from([1, 1e-3, 1e-6, 1e-12, 1e-40])
     users = draw(st.lists(st.tuples(reach, scale), min_size=1, max_size=12))
     edits = [(rng.random(pages) < reach) * rng.geometric(0.7, pages) for reach, _ in users]
     weights = np.log1p(edits).T * [scale for _, scale in users]
@@ -84,6 +85,11 @@ def test_slack_bounds_what_is_missed_and_keeps_scores_true(weights):
         assert best_possible[page, rank] <= 2 * score + 3e-12
 
 
+def test_huge_scores_do_not_overflow_the_ranking():
+    weights = np.random.default_rng(0).integers(1, 4, (500, 1)) * 2.0**18
+    assert_same_rows(found(weights, Goal(limit=5)), brute_force(weights, Goal(limit=5)))
+
+
 @pytest.mark.parametrize("bot_weight", [1e-4, 1e-12, 1e-40])
 def test_work_for_a_bot_grows_with_its_pages_not_with_their_pairs(monkeypatch, bot_weight):
     pages = 6000

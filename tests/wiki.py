@@ -43,9 +43,12 @@ TITLES = [
     "saint_étienne",
     "São Paulo Sul",
     "İzmir \U00010330\U00010331ia",
+    "Llanfairpwllgwyngyll",
     "Lakeside OR Lakesidepark 100%",
     "école\nnord–sud",
 ]
+TYPED = ["lake", "LAKE la", "view lake", "lake lake", "lakesidep", "É", "\U00010330", "*"]
+TYPED += ["llanfairpwllgwyn", "llanfairpwllgwx"]
 SPOTS = [
     (None, None),
     (10.0, None),
@@ -116,9 +119,9 @@ def page_xml(page_id, users, text=None, title="A & B", namespace="0") -> str:
     return f"<page>{head}{''.join(revisions)}</page>"
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All tables, with nulls, repeats, ties, a bot, a hot page and a crowded spot."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     ids = ["", "07", " 7", "￮", "\U00010330", *map(str, range(1, 106))]
     spots = SPOTS + [(rng.gauss(45, 4), rng.gauss(10, 9)) for _ in ids]
     coords = [(page, rng.choice(TITLES), *spot) for page, spot in zip(ids[:100], spots)]
@@ -146,14 +149,13 @@ def odd_tables() -> dict[str, list[tuple]]:
             received = saved + timedelta(days=rng.randrange(3))
             recent_edits.append((rid, page, namespace, time, *user, received))
 
-    saves = [(rid, *edit()[:2], rng.choice(TITLES), MARCH, rng.choice(MARKUP)) for rid in range(200)]
-    typed = [*TITLES, "lake", "LAKE la", "view lake", "lake lake", "lakesidep", "É", "\U00010330", "*"]
+    saves = [(n, *edit()[:2], rng.choice(TITLES), MARCH, rng.choice(MARKUP)) for n in range(200)]
     return {
         "revisions": revisions + revisions[::9],
         "coords": coords,
         "recent_edits": rng.sample(recent_edits, len(recent_edits)),
         "article_texts": rng.sample(saves, len(saves)) + saves[::5],
-        "title_searches": [(n, text, MARCH) for n, text in enumerate(typed * 2)],
+        "title_searches": [(n, text, MARCH) for n, text in enumerate((TITLES + TYPED) * 2)],
         "revision_lines": _lines(revisions[:60]),
         **_dumps(rng),
     }
@@ -162,7 +164,7 @@ def odd_tables() -> dict[str, list[tuple]]:
 def _lines(revisions: list[tuple]) -> list[tuple]:
     names = ("rpageid", "rpagens", "rtime", "runm", "ruid", "ruip")
     lines = [json.dumps(dict(zip(names, row[1:]))) for row in revisions]
-    lines += [None, "", "{}", "[1]", '{"rpageid": 1}', '{"x": [1], "x": {}}', lines[0][:-4], "{} {}"]
+    lines += [None, "", "{}", "[1]", '{"rpageid": 1}', '{"x": [1], "x": {}}', "{", "{} {}"]
     return [(n, 1 + n % 2, line) for n, line in enumerate(lines + lines[:5])]
 
 
@@ -173,7 +175,8 @@ def _dumps(rng: random.Random) -> dict[str, list[tuple]]:
         text = rng.choice([place, place, rng.choice(MARKUP)])
         editors = rng.choices([BOT, *USERS[:15]], k=rng.randrange(8))
         history.append((history_path(rng.choice([1, 2, 27])), page_xml(page, editors)))
-        articles.append((article_path(rng.randint(1, 2)), page_xml(page, [BOT], text, rng.choice(TITLES))))
+        article = page_xml(page, [BOT], text, rng.choice(TITLES))
+        articles.append((article_path(rng.randint(1, 2)), article))
     whole = page_xml(1, [BOT], "{{coord|1|2}}")
     broken = [None, "", whole[:-9], whole * 2, whole + "x", "<other/>", "<page>&nbsp;</page>"]
     history += [(history_path(2), xml) for xml in broken]
