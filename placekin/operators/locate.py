@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placekin.functions.geo import (
     chord,
     distance_km,
+    grid_cell,
     is_located,
     latitude_of,
     longitude_of,
@@ -13,9 +14,14 @@ from placekin.functions.geo import (
     unit_vector,
 )
 from placekin.functions.literals import double
-from placekin.operators.joins import lookup
+from placekin.operators.joins import broadcast_if_few, lookup
 from placekin.operators.ranking import top_per_group
 
+# Scores span many orders of magnitude. As votes they are flattened, so that several agreeing
+# entries outweigh a single strong one. The busiest area votes like an entry with this score.
+VOTE_EXPONENT = 0.25
+BUSIEST_AREA_SCORE = 0.01
+
 # Slips in writing down a coordinate, each with the latitude and longitude that undo it.
 SLIPS = {
     "north_south": ("-lat", "lng"),
@@ -28,20 +34,18 @@ SLIPS = {
 def guess_places(pages: DataFrame, lists: DataFrame, within_km: float) -> DataFrame:
     """Add `guess_lat` and `guess_lng`, which ignore the page's own place, and their `error_km`.
 
-    Each located entry of a page's list votes, with its score, for all entries within the distance,
-    and the place with the most votes wins. Without voters the lowest other located page stands in.
+    Each located entry of a page's list votes for all entries within the distance, and the place
+    with the most votes wins. The area with the most pages takes part as one more entry.
     """
-    places = pages.where(is_located()).select(F.expr("page as neighbor"), *unit_vector())
-    lowest_two = places.orderBy("neighbor").limit(2)
-    stand_ins = lowest_two.selectExpr("sort_array(collect_list(struct(*)))")
-    x, y, z = (f"coalesce({axis}, stand_in.{axis}, 0)" for axis in "xyz")
+    places = pages.where(is_located()).select("page", *unit_vector(), *grid_cell())
+    listed = lookup(lists, places.withColumnRenamed("page", "neighbor"), "neighbor")
+    entries = listed.unionByName(_busiest_areas(pages, places), allowMissingColumns=True)
     return (
-        pages.join(_winners(lookup(lists, places, "neighbor"), within_km), "page", "left")
-        .withColumn("stand_ins", stand_ins.scalar())
-        .selectExpr("*", "get(filter(stand_ins, other -> other.neighbor != page), 0) as stand_in")
-        .withColumns({"guess_lat": latitude_of(x, y, z), "guess_lng": longitude_of(x, y)})
-        .select(*pages.columns, "guess_lat", "guess_lng")
+        pages.join(_winners(entries, within_km), "page", "left")
+        .fillna(0, ["x", "y", "z"])
+        .withColumns({"guess_lat": latitude_of(), "guess_lng": longitude_of()})
         .withColumn("error_km", distance_km("guess_lat", "guess_lng", "lat", "lng"))
+        .drop("x", "y", "z")
     )
 
 
@@ -60,18 +64,34 @@ def likely_slips(guesses: DataFrame, wrong_km: float, right_km: float) -> DataFr
     return top_per_group(tried, "page", "fixed_km, slip", 1).drop("rank")
 
 
+def _busiest_areas(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """For each page, the middle of the fullest grid cell, as the last entry of its list.
+
+    Odd pages get that of the even ones and the other way round, so no page is counted for itself.
+    """
+    cells = places.groupBy(F.expr("1 - page % 2 as parity"), "cell_y", "cell_x").agg(
+        F.expr("count(*) as pages"), *(F.expr(f"float(avg({axis})) as {axis}") for axis in "xyz")
+    )
+    busiest = top_per_group(cells, "parity", "pages desc, cell_y, cell_x", 1).drop("rank")
+    return pages.selectExpr(
+        "page", "page % 2 as parity", "int(null) as rank", f"{double(BUSIEST_AREA_SCORE)} as score"
+    ).join(broadcast_if_few(busiest, at_most=2), "parity")
+
+
 def _winners(entries: DataFrame, within_km: float) -> DataFrame:
     """(page, x, y, z) of the entry with the most votes in each page's short list."""
     tallies = (
-        entries.groupBy("page")
-        .agg(F.expr("sort_array(collect_list(struct(rank, score, x, y, z))) as entries"))
+        entries.withColumn("vote", F.expr(f"pow(score, {double(VOTE_EXPONENT)})"))
+        .groupBy("page")
+        .agg(F.expr("sort_array(collect_list(struct(rank, vote, x, y, z))) as entries"))
         .selectExpr("*", "explode(entries) as place")
         .selectExpr("page", "place", "explode(entries) as voter")
         .where(f"{squared_chord_sql('voter.', 'place.')} < {double(chord(within_km) ** 2)}")
         .groupBy("page", F.expr("place.rank as listed"))
         .agg(
-            F.expr("sum(voter.score) as votes"),
+            F.expr("sum(voter.vote) as votes"),
             *(F.expr(f"first(place.{axis}) as {axis}") for axis in "xyz"),
         )
     )
-    return top_per_group(tallies, "page", "float(votes) desc, listed", 1).select("page", *"xyz")
+    best = top_per_group(tallies, "page", "float(votes) desc, listed nulls last", 1)
+    return best.select("page", "x", "y", "z")

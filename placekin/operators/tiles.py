@@ -26,7 +26,6 @@ STRAND_CELLS = 2_000_000
 
 # Strands are split into blocks to keep all cores busy, but not into smaller ones than this.
 MIN_BLOCK_CELLS = 8192
-TILES_PER_CORE = 2
 MAX_TASKS = 100_000
 
 
@@ -55,10 +54,10 @@ class Grid(NamedTuple):
         _, cells, widest = shape
         if not cells:
             return cls(1, 1)
-        tiles = min(TILES_PER_CORE * spark.sparkContext.defaultParallelism, cells / MIN_BLOCK_CELLS)
+        tiles = min(spark.sparkContext.defaultParallelism, cells / MIN_BLOCK_CELLS)
         for_memory = cells / int(spark.conf.get(STRAND_CELLS_SETTING, str(STRAND_CELLS)))
         # A page with more than a tile's share of the cells would draw most of a strand to one task.
-        for_hot_page = min(tiles * widest / cells, math.sqrt(tiles))
+        for_hot_page = min(tiles * widest / cells, math.isqrt(int(tiles)))
         strands = math.ceil(max(for_memory, for_hot_page))
         return cls(strands, strands * math.ceil(tiles / strands**2))
 

@@ -94,7 +94,7 @@ class ParsedDump:
             for found in self.folder.find(f"*/kind={part}")
             if found.split("/")[0] in attempts
         ]
-        lines = self.spark.read.schema(schema).option("recursiveFileLookup", True).json(paths)
+        lines = self.spark.read.json(paths, schema, mode="FAILFAST", recursiveFileLookup=True)
         # A value is escaped once in the name of its folder, and again in the file's URI.
         folder_name = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
         value = f"url_decode(replace(substr({folder_name}, {len(unit) + 2}), '+', '%2B'))"

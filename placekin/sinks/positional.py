@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-ROWS_PER_FILE = 65_536
+ROWS_PER_FILE = 16_384
 
 
 def write_positional(

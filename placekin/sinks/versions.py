@@ -75,7 +75,7 @@ class Output:
         """Publish the rows as gzip JSON lines and return them as read back."""
         writer = rows.write.mode("append").options(**GZIP)
         path = self.publish(writer.partitionBy(*partition_by).json)
-        return self.spark.read.schema(rows.schema).json(path).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).json(path, mode="FAILFAST").select(*rows.columns)
 
     def read_table(self) -> DataFrame:
         return self.spark.read.parquet(self.current())
@@ -86,4 +86,4 @@ class Output:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_lines(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).json(self.current())
+        return self.spark.read.schema(schema).json(self.current(), mode="FAILFAST")

@@ -115,9 +115,25 @@ def test_later_edits_do_not_influence_recommendations(spark, odd_wiki, tmp_path)
     assert_same_rows(models.recommend_pages(spark, odd_wiki).collect(), without_later)
 
 
-def test_guessed_places_beat_any_single_place(spark, sample_wiki):
-    spots, output = located(sample_wiki), Output(spark)
-    rows = models.predict_page_locations(spark, sample_wiki, output.path).collect()
+def moved_wiki(source, target, move):
+    """A copy of a wiki in which `move` maps each (page, lat, lng) to its new place."""
+    number = {row["rpageid"]: row["page"] for row in defined_rows("dense_page_ids", source)}
+    coords = [
+        (page_id, title, *move(number[page_id], lat, lng))
+        for page_id, title, lat, lng in map(dict.values, read_rows(source, "coords"))
+        if page_id in number
+    ]
+    revisions = [tuple(row.values()) for row in read_rows(source, "revisions")]
+    return write_tables(target, coords=coords, revisions=revisions)
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["as it is", "a third on one spot"])
+def test_guessed_places_beat_any_single_place(spark, sample_wiki, tmp_path, crowded):
+    folder = moved_wiki(
+        sample_wiki, tmp_path, lambda page, *spot: (0, 0) if crowded and page % 3 == 0 else spot
+    )
+    spots, output = located(folder), Output(spark)
+    rows = models.predict_page_locations(spark, folder, output.path).collect()
     assert len(rows) == len(defined_rows("build_page_table", sample_wiki))
     for page, lat, lng, error in rows:
         assert abs(lat) <= 90 and abs(lng) <= 180
@@ -142,15 +158,14 @@ def test_a_guess_does_not_depend_on_the_page_s_own_place(spark, tmp_path, revisi
 
 
 def test_planted_slips_are_found_and_few_right_places_are_doubted(spark, sample_wiki, tmp_path):
-    number = {row["rpageid"]: row["page"] for row in defined_rows("dense_page_ids", sample_wiki)}
-    planted, coords = {}, []
-    for page_id, title, lat, lng in map(dict.values, read_rows(sample_wiki, "coords")):
-        if number.get(page_id, 41) <= 40 and lat and lng and abs(lat) > 10:
-            planted[number[page_id]], lat = "north_south", -lat
-        coords.append((page_id, title, lat, lng))
-    revisions = [tuple(row.values()) for row in read_rows(sample_wiki, "revisions")]
-    folder = write_tables(tmp_path, coords=coords, revisions=revisions)
+    planted = {}
 
+    def flip_most_edited(page, lat, lng):
+        if page <= 40 and lat and lng and abs(lat) > 10:
+            planted[page], lat = "north_south", -lat
+        return lat, lng
+
+    folder = moved_wiki(sample_wiki, tmp_path, flip_most_edited)
     found = {row.page: row.slip for row in models.suspect_coordinates(spark, folder).collect()}
     assert len(found.items() & planted.items()) >= len(planted) / 3
-    assert len(found.keys() - planted.keys()) <= len(coords) / 20
+    assert len(found.keys() - planted.keys()) <= len(located(folder)) / 20
