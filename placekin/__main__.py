@@ -57,7 +57,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             f"--{name.replace('_', '-')}",
             type=date.fromisoformat if kind is date else kind,
             nargs="+" if several else None,
-            default=default,
+            default=date.today() if kind is date else default,
             help="default: %(default)s",
         )
 

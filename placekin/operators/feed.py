@@ -1,5 +1,8 @@
 """The change feed, batch or streaming: rows of `recent_edits`, each edit perhaps many times."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,21 @@ def deliveries(feed: DataFrame, page_ids: DataFrame) -> DataFrame:
     return prune(feed.select(*EDIT_COLUMNS), page_ids)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle.
+
+    A stream is deduplicated only after its shuffle, so a storm of redeliveries of one edit would
+    otherwise all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def not_in_history(edits: DataFrame, revisions: DataFrame) -> DataFrame:
     """The edits whose `rid` the history lacks. It is cut down to their ids before any shuffle."""
     replayed = revisions.select("rid").join(key_set(edits, "rid"), "rid", "left_semi")

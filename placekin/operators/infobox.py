@@ -24,7 +24,7 @@ LONGITUDE_PARAMETERS = (
 QUOTED = r"(?i)<(ref|nowiki|pre)\b[^<>]*+(?<!/)>(?:[^<]++|<(?!/?\1\b))*+</\1\s*+>"
 # Templates that only format their content, and templates of any other kind inside a coordinate.
 WRAPPER = r"(?i)\{\{\s*+(?:nowrap|nobr|small|big|formatnum)\s*+[|:]([^{}]*+)\}\}"
-NESTED = r"\{\{[^{}]*+\}\}"
+NESTED = r"\{\{(?!\s*+(?i:coor))[^{}]*+\}\}"
 # A coordinate template, after the infobox parameter or list bullet that introduces it, if any.
 MENTION = (
     r"(?im)(?=[|*#{])(?:\|\s*+coord(?:inate)?s?\s*+=\s*+|^[*#][^{\n]*+)?"
@@ -37,27 +37,34 @@ NAMED = r"(?i)\|\s*+name\s*+=\s*+[^\s|}]"
 MINUS = "[-−–]"
 
 # Where an article's own place may stand, from the most to the least telling.
-SOURCES = ("title", "infobox", "fields", "inline")
+SOURCES = ("title", "infobox", "fields", "inline", "repaired")
 
 
 def own_coordinates(saves: DataFrame) -> DataFrame:
     """(rid, id, title, lat, lng, source, other_places) for each article that says where it lies.
 
     `source` is the first that exists of 'title' (a template displayed beside the title), 'infobox'
-    (the template in the coordinates parameter), 'fields' (separate infobox parameters) and 'inline'
-    (the first template in running text). Templates in lists are about other places, and so are
-    those with a name of their own, unless there is nothing else ('named').
+    (the template in the coordinates parameter), 'fields' (separate infobox parameters), 'inline'
+    (the first template in running text) and 'repaired' (any of these with a slip of notation).
+    Templates in lists are about other places, and so are those with a name of their own, unless
+    there is nothing else ('named').
     """
     articles = saves.where(f"{IS_ARTICLE} and contains(rtext, '{{{{')")
     mentions = f"regexp_extract_all(rtext, r'{MENTION}', 0)"
     on_earth = f"filter({mentions}, mention -> mention not rlike r'{OTHER_GLOBE}')"
     sources = f"array_append(transform(mentions, mention -> {_source_sql()}), 'fields')"
     notations = f"array_append(transform(mentions, mention -> {_notation_sql()}), {_fields_sql()})"
-    places = places_sql(f"transform({notations}, notation -> {_mended_sql('notation')})")
+    mended = _mended_sql("notation")
+    demoted = f"if(source not in ('list', 'named') and {mended} != notation, 'repaired', source)"
     candidates = (
         articles.withColumn("rtext", _plain_markup())
-        .withColumn("mentions", F.expr(on_earth))
-        .withColumns({"source": F.expr(sources), "place": F.expr(places)})
+        .selectExpr("*", f"{on_earth} as mentions")
+        .selectExpr("*", f"{notations} as notations")
+        .selectExpr(
+            "*",
+            f"zip_with({sources}, notations, (source, notation) -> {demoted}) as source",
+            places_sql(f"transform(notations, notation -> {mended})") + " as place",
+        )
         .selectExpr("*", "filter(arrays_zip(source, place), it -> it.place is not null) as found")
     )
     preferred = [f"filter(found, it -> it.source = '{source}')" for source in SOURCES]

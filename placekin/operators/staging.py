@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Using the cluster: results that outlive any executor, and work that keeps all cores busy."""
 
 import tempfile
 import uuid
@@ -43,6 +43,15 @@ def stage_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, even_parts: bool = True) -> DataFrame:
+    """Deal rows out to all cores before costly parsing, unless they come in enough even parts."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not even_parts:
+        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int = 8) -> list:
     """Submit independent Spark actions together; return their results or raise the first error."""
     shared_folder(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placekin.operators.coordinates import coordinate_records
 from placekin.operators.infobox import own_coordinates
-from placekin.operators.staging import side_by_side
+from placekin.operators.staging import side_by_side, spread
 from placekin.plans.snapshot import Snapshot
 from placekin.sinks.parsed_dump import ParsedDump
 from placekin.sinks.versions import Output
@@ -99,13 +99,13 @@ def store_pruned(snapshot: Snapshot, output: Output) -> DataFrame:
 
 def extract_coordinates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The first valid coordinate template of every saved article."""
-    records = coordinate_records(read_table(spark, folder, "article_texts"))
+    records = coordinate_records(spread(read_table(spark, folder, "article_texts")))
     return (Output(spark, output) / "coordinates").write_lines(records)
 
 
 def extract_infobox_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved article's own place in any common notation, told from places it mentions."""
-    return own_coordinates(read_table(spark, folder, "article_texts"))
+    return own_coordinates(spread(read_table(spark, folder, "article_texts")))
 
 
 def read_revision_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.operators import title_search as search
+from placekin.operators.staging import spread
 from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.versions import Output
 from placekin.sources.tables import read_table
@@ -51,4 +52,4 @@ def title_autocomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages_and_searches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return Snapshot.read(spark, folder).pages, read_table(spark, folder, "title_searches")
+    return Snapshot.read(spark, folder).pages, spread(read_table(spark, folder, "title_searches"))

@@ -13,7 +13,7 @@ from placekin.functions.users import user_key
 from placekin.operators import feed
 from placekin.operators.coordinates import latest_coordinates
 from placekin.operators.history import count_cells, dense_ids, one_record_per_id
-from placekin.operators.staging import side_by_side, stage
+from placekin.operators.staging import side_by_side, spread, stage
 from placekin.params import DEFAULTS, NEAR, Params
 from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.keyed_table import KeyedTable
@@ -90,7 +90,7 @@ def upsert_coordinates(spark: SparkSession, folder: str, output: str | None = No
     )
     records = one_record_per_id(read_table(spark, folder, "coords"))
     table.create(lambda: records.selectExpr("*", "'kept' as outcome"))
-    saves = latest_coordinates(read_table(spark, folder, "article_texts"))
+    saves = latest_coordinates(spread(read_table(spark, folder, "article_texts")))
     matched = saves.join(table.read().selectExpr("id", "'updated' as outcome"), "id", "left")
     changes = matched.where("outcome is not null or lat is not null")
     table.merge(changes.fillna({"outcome": "inserted"}), delete_where="lat is null")

@@ -8,9 +8,11 @@
 A file is done when a complete attempt lists it. A restart parses only the other files.
 """
 
+import math
 import uuid
 from collections import defaultdict
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import batched
 from urllib.parse import quote, unquote
 
@@ -18,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.files import Folder
-from placekin.operators.staging import side_by_side
+from placekin.operators.staging import side_by_side, spread
 from placekin.sinks.versions import COMPLETE, GZIP, Output
-from placekin.sources.dumps import Dump, DumpKind, parse_pages
+from placekin.sources.dumps import QUARANTINE_FIELDS, Dump, DumpKind, parse_pages
 
 # Files are committed in groups of at least this many; a failure costs only the work of its group.
 FILES_PER_COMMIT = 9
@@ -44,14 +46,14 @@ class ParsedDump:
 
     def ingest(self, dump: Dump, files_per_commit: int = FILES_PER_COMMIT) -> list[str]:
         """Parse the snapshot's files that are not done yet, and return their units."""
-        files = dump.paths.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
         paths = defaultdict(list)
-        for path, unit in files.where("unit is not null").collect():
+        for path, unit in self._with_unit(dump.paths).where("unit is not null").collect():
             paths[unit].append(path)
         pending = sorted(paths.keys() - self.done())
+        group_size = max(files_per_commit, math.ceil(len(pending) / MAX_COMMITS))
         commits = (
-            partial(self._commit, dump.pages, {unit: paths[unit] for unit in group})
-            for group in batched(pending, max(files_per_commit, -(-len(pending) // MAX_COMMITS)))
+            partial(self._commit, dump, group, [path for unit in group for path in paths[unit]])
+            for group in batched(pending, group_size)
         )
         side_by_side(self.spark, *commits)
         return pending
@@ -62,40 +64,38 @@ class ParsedDump:
 
     def quarantine(self) -> DataFrame:
         """The bad records, with their path and what is wrong with them."""
-        return self._read("quarantine", ("dump_path", "problem", "page_xml")).drop(self.kind.unit)
-
-    def _commit(self, pages: DataFrame, paths: dict[str, list[str]]) -> None:
-        kind, attempt = self.kind, f"attempt-{uuid.uuid4().hex}"
-        units = {path: unit for unit, found in paths.items() for path in found}
-        unit_by_path = F.map_from_arrays(F.lit(list(units)), F.lit(list(units.values())))
-        parsed = parse_pages(pages.where(F.col("dump_path").isin(list(units)))).select(
-            F.expr("if(problem is null, 'records', 'quarantine') as kind"),
-            unit_by_path[F.col("dump_path")].alias(kind.unit),
-            *kind.fields,
-            F.expr("if(problem is null, null, dump_path) as dump_path"),
-            "problem",
-            "page_xml",
+        return self._read("quarantine", QUARANTINE_FIELDS).drop(self.kind.unit)
+
+    def _with_unit(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
+
+    def _commit(self, dump: Dump, units: Sequence[str], paths: list[str]) -> None:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        pages = dump.pages.where(F.col("dump_path").isin(paths))
+        if not dump.splittable:
+            pages = spread(pages, even_parts=False)
+        parsed = parse_pages(self._with_unit(pages)).selectExpr(
+            "if(problem is null, 'records', 'quarantine') as kind",
+            f"unit as {self.kind.unit}",
+            *self.kind.fields,
+            *QUARANTINE_FIELDS,
         )
-        writer = parsed.write.options(**GZIP).partitionBy("kind", kind.unit)
+        writer = parsed.write.options(**GZIP).partitionBy("kind", self.kind.unit)
         writer.json(f"{self.folder.path}/{attempt}")
-        for unit in paths:
+        for unit in units:
             self.folder.touch(f"{attempt}/_done/{quote(unit, safe='')}")
         self.folder.touch(f"{attempt}/{COMPLETE}")
 
     def _complete_attempts(self) -> set[str]:
         return {marker.split("/")[0] for marker in self.folder.find(f"*/{COMPLETE}")}
 
-    def _read(self, part: str, fields: tuple[str, ...]) -> DataFrame:
-        unit = self.kind.unit
-        schema = ", ".join(f"{name} string" for name in fields)
+    def _read(self, part: str, fields: Sequence[str]) -> DataFrame:
+        types = {**dict.fromkeys(fields, "string"), self.kind.unit: self.kind.unit_type}
+        reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
         attempts = self._complete_attempts()
-        paths = [
-            f"{self.folder.path}/{found}"
+        parts = [
+            reader.json(f"{self.folder.path}/{found}", mode="FAILFAST")
             for found in self.folder.find(f"*/kind={part}")
             if found.split("/")[0] in attempts
         ]
-        lines = self.spark.read.json(paths, schema, mode="FAILFAST", recursiveFileLookup=True)
-        # A value is escaped once in the name of its folder, and again in the file's URI.
-        folder_name = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
-        value = f"url_decode(replace(substr({folder_name}, {len(unit) + 2}), '+', '%2B'))"
-        return lines.selectExpr(f"cast({value} as {self.kind.unit_type}) as {unit}", *fields)
+        return reduce(DataFrame.union, parts or [reader.json([])]).select(self.kind.unit, *fields)

@@ -26,17 +26,22 @@ PAGE_FIELDS = {"rpageid": "id", "rpagens": "ns", "rtitle": "title"}
 REVISION_FIELDS = {"rid": "id", "rtime": "timestamp", "rtext": "text"}
 CONTRIBUTOR_FIELDS = {"runm": "username", "ruid": "id", "ruip": "ip"}
 FIELDS = [*PAGE_FIELDS, *REVISION_FIELDS, *CONTRIBUTOR_FIELDS]
-PARSED_COLUMNS = ["dump_path", "problem", "page_xml", *FIELDS]
+QUARANTINE_FIELDS = ("dump_path", "problem", "page_xml")
+PARSED_COLUMNS = ["unit", *QUARANTINE_FIELDS, *FIELDS]
 
 ROWS_PER_BATCH = 4096
 NO_CONTRIBUTOR = (None,) * len(CONTRIBUTOR_FIELDS)
 
 
 class Dump(NamedTuple):
-    """The (dump_path, page_xml) of every page element, and each `dump_path` without reading it."""
+    """The (dump_path, page_xml) of every page element, and each `dump_path` without reading it.
+
+    Unless it is `splittable`, each of its files is read by one task, however large it is.
+    """
 
     pages: DataFrame
     paths: DataFrame
+    splittable: bool = True
 
 
 @dataclass(frozen=True)
@@ -105,16 +110,17 @@ def read_dump_files(spark: SparkSession, folder: str, kind: DumpKind) -> Dump:
     return Dump(
         pieces.where(~is_header).select(path, F.concat(F.lit("<page>"), body).alias("page_xml")),
         spark.read.load(folder, format="binaryFile", **chosen).select(path),
+        splittable=not kind.glob.endswith(".gz"),
     )
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per revision with the declared fields, or one with `problem` per bad record.
+    """One row per revision, or one with a `problem` per bad record, each with its page's `unit`.
 
     Spark's from_xml accepts any root element and any text after it, so a strict parser is used.
     """
     schema = ", ".join(f"{name} string" for name in PARSED_COLUMNS)
-    return pages.select("dump_path", "page_xml").mapInArrow(_parse_batches, schema)
+    return pages.select("unit", "dump_path", "page_xml").mapInArrow(_parse_batches, schema)
 
 
 def shard_inventory(history_dump: DataFrame) -> DataFrame:
@@ -154,24 +160,24 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows = (
         row
         for batch in batches
-        for path, page_xml in zip(*batch.columns)
-        for row in _parse_record(path.as_py(), page_xml.as_py())
+        for record in zip(*batch.columns)
+        for row in _parse_record(*(value.as_py() for value in record))
     )
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         columns = [pa.array(values, pa.string()) for values in zip(*chunk)]
         yield pa.record_batch(columns, names=PARSED_COLUMNS)
 
 
-def _parse_record(path: str, page_xml: str | None) -> Iterator[tuple]:
+def _parse_record(unit: str, path: str, page_xml: str | None) -> Iterator[tuple]:
     try:
         page = ElementTree.fromstring(page_xml or "")
         _drop_namespace(page)
         if page.tag != "page":
             raise ValueError(f"the root element is {page.tag}")
     except (ElementTree.ParseError, ValueError) as problem:
-        yield (path, str(problem), page_xml, *[None] * len(FIELDS))
+        yield (unit, path, str(problem), page_xml, *[None] * len(FIELDS))
         return
-    start = (path, None, None, *_texts(page, PAGE_FIELDS))
+    start = (unit, *[None] * len(QUARANTINE_FIELDS), *_texts(page, PAGE_FIELDS))
     for revision in page.findall("revision"):
         contributor = revision.find("contributor")
         user = NO_CONTRIBUTOR if contributor is None else _texts(contributor, CONTRIBUTOR_FIELDS)

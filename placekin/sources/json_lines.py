@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from placekin.operators.staging import stage
+from placekin.operators.staging import spread, stage
 from placekin.session import prepare
 from placekin.sources.tables import has_table, read_table, stream_table
 
@@ -21,7 +21,7 @@ JSON_TYPES = ("array", "boolean", "number", "object", "string")
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of lines if it has one, else its shard files, with ids for one scan."""
     if has_table(spark, folder, TABLE):
-        return read_table(spark, folder, TABLE)
+        return spread(read_table(spark, folder, TABLE))
     return _shard_lines(prepare(spark).read, folder, "monotonically_increasing_id()")
 
 
@@ -109,8 +109,9 @@ def field_statistics(lines: DataFrame) -> DataFrame:
 
 
 def _shard_lines(reader: DataFrameReader | DataStreamReader, folder: str, ids: str) -> DataFrame:
-    return reader.text(folder, pathGlobFilter="*[0-9].json.gz", lineSep="\n").selectExpr(
+    lines = reader.text(folder, pathGlobFilter="*[0-9].json.gz", lineSep="\n").selectExpr(
         f"{ids} as line_id",
         r"int(regexp_extract(_metadata.file_name, r'([0-9]+)\.json\.gz\z')) as shard",
         "value as json_line",
     )
+    return spread(lines, even_parts=False)

@@ -71,4 +71,4 @@ def stream_edit_sessions(spark: SparkSession, folder: str, output: str | None =
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
     page_ids = geotagged_ids(read_table(spark, folder, "coords"))
-    return feed.deliveries(stream_table(spark, folder, "recent_edits"), page_ids)
+    return feed.thin_copies(feed.deliveries(stream_table(spark, folder, "recent_edits"), page_ids))

@@ -39,7 +39,9 @@ ARTICLES = {
     "* {{coord|1|1|display=title}}\nIt lies at {{coord|2|2}}.": (2, 2, "inline", 1),
     "{{coord|1|1|name=Another}} {{coord|2|2}}": (2, 2, "inline", 1),
     "{{coord|{{nowrap|5}}|6|notes={{cite|x}}}}": (5, 6, "inline", 0),
-    "<ref>{{coord|1|1}}</ref> {{coord|2,5|n|3|e}}": (2.5, 3, "inline", 0),
+    "<ref>{{coord|1|1}}</ref> {{coord|2,5|n|3|e}}": (2.5, 3, "repaired", 0),
+    "{{coord|1,5|1|display=title}} {{coord|2|2}}": (2, 2, "inline", 1),
+    "{{Infobox\n| coordinates = {{coord|1|1 {{coord|2|2}}\n}}": (2, 2, "inline", 0),
     "* {{coord|1|1}}\n* {{coord|2|2}}": None,
     "{{coord|1|1|globe:mars}}": None,
     "{{Infobox\n| latitude = 4\n| longitude =\n}}": None,

@@ -7,9 +7,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from placekin.operators import history
-from placekin.operators.joins import key_set
+from placekin.operators.feed import thin_copies
+from placekin.operators.joins import broadcast_if_few, key_set
 from placekin.operators.ranking import number_rows, top_per_group
-from placekin.operators.staging import shared_folder
+from placekin.operators.staging import shared_folder, spread
 from placekin.operators.weighting import with_document_frequency
 from placekin.plans.snapshot import Snapshot
 
@@ -53,11 +54,31 @@ def test_a_key_set_is_broadcast_only_if_it_fits(spark, skewed_cells):
     assert small.count() == large.count() == 40_400
 
 
+@pytest.mark.parametrize("rows, broadcast", [(10**6, True), (10**7, False)])
+def test_a_table_is_broadcast_only_if_it_has_few_rows(skewed_cells, rows, broadcast):
+    joined = skewed_cells.join(broadcast_if_few(skewed_cells, rows), "payload", "left_semi")
+    assert ("Broadcast" in final_plan(joined)) == broadcast
+
+
 def test_a_hot_group_is_cut_down_before_it_is_shuffled(skewed_cells):
     plan = final_plan(top_per_group(skewed_cells, "rpageid", "payload", 10))
     assert "Partial" in plan.split("Exchange")[1].split("WindowGroupLimit")[1]
 
 
+def test_a_storm_of_copies_is_thinned_without_a_shuffle(spark):
+    thinned = thin_copies(spark.range(80_000).selectExpr("id % 2 as rid", "string(null) as runm"))
+    assert "Exchange" not in final_plan(thinned)
+    assert thinned.count() < 1000 and set(thinned.collect()) == {(0, None), (1, None)}
+
+
+def test_input_is_spread_only_if_cores_would_idle_or_parts_are_uneven(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=parts) for parts in (1, cores))
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert "Exchange" not in final_plan(spread(wide))
+    assert "Exchange" in final_plan(spread(wide, even_parts=False))
+
+
 def test_numbering_spreads_over_tasks_and_survives_their_failure(skewed_cells):
     def fail_once(batches):
         yield from batches
