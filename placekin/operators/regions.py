@@ -14,7 +14,7 @@ from placekin.operators.staging import stage
 # Training ends once no centre lies further than this from the mean direction of its pages.
 SETTLED_KM = 10.0
 
-TRAINING_STEPS = 100
+TRAINING_STEPS = 300
 SEED = 1
 
 

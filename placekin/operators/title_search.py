@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.tokens import tokens
-from placekin.operators.joins import lookup
+from placekin.operators.joins import key_set, lookup
 from placekin.operators.ranking import top_per_group, top_with_count
 from placekin.operators.staging import stage
 
@@ -28,6 +28,21 @@ def title_postings(titles: DataFrame) -> DataFrame:
     return places.select("token", "page", "pos")
 
 
+def indexed_titles(postings: DataFrame, searches: DataFrame) -> DataFrame:
+    """From a stored index alone, the titles that share a word with a search, as their tokens.
+
+    `match_words` and `match_phrases` find in these what they would find in all titles.
+    """
+    typed = key_set(searches.select(F.explode(tokens("typed_text")).alias("token")), "token")
+    pages = postings.join(typed, "token", "left_semi").select("page")
+    in_order = "sort_array(collect_list(struct(pos, token))).token"
+    return (
+        postings.join(pages, "page", "left_semi")
+        .groupBy("page")
+        .agg(F.expr(f"array_join({in_order}, ' ') as title"))
+    )
+
+
 def prefix_completions(titles: DataFrame, limit: int = ANSWERS) -> DataFrame:
     """(prefix, rank, page, matches): the best pages for every beginning of a token."""
     words = titles.select("page", F.sort_array(F.array_distinct(tokens("title"))).alias("words"))

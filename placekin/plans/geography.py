@@ -39,7 +39,7 @@ def geo_grid_density(spark: SparkSession, folder: str) -> DataFrame:
 def far_link_flows(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """The far lists summed from grid cell to grid cell, to draw which regions share editors."""
     matrix = EditMatrix.read(spark, folder, params)
-    links = describe_pairs(matrix.lists(FAR), _on_grid(matrix.pages), "cell_y", "cell_x")
+    links = describe_pairs(matrix.lists(FAR), _on_grid(matrix.places), "cell_y", "cell_x")
     ends = ("cell_y_a as from_y", "cell_x_a as from_x", "cell_y_b as to_y", "cell_x_b as to_x")
     return links.groupBy(*map(F.expr, ends)).agg(
         F.expr("count(*) as links"),
@@ -51,7 +51,7 @@ def far_link_flows(spark: SparkSession, folder: str, params: Params = DEFAULTS)
 def user_footprint(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
     """Each user's most edited located page, and how far from it their edits reach."""
     matrix = EditMatrix.read(spark, folder, params)
-    places = matrix.pages.where(is_located()).select("rpageid", "page", "lat", "lng")
+    places = matrix.places.where(is_located())
     cells = stage(lookup(matrix.cells, places, "rpageid").drop("rpageid"))
     homes = cells.groupBy("user_key").agg(F.expr("min(struct(-edits, page, lat, lng)) as home"))
     return (
@@ -68,4 +68,4 @@ def user_footprint(spark: SparkSession, folder: str, params: Params = DEFAULTS)
 
 
 def _on_grid(pages: DataFrame) -> DataFrame:
-    return pages.where(is_located()).select("page", "edits", *grid_cell())
+    return pages.where(is_located()).select("*", *grid_cell())

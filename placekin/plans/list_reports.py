@@ -19,7 +19,7 @@ def neighbor_distances(spark: SparkSession, folder: str, params: Params = DEFAUL
     """How far each page lies from each of its most similar pages."""
     matrix = EditMatrix.read(spark, folder, params)
     is_far = f"coalesce(km >= {double(params.far_km)}, true) as is_far"
-    measured = with_distance(matrix.lists(NEAR), matrix.pages)
+    measured = with_distance(matrix.lists(NEAR), matrix.places)
     return measured.selectExpr("page", "rank", "neighbor", "km", is_far)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placekin.files import Folder
 from placekin.functions.codes import require_packable
-from placekin.operators.history import count_cells, marginals
+from placekin.operators.history import marginals
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode, widen
 from placekin.operators.staging import side_by_side, stage
@@ -20,16 +20,16 @@ from placekin.operators.tiles import MatrixShape
 from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
 from placekin.params import DEFAULTS, FAR, NEAR, Params
 from placekin.plans import densify, ingest, publish
-from placekin.plans.snapshot import EditMatrix
+from placekin.plans.snapshot import Snapshot
 from placekin.plans.titles import store_title_index
 from placekin.sinks.parsed_dump import ParsedDump
 from placekin.sinks.versions import Output
 from placekin.sources.dumps import HISTORY, HISTORY_SHARDS, snapshot_of
-from placekin.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 FINISHED = "_finished"
+STARTED_WITH = "_params"
 
 
 def monthly_rebuild(
@@ -46,7 +46,9 @@ def monthly_rebuild(
     Missing history shards cause a warning, or stop the run if fewer than `min_shards` are there.
     """
     month = Output(spark, output) / snapshot_of(day)
-    run = partial(_run_stage, Folder(spark, month.path))
+    markers = Folder(spark, month.path)
+    _require_same_params(markers, params)
+    run = partial(_run_stage, markers)
     run("select", lambda: select_history(folder, month, day, min_shards))
     run("number", lambda: number_history(month))
     side_by_side(
@@ -73,14 +75,12 @@ def select_history(folder: str, month: Output, day: date, min_shards: int) -> No
 
 def number_history(month: Output) -> None:
     """Store both dictionaries, the page table and the edit counts."""
-    coords = (month / "coordinates").read_lines(SCHEMAS["coords"])
-    edits = (month / "pruned").read_lines("rpageid string, runm string, ruid string, ruip string")
-    cells = stage(count_cells(edits))
-    page_ids, user_ids = densify.store_dictionaries(EditMatrix(cells, coords), month)
+    matrix = Snapshot.of_rebuild(month).matrix()
+    page_ids, user_ids = densify.store_dictionaries(matrix, month)
     side_by_side(
         month.spark,
-        lambda: densify.store_page_table(coords, page_ids, month),
-        lambda: densify.store_edit_counts(cells, page_ids, user_ids, month),
+        lambda: densify.store_page_table(matrix.coords, page_ids, month),
+        lambda: densify.store_edit_counts(matrix.cells, page_ids, user_ids, month),
     )
 
 
@@ -117,6 +117,16 @@ def publish_lists(month: Output, params: Params) -> None:
     )
 
 
+def _require_same_params(month: Folder, params: Params) -> None:
+    """A restart with other constants would mix their results with those of the skipped stages."""
+    values = ",".join(f"{name}={float(value)}" for name, value in vars(params).items())
+    marker, earlier = f"{STARTED_WITH}/{values}", month.find(f"{STARTED_WITH}/*")
+    if not earlier:
+        month.touch(marker)
+    elif earlier != [marker]:
+        raise ValueError(f"{month.path} was started with {earlier[0]}; choose another output")
+
+
 def _run_stage(month: Folder, name: str, work: Callable[[], None]) -> None:
     if month.find(f"{FINISHED}/{name}"):
         log.info("stage %s is already finished", name)

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import require_packable
 from placekin.functions.users import user_key
 from placekin.operators import history
+from placekin.operators.joins import broadcast_if_few
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode
 from placekin.operators.staging import side_by_side, stage
 from placekin.operators.tiles import MatrixShape, PageVectors
 from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
 from placekin.params import DEFAULTS, FAR, Params
-from placekin.sources.tables import read_table
+from placekin.sinks.versions import Output
+from placekin.sources.dumps import HISTORY
+from placekin.sources.tables import SCHEMAS, has_table, read_table
 
 
 class Snapshot:
@@ -30,8 +33,19 @@ class Snapshot:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Snapshot":
+        """From the tables `revisions` and `coords`, or from the month folder of a rebuild."""
+        if (Output(spark, folder) / "pruned").versions() and not has_table(spark, folder, "coords"):
+            return cls.of_rebuild(Output(spark, folder))
         return cls(read_table(spark, folder, "revisions"), read_table(spark, folder, "coords"))
 
+    @classmethod
+    def of_rebuild(cls, month: Output) -> "Snapshot":
+        """What a rebuild has selected from its dumps. That history is already pruned."""
+        parsed = ", ".join(f"{name} string" for name in HISTORY.fields)
+        revisions = (month / "pruned").read_lines(f"{parsed}, shard int")
+        coords = (month / "coordinates").read_lines(SCHEMAS["coords"])
+        return cls(revisions.withColumn("rid", F.expr("try_cast(rid as bigint)")), coords)
+
     @cached_property
     def geotagged_ids(self) -> DataFrame:
         """(rpageid) of the pages with a coordinate record."""
@@ -109,6 +123,12 @@ class EditMatrix:
         """The columns of `page_ids`, with (title, lat, lng)."""
         return history.page_table(self.coords, self.page_ids)
 
+    @cached_property
+    def places(self) -> DataFrame:
+        """(rpageid, page, lat, lng), to be joined to larger tables."""
+        places = self.pages.select("rpageid", "page", "lat", "lng")
+        return broadcast_if_few(places, self.shape.pages)
+
     @cached_property
     def cells_with_df(self) -> DataFrame:
         """(user_key, rpageid, edits, df)"""

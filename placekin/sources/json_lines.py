@@ -32,26 +32,6 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _shard_lines(prepare(spark).readStream, folder, "bigint(null)")
 
 
-def with_document(lines: DataFrame) -> DataFrame:
-    """Add the variant `document`; it is null unless the line is exactly one JSON object.
-
-    Spark's parser stops after the first value and ignores the rest. So the line is parsed as an
-    array together with its own hash: only a line with nothing after its value leaves that second.
-    """
-    prepare(lines.sparkSession)
-    seal = "string(xxhash64(json_line))"
-    sealed = F.expr(f"""try_parse_json(concat('[', json_line, ',"', {seal}, '"]'))""")
-    is_object = (
-        r"json_line rlike r'\A[ \t\r\n]*+\{' "
-        f"and try_variant_get(_sealed, '$[1]', 'string') = {seal}"
-    )
-    return (
-        lines.withColumn("_sealed", sealed)
-        .withColumn("document", F.expr(f"if({is_object}, variant_get(_sealed, '$[0]'), null)"))
-        .drop("_sealed")
-    )
-
-
 def classify(lines: DataFrame) -> DataFrame:
     """Add each line's `status` and, where that is 'ok', its six fields.
 
@@ -62,7 +42,7 @@ def classify(lines: DataFrame) -> DataFrame:
     wrong_type = " or ".join(
         f"schema_of_variant({value}) not in ('STRING', 'VOID')" for value in values.values()
     )
-    extracted = with_document(lines).selectExpr(
+    extracted = _with_document(lines).selectExpr(
         *lines.columns,
         "document is null as _malformed",
         f"{wrong_type} as _wrong_type",
@@ -82,7 +62,7 @@ def classify(lines: DataFrame) -> DataFrame:
 def field_statistics(lines: DataFrame) -> DataFrame:
     """Per top-level name in the well-formed lines: how often it occurs, and with which types."""
     spark = lines.sparkSession
-    documents = with_document(lines).select("document")
+    documents = _with_document(lines).select("document")
     members = documents.lateralJoin(spark.tvf.variant_explode_outer(F.col("document").outer()))
     json_type = """case left(schema_of_variant(value), 4)
         when 'VOID' then 'null' when 'ARRA' then 'array' when 'BOOL' then 'boolean'
@@ -108,6 +88,24 @@ def field_statistics(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_document(lines: DataFrame) -> DataFrame:
+    """Add the variant `document`; it is null unless the line is exactly one JSON object.
+
+    Spark's parser stops after the first value and ignores the rest. So the line is parsed as an
+    array together with its own hash: only a line with nothing after its value leaves that second.
+    """
+    prepare(lines.sparkSession)
+    seal = "string(xxhash64(json_line))"
+    sealed = f"""try_parse_json(concat('[', json_line, ',"', {seal}, '"]'))"""
+    is_object = (
+        f"_sealed is not null and try_variant_get(_sealed, '$[1]', 'string') = {seal} "
+        r"and json_line rlike r'\A[ \t\r\n]*+\{'"
+    )
+    return lines.selectExpr("*", f"{sealed} as _sealed").selectExpr(
+        "* except (_sealed)", f"if({is_object}, variant_get(_sealed, '$[0]'), null) as document"
+    )
+
+
 def _shard_lines(reader: DataFrameReader | DataStreamReader, folder: str, ids: str) -> DataFrame:
     lines = reader.text(folder, pathGlobFilter="*[0-9].json.gz", lineSep="\n").selectExpr(
         f"{ids} as line_id",

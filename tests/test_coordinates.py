@@ -25,7 +25,7 @@ TEMPLATES = {
     "{{coord|1|2|3}}": None,
     "{{coord|1 2|3}}": None,
     "{{coord|+1|2}} {{coord|1.|2}} {{coord|.5|2}} {{coord|1e1|2}}": None,
-    "{{coord|١|2}} {{coord| 1|2}}": None,
+    "{{coord|\u0661|2}} {{coord|\u00a01|2}}": None,
     "{{coord missing|1|2}} {{coords|1|2}} {{coord}} {{coord|1|2}": None,
     "{{coord|1|2|name={{x}}}}": None,
     None: None,

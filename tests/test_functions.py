@@ -83,7 +83,7 @@ def test_tokens_fold_ascii_only(check):
         ("São Paulo", ["são", "paulo"]),
         ("Saint-Étienne", ["saint", "Étienne"]),
         ("New_York, NY 2", ["new", "york", "ny", "2"]),
-        ("A–B \U00010330", ["a–b \U00010330"]),
+        ("A–B\u00a0\U00010330", ["a–b\u00a0\U00010330"]),
         ("?!", []),
         (None, None),
     )

@@ -1,13 +1,17 @@
 """Validation of JSON lines. The lines are made up, and most are broken on purpose."""
 
 import gzip
+import json
+import random
 
 from placekin.plans.ingest import read_revision_lines
 from placekin.sinks.versions import Output
+from placekin.sources import json_lines
 from placekin.sources.json_lines import classify, field_statistics
 from placekin.sources.tables import SCHEMAS
 
-FIELDS = '"rpageid": "7", "rtime": "2020-02-29T23:59:59Z"'
+TIME = "2020-02-29T23:59:59Z"
+FIELDS = f'"rpageid": "7", "rtime": "{TIME}"'
 GOOD = f"{{{FIELDS}}}"
 
 
@@ -26,12 +30,12 @@ LINES = {
         with_member('"ruid": 1, "ruid": "1"'),
         with_member('"x": 1e999, "y": -0.0, "z": 1' + "0" * 60),
         with_member('"x": "' + "long " * 100_000 + '"'),
-        GOOD.replace("rpageid", r"rpageid"),
+        GOOD.replace("rpageid", r"\u0072pageid"),
         with_time("1582-10-10T00:00:00Z"),
     ],
     "malformed": [
         *[None, "", " ", "null", "7", '"text"', f"[{GOOD}]", "WARN retrying"],
-        *[GOOD[:-1], GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]", GOOD + " x", "﻿" + GOOD],
+        *[GOOD[:-1], GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]", GOOD + " x", "\ufeff" + GOOD],
         GOOD.replace('"', "'"),
         *map(with_member, ["", '"x": NaN', '"x": 01', '"x": "\t"', r'"x": "\q"', "x: 1"]),
     ],
@@ -60,8 +64,33 @@ def test_every_line_gets_the_first_status_that_applies(spark):
     assert all(row.rpageid == ("7" if row.status == "ok" else None) for row in rows)
 
 
+def plainly_judged(line):
+    try:
+        record = json.loads(line)
+    except ValueError:
+        return "malformed", None
+    if not all(isinstance(record.get(name), str | None) for name in json_lines.FIELDS):
+        return "bad_type", None
+    if not record["rpageid"]:
+        return "no_page", None
+    return ("ok", record.get("runm")) if record["rtime"] == TIME else ("bad_time", None)
+
+
+def test_random_lines_are_judged_as_by_the_standard_library(spark):
+    rng = random.Random(5)
+    names = ["rpageid", "rtime", "runm", "ruip", "xrunm", "", "é"]
+    values = ['"7"', '""', "null", "7", '"runm"', '"a,:{}é"', r'"\""', '{"runm":"x"}', '"\t"', '"']
+    lines = []
+    for _ in range(2000):
+        more = [f',"{rng.choice(names)}":{rng.choice(values)}' for _ in range(rng.randrange(4))]
+        lines.append("{" + FIELDS + "".join(more) + rng.choice(["}"] * 9 + ["}}"]))
+    rows = sorted(classify(as_lines(spark, lines)).collect())
+    assert [(row.status, row.runm) for row in rows] == list(map(plainly_judged, lines))
+    assert {row.status for row in rows} == set(LINES)
+
+
 def test_escapes_are_decoded_and_nothing_is_trimmed(spark):
-    line = with_member(r'"runm": " \"A\\é𐌰 ", "ruid": "null"')
+    line = with_member(r'"runm": " \"A\\\u00e9\ud800\udf30 ", "ruid": "null"')
     row = classify(as_lines(spark, [line])).first()
     assert (row.runm, row.ruid, row.ruip) == (' "A\\é\U00010330 ', "null", None)
 

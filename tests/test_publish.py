@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from placekin.functions import codes
+from placekin.operators.title_search import indexed_titles, match_phrases, match_words
 from placekin.params import Params
 from placekin.plans import densify, encoding, publish, titles
 from placekin.sinks.positional import write_positional
 from placekin.sinks.versions import Output
+from placekin.sources.tables import read_table
 from tests.compare import assert_as_defined, defined_rows
 from tests.wiki import read_rows
 
@@ -57,6 +59,14 @@ def test_a_rerun_replaces_the_title_index_which_is_sorted_by_token(
     assert index["token"].to_pylist() == sorted(index["token"].to_pylist())
 
 
+def test_the_stored_index_alone_answers_searches(spark, odd_wiki):
+    index = titles.build_title_index(spark, odd_wiki)
+    searches = read_table(spark, odd_wiki, "title_searches")
+    found = indexed_titles(index, searches)
+    assert_as_defined(match_words(found, searches).toArrow(), "title_search", odd_wiki)
+    assert_as_defined(match_phrases(found, searches).toArrow(), "title_phrase_search", odd_wiki)
+
+
 def test_each_rank_can_be_loaded_on_its_own(spark, odd_wiki, tmp_path):
     publish.publish_rank_files(spark, odd_wiki, str(tmp_path))
     outputs = {path.name: exported(path) for path in tmp_path.glob("ranks/*/tops*")}

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
+from placekin.params import Params
 from placekin.plans.ingest import select_geotagged_history
+from placekin.plans.list_reports import mutual_far_pairs
 from placekin.plans.rebuild import monthly_rebuild
-from tests.compare import assert_same_rows, defined_rows
+from tests.compare import assert_as_defined, assert_same_rows, defined_rows
 from tests.plain_dumps import article_records, history_records
 from tests.stops import Stopped, stop_before_marker
 from tests.wiki import MARCH, write_tables
@@ -42,13 +44,30 @@ def published_lists(folder):
     ]
 
 
-def test_rebuild_publishes_the_lists_of_the_parsed_dumps(spark, sample_wiki, tmp_path):
-    result = monthly_rebuild(spark, sample_wiki, str(tmp_path / "out"), date(2024, 3, 20))
+@pytest.fixture(scope="module")
+def rebuilt(spark, sample_wiki, tmp_path_factory):
+    """The output folder of a finished rebuild, and its result."""
+    output = tmp_path_factory.mktemp("rebuilt")
+    return output, monthly_rebuild(spark, sample_wiki, str(output), date(2024, 3, 20))
+
+
+def test_rebuild_publishes_the_lists_of_the_parsed_dumps(rebuilt, sample_wiki, tmp_path):
+    output, result = rebuilt
     assert_same_rows(result.collect(), published_lists(parsed_wiki(sample_wiki, tmp_path)))
-    written = [path.parts[-3] for path in tmp_path.glob("out/20240301/*/0*/_COMPLETE")]
+    written = [path.parts[-3] for path in output.glob("20240301/*/0*/_COMPLETE")]
     assert sorted(written) == sorted(name for names in OUTPUTS.values() for name in names)
 
 
+def test_reports_run_on_the_output_of_a_rebuild(spark, rebuilt, sample_wiki, tmp_path):
+    twins = mutual_far_pairs(spark, str(rebuilt[0] / "20240301"))
+    assert_as_defined(twins.toArrow(), "mutual_far_pairs", parsed_wiki(sample_wiki, tmp_path))
+
+
+def test_a_restart_with_other_constants_is_refused(spark, rebuilt, sample_wiki):
+    with pytest.raises(ValueError, match="far_km=500"):
+        monthly_rebuild(spark, sample_wiki, str(rebuilt[0]), params=Params(far_km=100))
+
+
 def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, odd_wiki, tmp_path):
     output, month = str(tmp_path / "out"), tmp_path / "out/20240301"
     stopped_stages = ["select", "number", "compare", "publish"]

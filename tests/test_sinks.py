@@ -26,7 +26,7 @@ def test_readers_see_the_earlier_version_until_the_new_one_is_complete(spark, tm
 
 
 def test_json_lines_keep_odd_values(spark):
-    rows = [(None, None), ("", NAN), (' "\n \x00\U00010330', -INF), ("null", 0.1 + 0.2)]
+    rows = [(None, None), ("", NAN), (' "\n\u2028\x00\U00010330', -INF), ("null", 0.1 + 0.2)]
     stored = Output(spark).write_lines(spark.createDataFrame(rows, "text string, number double"))
     assert_same_rows(stored.collect(), rows)
     assert all(name.endswith(".json.gz") for name in stored.inputFiles())

@@ -24,7 +24,7 @@ USERS = [
     ("a", "/1", None),
     ("Zoë", "0", ""),
     ("zoë ", None, None),
-    ("￮", "8", None),
+    ("\uffee", "8", None),
     ("\U00010330", "8", None),
     *((None, None, f"192.0.2.{n}") for n in range(12)),
     *((f"User{n}", str(100 + n), None) for n in range(25)),
@@ -41,11 +41,11 @@ TITLES = [
     "View Lake lake LAKE",
     "Saint-Étienne",
     "saint_étienne",
-    "São Paulo Sul",
+    "São Paulo\u00a0Sul",
     "İzmir \U00010330\U00010331ia",
     "Llanfairpwllgwyngyll",
     "Lakeside OR Lakesidepark 100%",
-    "école\nnord–sud",
+    "e\u0301cole\nnord–sud",
 ]
 TYPED = ["lake", "LAKE la", "view lake", "lake lake", "lakesidep", "É", "\U00010330", "*"]
 TYPED += ["llanfairpwllgwyn", "llanfairpwllgwx"]
@@ -122,7 +122,7 @@ def page_xml(page_id, users, text=None, title="A & B", namespace="0") -> str:
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All tables, with nulls, repeats, ties, a bot, a hot page and a crowded spot."""
     rng = random.Random(seed)
-    ids = ["", "07", " 7", "￮", "\U00010330", *map(str, range(1, 106))]
+    ids = ["", "07", " 7", "\uffee", "\U00010330", *map(str, range(1, 106))]
     spots = SPOTS + [(rng.gauss(45, 4), rng.gauss(10, 9)) for _ in ids]
     coords = [(page, rng.choice(TITLES), *spot) for page, spot in zip(ids[:100], spots)]
     coords += [(page, rng.choice(TITLES), *rng.choice(spots)) for page in ids[40:100:4]]
