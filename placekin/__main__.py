@@ -13,6 +13,7 @@ from placekin.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then save or show its result."""
     options = vars(_parser().parse_args(argv))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
     if "params" in inspect.signature(job).parameters:

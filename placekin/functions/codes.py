@@ -29,14 +29,17 @@ def decoded_score(code: str, base: float) -> Column:
 
 
 def pack(neighbor: str, code: str) -> Column:
+    """The cell for a neighbor and its code; 0 if the code is 0."""
     return F.expr(f"int(if({code} = 0, 0, {neighbor} * {CODES} + {code}))")
 
 
 def packed_neighbor(packed: str) -> Column:
+    """The page number in a cell."""
     return F.expr(f"int({packed} div {CODES})")
 
 
 def packed_code(packed: str) -> Column:
+    """The code in a cell."""
     return F.expr(f"smallint({packed} % {CODES})")
 
 

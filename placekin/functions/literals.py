@@ -9,4 +9,5 @@ def double(value: float) -> str:
 
 
 def double_array(values: Iterable[float]) -> str:
+    """An array of such literals, which has its type even if it is empty."""
     return f"cast(array({', '.join(map(double, values))}) as array<double>)"

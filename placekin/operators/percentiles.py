@@ -45,6 +45,7 @@ def sketched_edges(lists: DataFrame, bins: int = BINS) -> DataFrame:
 
 
 def edge_table(spark: SparkSession, edges: Sequence[float]) -> DataFrame:
+    """The edges as rows of (bin, edge)."""
     return spark.sql(f"select posexplode({double_array(edges)}) as (bin, edge)")
 
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from placekin.session import is_local
+from placekin.session import is_local, task_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,10 +45,9 @@ def stage_table(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, even_parts: bool = True) -> DataFrame:
     """Deal rows out to all cores before costly parsing, unless they come in enough even parts."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     if not even_parts:
-        return rows.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        return rows.repartition(task_count(rows.sparkSession))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 

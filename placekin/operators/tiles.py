@@ -3,8 +3,8 @@
 Pages are dealt in turn into *strands* of bounded size, and strands into *blocks*. A tile matches
 the pages of one block with the possible neighbors in one strand. It receives the cells of only
 those users who edited on both sides, as one row per user, so it can finish every dot product on
-its own. What is shuffled is therefore cells, never pairs of pages, and a bot or a hot page is
-spread over all the tiles that it touches.
+its own. However many pages a user has, each of their cells therefore travels about twice per strand
+at most, and a bot or a hot page is spread over all the tiles that it touches.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placekin.operators.tile_search import Tile
+from placekin.session import task_count
 
 # A task needs about 300 bytes of Python memory per cell of a strand.
 STRAND_CELLS_SETTING = "spark.placekin.strandCells"
@@ -26,7 +27,6 @@ STRAND_CELLS = 2_000_000
 
 # Strands are split into blocks to keep all cores busy, but not into smaller ones than this.
 MIN_BLOCK_CELLS = 8192
-MAX_TASKS = 100_000
 
 
 class MatrixShape(NamedTuple):
@@ -95,8 +95,8 @@ def map_tiles(
         )
     )
     # Tiles are of even size, so dealing them out by number balances better than hashing them.
-    dealt = shares.repartitionById(min(strands * blocks, MAX_TASKS), "tile")
-    return dealt.groupBy("tile").applyInArrow(run, schema)
+    tasks = min(strands * blocks, 4 * task_count(shares.sparkSession))
+    return shares.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
 
 
 def _meetings(cells: DataFrame, strands: int) -> DataFrame:

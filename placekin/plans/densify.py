@@ -95,6 +95,7 @@ def store_page_table(coords: DataFrame, page_ids: DataFrame, output: Output) ->
 def store_edit_counts(
     cells: DataFrame, page_ids: DataFrame, user_ids: DataFrame, output: Output
 ) -> DataFrame:
+    """Write the cells as (page, user_id, edits)."""
     counts = _numbered(cells, page_ids, user_ids)
     return (output / "edit_counts").write_table(
         counts.selectExpr("page", "user_id", "int(edits) as edits")

@@ -87,15 +87,18 @@ def decode_published_tops(
 
 
 def wide_cells(matrix: EditMatrix, variants: Sequence[str]) -> DataFrame:
+    """The packed lists with one row per page, from which all published forms are selected."""
     return widen(matrix.codes(*variants), variants, matrix.shape.pages, matrix.params)
 
 
 def export_pages(pages: DataFrame, output: Output) -> None:
+    """Publish (title, lat, lng) by position."""
     rows = pages.selectExpr("page - 1 as pos", "title", "lat", "lng")
     (output / PAGE_EXPORT).publish(partial(write_positional, rows))
 
 
 def store_wide(wide: DataFrame, output: Output, params: Params) -> DataFrame:
+    """Publish the near lists as a table with codes and neighbors in columns of their own."""
     ranks = published_ranks(params)
     codes = (packed_code(f"{NEAR}{rank}").alias(f"sim{rank}") for rank in ranks)
     neighbors = (packed_neighbor(f"{NEAR}{rank}").alias(f"page{rank}") for rank in ranks)
@@ -103,6 +106,7 @@ def store_wide(wide: DataFrame, output: Output, params: Params) -> DataFrame:
 
 
 def export_packed(wide: DataFrame, variant: str, output: Output, params: Params) -> None:
+    """Publish one variant twice: as a table with page numbers, and by position."""
     cells = (f"{variant}{rank} as ps{rank}" for rank in published_ranks(params))
     table = (output / PACKED[variant]).write_table(wide.selectExpr("page", *cells))
     rows = table.withColumnRenamed("page", "pos")

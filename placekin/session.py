@@ -62,3 +62,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """As many tasks as the session uses for a shuffle, but at least one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

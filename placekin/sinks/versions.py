@@ -28,6 +28,8 @@ GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class Version(NamedTuple):
+    """A complete version. Its tag tells a full table from a set of changes."""
+
     path: str
     tag: str
 

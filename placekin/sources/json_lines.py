@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from placekin.operators.staging import spread, stage
 from placekin.session import prepare
-from placekin.sources.tables import has_table, read_table, stream_table
+from placekin.sources.tables import arriving_files, has_table, read_table, stream_table
 
 TABLE = "revision_lines"
 FIELDS = ("rpageid", "rpagens", "rtime", "runm", "ruid", "ruip")
@@ -29,7 +29,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream of arriving files. Lines of shard files have no id here."""
     if has_table(spark, folder, TABLE):
         return stream_table(spark, folder, TABLE)
-    return _shard_lines(prepare(spark).readStream, folder, "bigint(null)")
+    return _shard_lines(arriving_files(spark), folder, "bigint(null)")
 
 
 def classify(lines: DataFrame) -> DataFrame:

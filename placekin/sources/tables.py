@@ -1,6 +1,7 @@
 """The input tables: Parquet files or folders named <table>.parquet, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from placekin.files import Folder
 from placekin.session import prepare
@@ -19,11 +20,13 @@ SCHEMAS = {
     "article_dump": "record_id bigint, dump_path string, page_xml string",
 }
 
-# A backlog is worked off in pieces of this size, which also bounds what one key sends to one task.
-BYTES_PER_BATCH = 1 << 30
+# A backlog is worked off in batches, so that a stop loses little; by default this much per core.
+BATCH_BYTES_SETTING = "spark.placekin.batchBytes"
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds that table."""
     return bool(Folder(spark, folder).find(f"{name}.parquet"))
 
 
@@ -32,12 +35,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same table as a stream that picks up files as they arrive."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
     # As a glob, the path may name a single file as well as a folder.
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(
-        f"{folder}/{{{name}}}.parquet"
-    )
+    return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files in batches of bounded size."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    return prepare(spark).readStream.option("maxBytesPerTrigger", limit)

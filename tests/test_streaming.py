@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placekin.sources.tables import BATCH_BYTES_SETTING
 from placekin.streaming import edits, records
 from tests.compare import assert_as_defined, defined_rows
 from tests.stops import stop_before_marker
@@ -39,6 +40,17 @@ def test_three_arrivals_and_a_stop_give_the_result_of_one_batch(spark, tmp_path,
     assert_as_defined(deliver(1), job.__name__, folder)
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, settings, tmp_path):
+    tables = odd_tables()
+    folder = write_tables(tmp_path / "in", coords=tables["coords"])
+    for part in range(4):
+        write_tables(tmp_path / "in", recent_edits=tables["recent_edits"][part::4])
+    with settings({BATCH_BYTES_SETTING: "1"}):
+        counts = edits.stream_edit_counts(spark, folder, str(tmp_path / "out"))
+    assert_as_defined(counts.toArrow(), "stream_edit_counts", folder)
+    assert len(list(tmp_path.glob("out/live_edit_counts/*/_COMPLETE"))) == 4
+
+
 def test_a_late_edit_joins_two_sittings_and_leaves_others_alone(spark, tmp_path):
     folder = write_tables(tmp_path, coords=[("1", None, None, None)])
 
