@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from placekin.functions.literals import double
 
 
+def specificity(df: str, centre: float, divisor: float) -> Column:
+    """One over the user's number of pages `df`, times a bell that fades bots out."""
+    return F.expr(f"exp(-pow({df} - {double(centre)}, 2) / {double(divisor)}) / {df}")
+
+
 def bell_weight(edits: str, df: str, centre: float, divisor: float) -> Column:
-    """Damped edit count, over the user's number of pages `df`, times a bell that fades bots out."""
-    bell = f"exp(-pow({df} - {double(centre)}, 2) / {double(divisor)})"
-    return F.expr(f"ln(1 + {edits}) / {df} * {bell}")
+    """The damped number of a user's edits to a page, times that user's specificity."""
+    return F.log1p(F.expr(edits)) * specificity(df, centre, divisor)
 
 
 def is_kept(weight: str) -> Column:

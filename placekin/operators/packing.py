@@ -29,11 +29,12 @@ def published_ranks(params: Params) -> range:
 def widen(codes: DataFrame, variants: Sequence[str], page_count: int, params: Params) -> DataFrame:
     """One row per page from 0 on, with a packed cell or 0 in each column <variant><rank>."""
     every_page = codes.sparkSession.range(page_count + 1).selectExpr("int(id) as page")
-    names = [f"{variant}{rank}" for variant in variants for rank in published_ranks(params)]
-    nth_variant = f"find_in_set(variant, '{','.join(variants)}')"
-    cells = codes.selectExpr("page", f"{nth_variant} * {params.neighbors} - rank as slot", "packed")
-    pivoted = (f"max(if(slot = {slot}, packed, 0)) as {name}" for slot, name in enumerate(names))
-    filled = cells.unionByName(every_page, allowMissingColumns=True)
+    pivoted = (
+        f"max(if(rank = {rank} and variant = '{variant}', packed, 0)) as {variant}{rank}"
+        for variant in variants
+        for rank in published_ranks(params)
+    )
+    filled = codes.unionByName(every_page, allowMissingColumns=True)
     return filled.groupBy("page").agg(*map(F.expr, pivoted))
 
 

@@ -20,6 +20,10 @@ from placekin.operators.tall_matrix import gram
 
 STEPS_PER_RUN = 12
 
+# After a run: the residual that is left, and by how much each step lowered it.
+LAST_RESIDUAL = f"r{STEPS_PER_RUN}"
+FALLS = [f"(r{step} - r{step + 1})" for step in range(STEPS_PER_RUN)]
+
 
 def pagerank(
     pages: DataFrame, edges: DataFrame, damping: float = 0.85, accuracy: float = 1e-9
@@ -60,21 +64,29 @@ def _pass_on(state: DataFrame, links: DataFrame, step: int) -> DataFrame:
 
 
 def _combine(run: DataFrame) -> tuple[DataFrame, float]:
-    """The state after a run, and its greatest residual."""
-    falls = [f"(r{step} - r{step + 1})" for step in range(STEPS_PER_RUN)]
-    last = f"r{STEPS_PER_RUN}"
-    products = gram(run.selectExpr(f"array({', '.join(falls)}, {last}) as vector"), len(falls) + 1)
+    """The state after a run, and its greatest residual.
+
+    The plain steps surely shrink the total residual, so they stand if the stretched ones do worse.
+    """
+    endings = [_ending_sql(_best_stretches(run)), _ending_sql(np.zeros(STEPS_PER_RUN))]
+    sizes = run.selectExpr(
+        *(f"struct(sum(abs({left})) total, max(abs({left})) worst)" for _, left in endings)
+    ).first()
+    size, (visits, left) = min(zip(sizes, endings), key=lambda choice: choice[0].total or 0)
+    return run.selectExpr("page", f"{visits} as visits", f"{left} as r0"), size.worst or 0
+
+
+def _best_stretches(run: DataFrame) -> np.ndarray:
+    """By what share to lengthen each step so that the sum of squared residuals is least."""
+    columns = [*FALLS, LAST_RESIDUAL]
+    products = gram(run.selectExpr(f"array({', '.join(columns)}) as vector"), len(columns))
     scale = np.sqrt(np.diag(products)[:-1]).clip(min=1e-150)
     balanced = products[:-1, :-1] / np.outer(scale, scale)
-    extra = np.linalg.lstsq(balanced, products[:-1, -1] / scale)[0] / scale
-
-    def finish(extras: np.ndarray) -> tuple[str, str]:
-        gained = " + ".join(f"{double(1 + more)} * r{step}" for step, more in enumerate(extras))
-        spent = " + ".join(f"{double(more)} * {fall}" for more, fall in zip(extras, falls))
-        return f"visits + {gained}", f"{last} - ({spent})"
-
-    # The plain steps surely shrink the total residual, so they stand if the combination is worse.
-    choices = [finish(extra), finish(0 * extra)]
-    measures = (f"struct(sum(abs({left})), coalesce(max(abs({left})), 0))" for _, left in choices)
-    (_, error), (visits, left) = min(zip(run.selectExpr(*measures).first(), choices))
-    return run.selectExpr("page", f"{visits} as visits", f"{left} as r0"), error
+    return np.linalg.lstsq(balanced, products[:-1, -1] / scale)[0] / scale
+
+
+def _ending_sql(stretches: np.ndarray) -> tuple[str, str]:
+    """The visits and the residual after steps that are lengthened by these shares."""
+    gained = " + ".join(f"{double(1 + more)} * r{step}" for step, more in enumerate(stretches))
+    fallen = " + ".join(f"{double(more)} * {fall}" for more, fall in zip(stretches, FALLS))
+    return f"visits + {gained}", f"{LAST_RESIDUAL} - ({fallen})"

@@ -27,7 +27,7 @@ def exact_edges(lists: DataFrame, bins: int = BINS) -> list[float]:
     if last < 0:
         return []
     marks = [divmod(last * edge, bins) for edge in range(1, bins)]
-    wanted = {0} | {min(below + step, last) for below, _ in marks for step in (0, 1)}
+    wanted = {min(below + step, last) for below, _ in marks for step in (0, 1)}
     found = ranked.where(f"pos in ({', '.join(map(str, wanted))})").select("pos", "score")
     score_at = dict(found.collect())
     return [0.0] + [

@@ -51,11 +51,18 @@ class Grid(NamedTuple):
 
     @classmethod
     def fit(cls, spark: SparkSession, shape: MatrixShape) -> "Grid":
+        """The grid for a matrix on the session's cluster."""
+        strand_cells = int(spark.conf.get(STRAND_CELLS_SETTING, str(STRAND_CELLS)))
+        return cls.for_cores(shape, spark.sparkContext.defaultParallelism, strand_cells)
+
+    @classmethod
+    def for_cores(cls, shape: MatrixShape, cores: int, strand_cells: int = STRAND_CELLS) -> "Grid":
+        """As few strands as memory and balance allow, and enough blocks for a tile per core."""
         _, cells, widest = shape
         if not cells:
             return cls(1, 1)
-        tiles = min(spark.sparkContext.defaultParallelism, cells / MIN_BLOCK_CELLS)
-        for_memory = cells / int(spark.conf.get(STRAND_CELLS_SETTING, str(STRAND_CELLS)))
+        tiles = min(cores, cells / MIN_BLOCK_CELLS)
+        for_memory = cells / strand_cells
         # A page with more than a tile's share of the cells would draw most of a strand to one task.
         for_hot_page = min(tiles * widest / cells, math.isqrt(int(tiles)))
         strands = math.ceil(max(for_memory, for_hot_page))

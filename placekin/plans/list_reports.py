@@ -57,9 +57,9 @@ def neighbor_hubs(spark: SparkSession, folder: str, params: Params = DEFAULTS) -
     """How often each page is listed, to find hubs and pages that no list reaches."""
     matrix = EditMatrix.read(spark, folder, params)
     listings = matrix.lists(NEAR, FAR).selectExpr("variant", "neighbor as page", "rank")
-    every_page = matrix.page_ids.selectExpr(f"explode(array('{NEAR}', '{FAR}'))", "page", "null")
+    every_page = matrix.page_ids.selectExpr("page", f"explode(array('{NEAR}', '{FAR}')) variant")
     return (
-        listings.union(every_page)
+        listings.unionByName(every_page, allowMissingColumns=True)
         .groupBy("variant", "page")
         .agg(
             F.expr("count(rank) as listed"),
@@ -107,10 +107,10 @@ def snapshot_neighbor_churn(
         earlier.page_ids.selectExpr("rpageid", "page as earlier_page"), "rpageid", "left"
     )
     renumbering = numbers.selectExpr("earlier_page as page", "page as now")
-    old = describe_pairs(old, renumbering, "now").selectExpr("now_a", "null", "now_b")
+    old = describe_pairs(old, renumbering, "now").selectExpr("now_a as page", "now_b as old")
     changes = (
-        new.selectExpr("page", "neighbor as new", "null as old")
-        .union(old)
+        new.selectExpr("page", "neighbor as new")
+        .unionByName(old, allowMissingColumns=True)
         .groupBy("page")
         .agg(F.expr("collect_list(new) as new"), F.expr("collect_list(old) as old"))
         .selectExpr(

@@ -125,8 +125,8 @@ class FeedMerge:
         table.merge(
             recounted.join(table.read(), CELL, "left")
             .where("added is distinct from recounted")
-            .selectExpr(*CELL, "coalesce(edits - added, 0) + recounted", "recounted")
-            .toDF(*table.columns)
+            .withColumn("edits", F.expr("coalesce(edits - added, 0) + recounted"))
+            .withColumn("added", F.col("recounted"))
         )
         return table
 
@@ -141,7 +141,7 @@ class FeedMerge:
 
         def published() -> DataFrame:
             ids = self.snapshot.page_ids if kind == "page" else self.snapshot.user_ids
-            return ids.selectExpr(key, number, "false").toDF(*table.columns)
+            return ids.selectExpr(f"{key} natural_key", f"{number} dense_id", "false as is_new")
 
         table.create(published)
         stored = table.read()

@@ -46,15 +46,19 @@ def test_pairs_are_found_across_strands(spark, settings, sample_wiki, job):
         assert_as_defined(job(spark, sample_wiki).toArrow(), job.__name__, sample_wiki)
 
 
-def test_grid_grows_with_the_matrix_and_with_a_hot_page(spark):
-    def grid(pages, users):
-        totals = spark.range(pages).selectExpr(f"{users} as users")
-        return Grid.fit(spark, MatrixShape.measure(totals))
-
-    assert grid(0, "1") == grid(100, "5") == Grid(1, 1)
-    assert grid(1000, "1000").strands == 1
-    assert grid(1000, "if(id = 0, 500000, 1000)").strands > 1
-    assert grid(1000, "1000000") == Grid(500, 500)
+@pytest.mark.parametrize(
+    "cells, widest, cores, grid",
+    [
+        (0, 0, 8, Grid(1, 1)),
+        (500, 400, 8000, Grid(1, 1)),
+        (10**6, 1000, 8, Grid(1, 8)),
+        (10**6, 333_333, 64, Grid(8, 8)),
+        (10**7, 1000, 100, Grid(5, 20)),
+        (10**9, 1000, 8000, Grid(500, 500)),
+    ],
+)
+def test_grid_grows_with_the_matrix_the_cluster_and_a_hot_page(cells, widest, cores, grid):
+    assert Grid.for_cores(MatrixShape(cells // 10, cells, widest), cores) == grid
 
 
 def test_a_faded_bot_links_nothing_but_a_nearly_faded_one_ties_everything(spark, tmp_path):
