@@ -76,18 +76,21 @@ def shortest_paths(pages: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """
     links = _links(pages, edges)
     # A route is hops * SPAN + the page before, so that the least one is the shortest, then lowest.
-    reached = pages.where(f"page = {start}").selectExpr("page", "0L as route")
+    reached = pages.where(f"page = {start}").selectExpr("page", "0L as route", "true as is_new")
     hops = f"int(route div {SPAN})"
     for level in count(1):
         reached = (
             with_links(reached, links)
-            .selectExpr("*", "explode(reach) as target")
+            .selectExpr("*", "explode(if(is_new, reach, array(page))) as target")
             .groupBy(F.expr("target as page"))
-            .agg(F.expr(f"min(if(target = page, route, ({hops} + 1) * {SPAN} + page)) as route"))
+            .agg(
+                F.expr(f"min(if(target = page, route, ({hops} + 1) * {SPAN} + page)) as route"),
+                F.expr("every(target != page) as is_new"),
+            )
         )
         if level % STEPS_PER_RUN == 0:
             reached = stage(reached)
-            if reached.where(f"{hops} = {level}").count() == 0:
+            if not reached.where("is_new").count():
                 break
     via = f"nullif(int(route % {SPAN}), 0) as via"
     return pages.join(reached, "page", "left").selectExpr("page", f"{hops} as hops", via)
