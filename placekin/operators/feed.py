@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.users import user_key
-from placekin.operators.history import prune
-from placekin.operators.joins import key_set, lookup
+from placekin.operators.joins import KeySet, lookup
 
 # Deliveries that agree in all of these are one edit.
 EDIT_COLUMNS = ("rid", "rpageid", "rpagens", "saved_at", "runm", "ruid", "ruip")
 
 
-def deliveries(feed: DataFrame, page_ids: DataFrame) -> DataFrame:
-    """The deliveries of edits to the given pages, without their time of arrival."""
-    return prune(feed.select(*EDIT_COLUMNS), page_ids)
+def deliveries(feed: DataFrame, page_ids: KeySet) -> DataFrame:
+    """The deliveries of edits to the given pages, without their time of arrival.
+
+    A batch has each edit once. A stream is only thinned, and still has to be deduplicated.
+    """
+    thin = thin_copies if feed.isStreaming else lambda rows: rows.distinct()
+    return page_ids.keep(feed.select(*EDIT_COLUMNS), thin)
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:
@@ -36,8 +39,8 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
 def not_in_history(edits: DataFrame, revisions: DataFrame) -> DataFrame:
     """The edits whose `rid` the history lacks. It is cut down to their ids before any shuffle."""
-    replayed = revisions.select("rid").join(key_set(edits, "rid"), "rid", "left_semi")
-    return lookup(edits, replayed.distinct(), "rid", "left_anti")
+    replayed = KeySet(edits, "rid").keep(revisions.select("rid"), lambda ids: ids.distinct())
+    return lookup(edits, replayed, "rid", "left_anti")
 
 
 def daily_activity(delivered: DataFrame) -> DataFrame:

@@ -5,25 +5,18 @@ from pyspark.sql import functions as F
 
 from placekin.functions.geo import clamp_latitude
 from placekin.functions.users import user_key
-from placekin.operators.joins import key_set, lookup
+from placekin.operators.joins import KeySet, lookup
 from placekin.operators.ranking import number_rows
 
 
-def geotagged_ids(coords: DataFrame) -> DataFrame:
-    """The `rpageid` values that have a coordinate record, ready for a semi join."""
-    return key_set(coords.selectExpr("id as rpageid"), "rpageid")
+def geotagged_ids(coords: DataFrame) -> KeySet:
+    """The `rpageid` values that have a coordinate record."""
+    return KeySet(coords.selectExpr("id as rpageid"), "rpageid")
 
 
-def prune(revisions: DataFrame, page_ids: DataFrame) -> DataFrame:
-    """The revisions of the given pages, repeats and columns unchanged."""
-    return revisions.join(page_ids, "rpageid", "left_semi").selectExpr(*revisions.columns)
-
-
-def mark_geotagged(rows: DataFrame, coords: DataFrame) -> DataFrame:
-    """Add `geotagged`: whether the row's page has a coordinate record."""
-    page_ids = key_set(coords.selectExpr("id as rpageid").distinct(), "rpageid")
-    marked = rows.join(page_ids.selectExpr("rpageid", "true as geotagged"), "rpageid", "left")
-    return marked.fillna({"geotagged": False})
+def count_pages(edits: DataFrame) -> DataFrame:
+    """(rpageid, edits)"""
+    return edits.groupBy("rpageid").agg(F.expr("count(*) as edits"))
 
 
 def count_cells(edits: DataFrame) -> DataFrame:

@@ -1,12 +1,22 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one side is huge, or one key owns a large share of its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekin.operators.staging import stage
+
+# The most memory that a broadcast may take, and what a key costs in it beyond its own bytes.
+BROADCAST_BYTES_SETTING = "spark.placekin.broadcastBytes"
 BROADCAST_BYTES = 256 << 20
-HASH_ENTRY_BYTES = 64
+ENTRY_BYTES = 64
+
+# A Bloom filter of this many 64-bit words lets about 1% of other keys pass if it holds 8 million.
+SIEVE_WORDS = 1 << 21
+
+STREAM_SALTS = 16
 
 
 def lookup(
@@ -15,28 +25,80 @@ def lookup(
     """Join rows, which may pile up on a few keys, to a table with few rows per key.
 
     Spark broadcasts the table if it is below the session's size threshold. Otherwise adaptive
-    execution splits the partitions of hot keys over many tasks.
+    execution splits the partitions of hot keys. Streams cannot count on that, so they are salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(_with_own_shuffle(table, keys[0]), keys, how)
+    if not rows.isStreaming:
+        return rows.join(_with_own_shuffle(table, keys[0]), keys, how)
+    salted = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) as _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) as _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def key_set(rows: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The non-null keys for a semi or anti join, broadcast only if they are measured to fit.
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number proves that they fit."""
+    return F.broadcast(rows) if at_most * 2 * ENTRY_BYTES <= _broadcast_limit(rows) else rows
 
-    Joining to a broadcast set spares the big side its shuffle. A larger set takes part in a
-    shuffle join whose hot partitions can be split.
+
+class KeySet:
+    """The non-null values of a column, to match far larger tables that have the same column.
+
+    A set that is measured to fit is broadcast. Of a larger one only a Bloom filter of fixed size
+    is, and what passes that is confirmed by a shuffle join.
     """
-    keys = rows.select(key).where(f"{key} is not null")
-    size = keys.selectExpr(f"sum(octet_length(string({key})) + {HASH_ENTRY_BYTES})").first()[0]
-    if (size or 0) <= max_bytes:
-        return F.broadcast(keys)
-    return _with_own_shuffle(keys.distinct(), key)
 
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._keys = rows.select(key).where(f"{key} is not null")
+        size = self._keys.selectExpr(f"sum(octet_length(string({key})) + {ENTRY_BYTES})").first()[0]
+        self._fits = (size or 0) <= _broadcast_limit(rows)
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number proves that they fit."""
-    return F.broadcast(rows) if at_most * 2 * HASH_ENTRY_BYTES <= BROADCAST_BYTES else rows
+    def keep(
+        self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows whose key is in the set, after a step that may sum them up within each key.
+
+        That step comes before any shuffle join, so only its result has to be moved.
+        """
+        condensed = condense(self._sift(rows))
+        if self._fits:
+            return condensed
+        confirmed = lookup(condensed, self._keys.distinct(), self._key, "left_semi")
+        return confirmed.select(*condensed.columns)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether the row's key is in the set."""
+        marks = self._keys.distinct().selectExpr("*", f"true as {name}")
+        if self._fits:
+            marked = rows.join(F.broadcast(marks), self._key, "left")
+        else:
+            marked = lookup(rows, marks, self._key, "left")
+        return marked.fillna({name: False})
+
+    def _sift(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, the rows in the set and, if it is large, a few others."""
+        if self._fits:
+            table, match = self._keys.toDF("_member"), f"{self._key} = _member"
+        else:
+            word, bits = _sieve_sql(self._key)
+            table, match = self._sieve, f"{word} = _word and ({bits} & ~_bits) = 0"
+        return rows.join(F.broadcast(table), F.expr(match), "left_semi")
+
+    @cached_property
+    def _sieve(self) -> DataFrame:
+        word, bits = _sieve_sql(self._key)
+        words = self._keys.groupBy(F.expr(f"{word} as _word"))
+        return stage(words.agg(F.expr(f"bit_or({bits}) as _bits")))
+
+
+def _sieve_sql(key: str) -> tuple[str, str]:
+    """The word of the Bloom filter that a key belongs to, and its three bits in that word."""
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {at}) & 63))" for at in (40, 46, 52))
+    return f"pmod(xxhash64({key}), {SIEVE_WORDS})", f"({bits})"
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
 
 def _with_own_shuffle(table: DataFrame, key: str) -> DataFrame:

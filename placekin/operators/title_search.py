@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.tokens import tokens
-from placekin.operators.joins import key_set, lookup
+from placekin.operators.joins import KeySet, lookup
 from placekin.operators.ranking import top_per_group, top_with_count
 from placekin.operators.staging import stage
 
@@ -33,8 +33,8 @@ def indexed_titles(postings: DataFrame, searches: DataFrame) -> DataFrame:
 
     `match_words` and `match_phrases` find in these what they would find in all titles.
     """
-    typed = key_set(searches.select(F.explode(tokens("typed_text")).alias("token")), "token")
-    pages = postings.join(typed, "token", "left_semi").select("page")
+    typed = KeySet(searches.select(F.explode(tokens("typed_text")).alias("token")), "token")
+    pages = typed.keep(postings).select("page")
     in_order = "sort_array(collect_list(struct(pos, token))).token"
     return (
         postings.join(pages, "page", "left_semi")

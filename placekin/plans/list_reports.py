@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from placekin.functions.literals import double
 from placekin.functions.rounding import RATIO_DECIMALS, grade_sql
-from placekin.functions.users import user_key
 from placekin.operators.joins import lookup
 from placekin.operators.neighbors import describe_pairs, mutual_pairs, top_neighbors, with_distance
 from placekin.operators.ranking import top_with_count
@@ -92,13 +91,9 @@ def snapshot_neighbor_churn(
 ) -> DataFrame:
     """Per page, the neighbors kept, added and dropped since a run on the edits before a date."""
     snapshot = Snapshot.read(spark, folder)
-    cells = stage(
-        snapshot.edits.groupBy("rpageid", user_key()).agg(
-            F.expr("count(*) as edits"), F.count_if(F.col("rtime") < before).alias("earlier")
-        )
-    )
+    cells = snapshot.cells_around(before)
     earlier_cells = cells.where("earlier > 0").selectExpr("rpageid", "user_key", "earlier as edits")
-    current = EditMatrix(cells.drop("earlier"), snapshot.coords, params)
+    current = EditMatrix(cells.drop("earlier", "later"), snapshot.coords, params)
     earlier = EditMatrix(earlier_cells, snapshot.coords, params)
     new, old = side_by_side(spark, lambda: current.lists(NEAR), lambda: earlier.lists(NEAR))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import MAX_PACKED_PAGE
 from placekin.functions.users import user_key
 from placekin.functions.weights import is_kept
-from placekin.operators.history import count_cells, marginals, mark_geotagged
+from placekin.operators.history import marginals
 from placekin.operators.ranking import number_rows
 from placekin.operators.weighting import inverse_lengths, weigh, with_document_frequency
 from placekin.params import DEFAULTS, Params
@@ -19,7 +19,7 @@ PAGE_AND_USER = "stack(2, true, rpageid, false, user_key) as (is_page, key)"
 def namespace_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per namespace, how many rows, pages and users there are before and after pruning."""
     snapshot = Snapshot.read(spark, folder)
-    marked = mark_geotagged(snapshot.revisions, snapshot.coords).select("*", user_key())
+    marked = snapshot.geotagged_ids.mark(snapshot.revisions, "geotagged").select("*", user_key())
     members = (
         marked.selectExpr("rpagens", "geotagged", PAGE_AND_USER)
         .groupBy("rpagens", "is_page", "key")
@@ -68,12 +68,12 @@ def input_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_marginals(spark: SparkSession, folder: str) -> DataFrame:
     """The edits and the distinct users of every page."""
-    return marginals(count_cells(Snapshot.read(spark, folder).edits), "rpageid", "users")
+    return marginals(Snapshot.read(spark, folder).cells, "rpageid", "users")
 
 
 def user_marginals(spark: SparkSession, folder: str) -> DataFrame:
     """The edits and the distinct pages (document frequency) of every user."""
-    return marginals(count_cells(Snapshot.read(spark, folder).edits), "user_key", "df")
+    return marginals(Snapshot.read(spark, folder).cells, "user_key", "df")
 
 
 def matrix_totals(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> DataFrame:
@@ -107,7 +107,7 @@ def inverse_df_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def inverse_users_curve(spark: SparkSession, folder: str) -> DataFrame:
     """One over each page's number of users, ascending."""
-    curve = _by_descending_cells(count_cells(Snapshot.read(spark, folder).edits), "rpageid")
+    curve = _by_descending_cells(Snapshot.read(spark, folder).cells, "rpageid")
     return curve.selectExpr("pos", "1 / cells as inverse_users")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from placekin.functions.codes import require_packable
 from placekin.functions.users import user_key
 from placekin.operators import history
-from placekin.operators.joins import broadcast_if_few
+from placekin.operators.joins import KeySet, broadcast_if_few
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode
 from placekin.operators.staging import side_by_side, stage
@@ -47,19 +47,24 @@ class Snapshot:
         return cls(revisions.withColumn("rid", F.expr("try_cast(rid as bigint)")), coords)
 
     @cached_property
-    def geotagged_ids(self) -> DataFrame:
-        """(rpageid) of the pages with a coordinate record."""
+    def geotagged_ids(self) -> KeySet:
+        """The ids of the pages with a coordinate record."""
         return history.geotagged_ids(self.coords)
 
     @cached_property
     def edits(self) -> DataFrame:
         """The revisions of those pages."""
-        return history.prune(self.revisions, self.geotagged_ids)
+        return self.geotagged_ids.keep(self.revisions)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """(rpageid, user_key, edits) of those revisions, for jobs that read them once."""
+        return self.geotagged_ids.keep(self.revisions, history.count_cells)
 
     @cached_property
     def page_ids(self) -> DataFrame:
         """(rpageid, edits, page), from a scan of one column, for jobs that need no users."""
-        totals = self.edits.groupBy("rpageid").agg(F.expr("count(*) as edits"))
+        totals = self.geotagged_ids.keep(self.revisions, history.count_pages)
         return history.dense_ids(totals, "rpageid", "page")
 
     @cached_property
@@ -75,7 +80,20 @@ class Snapshot:
 
     def matrix(self, params: Params = DEFAULTS) -> "EditMatrix":
         """Scan the history once; everything after that works on the much smaller matrix."""
-        return EditMatrix(stage(history.count_cells(self.edits)), self.coords, params)
+        return EditMatrix(stage(self.cells), self.coords, params)
+
+    def cells_around(self, time: str) -> DataFrame:
+        """Stored cells with their edits `earlier` than a time and `later`, compared as text."""
+        is_earlier = F.col("rtime") < time
+
+        def count(edits: DataFrame) -> DataFrame:
+            return edits.groupBy("rpageid", user_key()).agg(
+                F.expr("count(*) as edits"),
+                F.count_if(is_earlier).alias("earlier"),
+                F.count_if(~is_earlier).alias("later"),
+            )
+
+        return stage(self.geotagged_ids.keep(self.revisions, count))
 
 
 class EditMatrix:

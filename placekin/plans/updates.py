@@ -104,8 +104,8 @@ class FeedMerge:
         self.output = Output(spark, output)
         self.snapshot = Snapshot.read(spark, folder)
         arrived = read_table(spark, folder, "recent_edits")
-        edits = feed.deliveries(arrived, self.snapshot.geotagged_ids)
-        self.new_edits = stage(feed.not_in_history(edits, self.snapshot.revisions).distinct())
+        edits = stage(feed.deliveries(arrived, self.snapshot.geotagged_ids))
+        self.new_edits = stage(feed.not_in_history(edits, self.snapshot.revisions))
 
     def edit_counts(self) -> KeyedTable:
         """The table of (rpageid, user_key, edits, added), after the merge.
@@ -117,7 +117,7 @@ class FeedMerge:
             "rpageid string, user_key string, edits bigint, added bigint",
             CELL,
         )
-        cells = count_cells(self.snapshot.edits).selectExpr("*", "0L as added")
+        cells = self.snapshot.cells.selectExpr("*", "0L as added")
         _, ledger = side_by_side(
             self.output.spark, lambda: table.create(lambda: cells), self._extend_ledger
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.operators.coordinates import latest_coordinates
-from placekin.operators.history import mark_geotagged
+from placekin.operators.history import geotagged_ids
 from placekin.sinks.versions import Output
 from placekin.sources import json_lines
 from placekin.sources.tables import read_table, stream_table
@@ -19,7 +19,8 @@ def stream_ingest_shards(spark: SparkSession, folder: str, output: str | None =
     """
     target = Output(spark, output)
     checked = json_lines.classify(json_lines.stream_lines(spark, folder))
-    lines = mark_geotagged(checked, read_table(spark, folder, "coords")).selectExpr(
+    page_ids = geotagged_ids(read_table(spark, folder, "coords"))
+    lines = page_ids.mark(checked, "geotagged").selectExpr(
         "line_id",
         "status",
         *(f"if(geotagged, {name}, null) as {name}" for name in json_lines.FIELDS),

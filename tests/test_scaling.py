@@ -6,13 +6,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from placekin.operators import history
+from placekin.jobs import JOBS
+from placekin.operators import joins
 from placekin.operators.feed import thin_copies
-from placekin.operators.joins import broadcast_if_few, key_set
+from placekin.operators.joins import BROADCAST_BYTES_SETTING, KeySet, broadcast_if_few
 from placekin.operators.ranking import number_rows, top_per_group
 from placekin.operators.staging import shared_folder, spread
+from placekin.operators.tiles import STRAND_CELLS_SETTING
 from placekin.operators.weighting import with_document_frequency
 from placekin.plans.snapshot import Snapshot
+from tests.compare import assert_as_defined
 
 # Lets a few megabytes behave as terabytes would.
 AS_IF_HUGE = {
@@ -44,14 +47,33 @@ def test_the_cells_of_a_bot_are_joined_in_many_tasks(skewed_cells):
     assert "skew=true" in final_plan(with_document_frequency(skewed_cells))
 
 
-def test_a_key_set_is_broadcast_only_if_it_fits(spark, skewed_cells):
+def test_a_key_set_too_large_to_broadcast_gives_the_same_rows(spark, settings, skewed_cells):
     ids = spark.range(1000).selectExpr("if(id < 400, 'hot', string(id)) as rpageid")
-    small, large = (
-        history.prune(skewed_cells, key_set(ids, "rpageid", limit)) for limit in (10**6, 10**3)
-    )
-    assert "BroadcastHashJoin" in final_plan(small)
-    assert "Broadcast" not in final_plan(large) and "skew=true" in final_plan(large)
-    assert small.count() == large.count() == 40_400
+    small = KeySet(ids, "rpageid")
+    with settings({BROADCAST_BYTES_SETTING: "1000"}):
+        large = KeySet(ids, "rpageid")
+    assert "Exchange hashpartitioning" not in final_plan(small.keep(skewed_cells))
+    assert "skew=true" in final_plan(large.keep(skewed_cells))
+    for keys in (small, large):
+        assert keys.keep(skewed_cells).count() == 40_400
+        marks = keys.mark(skewed_cells, "found").groupBy("found").count()
+        assert dict(marks.collect()) == {True: 40_400, False: 79_600}
+
+
+def test_a_large_key_set_drops_nearly_all_other_rows_before_a_shuffle(spark, settings, monkeypatch):
+    # As many keys per word of the filter as 8 million keys are in one of full size.
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 256)
+    with settings({BROADCAST_BYTES_SETTING: "0"}):
+        keys = KeySet(spark.range(1000), "id")
+    sifted = []
+
+    def note(rows):
+        sifted.append(rows)
+        return rows
+
+    assert keys.keep(spark.range(101_000), note).count() == 1000
+    assert "Exchange hashpartitioning" not in final_plan(sifted[0])
+    assert 1000 < sifted[0].count() < 2500
 
 
 @pytest.mark.parametrize("rows, broadcast", [(10**6, True), (10**7, False)])
@@ -95,7 +117,7 @@ def test_numbering_spreads_over_tasks_and_survives_their_failure(skewed_cells):
 
 def test_counting_reads_only_the_columns_that_it_needs(spark, sample_wiki, settings):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(history.count_cells(Snapshot.read(spark, sample_wiki).edits))
+        plan = final_plan(Snapshot.read(spark, sample_wiki).cells)
     assert "ReadSchema: struct<rpageid:string,runm:string,ruid:string,ruip:string>" in plan
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
 
@@ -108,3 +130,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "name", ["similar_far_pages", "merge_edit_counts", "stream_edit_counts", "stream_ingest_shards"]
+)
+def test_jobs_are_right_when_nothing_fits_a_broadcast_or_a_tile(spark, settings, odd_wiki, name):
+    nothing_fits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_BYTES_SETTING: "0",
+        STRAND_CELLS_SETTING: "100",
+    }
+    with settings(nothing_fits):
+        assert_as_defined(JOBS[name](spark, odd_wiki).toArrow(), name, odd_wiki)
