@@ -186,9 +186,9 @@ def _settle(probe: Probe, goal: Goal, allowed: PairTest | None) -> tuple[np.ndar
     rest = probe.unread_at_most(beyond_all) / goal.slack
     rest_of_earlier = probe.unread_at_most(bar_column) / goal.slack
     unseen_may_win_tie = (rest_of_earlier > 0) & (_grade(rest_of_earlier) >= bar)
-    unseen_may_enter = (_grade(rest) > bar) | unseen_may_win_tie
+    unseen_may_enter = ((rest > 0) & (_grade(rest) > bar)) | unseen_may_win_tie
     hope = _grade(score + rest[row])
-    contends = (hope > bar[row]) | (hope == bar[row]) & (column <= bar_column[row])
+    contends = (hope > bar[row]) | ((hope == bar[row]) & (column <= bar_column[row]))
     # Looking up the unread terms of many more contenders than can win costs more than reading on.
     surplus = np.bincount(row[contends], minlength=len(bar)) - (goal.limit or 0)
     settled = ~unseen_may_enter & (surplus * probe.open_lists <= 2 * GROWTH * probe.terms)

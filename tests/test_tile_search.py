@@ -85,6 +85,10 @@ def test_slack_bounds_what_is_missed_and_keeps_scores_true(weights):
         assert best_possible[page, rank] <= 2 * score + 3e-12
 
 
+def test_a_floor_below_zero_gives_every_pair():
+    assert len(found(np.ones((60, 2)), Goal(floor=-1e-9))) == 60 * 59
+
+
 def test_huge_scores_do_not_overflow_the_ranking():
     weights = np.random.default_rng(0).integers(1, 4, (500, 1)) * 2.0**18
     assert_same_rows(found(weights, Goal(limit=5)), brute_force(weights, Goal(limit=5)))
