@@ -49,15 +49,16 @@ def daily_activity(delivered: DataFrame) -> DataFrame:
     A delivery states two facts: that its edit exists, and that its user was active on that page
     and day. Counting each fact once keeps every row of state small, however busy a page is.
     """
-    edit = f"struct({', '.join(EDIT_COLUMNS)})"
+    details = (f"if(is_edit, {name}, null) as {name}" for name in EDIT_COLUMNS if name != "rpageid")
     facts = delivered.select(
-        "rpageid",
+        "*",
         F.window("saved_at", "1 day").start.alias("day_start"),
         user_key(),
-        F.expr(f"explode(array({edit}, null)) as edit"),
-    )
+        F.expr("explode(array(true, false)) as is_edit"),
+    ).selectExpr("rpageid", "day_start", "user_key", "is_edit", *details)
     return (
-        facts.dropDuplicates()
+        thin_copies(facts)
+        .dropDuplicates()
         .groupBy("rpageid", "day_start")
-        .agg(F.expr("count(edit) as edits"), F.expr("count_if(edit is null) as users"))
+        .agg(F.expr("count_if(is_edit) as edits"), F.expr("count_if(not is_edit) as users"))
     )
