@@ -6,13 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings that a running session can still take.
 RUNTIME_DEFAULTS = {
-    # Split the partition of a hot page or user early, even if that costs another shuffle.
+    # Split the partition of a hot page or user, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    # Shuffled rows are narrow and cause much work per byte, so partitions are kept small.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stages that differ only in their number, as the steps of an iteration do, share their code.
@@ -26,6 +21,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, data is so small that Spark's usual partition sizes would leave cores idle.
+LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -52,6 +55,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the runtime defaults, except those that its owner has chosen otherwise."""
     defaults = dict(RUNTIME_DEFAULTS)
     if is_local(spark):
+        defaults |= LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
