@@ -159,7 +159,7 @@ class _Suffixes:
 
     @property
     def ties(self) -> tuple[str, ...]:
-        return ("block", "place") if self.level.parent else ("owner", "block", "place")
+        return ("block", "place") if self.level.parent else ("owner",)
 
     @property
     def tail(self) -> range:
@@ -350,7 +350,8 @@ def _store_names(block: pa.Table, rows: pa.Table, kept: list[str], column: str)
 def _compare_adjacent(rows: pa.Table, posts: _Posts) -> pa.RecordBatch:
     """The suffixes of a range whose run of equal prefixes in the suffix array has a lower owner.
 
-    Equal prefixes are ordered by owner, so the post before the range stands for all earlier ranges.
+    Equal prefixes are cut into ranges only between owners, so the post before the range has a lower
+    owner than its equals here, and stands for all earlier ranges.
     """
     number, records = rows["address"][0].as_py(), contents(rows, posts.order.dtype)
     suffixes = np.concatenate([records, posts.records[:number][-1:]])
