@@ -117,14 +117,14 @@ def _vocabulary(scratch: Scratch, word_counts: DataFrame, unwanted: Sequence[str
 
 
 def _address_words(scratch: Scratch, addresses: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(address, word) for every word of every distinct address; each name is segmented once."""
+    """Distinct (address, word), so that repeating a word gains nothing. A name is split once."""
     names = scratch.table(
         addresses.distinct()
         .selectExpr(f"{ADDRESS} as address", f"{NAMES} as names")
         .selectExpr("address", "explode(names) as name")
     )
     segmented = lookup(names, segment_names(names, vocabulary), "name")
-    return scratch.table(segmented.selectExpr("address", "explode(words) as word"))
+    return scratch.table(segmented.selectExpr("address", "explode(words) as word").distinct())
 
 
 def _fit_naive_bayes(
