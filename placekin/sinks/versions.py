@@ -25,6 +25,8 @@ VERSION_PATTERN = "[0-9]" * DIGITS + "-*"
 
 # The fastest level writes a third faster than the usual one, into files a fifth larger.
 GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Spark's JSON reader would otherwise refuse a string of over 20 million characters.
+WHOLE_LINES = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 class Version(NamedTuple):
@@ -76,8 +78,8 @@ class Output:
     def write_lines(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish the rows as gzip JSON lines and return them as read back."""
         writer = rows.write.mode("append").options(**GZIP)
-        path = self.publish(writer.partitionBy(*partition_by).json)
-        return self.spark.read.schema(rows.schema).json(path, mode="FAILFAST").select(*rows.columns)
+        self.publish(writer.partitionBy(*partition_by).json)
+        return self.read_lines(rows.schema).select(*rows.columns)
 
     def read_table(self) -> DataFrame:
         return self.spark.read.parquet(self.current())
@@ -88,4 +90,4 @@ class Output:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_lines(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).json(self.current(), mode="FAILFAST")
+        return self.spark.read.schema(schema).options(**WHOLE_LINES).json(self.current())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from placekin.functions.strict_json import object_members
 from placekin.operators.staging import spread, stage
 from placekin.session import prepare
 from placekin.sources.tables import arriving_files, has_table, read_table, stream_table
@@ -17,6 +18,9 @@ FIELDS = ("rpageid", "rpagens", "rtime", "runm", "ruid", "ruip")
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
+# Spark's parser limits digits, depth, names and strings, but none of them to less than this.
+ALWAYS_PARSED_BYTES = 1000
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's table of lines if it has one, else its shard files, with ids for one scan."""
@@ -40,13 +44,18 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     values = {name: f"variant_get(document, '$.{name}')" for name in FIELDS}
     wrong_type = " or ".join(
-        f"schema_of_variant({value}) not in ('STRING', 'VOID')" for value in values.values()
+        f"schema_of_variant({value}) not in ('STRING', 'VOID') "
+        f"or members['{name}'].json_type not in ('string', 'null')"
+        for name, value in values.items()
     )
     extracted = _with_document(lines).selectExpr(
         *lines.columns,
-        "document is null as _malformed",
+        "document is null and members is null as _malformed",
         f"{wrong_type} as _wrong_type",
-        *(f"try_cast({value} as string) as {name}" for name, value in values.items()),
+        *(
+            f"coalesce(try_cast({value} as string), members['{name}'].text) as {name}"
+            for name, value in values.items()
+        ),
     )
     status = f"""case
         when _malformed then 'malformed'
@@ -62,7 +71,11 @@ def classify(lines: DataFrame) -> DataFrame:
 def field_statistics(lines: DataFrame) -> DataFrame:
     """Per top-level name in the well-formed lines: how often it occurs, and with which types."""
     spark = lines.sparkSession
-    documents = _with_document(lines).select("document")
+    documents = _with_document(lines).selectExpr(
+        "document",
+        "document is not null or members is not null as is_object",
+        "posexplode_outer(members) as (member_pos, member_key, member)",
+    )
     members = documents.lateralJoin(spark.tvf.variant_explode_outer(F.col("document").outer()))
     json_type = """case left(schema_of_variant(value), 4)
         when 'VOID' then 'null' when 'ARRA' then 'array' when 'BOOL' then 'boolean'
@@ -70,9 +83,9 @@ def field_statistics(lines: DataFrame) -> DataFrame:
     seen = ", ".join(f"max(if(json_type = '{name}', '{name}', null))" for name in JSON_TYPES)
     fields = stage(
         members.selectExpr(
-            "key as field_name",
-            f"{json_type} as json_type",
-            "document is not null and coalesce(pos, 0) = 0 as opens_line",
+            "coalesce(key, member_key) as field_name",
+            f"coalesce(member.json_type, {json_type}) as json_type",
+            "is_object and coalesce(pos, member_pos, 0) = 0 as opens_line",
         )
         .groupBy("field_name")
         .agg(
@@ -89,7 +102,9 @@ def field_statistics(lines: DataFrame) -> DataFrame:
 
 
 def _with_document(lines: DataFrame) -> DataFrame:
-    """Add the variant `document`; it is null unless the line is exactly one JSON object.
+    """Add the variant `document` or, beyond the limits of Spark's parser, the map `members`.
+
+    Both are null unless the line is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. So the line is parsed as an
     array together with its own hash: only a line with nothing after its value leaves that second.
@@ -101,8 +116,11 @@ def _with_document(lines: DataFrame) -> DataFrame:
         f"_sealed is not null and try_variant_get(_sealed, '$[1]', 'string') = {seal} "
         r"and json_line rlike r'\A[ \t\r\n]*+\{'"
     )
-    return lines.selectExpr("*", f"{sealed} as _sealed").selectExpr(
-        "* except (_sealed)", f"if({is_object}, variant_get(_sealed, '$[0]'), null) as document"
+    refused = F.expr(f"_sealed is null and octet_length(json_line) > {ALWAYS_PARSED_BYTES}")
+    return lines.selectExpr("*", f"{sealed} as _sealed").select(
+        *lines.columns,
+        F.expr(f"if({is_object}, variant_get(_sealed, '$[0]'), null) as document"),
+        object_members(F.when(refused, F.col("json_line")), FIELDS).alias("members"),
     )
 
 
@@ -112,4 +130,4 @@ def _shard_lines(reader: DataFrameReader | DataStreamReader, folder: str, ids: s
         r"int(regexp_extract(_metadata.file_name, r'([0-9]+)\.json\.gz\z')) as shard",
         "value as json_line",
     )
-    return spread(lines, even_parts=False)
+    return spread(lines, even_parts=not lines.isStreaming)

@@ -4,6 +4,7 @@ import gzip
 import json
 import random
 
+from placekin.functions.strict_json import read_members
 from placekin.plans.ingest import read_revision_lines
 from placekin.sinks.versions import Output
 from placekin.sources import json_lines
@@ -23,6 +24,14 @@ def with_time(time):
     return with_member(f'"rtime": "{time}"')
 
 
+# Members beyond the limits of Spark's parser on digits, names, depth and strings.
+OVERSIZED = [
+    '"x": ' + "9" * 5000,
+    f'"{"n" * 60_000}": true',
+    '"x": ' + "[" * 50_000 + "]" * 50_000,
+    f'"x": "{"s" * 21_000_000}"',
+]
+
 LINES = {
     "ok": [
         f" \t{GOOD}\r",
@@ -30,6 +39,7 @@ LINES = {
         with_member('"ruid": 1, "ruid": "1"'),
         with_member('"x": 1e999, "y": -0.0, "z": 1' + "0" * 60),
         with_member('"x": "' + "long " * 100_000 + '"'),
+        *map(with_member, OVERSIZED),
         GOOD.replace("rpageid", r"\u0072pageid"),
         with_time("1582-10-10T00:00:00Z"),
     ],
@@ -37,9 +47,11 @@ LINES = {
         *[None, "", " ", "null", "7", '"text"', f"[{GOOD}]", "WARN retrying"],
         *[GOOD[:-1], GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]", GOOD + " x", "\ufeff" + GOOD],
         GOOD.replace('"', "'"),
+        with_member(OVERSIZED[2][:-1]),
         *map(with_member, ["", '"x": NaN', '"x": 01', '"x": "\t"', r'"x": "\q"', "x: 1"]),
     ],
-    "bad_type": [with_member(f'"rpagens": {value}') for value in ("0", "true", "[]", "{}")],
+    "bad_type": [with_member(f'"rpagens": {value}') for value in ("0", "true", "[]", "{}")]
+    + [with_member(OVERSIZED[0].replace("x", "ruid"))],
     "no_page": ["{}", with_member('"rpageid": ""'), with_member('"rpageid": null')],
     "bad_time": [
         with_member('"rtime": null'),
@@ -105,6 +117,30 @@ def test_field_statistics_count_the_last_value_of_each_name(spark):
     ]
 
 
+def test_field_statistics_include_oversized_lines(spark):
+    lines = [f"{{{OVERSIZED[0]}}}", f'{{"y": null, {OVERSIZED[2]}}}', '{"x": "1"}']
+    assert sorted(map(tuple, field_statistics(as_lines(spark, lines)).collect())) == [
+        ("x", 3, 0, 0, "array,number,string"),
+        ("y", 1, 1, 2, ""),
+    ]
+
+
+def test_the_unlimited_parser_accepts_what_the_standard_library_does():
+    rng, accepted = random.Random(6), 0
+    for _ in range(20_000):
+        tokens = r'{ "a" : [ 1.5e3 , { "b" : null } , [ ] ] , "\u00e9" : "x" , "a" : { } }'.split()
+        at = rng.randrange(1, len(tokens) + 1)
+        tokens[at : at + rng.randrange(3)] = rng.choices(tokens, k=rng.randrange(3))
+        try:
+            names = list(json.loads(" ".join(tokens)))
+        except ValueError:
+            names = None
+        members = read_members(" ".join(tokens), ())
+        assert (members and list(members)) == names
+        accepted += bool(names)
+    assert 1000 < accepted < 10_000
+
+
 def test_gzip_shards_are_read_as_one_input_and_bad_lines_are_kept(spark, tmp_path):
     for name, text in {"3.json.gz": f"{GOOD}\noops\n", "pruned-12.json.gz": GOOD}.items():
         (tmp_path / name).write_bytes(gzip.compress(text.encode()))
