@@ -1,6 +1,7 @@
 """Similar pages: best neighbors, pairs above a threshold, and totals over all co-edited pairs."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,35 +11,87 @@ from placekin.functions.geo import chord, distance_km
 from placekin.functions.rounding import grade_sql
 from placekin.operators.joins import lookup
 from placekin.operators.ranking import top_per_group
-from placekin.operators.tile_search import Goal, Tile, search
-from placekin.operators.tiles import PageVectors, map_tiles
+from placekin.operators.staging import stage_table
+from placekin.operators.tile_search import Goal, PairTest, Tile, search
+from placekin.operators.tiles import PageVectors, map_champions, map_tiles
 from placekin.params import FAR, NEAR, Params
 
 UNKNOWN_BAND = -1
 
+LISTS = "min_km double, page int, rank int, neighbor int, score double"
+BY_SCORE = f"{grade_sql('score')} desc, neighbor"
+
+# Bars come from so many times a list's length of each user's pages. They are lowered by more than
+# the rounding error of a sum, so that no order of its terms can fall short of them.
+CHAMPIONS_PER_ENTRY = 3
+BAR_MARGIN = 1e-12
+
 
 def top_neighbors(
-    vectors: PageVectors, limit: int, min_kms: Sequence[float] = (0,), slack: float = 1.0
+    vectors: PageVectors,
+    limit: int,
+    min_kms: Sequence[float] = (0,),
+    eligible: Callable[[Tile], PairTest] | None = None,
 ) -> DataFrame:
-    """One list per page and least distance: (min_km, page, rank, neighbor, score).
+    """One exact list per page and least distance: (min_km, page, rank, neighbor, score).
 
-    Pairs at an unknown distance may enter every list, and ties go to the lower neighbor. The lists
-    are exact unless `slack` exceeds 1; the scores always are.
+    Pairs at an unknown distance may enter every list, and ties go to the lower neighbor. Instead of
+    a distance, `eligible` may tell which pairs of a tile can be listed.
     """
-    goal = Goal(limit=limit, slack=slack)
-
-    def best_of_tile(tile: Tile) -> Iterator[dict]:
-        for km in set(min_kms):
-            for found in search(tile, goal, _not_within(tile, km) if km else None):
-                yield {"min_km": np.full(len(found["page"]), float(km)), **found}
-
-    schema = "min_km double, page int, rank int, neighbor int, score double"
-    lists = map_tiles(vectors, best_of_tile, schema)
+    lists = contenders(vectors, limit, min_kms, eligible)
     if vectors.grid.strands == 1:
         return lists
-    # The lists of each strand are already cut, so they are shuffled without being sorted first.
-    order = f"{grade_sql('score')} desc, neighbor"
-    return top_per_group(lists.repartition("page"), "page, min_km", order, limit)
+    return top_per_group(lists, "page, min_km", BY_SCORE, limit)
+
+
+def contenders(
+    vectors: PageVectors,
+    limit: int,
+    min_kms: Sequence[float] = (0,),
+    eligible: Callable[[Tile], PairTest] | None = None,
+) -> DataFrame:
+    """What the tiles find for the lists, ranked within each strand.
+
+    Left to itself, every strand would offer a page a whole list. So each page first gets a list
+    from its users' champions alone. Its last entry is a bar that the true list cannot fall below,
+    and tiles neither search nor report anything beneath it.
+    """
+    search_tile = partial(_best_of_tile, limit=limit, kms=sorted(set(min_kms)), eligible=eligible)
+    if vectors.grid.strands == 1 or eligible:
+        return map_tiles(vectors, search_tile, LISTS)
+    cells = stage_table(vectors.cells)
+    lowered = vectors._replace(cells=cells.withColumn("weight", F.col("weight") * (1 - BAR_MARGIN)))
+    drafts = map_champions(lowered, CHAMPIONS_PER_ENTRY * limit, search_tile, LISTS)
+    entries = (
+        F.max(F.when(F.col("min_km") == km, F.col(name))).alias(f"own_{name}_{nth}")
+        for nth, km in enumerate(sorted(set(min_kms)))
+        for name in ("score", "neighbor")
+    )
+    bars = drafts.where(f"rank = {limit}").groupBy("page").agg(*entries)
+    barred = vectors._replace(cells=lookup(cells, bars, "page", "left"))
+    return map_tiles(barred, partial(search_tile, has_bars=True), LISTS)
+
+
+def rough_neighbors(vectors: PageVectors, limit: int, champions: int) -> DataFrame:
+    """(page, rank, neighbor, score) among the `champions` pages to which each user matters most.
+
+    Twice as many as are wanted are chosen by those terms alone, and then scored in full.
+    """
+    cells = stage_table(vectors.cells)
+    choose = partial(_best_of_tile, limit=2 * limit, kms=[0])
+    chosen = map_champions(vectors._replace(cells=cells), champions, choose, LISTS)
+    per_page = chosen.groupBy("page").agg(F.expr("collect_list(neighbor) as chosen"))
+    terms = lookup(cells, per_page, "page").selectExpr(
+        "page", "user_key", "weight", "explode(chosen) as neighbor"
+    )
+    units = cells.selectExpr("user_key", "page as neighbor", "unit")
+    scores = (
+        lookup(terms, units, ["neighbor", "user_key"])
+        .groupBy("page", "neighbor")
+        .agg(F.expr("sum(weight * unit) as score"))
+    )
+    best = top_per_group(scores, "page", BY_SCORE, limit)
+    return best.select("page", "rank", "neighbor", "score")
 
 
 def variant_lists(vectors: PageVectors, variants: Sequence[str], params: Params) -> DataFrame:
@@ -125,6 +178,27 @@ def with_distance(
     return placed.withColumn("km", distance_km("lat_a", "lng_a", "lat_b", "lng_b"))
 
 
+def _best_of_tile(
+    tile: Tile,
+    limit: int,
+    kms: Sequence[float],
+    eligible: Callable[[Tile], PairTest] | None = None,
+    has_bars: bool = False,
+) -> Iterator[dict]:
+    for nth, km in enumerate(kms):
+        goal = Goal(limit, bars=_bars(tile, nth) if has_bars else None)
+        allowed = _not_within(tile, km) if km else eligible and eligible(tile)
+        for found in search(tile, goal, allowed):
+            yield {"min_km": np.full(len(found["page"]), float(km)), **found}
+
+
+def _bars(tile: Tile, nth: int) -> tuple[np.ndarray, np.ndarray]:
+    """A page whose champions gave no whole list takes any neighbor with any score."""
+    score, neighbor = bars = np.empty((2, len(tile.own.pages)))
+    bars[:, tile.own.slot] = [tile.own.field(f"own_{name}_{nth}") for name in ("score", "neighbor")]
+    return np.nan_to_num(score), np.nan_to_num(neighbor, nan=np.inf)
+
+
 def _squared_chords(tile: Tile) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     axes = list(zip(tile.own.places(), tile.others.places()))
     return lambda row, column: sum((own[row] - other[column]) ** 2 for own, other in axes)

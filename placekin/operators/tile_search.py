@@ -32,12 +32,12 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 class Goal(NamedTuple):
     """Each page's best `limit` neighbors or, without a limit, all that score at least `floor`.
 
-    With `slack` above 1, a neighbor may be missed unless it beats the last one by that factor.
+    `bars` gives each own page a score and a neighbor; what ranks after those is not wanted.
     """
 
     limit: int | None = None
     floor: float = 0.0
-    slack: float = 1.0
+    bars: tuple[np.ndarray, np.ndarray] | None = None
 
 
 class Side:
@@ -179,23 +179,33 @@ def _settle(probe: Probe, goal: Goal, allowed: PairTest | None) -> tuple[np.ndar
     # A contender has to outrank the last entry of the list that the terms read so far would give.
     beyond_all = np.full(len(probe.rows), probe.tile.width)
     bar, bar_column = np.full(len(probe.rows), _grade(goal.floor)), beyond_all.copy()
+    if goal.bars:
+        least, neighbor = (values[probe.rows] for values in goal.bars)
+        # The neighbor may lie in another strand, and so between two columns.
+        bar_column = probe.tile.others.pages.searchsorted(neighbor, "right") - 0.5
+        bar = _grade(least)
     if goal.limit:
         last = _ranks(row, score) == goal.limit
+        last &= _reaches(score, column, bar[row], bar_column[row])
         bar[row[last]], bar_column[row[last]] = _grade(score[last]), column[last]
 
-    rest = probe.unread_at_most(beyond_all) / goal.slack
-    rest_of_earlier = probe.unread_at_most(bar_column) / goal.slack
+    rest, rest_of_earlier = probe.unread_at_most(beyond_all), probe.unread_at_most(bar_column)
     unseen_may_win_tie = (rest_of_earlier > 0) & (_grade(rest_of_earlier) >= bar)
     unseen_may_enter = ((rest > 0) & (_grade(rest) > bar)) | unseen_may_win_tie
-    hope = _grade(score + rest[row])
-    contends = (hope > bar[row]) | ((hope == bar[row]) & (column <= bar_column[row]))
+    contends = _reaches(score + rest[row], column, bar[row], bar_column[row])
     # Looking up the unread terms of many more contenders than can win costs more than reading on.
     surplus = np.bincount(row[contends], minlength=len(bar)) - (goal.limit or 0)
     settled = ~unseen_may_enter & (surplus * probe.open_lists <= 2 * GROWTH * probe.terms)
 
     kept = contends & settled[row]
     row, column = row[kept], column[kept]
-    return row, column, score[kept] + probe.unread(row, column), settled
+    score = score[kept] + probe.unread(row, column)
+    kept = _reaches(score, column, bar[row], bar_column[row])
+    return row[kept], column[kept], score[kept], settled
+
+
+def _reaches(score: np.ndarray, column: np.ndarray, bar: np.ndarray, bar_column: np.ndarray):
+    return np.where(column <= bar_column, _grade(score) >= bar, _grade(score) > bar)
 
 
 def _grade(score: np.ndarray | float) -> np.ndarray:

@@ -2,9 +2,9 @@
 
 Pages are dealt in turn into *strands* of bounded size, and strands into *blocks*. A tile matches
 the pages of one block with the possible neighbors in one strand. It receives the cells of only
-those users who edited on both sides, as one row per user, so it can finish every dot product on
-its own. However many pages a user has, each of their cells therefore travels about twice per strand
-at most, and a bot or a hot page is spread over all the tiles that it touches.
+those users who edited on both sides, so it can finish every dot product on its own. However
+many pages a user has, each of their cells therefore travels about twice per strand at most, and a
+bot or a hot page is spread over all the tiles that it touches.
 """
 
 import math
@@ -13,11 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placekin.operators.joins import lookup
+from placekin.operators.ranking import top_per_group
+from placekin.operators.staging import stage_table
 from placekin.operators.tile_search import Tile
 from placekin.session import task_count
 
@@ -74,48 +77,95 @@ class PageVectors(NamedTuple):
 
     `unit` is the weight over the length of its page's vector. A neighbor's score is the sum over
     shared users of the page's weight times the neighbor's unit, which ranks as the cosine does.
+    A page whose weights are null gets no list, and one whose units are null enters none. Columns
+    named own_* travel with the weights.
     """
 
     cells: DataFrame
     grid: Grid
 
 
-def map_tiles(
-    vectors: PageVectors, work: Callable[[Tile], Iterable[dict[str, np.ndarray]]], schema: str
-) -> DataFrame:
-    """Run `work` on every tile and return the columns that it yields."""
-    result = to_arrow_schema(StructType.fromDDL(schema))
+TileWork = Callable[[Tile], Iterable[dict[str, np.ndarray]]]
 
-    def run(users: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(Tile(pa.Table.from_batches(users))):
-            yield pa.RecordBatch.from_pydict(columns, result)
 
+def map_tiles(vectors: PageVectors, work: TileWork, schema: str) -> DataFrame:
+    """Run `work` on every tile and return the columns that it yields."""
     strands, blocks = vectors.grid
-    own_blocks = f"array_distinct(transform(own, cell -> cell.page % {blocks}))"
-    shares = (
-        _meetings(vectors.cells, strands)
-        .selectExpr("*", f"explode({own_blocks}) as block")
-        .selectExpr(
-            f"others[0].page % {strands} * {blocks} + block as tile",
-            f"filter(own, cell -> cell.page % {blocks} = block) as own",
-            "others",
+    if strands > 1:
+        return _run(_shares_across_strands(vectors), strands * blocks, work, schema)
+    users = vectors.cells.groupBy("user_key").agg(*_sides(vectors.cells))
+    linking = users.where("size(others) > 1 or exists(own, it -> it.page != get(others, 0).page)")
+    return _run(_by_block(linking, blocks).withColumnRenamed("block", "tile"), blocks, work, schema)
+
+
+def map_champions(vectors: PageVectors, champions: int, work: TileWork, schema: str) -> DataFrame:
+    """Like `map_tiles`, but of each user only the pages with the largest units are neighbors.
+
+    A page meets all of these in one tile, so the work is linear in the cells whatever the grid.
+    """
+    cells, (strands, blocks) = vectors
+    own, others = _sides(cells)
+    best = top_per_group(cells.where("unit > 0"), "user_key", "float(unit) desc, page", champions)
+    tiles = max(blocks, strands * champions // 4)
+    owners = cells.where("weight > 0").groupBy("user_key", F.expr(f"page % {tiles} as tile"))
+    shares = lookup(owners.agg(own), best.groupBy("user_key").agg(others), "user_key")
+    return _run(shares, tiles, work, schema)
+
+
+def _sides(cells: DataFrame) -> list[Column]:
+    """Aggregates that gather a user's cells as `own` and as `others`."""
+    place = [name for name in ("lat", "lng") if name in cells.columns]
+    notes = [name for name in cells.columns if name.startswith("own_")]
+    fields = {"own": ["weight", *place, *notes], "others": ["unit", *place]}
+    return [
+        F.collect_list(F.when(F.col(names[0]).isNotNull(), F.struct("page", *names))).alias(side)
+        for side, names in fields.items()
+    ]
+
+
+def _by_block(users: DataFrame, blocks: int) -> DataFrame:
+    """One row per `block` in which a user has `own` cells, with only those."""
+    own_blocks = f"explode(array_distinct(transform(own, it -> it.page % {blocks}))) as block"
+    in_block = F.expr(f"filter(own, it -> it.page % {blocks} = block)")
+    return users.selectExpr("*", own_blocks).withColumn("own", in_block)
+
+
+def _shares_across_strands(vectors: PageVectors) -> DataFrame:
+    """A user's cells in a strand go to their tiles by themselves, each side in a row of its own.
+
+    So no task has to hold all strands of a bot, let alone their pairs.
+    """
+    cells, (strands, blocks) = vectors
+    strand = F.expr(f"page % {strands} as strand")
+    pieces = stage_table(cells.groupBy("user_key", strand).agg(*_sides(cells)))
+    own_blocks = f"array_distinct(transform(own, it -> it.page % {blocks}))"
+    reach = pieces.groupBy("user_key").agg(
+        F.expr(f"flatten(collect_list({own_blocks})) as blocks"),
+        F.expr("collect_list(strand) filter (where size(others) > 0) as strands"),
+    )
+    is_lone = "size(array_union(own.page, others.page)) = 1 as is_lone"
+    pieces = lookup(pieces.selectExpr("*", is_lone), reach, "user_key")
+    asking = _by_block(pieces, blocks).withColumn("strand", F.explode("strands"))
+    offering = pieces.where("size(others) > 0").withColumn("block", F.explode("blocks"))
+    own, others = (
+        rows.where(f"not is_lone or block % {strands} != strand").selectExpr(
+            f"strand * {blocks} + block as tile", "user_key", side
         )
+        for rows, side in ((asking, "own"), (offering, "others"))
     )
-    # Tiles are of even size, so dealing them out by number balances better than hashing them.
-    tasks = min(strands * blocks, 4 * task_count(shares.sparkSession))
-    return shares.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+    return own.unionByName(others, allowMissingColumns=True)
 
 
-def _meetings(cells: DataFrame, strands: int) -> DataFrame:
-    """Per user and two strands that they link, their cells in each: `own` and `others`."""
-    cell = "page, weight, unit, lat, lng" if "lat" in cells.columns else "page, weight, unit"
-    pieces = (
-        cells.groupBy("user_key", F.expr(f"page % {strands}"))
-        .agg(F.expr(f"collect_list(struct({cell})) as others"))
-        .select("user_key", "others")
-    )
-    if strands == 1:
-        met = pieces.selectExpr("*", "others as own")
-    else:
-        met = pieces.join(pieces.selectExpr("user_key", "others as own").hint("merge"), "user_key")
-    return met.where("size(others) > 1 or own[0].page != others[0].page")
+def _run(shares: DataFrame, tiles: int, work: TileWork, schema: str) -> DataFrame:
+    """`shares` has, per tile and user, `own` and `others` once each, in one row or in two."""
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("user_key")
+        users = pa.table({side: rows[side].drop_null() for side in ("own", "others")})
+        for columns in work(Tile(users)):
+            yield pa.RecordBatch.from_pydict(columns, result)
+
+    # Tiles are of even size, so dealing them out by number balances better than hashing them.
+    tasks = min(tiles, 4 * task_count(shares.sparkSession))
+    return shares.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(run, schema)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placekin.functions.literals import double
 from placekin.functions.rounding import RATIO_DECIMALS, grade_sql
 from placekin.operators.joins import lookup
-from placekin.operators.neighbors import describe_pairs, pairs_above, top_neighbors
+from placekin.operators.neighbors import describe_pairs, pairs_above, rough_neighbors
 from placekin.operators.tiles import Grid, PageVectors
 from placekin.params import DEFAULTS, FAR, NEAR, Params
 from placekin.plans.snapshot import EditMatrix
@@ -30,14 +30,14 @@ def similar_far_pages(spark: SparkSession, folder: str, params: Params = DEFAULT
 
 
 def approx_similar_pages(
-    spark: SparkSession, folder: str, params: Params = DEFAULTS, slack: float = 2.0
+    spark: SparkSession, folder: str, params: Params = DEFAULTS, champions: int = 128
 ) -> DataFrame:
-    """Nearly the same lists, with true scores, from a search that stops earlier.
+    """Nearly the same lists, with true scores, for work that is linear in the matrix.
 
-    A neighbor that is missed scores at most `slack` times as much as the last one listed.
+    A neighbor is found only through users for whom it is among the `champions` heaviest pages.
     """
     vectors = EditMatrix.read(spark, folder, params).vectors()
-    return top_neighbors(vectors, params.neighbors, slack=slack).drop("min_km")
+    return rough_neighbors(vectors, params.neighbors, champions)
 
 
 def cosine_pairs(

@@ -1,7 +1,10 @@
 """Similar pages do not depend on how the matrix is cut into tiles."""
 
+from itertools import groupby
+
 import pytest
 
+from placekin.operators import neighbors
 from placekin.operators.neighbors import scores_by_distance, top_neighbors, variant_lists
 from placekin.operators.tiles import STRAND_CELLS_SETTING, Grid, MatrixShape, PageVectors
 from placekin.params import DEFAULTS, FAR, NEAR, Params
@@ -87,3 +90,25 @@ def test_approximate_lists_find_nearly_all_neighbors_with_true_scores(spark, sam
     rough = similarity.approx_similar_pages(spark, sample_wiki).collect()
     assert all(row.score == pytest.approx(scores[row.page, row.neighbor]) for row in rough)
     assert len(exact & {(row.page, row.neighbor) for row in rough}) >= 0.95 * len(exact)
+    by_score = sorted(rough, key=lambda row: (row.page, -round(row.score, 12), row.neighbor))
+    for _, rows in groupby(by_score, lambda row: row.page):
+        ranks = [row.rank for row in rows]
+        assert ranks == list(range(1, 21))[: len(ranks)]
+
+
+def test_approximate_lists_are_the_same_on_every_grid(spark, sample_wiki):
+    vectors = EditMatrix.read(spark, sample_wiki).vectors()
+    one, several = (
+        neighbors.rough_neighbors(vectors._replace(grid=grid), 20, champions=24).collect()
+        for grid in (Grid(1, 1), Grid(4, 8))
+    )
+    assert_same_rows(one, several)
+
+
+def test_many_strands_offer_little_more_than_the_final_lists(spark, sample_wiki):
+    vectors = EditMatrix.read(spark, sample_wiki).vectors(located=True)._replace(grid=Grid(16, 16))
+    offered = neighbors.contenders(vectors, 20, (0, 500)).collect()
+    final = defined_rows("both_lists", sample_wiki)
+    wanted = {(500 * (row["variant"] == FAR), row["page"], row["neighbor"]) for row in final}
+    assert wanted <= {(row.min_km, row.page, row.neighbor) for row in offered}
+    assert len(offered) <= 1.5 * len(final)

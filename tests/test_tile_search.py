@@ -73,16 +73,13 @@ def test_no_pair_above_a_floor_is_missed(weights, floor):
     assert_same_rows(found(units, goal), brute_force(units, goal))
 
 
-@settings(max_examples=60, deadline=None, derandomize=True, database=None)
-@given(matrices())
-def test_slack_bounds_what_is_missed_and_keeps_scores_true(weights):
-    scores = weights @ units_of(weights).T
-    rough = found(weights, Goal(20, slack=2))
-    best_possible = {(page, rank): score for page, _, score, rank in brute_force(weights, Goal(20))}
-    assert sorted((page, rank) for page, _, _, rank in rough) == sorted(best_possible)
-    for page, neighbor, score, rank in rough:
-        assert abs(score - scores[page, neighbor]) <= 1e-12 * score
-        assert best_possible[page, rank] <= 2 * score + 3e-12
+@settings(max_examples=30, deadline=None, derandomize=True, database=None, phases=["generate"])
+@given(matrices(), st.sampled_from([1, 7, 20, 45]))
+def test_a_bar_cuts_each_list_just_after_its_entry(weights, rank):
+    pages, longer = tile_of(weights).own.pages, found(weights, Goal(limit=rank))
+    entries = {page: (score, neighbor) for page, neighbor, score, at in longer if at == rank}
+    bars = np.array([entries.get(page, (0, np.inf)) for page in pages]).T
+    assert_same_rows(found(weights, Goal(20, bars=tuple(bars))), [x for x in longer if x[3] <= 20])
 
 
 def test_a_floor_below_zero_gives_every_pair():
