@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.operators.staging import stage
+from placekin.session import task_count
 
 # The most memory that a broadcast may take, and what a key costs in it beyond its own bytes.
 BROADCAST_BYTES_SETTING = "spark.placekin.broadcastBytes"
@@ -18,6 +19,8 @@ SIEVE_WORDS = 1 << 21
 
 STREAM_SALTS = 16
 
+BLOCK_ROWS = 1024
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -35,6 +38,30 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Adds the column `block`.
+
+    Adaptive execution sees the bytes that go into a join, not the pairs that come out. So the rows
+    of each key are counted and dealt into blocks of about `BLOCK_ROWS` by `BLOCK_ROWS`, which are
+    spread over all tasks. Both sides are read twice.
+    """
+    sides = {"_across": left, "_down": right}
+    counted = (
+        rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) as {name}"))
+        for name, rows in sides.items()
+    )
+    grids, dealt = stage(DataFrame.join(*counted, list(keys))), []
+    for (own, rows), other in zip(sides.items(), reversed(sides)):
+        places = {own: f"pmod(hash(*), {own})", other: f"explode(sequence(0, {other} - 1))"}
+        placed = lookup(rows, grids, keys).selectExpr(
+            *rows.columns, *(f"{place} as {name}" for name, place in places.items())
+        )
+        dealt.append(placed.withColumn("block", F.struct(*keys, *sides)).drop(*keys, *sides))
+    tasks = task_count(left.sparkSession)
+    left, right = (rows.repartition(tasks, "block") for rows in dealt)
+    return left.join(right.hint("merge"), "block")
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number proves that they fit."""
     return F.broadcast(rows) if at_most * 2 * ENTRY_BYTES <= _broadcast_limit(rows) else rows

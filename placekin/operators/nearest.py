@@ -3,6 +3,7 @@
 1. Pages on one spot share their answer, and only the lowest few of them can be in any list.
 2. Along a space-filling curve, the places around a spot give a radius that surely holds its list.
 3. Each spot is joined to the cubes that this ball touches, in a grid as fine as the ball is small.
+   A site is kept only in the cubes that some spot asks for, and a full cube is cut into blocks.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from placekin.functions.geo import distance_km, squared_chord_sql, unit_vector
 from placekin.functions.literals import double_array
 from placekin.functions.rounding import KM_DECIMALS, grade_sql
-from placekin.operators.joins import lookup
+from placekin.operators.joins import block_join, lookup
 from placekin.operators.ranking import top_per_group
 from placekin.operators.staging import stage
 
@@ -79,13 +80,16 @@ def _within_radius(sites: DataFrame) -> DataFrame:
     for axis in "xyz":
         touched = f"sequence(floor(({axis} - radius) / width), floor(({axis} + radius) / width))"
         spots = spots.withColumn(f"cube_{axis}", F.expr(f"explode({touched})"))
+    cube = ["cube_x", "cube_y", "cube_z", "width"]
+    asking = spots.selectExpr(*cube, "page as spot", "lat", "lng", *"xyz", "radius")
     filed = sites.withColumn("width", F.expr(f"explode({double_array(widths)})")).selectExpr(
-        "*", *(f"floor({axis} / width) as cube_{axis}" for axis in "xyz")
+        *(f"floor({axis} / width) as cube_{axis}" for axis in "xyz"),
+        "width",
+        "struct(page, lat, lng, x, y, z) as site",
     )
     return (
-        spots.alias("a")
-        .join(filed.alias("b").hint("merge"), ["cube_x", "cube_y", "cube_z", "width"])
-        .where(f"{squared_chord_sql('a.', 'b.')} <= a.radius * a.radius")
-        .withColumn("km", distance_km("a.lat", "a.lng", "b.lat", "b.lng"))
-        .selectExpr("a.page as spot", "a.lat", "a.lng", "b.page as neighbor", "km")
+        block_join(asking, filed, cube)
+        .where(f"{squared_chord_sql('', 'site.')} <= radius * radius")
+        .withColumn("km", distance_km("lat", "lng", "site.lat", "site.lng"))
+        .selectExpr("spot", "lat", "lng", "site.page as neighbor", "km")
     )

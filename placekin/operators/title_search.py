@@ -5,14 +5,14 @@ edits, so the best answers are the lowest matching numbers.
 
 Searches that ask the same thing are answered once. Each question is joined only to the titles that
 hold its rarest word, and then checked against the whole title, so a common word costs nothing as
-long as it comes with a rarer one.
+long as it comes with a rarer one. Where it does not, its titles are spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekin.functions.tokens import tokens
-from placekin.operators.joins import KeySet, lookup
+from placekin.operators.joins import KeySet, block_join, lookup
 from placekin.operators.ranking import top_per_group, top_with_count
 from placekin.operators.staging import stage
 
@@ -63,8 +63,16 @@ def match_words(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS) ->
     """(search_id, rank, page, matches): titles that hold all the typed words, in any order."""
     asked = _questions(searches, F.sort_array(F.array_distinct(tokens("typed_text"))))
     matching = _candidates(titles, asked).where("size(array_except(words, title_words)) = 0")
-    matches = stage(matching.select("question", "page"))
-    best = top_with_count(matches, "question", "page", limit, "matches")
+    # Matches are counted and cut in the task that finds them, so only the best are ever shuffled.
+    best = (
+        matching.groupBy("block", "question")
+        .agg(F.expr(f"slice(sort_array(collect_list(page)), 1, {limit}) as pages"), F.count("*"))
+        .toDF("block", "question", "pages", "matches")
+        .groupBy("question")
+        .agg(F.expr("flatten(collect_list(pages)) as pages"), F.expr("sum(matches) as matches"))
+        .selectExpr("*", f"posexplode(slice(sort_array(pages), 1, {limit})) as (pos, page)")
+        .selectExpr("question", "pos + 1 as rank", "page", "matches")
+    )
     return lookup(asked, best, "question").select("search_id", "rank", "page", "matches")
 
 
@@ -99,6 +107,23 @@ def complete_titles(titles: DataFrame, searches: DataFrame, limit: int = ANSWERS
     return lookup(asked, best, "question").select("search_id", "rank", "page", "title")
 
 
+def complete_from_index(
+    postings: DataFrame, completions: DataFrame, searches: DataFrame
+) -> DataFrame:
+    """(search_id, rank, page) as `complete_titles` gives them, from the two stored tables alone.
+
+    A single word is one lookup. Any other search has a finished word, which the index knows.
+    """
+    typed = searches.select("search_id", "typed_text", tokens("typed_text").alias("typed"))
+    single = typed.where("size(typed) = 1").selectExpr("search_id", "get(typed, 0) as prefix")
+    several = typed.where("size(typed) > 1")
+    answers = (
+        lookup(single, completions, "prefix"),
+        complete_titles(indexed_titles(postings, several), several),
+    )
+    return DataFrame.union(*(rows.select("search_id", "rank", "page") for rows in answers))
+
+
 def _questions(searches: DataFrame, words: Column) -> DataFrame:
     return stage(searches.select("search_id", F.array_join(words, " ").alias("question")))
 
@@ -131,7 +156,8 @@ def _candidates(
             F.expr(f"bit_or({_bit_sql('key')}) as bits"),
         )
     )
-    return filed.join(rarest.selectExpr("*", words), "key").where("(title_bits & bits) = bits")
+    paired = block_join(filed, stage(rarest).selectExpr("*", words), ["key"])
+    return paired.where("(title_bits & bits) = bits")
 
 
 def _bit_sql(key: str) -> str:

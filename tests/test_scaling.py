@@ -15,6 +15,7 @@ from placekin.operators.staging import shared_folder, spread
 from placekin.operators.tiles import STRAND_CELLS_SETTING
 from placekin.operators.weighting import with_document_frequency
 from placekin.plans.snapshot import Snapshot
+from placekin.session import LOCAL_DEFAULTS, prepare
 from tests.compare import assert_as_defined
 
 # Lets a few megabytes behave as terabytes would.
@@ -82,6 +83,23 @@ def test_a_table_is_broadcast_only_if_it_has_few_rows(skewed_cells, rows, broadc
     assert ("Broadcast" in final_plan(joined)) == broadcast
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_bounded_blocks(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 50)
+    left, right = (spark.range(900).selectExpr("if(id < 600, 0, id) k", f"id {x}") for x in "ab")
+    with settings(AS_IF_HUGE):
+        pairs = joins.block_join(left, right, ["k"]).select("a", "b", F.spark_partition_id())
+        rows = pairs.toArrow().to_pandas()
+    assert len(rows.drop_duplicates(["a", "b"])) == len(rows) == 600 * 600 + 300
+    assert rows.iloc[:, 2].value_counts().max() < len(rows) / 10
+
+
+def test_a_cluster_keeps_its_own_partition_sizes():
+    chosen = {}
+    conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+    prepare(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=conf))
+    assert chosen and not chosen.keys() & LOCAL_DEFAULTS.keys()
+
+
 def test_a_hot_group_is_cut_down_before_it_is_shuffled(skewed_cells):
     plan = final_plan(top_per_group(skewed_cells, "rpageid", "payload", 10))
     assert "Partial" in plan.split("Exchange")[1].split("WindowGroupLimit")[1]
