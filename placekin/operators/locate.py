@@ -49,19 +49,28 @@ def guess_places(pages: DataFrame, lists: DataFrame, within_km: float) -> DataFr
     )
 
 
-def likely_slips(guesses: DataFrame, wrong_km: float, right_km: float) -> DataFrame:
-    """The pages that lie far from their guess, but close to it once a slip is undone.
+def likely_slips(pages: DataFrame, lists: DataFrame, within_km: float) -> DataFrame:
+    """The pages that lie near far more of their list's entries once a slip is undone.
 
-    Adds the `slip`, the place `fixed_lat` and `fixed_lng`, and its distance `fixed_km`.
+    Adds the `slip`, the place `fixed_lat` and `fixed_lng`, and its `supporters` among the entries.
+    The place as written has the benefit of the doubt: its supporters count twice, and from twice
+    as far. But a latitude beyond the poles is no place, so there a swap needs no support.
     """
-    fixes = ", ".join(f"'{slip}', {lat}, {lng}" for slip, (lat, lng) in SLIPS.items())
-    tried = (
-        guesses.where(f"error_km >= {double(wrong_km)}")
-        .selectExpr("*", f"stack({len(SLIPS)}, {fixes}) as (slip, fixed_lat, fixed_lng)")
-        .withColumn("fixed_km", distance_km("guess_lat", "guess_lng", "fixed_lat", "fixed_lng"))
-        .where(f"abs(fixed_lat) <= 90 and fixed_km < {double(right_km)}")
+    readings = {"none": ("lat", "lng"), **SLIPS}
+    fixes = ", ".join(f"'{slip}', {lat}, {lng}" for slip, (lat, lng) in readings.items())
+    places = pages.selectExpr("page as neighbor", "lat as entry_lat", "lng as entry_lng")
+    benefit = "if(slip = 'none', 2, 1)"
+    supported = (
+        pages.where(is_located())
+        .join(lookup(lists, places, "neighbor"), "page", "left")
+        .selectExpr("*", f"stack({len(readings)}, {fixes}) as (slip, fixed_lat, fixed_lng)")
+        .where("abs(fixed_lat) <= 90 and (slip = 'none' or abs(fixed_lng) <= 180)")
+        .withColumn("km", distance_km("entry_lat", "entry_lng", "fixed_lat", "fixed_lng"))
+        .groupBy("page", "slip", "fixed_lat", "fixed_lng")
+        .agg(F.expr(f"count_if(km < {benefit} * {double(within_km)}) as supporters"))
     )
-    return top_per_group(tried, "page", "fixed_km, slip", 1).drop("rank")
+    best = top_per_group(supported, "page", f"{benefit} * supporters desc, slip != 'none', slip", 1)
+    return pages.join(best.where("slip != 'none'").drop("rank"), "page")
 
 
 def _busiest_areas(pages: DataFrame, places: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from placekin.operators import regions
+from placekin.operators import recommend, regions
+from placekin.params import DEFAULTS
 from placekin.plans import models
 from placekin.sinks.versions import Output
 from tests.compare import assert_same_rows, defined_rows
@@ -107,6 +108,28 @@ def test_recommendations_are_new_pages_and_beat_popularity_on_later_edits(spark,
     assert tuple(report) == pytest.approx((len(judged), model, baseline))
 
 
+@pytest.mark.parametrize("strand_cells", ["2000000", "3000"])
+def test_recommendations_are_the_best_of_the_whole_walk(spark, settings, strand_cells):
+    rng = np.random.default_rng(4)
+    edited = rng.random((150, 120)) < np.outer(rng.pareto(2, 150), rng.pareto(2, 120)) / 25
+    edited[0, 5:], edited[::2, 0] = True, True
+    edited = edited[edited.any(1)][:, edited.any(0)]
+    df, users = edited.sum(1), edited.sum(0)
+    share = np.exp(-((df - 2048.0) ** 2) / 7e6) / df
+    chances = (edited / df[:, None]) @ (edited / users).T @ (edited * share[:, None])
+    chances = np.where(edited, 0, chances + recommend.RESTARTS * users / edited.sum())
+
+    cells = [(str(page), str(user)) for user, page in np.argwhere(edited)]
+    model = recommend.Recommender(spark.createDataFrame(cells, ["rpageid", "user_key"]), DEFAULTS)
+    with settings({"spark.placekin.strandCells": strand_cells}):
+        rows = model.recommend(30).collect()
+    found = np.zeros((len(edited), 30))
+    for user, rank, page in rows:
+        found[int(user), rank - 1] = chances[int(user), int(page)]
+    assert np.count_nonzero(found) == len(rows)
+    np.testing.assert_allclose(found, -np.sort(-chances)[:, :30] * (df >= 3)[:, None], atol=1e-11)
+
+
 def test_later_edits_do_not_influence_recommendations(spark, odd_wiki, tmp_path):
     tables = odd_tables()
     training = [row for row in tables["revisions"] if row[3] is not None and row[3] < "2023-03-01"]
@@ -157,15 +180,20 @@ def test_a_guess_does_not_depend_on_the_page_s_own_place(spark, tmp_path, revisi
     assert len(guesses) == 1 and None not in guesses.pop()
 
 
-def test_planted_slips_are_found_and_few_right_places_are_doubted(spark, sample_wiki, tmp_path):
-    planted = {}
+def test_planted_slips_of_each_kind_are_found_with_few_false_alarms(spark, sample_wiki, tmp_path):
+    kinds, planted, beyond_poles = np.random.default_rng(1).integers(20, size=10_000), {}, set()
 
-    def flip_most_edited(page, lat, lng):
-        if page <= 40 and lat and lng and abs(lat) > 10:
-            planted[page], lat = "north_south", -lat
-        return lat, lng
+    def slip(page, lat, lng):
+        if kinds[page] >= 4 or not (lat and lng and min(abs(lat), abs(lng), abs(lat - lng)) > 5):
+            return lat, lng
+        planted[page] = ["north_south", "east_west", "both_signs", "swapped"][kinds[page]]
+        beyond_poles.update([page] * (planted[page] == "swapped" and abs(lng) > 90))
+        return [(-lat, lng), (lat, -lng), (-lat, -lng), (lng, lat)][kinds[page]]
 
-    folder = moved_wiki(sample_wiki, tmp_path, flip_most_edited)
+    folder = moved_wiki(sample_wiki, tmp_path, slip)
     found = {row.page: row.slip for row in models.suspect_coordinates(spark, folder).collect()}
-    assert len(found.items() & planted.items()) >= len(planted) / 3
-    assert len(found.keys() - planted.keys()) <= len(located(folder)) / 20
+    right = Counter(kind for _, kind in found.items() & planted.items())
+    # A quarter of these pages have no similar page nearby, and some latitudes were wrong before.
+    for kind, count in Counter(planted.values()).items():
+        assert right[kind] >= 0.6 * count and right[kind] >= 0.75 * Counter(found.values())[kind]
+    assert beyond_poles and all(found[page] == "swapped" for page in beyond_poles)
