@@ -1,16 +1,17 @@
 """Graph algorithms over `pages` (page) and `edges` (page, neighbor).
 
-All of them pass values along the edges in steps. A step refers to the one before only once, because
-each page also has an edge to itself. So several steps form one plan that shuffles the edges once,
-and the result is staged after each such run.
+All of them pass values along the edges in steps. Where every page takes part in each step, it also
+has an edge to itself, so that a step refers to the one before only once. Several steps then form
+one plan that shuffles the edges once, and the result is staged after each such run.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.operators.joins import lookup
+from placekin.operators.joins import KeySet, broadcast_if_few, lookup
 from placekin.operators.staging import stage, stage_table
 
 STEPS_PER_RUN = 6
@@ -72,28 +73,19 @@ def propagate_labels(pages: DataFrame, edges: DataFrame, steps: int) -> DataFram
 def shortest_paths(pages: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """(page, hops, via): the fewest edges from `start`, and the lowest page just before it.
 
-    Both are null without a path. Each page has few outgoing edges.
+    Both are null without a path. Each level joins only its frontier to the edges, and looks up only
+    the pages that it meets among those reached before.
     """
-    links = _links(pages, edges)
-    # A route is hops * SPAN + the page before, so that the least one is the shortest, then lowest.
-    reached = pages.where(f"page = {start}").selectExpr("page", "0L as route", "true as is_new")
-    hops = f"int(route div {SPAN})"
-    for level in count(1):
-        reached = (
-            with_links(reached, links)
-            .selectExpr("*", "explode(if(is_new, reach, array(page))) as target")
-            .groupBy(F.expr("target as page"))
-            .agg(
-                F.expr(f"min(if(target = page, route, ({hops} + 1) * {SPAN} + page)) as route"),
-                F.expr("every(target != page) as is_new"),
-            )
-        )
-        if level % STEPS_PER_RUN == 0:
-            reached = stage(reached)
-            if not reached.where("is_new").count():
-                break
-    via = f"nullif(int(route % {SPAN}), 0) as via"
-    return pages.join(reached, "page", "left").selectExpr("page", f"{hops} as hops", via)
+    edges = stage(edges.selectExpr("page as via", "neighbor as page"))
+    origin = pages.where(f"page = {start}").selectExpr("page", "0 as hops", "int(null) as via")
+    levels = [stage(origin)]
+    while size := levels[-1].count():
+        frontier = broadcast_if_few(levels[-1].selectExpr("page as via"), size)
+        met = stage(edges.join(frontier, "via").groupBy("page").agg(F.expr("min(via) as via")))
+        known = KeySet(met, "page").keep(reduce(DataFrame.union, levels))
+        new = met.join(known, "page", "left_anti")
+        levels.append(stage_table(new.selectExpr("page", f"{len(levels)} as hops", "via")))
+    return pages.select("page").join(reduce(DataFrame.union, levels), "page", "left")
 
 
 def with_links(state: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.users import user_key
 from placekin.operators.joins import lookup
+from placekin.operators.staging import stage
 
 GAP_SECONDS = 30 * 60
 
@@ -51,15 +52,23 @@ def sittings(stored_visits: DataFrame) -> DataFrame:
 def reopen(
     changed_visits: DataFrame, stored_visits: DataFrame, stored_sittings: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The sittings that changed visits may extend or join, and the visits to form them anew."""
+    """The sittings that changed visits may extend or join, and the visits to form them anew.
+
+    Both stored tables are filtered by a constant time first, so their earlier files are not read.
+    """
     earliest = changed_visits.groupBy("user_key").agg(F.expr("min(first_at) as since"))
-    stale = lookup(stored_sittings, earliest, "user_key").where(_continues("ended_at", "since"))
-    horizons = (
-        earliest.union(stale.select("user_key", "started_at"))
-        .groupBy("user_key")
-        .agg(F.expr("min(since) as since"))
-    )
-    return stale, lookup(stored_visits, horizons, "user_key").where("first_at >= since")
+    recent = stored_sittings.where(_shortly_before_or_after("ended_at", earliest))
+    stale = stage(lookup(recent, earliest, "user_key").where(_continues("ended_at", "since")))
+    starts = earliest.union(stale.select("user_key", "started_at"))
+    horizons = starts.groupBy("user_key").agg(F.expr("min(since) as since"))
+    recent = stored_visits.where(_shortly_before_or_after("slot", starts))
+    return stale, lookup(recent, horizons, "user_key").where("first_at >= since")
+
+
+def _shortly_before_or_after(column: str, times: DataFrame) -> str:
+    """SQL for a time that is at most one gap before the earliest `since`."""
+    least = times.selectExpr(f"unix_micros(min(since)) - {GAP_SECONDS * 1_000_000}").first()[0]
+    return "false" if least is None else f"{column} >= timestamp_micros({least})"
 
 
 def _continues(earlier: str, later: str) -> str:

@@ -13,14 +13,18 @@ from placekin.functions.users import user_key
 from placekin.operators import feed
 from placekin.operators.coordinates import latest_coordinates
 from placekin.operators.history import count_cells, dense_ids, one_record_per_id
+from placekin.operators.joins import KeySet
+from placekin.operators.neighbors import top_neighbors
 from placekin.operators.staging import side_by_side, spread, stage
-from placekin.params import DEFAULTS, NEAR, Params
+from placekin.operators.tiles import PageVectors
+from placekin.params import DEFAULTS, Params
 from placekin.plans.snapshot import EditMatrix, Snapshot
 from placekin.sinks.keyed_table import KeyedTable
 from placekin.sinks.versions import Output
 from placekin.sources.tables import read_table
 
 CELL = ["rpageid", "user_key"]
+WEIGHTED_CELL = ["user_key", "page", "weight", "unit"]
 
 # For each dictionary, the columns of its natural key and of its number.
 DICTIONARIES = {"page": ("rpageid", "page"), "user": ("user_key", "user_id")}
@@ -50,8 +54,8 @@ def refresh_similar_pages(
 ) -> DataFrame:
     """Refresh the stored lists from the change feed, keeping page numbers.
 
-    One new edit changes its user's weight on all their pages, so the lists are searched anew from
-    the merged counts, but only the rows that differ are written.
+    A list is searched anew only if the feed has changed some weight of one of the page's users, and
+    only the rows that differ are written.
     """
     merge = FeedMerge(spark, folder, output)
     counts, dictionary = side_by_side(spark, merge.edit_counts, partial(merge.dictionary, "page"))
@@ -61,16 +65,28 @@ def refresh_similar_pages(
         ["page", "rank"],
     )
 
-    def lists(cells: DataFrame) -> DataFrame:
+    def vectors(cells: DataFrame) -> PageVectors:
         numbers = dictionary.read().selectExpr("natural_key as rpageid", "dense_id as page")
-        matrix = EditMatrix(cells.drop("added"), merge.snapshot.coords, params, numbers)
-        return matrix.lists(NEAR).drop("variant")
+        weighted = EditMatrix(cells.drop("added"), merge.snapshot.coords, params, numbers).vectors()
+        return weighted._replace(cells=stage(weighted.cells.select(*WEIGHTED_CELL)))
 
-    _, fresh = side_by_side(
+    def lists(searched: PageVectors) -> DataFrame:
+        return top_neighbors(searched, params.neighbors).select(*table.columns)
+
+    before, after = side_by_side(
+        spark, lambda: vectors(counts.original()), lambda: vectors(stage(counts.read()))
+    )
+    touched = KeySet(touched_pages(before.cells, after.cells), "page")
+    asking = touched.mark(after.cells, "touched").withColumn(
+        "weight", F.expr("if(touched, weight, null)")
+    )
+    _, searched = side_by_side(
         spark,
-        lambda: table.create(lambda: lists(counts.original())),
-        lambda: stage(lists(stage(counts.read()))),
+        lambda: table.create(lambda: lists(before)),
+        lambda: stage(lists(after._replace(cells=asking))),
     )
+    kept = touched.mark(table.original(), "touched").where("not touched").drop("touched")
+    fresh = searched.union(kept)
     stored = table.read().withColumnsRenamed({"neighbor": "old_neighbor", "score": "old_score"})
     same = f"neighbor = old_neighbor and abs(score - old_score) <= score * {SAME_SCORE}"
     changed = fresh.join(stored, table.key, "full").where(f"({same}) is not true")
@@ -81,6 +97,15 @@ def refresh_similar_pages(
     return compared.select(*table.columns, "previous_rank")
 
 
+def touched_pages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The pages of all users who have gained, lost or changed a weighted cell."""
+    old = before.withColumnsRenamed({"weight": "old_weight", "unit": "old_unit"})
+    cells = stage(after.join(old, ["user_key", "page"], "full"))
+    same = " and ".join(f"abs({x} - old_{x}) <= {x} * {SAME_SCORE}" for x in ("weight", "unit"))
+    users = KeySet(cells.where(f"({same}) is not true"), "user_key")
+    return stage(users.keep(cells).select("page").distinct())
+
+
 def upsert_coordinates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply each article's latest save to the coordinate table: insert, update or delete it."""
     table = KeyedTable(

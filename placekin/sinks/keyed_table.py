@@ -19,14 +19,15 @@ class KeyedTable:
 
     A merge writes only the changed rows, as one version, so a stopped merge leaves the earlier
     table readable. Changes carry final values, not increments, so a repeated merge is harmless.
-    Key columns hold no nulls.
+    Key columns hold no nulls. Full versions are sorted by `order`, so a filter on it skips files.
     """
 
-    def __init__(self, output: Output, schema: str, key: Sequence[str]):
+    def __init__(self, output: Output, schema: str, key: Sequence[str], order: str | None = None):
         self.output = output
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
+        self.order = order
 
     def exists(self) -> bool:
         return bool(self.output.versions())
@@ -73,4 +74,6 @@ class KeyedTable:
         return self.output.spark.read.schema(schema).parquet(*paths)
 
     def _publish(self, rows: DataFrame, tag: str) -> None:
+        if self.order and tag == FULL:
+            rows = rows.orderBy(self.order)
         self.output.publish(rows.write.mode("append").parquet, tag)

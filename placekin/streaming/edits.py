@@ -45,12 +45,14 @@ def stream_edit_sessions(spark: SparkSession, folder: str, output: str | None =
         "user_key string, slot timestamp, rpageid string, "
         "edits bigint, first_at timestamp, last_at timestamp",
         ["user_key", "slot", "rpageid"],
+        order="slot",
     )
     sittings = KeyedTable(
         target,
         "user_key string, started_at timestamp, ended_at timestamp, "
         "edits bigint, page_count bigint",
         ["user_key", "started_at"],
+        order="ended_at",
     )
 
     def correct_sittings(changed_visits: DataFrame) -> None:

@@ -5,6 +5,8 @@ import gzip
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placekin.operators import sessions
+from placekin.operators.staging import stage_table
 from placekin.sources.tables import BATCH_BYTES_SETTING
 from placekin.streaming import edits, records
 from tests.compare import assert_as_defined, defined_rows
@@ -65,6 +67,18 @@ def test_a_late_edit_joins_two_sittings_and_leaves_others_alone(spark, tmp_path)
     assert sittings_after(95) == [(0, 1), (95, 4), (191, 1)]
 
 
+def test_visits_before_the_reopened_sittings_are_filtered_in_the_scan(spark, settings, capsys):
+    saves = [("1", MARCH + minutes(at), *BOT) for at in (-9000, -20, 0)]
+    schema = "rpageid string, saved_at timestamp, runm string, ruid string, ruip string"
+    visits = stage_table(sessions.visits(spark.createDataFrame(saves, schema)))
+    latest = visits.orderBy("slot", ascending=False).limit(1)
+    stale, affected = sessions.reopen(latest, visits, sessions.sittings(visits))
+    assert (stale.count(), affected.count()) == (1, 2)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        affected.explain()
+    assert "GreaterThanOrEqual(slot," in capsys.readouterr().out
+
+
 def test_kept_lines_are_stored_by_shard_and_rejected_ones_with_status(spark, odd_wiki, tmp_path):
     records.stream_ingest_shards(spark, odd_wiki, str(tmp_path))
     lines = spark.read.parquet(str(tmp_path / "lines/rows")).collect()

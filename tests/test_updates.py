@@ -70,3 +70,12 @@ def test_applying_the_same_saves_again_changes_no_coordinate(spark, odd_wiki):
     assert_as_defined(first.toArrow(), "upsert_coordinates", odd_wiki)
     second = updates.upsert_coordinates(spark, odd_wiki, output)
     assert_same_rows(second.drop("outcome").collect(), first.drop("outcome").collect())
+
+
+def test_only_pages_that_share_a_user_with_a_change_are_searched_again(spark):
+    schema = "user_key string, page int, weight double, unit double"
+    kept = [("a", 1, 0.5, 0.5), ("b", 3, 0.5, 0.5), ("b", 4, 0.5, 0.5), ("c", 5, 0.5, 0.5)]
+    before = spark.createDataFrame([*kept, ("a", 2, 0.5, 0.5), ("c", 6, 0.5, 0.5)], schema)
+    after = spark.createDataFrame([*kept, ("a", 2, 0.5, 0.4)], schema)
+    assert {row.page for row in updates.touched_pages(before, after).collect()} == {1, 2, 5, 6}
+    assert updates.touched_pages(before, before).isEmpty()
