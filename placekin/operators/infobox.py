@@ -1,75 +1,64 @@
 """An article's own coordinate in any notation that editors use, told from places it mentions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.functions.markup import places_sql, positional_fields_sql, without_comments
+from placekin.functions.markup import places_sql, without_comments
+from placekin.functions.templates import place_templates
 from placekin.operators.coordinates import IS_ARTICLE
 
-# Infobox parameters that hold degrees, minutes, seconds and hemisphere.
-LATITUDE_PARAMETERS = (
-    "latitude|lat_deg|lat_d|latd|lat",
-    "lat_min|lat_m|latm",
-    "lat_sec|lat_s|lats",
-    "lat_dir|lat_ns|latns",
-)
-LONGITUDE_PARAMETERS = (
-    "longitude|long?_deg|long?_d|long?d|long?|lng",
-    "long?_min|long?_m|long?m",
-    "long?_sec|long?_s|long?s",
-    "long?_dir|long?_ew|long?ew",
+# Families of infobox parameters: degrees, minutes, seconds and hemisphere of either axis.
+PARAMETERS = (
+    ("latitude", "longitude"),
+    ("lat", "long"),
+    ("lat", "lon"),
+    ("lat", "lng"),
+    ("latd latm lats latns", "longd longm longs longew"),
+    ("latd latm lats latns", "lond lonm lons lonew"),
+    ("lat_d lat_m lat_s lat_ns", "long_d long_m long_s long_ew"),
+    ("lat_deg lat_min lat_sec lat_dir", "lon_deg lon_min lon_sec lon_dir"),
+    ("lat_deg lat_min lat_sec lat_dir", "long_deg long_min long_sec long_dir"),
 )
 
 # Markup that cites or quotes, and so never places the article itself.
 QUOTED = r"(?i)<(ref|nowiki|pre)\b[^<>]*+(?<!/)>(?:[^<]++|<(?!/?\1\b))*+</\1\s*+>"
-# Templates that only format their content, and templates of any other kind inside a coordinate.
-WRAPPER = r"(?i)\{\{\s*+(?:nowrap|nobr|small|big|formatnum)\s*+[|:]([^{}]*+)\}\}"
-NESTED = r"\{\{(?!\s*+(?i:coor))[^{}]*+\}\}"
-# A coordinate template, after the infobox parameter or list bullet that introduces it, if any.
-MENTION = (
-    r"(?im)(?=[|*#{])(?:\|\s*+coord(?:inate)?s?\s*+=\s*+|^[*#][^{\n]*+)?"
-    r"\{\{\s*+(?:coord|coor[ _](?:title[ _]|at[ _])?dm?s?)\s*+\|(?:[^{}]++|" + NESTED + r")*+\}\}"
-)
-TEMPLATE_BODY = r"(?s)\{\{[^|]*+\|(.*)\}\}\z"
-OTHER_GLOBE = r"(?i)globe:(?!earth)"
-BESIDE_TITLE = r"(?i)display\s*+=[^|}]*\b(title|t|it|ti)\b|coor[ _](title|at)"
-NAMED = r"(?i)\|\s*+name\s*+=\s*+[^\s|}]"
-MINUS = "[-−–]"
+BESIDE_TITLE = r"(?i)\b(title|t|it|ti)\b"
+# What stands between the numbers of an angle, and before its hemisphere.
+UNITS = r"(?:[|\s\u00A0°º′″\x27\x22]|&NBSP;)++|(?<=[0-9])(?=[NSEW])"
 
 # Where an article's own place may stand, from the most to the least telling.
 SOURCES = ("title", "infobox", "fields", "inline", "repaired")
+ELSEWHERE = "('list', 'aside', 'named')"
 
 
 def own_coordinates(saves: DataFrame) -> DataFrame:
     """(rid, id, title, lat, lng, source, other_places) for each article that says where it lies.
 
     `source` is the first that exists of 'title' (a template displayed beside the title), 'infobox'
-    (the template in the coordinates parameter), 'fields' (separate infobox parameters), 'inline'
-    (the first template in running text) and 'repaired' (any of these with a slip of notation).
-    Templates in lists are about other places, and so are those with a name of their own, unless
-    there is nothing else ('named').
+    (the template in the coordinates parameter), 'fields' (parameters of one infobox), 'inline' (the
+    first template in running text) and 'repaired' (a template with a slip of notation). Templates
+    in lists, notes and maps are about other places, and so are those with a name of their own,
+    unless there is nothing else ('named'). An article about another globe has no place.
     """
     articles = saves.where(f"{IS_ARTICLE} and contains(rtext, '{{{{')")
-    mentions = f"regexp_extract_all(rtext, r'{MENTION}', 0)"
-    on_earth = f"filter({mentions}, mention -> mention not rlike r'{OTHER_GLOBE}')"
-    sources = f"array_append(transform(mentions, mention -> {_source_sql()}), 'fields')"
-    notations = f"array_append(transform(mentions, mention -> {_notation_sql()}), {_fields_sql()})"
-    mended = _mended_sql("notation")
-    demoted = f"if(source not in ('list', 'named') and {mended} != notation, 'repaired', source)"
+    templates = place_templates(F.regexp_replace(without_comments("rtext"), QUOTED, ""))
+    mentions = f"if(it.name like 'coor%', array({_template_sql()}), {_fields_sql()})"
+    is_alien = f"not it.on_earth and it.source in {SOURCES[:3]}"
     candidates = (
-        articles.withColumn("rtext", _plain_markup())
-        .selectExpr("*", f"{on_earth} as mentions")
-        .selectExpr("*", f"{notations} as notations")
+        articles.select("rid", "rpageid", "rtitle", templates.alias("templates"))
+        .selectExpr("*", f"flatten(transform(templates, it -> {mentions})) as mentions")
+        .selectExpr("*", f"{places_sql('mentions.notation')} as place")
         .selectExpr(
             "*",
-            f"zip_with({sources}, notations, (source, notation) -> {demoted}) as source",
-            places_sql(f"transform(notations, notation -> {mended})") + " as place",
+            "filter(zip_with(mentions, place, (it, place) -> "
+            "if(it.on_earth, struct(it.source as source, place as place), null)), "
+            "it -> it.place is not null) as found",
         )
-        .selectExpr("*", "filter(arrays_zip(source, place), it -> it.place is not null) as found")
     )
     preferred = [f"filter(found, it -> it.source = '{source}')" for source in SOURCES]
     preferred.append("filter(found, it -> it.source = 'named' and size(found) = 1)")
-    own = F.expr(f"explode(slice(concat({', '.join(preferred)}), 1, 1))")
+    best = f"slice(concat({', '.join(preferred)}), 1, 1)"
+    own = F.expr(f"explode(if(exists(mentions, it -> {is_alien}), null, {best}))")
     return candidates.withColumn("own", own).selectExpr(
         "rid",
         "rpageid as id",
@@ -80,45 +69,55 @@ def own_coordinates(saves: DataFrame) -> DataFrame:
     )
 
 
-def _plain_markup() -> Column:
-    return F.regexp_replace(F.regexp_replace(without_comments("rtext"), QUOTED, ""), WRAPPER, "$1")
+def _template_sql() -> str:
+    """The mention (source, notation, on_earth) that the coordinate template `it` makes."""
+    written = "array_join(filter(it.positional, text -> text != '' and text not like '%:%'), '|')"
+    in_order = r"r'\A([^A-Z]++[EW])\|([^A-Z]++[NS])\z', '$2|$1'"
+    notation = f"regexp_replace({_separated_sql(written)}, {in_order})"
+    label = "nullif(it.named['name'], '')"
+    stands = f"""case
+        when it.context in ('list', 'aside') then it.context
+        when it.named['display'] rlike r'{BESIDE_TITLE}' then 'title'
+        when it.name rlike ' (title|at) ' then 'title'
+        when it.context = 'infobox' then 'infobox'
+        when not contains({label}, rtitle) then 'named'
+        else 'inline' end"""
+    source = f"if({stands} not in {ELSEWHERE} and {notation} != {written}, 'repaired', {stands})"
+    return _mention_sql(source, notation)
 
 
-def _source_sql() -> str:
-    return rf"""case
-        when left(mention, 1) in ('*', '#') then 'list'
-        when mention rlike r'{BESIDE_TITLE}' then 'title'
-        when left(mention, 1) = '|' then 'infobox'
-        when mention rlike r'{NAMED}' and not contains(mention, rtitle) then 'named'
-        else 'inline' end"""
+def _fields_sql() -> str:
+    """The mentions of the infobox `it`, one per family of parameters."""
+    families = ", ".join(
+        f"array({', '.join(_values_sql(axis.split()) for axis in family)})" for family in PARAMETERS
+    )
+    north, east = _axis_sql("family[0]", "NS"), _axis_sql("family[1]", "EW")
+    notation = f"if(family[0][0] != '' and family[1][0] != '', {north} || '|' || {east}, null)"
+    source = "if(it.context = 'aside', 'aside', 'fields')"
+    return f"transform(array({families}), family -> {_mention_sql(source, notation)})"
 
 
-def _notation_sql() -> str:
-    body = f"regexp_extract(mention, r'{TEMPLATE_BODY}')"
-    return positional_fields_sql(f"regexp_replace({body}, r'{NESTED}', '')")
+def _mention_sql(source: str, notation: str) -> str:
+    globes = "concat_ws(' ', it.positional, 'globe:' || nullif(it.named['globe'], ''))"
+    on_earth = f"{globes} not rlike '(?i)globe:(?!earth)'"
+    return f"struct({source} as source, {notation} as notation, {on_earth} as on_earth)"
 
 
-def _fields_sql() -> str:
-    """The separate infobox parameters, written as the fields of a template."""
-    north, east = _axis_sql(LATITUDE_PARAMETERS, "NS"), _axis_sql(LONGITUDE_PARAMETERS, "EW")
-    return f"concat({north}, '|', {east})"
+def _values_sql(names: list[str]) -> str:
+    return "array(" + ", ".join(rf"split_part(it.named['{name}'], '\n', 1)" for name in names) + ")"
 
 
-def _axis_sql(parameters: tuple[str, ...], hemispheres: str) -> str:
-    degrees, minutes, seconds, hemisphere = (
-        rf"regexp_extract(rtext, r'(?i)\|\s*+(?:{names})\s*+=[ \t]*+([^\s|{{}}<]*+)')"
-        for names in parameters
-    )
+def _axis_sql(values: str, hemispheres: str) -> str:
+    """One axis as "degrees|minutes|seconds|hemisphere". A sign beside a hemisphere is invalid."""
+    degrees, minutes, seconds, side = (f"nullif(get({values}, {at}), '')" for at in range(4))
+    minutes = f"coalesce({minutes}, nvl2({seconds}, '0', null))"
+    written = _separated_sql(f"concat_ws(' ', {degrees}, {minutes}, {seconds}, {side})")
     positive, negative = hemispheres
-    side = f"coalesce(nullif({hemisphere}, ''), '{positive}')"
-    written = f"""concat_ws('|',
-        regexp_replace(degrees, '^{MINUS}', ''), nullif({minutes}, ''), nullif({seconds}, ''),
-        if(degrees rlike '^{MINUS}', '{negative}', {side}))"""
-    # The other parameters are looked for only where there are degrees.
-    return f"transform(array({degrees}), degrees -> if(degrees = '', null, {written}))[0]"
-
-
-def _mended_sql(notation: str) -> str:
-    """Repairs dashes, decimal commas, unit signs, small letters and a longitude given first."""
-    plain = f"upper(translate({notation}, '−–,+°′″', '--.'))"
-    return rf"regexp_replace({plain}, r'\A([^A-Z]++[EW])\|([^A-Z]++[NS])\z', '$2|$1')"
+    signed = rf"regexp_replace({written}, r'\A-([0-9.|]++)\z', '$1|{negative}')"
+    return rf"regexp_replace({signed}, r'\A[0-9.|]++\z', '$0|{positive}')"
+
+
+def _separated_sql(text: str) -> str:
+    """Mends dashes, decimal commas and small letters, and turns unit signs into separators."""
+    plain = f"upper(translate({text}, '−–,+', '--.'))"
+    return f"btrim(regexp_replace({plain}, r'{UNITS}', '|'), '|')"

@@ -15,6 +15,7 @@ SCHEMAS = {
     "runm string, ruid string, ruip string, received_at timestamp",
     "article_texts": "rid bigint, rpageid string, rpagens string, rtitle string, "
     "saved_at timestamp, rtext string",
+    "place_articles": "rid bigint, rpageid string, rpagens string, rtitle string, rtext string",
     "title_searches": "search_id bigint, typed_text string, searched_at timestamp",
     "history_dump": "record_id bigint, dump_path string, page_xml string",
     "article_dump": "record_id bigint, dump_path string, page_xml string",

@@ -155,6 +155,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "coords": coords,
         "recent_edits": rng.sample(recent_edits, len(recent_edits)),
         "article_texts": rng.sample(saves, len(saves)) + saves[::5],
+        "place_articles": [(*save[:4], save[5]) for save in saves],
         "title_searches": [(n, text, MARCH) for n, text in enumerate((TITLES + TYPED) * 2)],
         "revision_lines": _lines(revisions[:60]),
         **_dumps(rng),
