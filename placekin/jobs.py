@@ -11,6 +11,8 @@ from placekin.plans import (
     models,
     publish,
     rebuild,
+    release,
+    serving,
     similarity,
     sketches,
     titles,
@@ -32,6 +34,8 @@ JOBS = {
         ingest.read_revision_lines,
         ingest.infer_line_schema,
         ingest.extract_infobox_coordinates,
+        ingest.locate_place_articles,
+        ingest.resolve_title_redirects,
         densify.prune_revisions,
         densify.densify_history,
         densify.build_page_table,
@@ -64,6 +68,9 @@ JOBS = {
         publish.publish_packed_far_tops,
         publish.publish_rank_files,
         publish.decode_published_tops,
+        release.publish_export_manifest,
+        serving.lookup_by_number,
+        serving.serve_related_places,
         titles.build_title_index,
         titles.title_lookup,
         titles.title_search,

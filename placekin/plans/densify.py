@@ -66,6 +66,16 @@ def build_edit_counts(spark: SparkSession, folder: str, output: str | None = Non
     return store_edit_counts(matrix.cells, page_ids, user_ids, Output(spark, output))
 
 
+def store_numbered(matrix: EditMatrix, output: Output) -> None:
+    """Write both dictionaries, the page table and the edit counts."""
+    page_ids, user_ids = store_dictionaries(matrix, output)
+    side_by_side(
+        output.spark,
+        lambda: store_page_table(matrix.coords, page_ids, output),
+        lambda: store_edit_counts(matrix.cells, page_ids, user_ids, output),
+    )
+
+
 def store_dictionaries(matrix: EditMatrix, output: Output) -> list[DataFrame]:
     """Write the page dictionary and the user dictionary, and return them in that order."""
     return side_by_side(

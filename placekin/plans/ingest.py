@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from placekin.operators.coordinates import coordinate_records
 from placekin.operators.infobox import own_coordinates
+from placekin.operators.redirects import resolve_redirects
 from placekin.operators.staging import side_by_side, spread
 from placekin.plans.snapshot import Snapshot
 from placekin.sinks.parsed_dump import ParsedDump
@@ -38,7 +39,7 @@ def ingest(folder: str, month: Output, kind: DumpKind, day: date) -> ParsedDump:
 
 def snapshot_shard_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which history shards each snapshot has, and which is the newest complete snapshot."""
-    return shard_inventory(read_dump(spark, folder, HISTORY).pages)
+    return shard_inventory(read_dump(spark, folder, HISTORY).pages())
 
 
 def ingest_history_dump(
@@ -56,6 +57,17 @@ def ingest_article_dump(
     return parsed.records().select(*ARTICLES.fields)
 
 
+def resolve_title_redirects(
+    spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
+) -> DataFrame:
+    """Follow the month's redirects to their ends, and store the other names of places by title."""
+    month = Output(spark, output) / snapshot_of(day)
+    resolved = resolve_redirects(ingest(folder, month, ARTICLES, day).records())
+    names = resolved.where("status = 'place'").drop("status")
+    (month / "other_names").write_table(names.orderBy("title"))
+    return resolved
+
+
 def dump_quarantine_report(
     spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -76,12 +88,12 @@ def select_geotagged_history(
     spark: SparkSession, folder: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """From both raw dumps, the revisions of the articles that carry a coordinate."""
-    return store_geotagged(folder, Output(spark, output) / snapshot_of(day), day)
+    month = Output(spark, output) / snapshot_of(day)
+    return store_geotagged(*_ingest_both(folder, month, day), month)
 
 
-def store_geotagged(folder: str, month: Output, day: date) -> DataFrame:
-    """Parse both dumps, then write the coordinate records and the history of their pages."""
-    history, articles = _ingest_both(folder, month, day)
+def store_geotagged(history: ParsedDump, articles: ParsedDump, month: Output) -> DataFrame:
+    """Write the articles' coordinate records, and the history of their pages."""
     coords = (month / "coordinates").write_lines(coordinate_records(articles.records()))
     return store_pruned(Snapshot(history.records(), coords), month)
 
@@ -108,6 +120,11 @@ def extract_infobox_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return own_coordinates(spread(read_table(spark, folder, "article_texts")))
 
 
+def locate_place_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The own place of every version in the table of articles that are written with infoboxes."""
+    return own_coordinates(spread(read_table(spark, folder, "place_articles")))
+
+
 def read_revision_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate every JSON line; store the good records and quarantine the others.
 

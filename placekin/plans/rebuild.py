@@ -1,8 +1,10 @@
 """The monthly job: from XML dumps to everything that the map loads.
 
 Each stage reads what the stages before it have stored, and leaves a marker when it has finished.
+The marker names the parsed files that the stage started from, so it lapses when another arrives.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date
@@ -19,16 +21,16 @@ from placekin.operators.staging import side_by_side, stage
 from placekin.operators.tiles import MatrixShape
 from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
 from placekin.params import DEFAULTS, FAR, NEAR, Params
-from placekin.plans import densify, ingest, publish
+from placekin.plans import densify, ingest, publish, release
 from placekin.plans.snapshot import Snapshot
-from placekin.plans.titles import store_title_index
+from placekin.plans.stored import FINISHED
+from placekin.plans.titles import store_prefix_completions, store_title_index
 from placekin.sinks.parsed_dump import ParsedDump
 from placekin.sinks.versions import Output
-from placekin.sources.dumps import HISTORY, HISTORY_SHARDS, snapshot_of
+from placekin.sources.dumps import ARTICLES, HISTORY, HISTORY_SHARDS, read_dump, snapshot_of
 
 log = logging.getLogger(__name__)
 
-FINISHED = "_finished"
 STARTED_WITH = "_params"
 
 
@@ -42,15 +44,18 @@ def monthly_rebuild(
 ) -> DataFrame:
     """Rebuild the snapshot of a date's month, and return both lists as a client reads them.
 
-    A failed stage stops the run; starting it again with the same output skips finished stages.
-    Missing history shards cause a warning, or stop the run if fewer than `min_shards` are there.
+    A failed stage stops the run; starting it again with the same output skips finished stages,
+    unless dump files have arrived or changed since. Missing history shards cause a warning, or stop
+    the run before any parsing if fewer than `min_shards` are there.
     """
     month = Output(spark, output) / snapshot_of(day)
     markers = Folder(spark, month.path)
     _require_same_params(markers, params)
-    run = partial(_run_stage, markers)
-    run("select", lambda: select_history(folder, month, day, min_shards))
-    run("number", lambda: number_history(month))
+    history, articles = parse_dumps(folder, month, day, min_shards)
+    parsed = repr([sorted(dump.done().items()) for dump in (history, articles)])
+    run = partial(_run_stage, markers, hashlib.sha256(parsed.encode()).hexdigest())
+    run("select", lambda: ingest.store_geotagged(history, articles, month))
+    run("number", lambda: densify.store_numbered(Snapshot.of_rebuild(month).matrix(), month))
     side_by_side(
         spark,
         lambda: run("titles", lambda: publish_titles(month)),
@@ -62,34 +67,28 @@ def monthly_rebuild(
     )
 
 
-def select_history(folder: str, month: Output, day: date, min_shards: int) -> None:
-    """Parse the dumps; store the coordinates and the revisions of their pages."""
-    ingest.store_geotagged(folder, month, day)
-    shards = len(ParsedDump(month / HISTORY.table, HISTORY, snapshot_of(day)).done())
-    shortfall = f"snapshot {snapshot_of(day)} has {shards} of {HISTORY_SHARDS} history shards"
+def parse_dumps(folder: str, month: Output, day: date, min_shards: int) -> list[ParsedDump]:
+    """Check that enough history shards are there, and parse what is new of history and articles."""
+    snapshot, dump = snapshot_of(day), read_dump(month.spark, folder, HISTORY)
+    history = ParsedDump(month / HISTORY.table, HISTORY, snapshot)
+    shards = len(HISTORY.units(dump.files, snapshot) | history.done())
+    shortfall = f"snapshot {snapshot} has {shards} of {HISTORY_SHARDS} history shards"
     if shards < min_shards:
         raise FileNotFoundError(shortfall)
     if shards < HISTORY_SHARDS:
         log.warning(shortfall)
-
-
-def number_history(month: Output) -> None:
-    """Store both dictionaries, the page table and the edit counts."""
-    matrix = Snapshot.of_rebuild(month).matrix()
-    page_ids, user_ids = densify.store_dictionaries(matrix, month)
-    side_by_side(
-        month.spark,
-        lambda: densify.store_page_table(matrix.coords, page_ids, month),
-        lambda: densify.store_edit_counts(matrix.cells, page_ids, user_ids, month),
-    )
+    parse_articles = partial(ingest.ingest, folder, month, ARTICLES, day)
+    _, articles = side_by_side(month.spark, partial(history.ingest, dump), parse_articles)
+    return [history, articles]
 
 
 def publish_titles(month: Output) -> None:
-    """Store the title index and export the page file."""
+    """Store the title index and the prefix completions, and export the page file."""
     pages = (month / "pages").read_table()
     side_by_side(
         month.spark,
         lambda: store_title_index(pages, month),
+        lambda: store_prefix_completions(pages, month),
         lambda: publish.export_pages(pages, month),
     )
 
@@ -105,9 +104,10 @@ def compare_pages(month: Output, params: Params) -> None:
 
 
 def publish_lists(month: Output, params: Params) -> None:
-    """Publish the wide table, both packed tables with their exports, and the exports by rank."""
+    """Publish the wide and the packed tables, all exports of the lists, and then the manifest."""
     codes = encode((month / "lists").read_table(), params)
-    wide = stage(widen(codes, [NEAR, FAR], (month / "pages").read_table().count(), params))
+    pages = (month / "pages").read_table().count()
+    wide = stage(widen(codes, [NEAR, FAR], pages, params))
     side_by_side(
         month.spark,
         lambda: publish.store_wide(wide, month, params),
@@ -115,6 +115,7 @@ def publish_lists(month: Output, params: Params) -> None:
         lambda: publish.export_packed(wide, FAR, month, params),
         lambda: publish.export_ranks(wide, month, params),
     )
+    release.write_manifest(month, pages, params)
 
 
 def _require_same_params(month: Folder, params: Params) -> None:
@@ -127,10 +128,10 @@ def _require_same_params(month: Folder, params: Params) -> None:
         raise ValueError(f"{month.path} was started with {earlier[0]}; choose another output")
 
 
-def _run_stage(month: Folder, name: str, work: Callable[[], None]) -> None:
-    if month.find(f"{FINISHED}/{name}"):
+def _run_stage(month: Folder, inputs: str, name: str, work: Callable[[], object]) -> None:
+    if month.find(f"{FINISHED}/{name}/{inputs}"):
         log.info("stage %s is already finished", name)
         return
     log.info("stage %s", name)
     work()
-    month.touch(f"{FINISHED}/{name}")
+    month.touch(f"{FINISHED}/{name}/{inputs}")

@@ -1,13 +1,21 @@
-"""Finding pages by their titles."""
+"""Finding pages by their titles.
+
+The searches read the index that `stored` or the input folder holds, such as a rebuild's. Only
+without one do they take the titles from the history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.operators import title_search as search
+from placekin.operators.joins import lookup
 from placekin.operators.staging import spread
 from placekin.plans.snapshot import EditMatrix, Snapshot
+from placekin.plans.stored import find_stored
 from placekin.sinks.versions import Output
 from placekin.sources.tables import read_table
 
+INDEXES = ("title_index", "prefix_completions")
+
 
 def build_title_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the inverted index of the titles."""
@@ -24,9 +32,18 @@ def build_prefix_completions(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store the ten most edited pages for every word beginning, sorted for lookup by prefix."""
-    completions = search.prefix_completions(Snapshot.read(spark, folder).pages)
-    target = Output(spark, output) / "prefix_completions"
-    return target.write_table(completions.orderBy("prefix", "rank"))
+    return store_prefix_completions(Snapshot.read(spark, folder).pages, Output(spark, output))
+
+
+def store_prefix_completions(pages: DataFrame, output: Output) -> DataFrame:
+    """Sorted by prefix, like the index."""
+    completions = search.prefix_completions(pages).orderBy("prefix", "rank")
+    return (output / "prefix_completions").write_table(completions)
+
+
+def stored_index(stored: Output) -> list[DataFrame]:
+    """The title index and the prefix completions."""
+    return [(stored / name).read_table() for name in INDEXES]
 
 
 def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,20 +53,29 @@ def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("search_id", "page", "lat", "lng", "users")
 
 
-def title_search(spark: SparkSession, folder: str) -> DataFrame:
+def title_search(spark: SparkSession, folder: str, stored: str = "") -> DataFrame:
     """For each search, the ten most edited pages whose title holds all the typed words."""
-    return search.match_words(*_pages_and_searches(spark, folder))
+    return search.match_words(*_titles_and_searches(spark, folder, stored))
 
 
-def title_phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+def title_phrase_search(spark: SparkSession, folder: str, stored: str = "") -> DataFrame:
     """For each search, the ten most edited pages whose title holds the typed words in a row."""
-    return search.match_phrases(*_pages_and_searches(spark, folder))
+    return search.match_phrases(*_titles_and_searches(spark, folder, stored))
 
 
-def title_autocomplete(spark: SparkSession, folder: str) -> DataFrame:
+def title_autocomplete(spark: SparkSession, folder: str, stored: str = "") -> DataFrame:
     """For each partly typed title, the ten most edited pages that it may become."""
-    return search.complete_titles(*_pages_and_searches(spark, folder))
-
-
-def _pages_and_searches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return Snapshot.read(spark, folder).pages, spread(read_table(spark, folder, "title_searches"))
+    searches = spread(read_table(spark, folder, "title_searches"))
+    found = find_stored(spark, (*INDEXES, "pages"), stored, folder)
+    if not found:
+        return search.complete_titles(Snapshot.read(spark, folder).pages, searches)
+    matches = search.complete_from_index(*stored_index(found), searches)
+    titled = lookup(matches, (found / "pages").read_table(), "page")
+    return titled.select("search_id", "rank", "page", "title")
+
+
+def _titles_and_searches(spark: SparkSession, folder: str, stored: str) -> list[DataFrame]:
+    searches = spread(read_table(spark, folder, "title_searches"))
+    if found := find_stored(spark, ["title_index"], stored, folder):
+        return [search.indexed_titles((found / "title_index").read_table(), searches), searches]
+    return [Snapshot.read(spark, folder).pages, searches]

@@ -2,33 +2,44 @@
 
     <output>/<attempt>/kind=records/<unit>=<value>/*.json.gz
     <output>/<attempt>/kind=quarantine/<unit>=<value>/*.json.gz
-    <output>/<attempt>/_done/<value>
+    <output>/<attempt>/_done/<value>/<size of the input>
     <output>/<attempt>/_COMPLETE
 
-A file is done when a complete attempt lists it. A restart parses only the other files.
+Of the complete attempts that list a file, the newest counts. A restart parses only the files that
+have none, or that have changed in size since.
 """
 
 import math
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placekin.files import Folder
-from placekin.operators.staging import side_by_side, spread
-from placekin.sinks.versions import COMPLETE, GZIP, Output
+from placekin.operators.staging import side_by_side
+from placekin.session import task_count
+from placekin.sinks.versions import COMPLETE, DIGITS, GZIP, WHOLE_LINES, Output
 from placekin.sources.dumps import QUARANTINE_FIELDS, Dump, DumpKind, parse_pages
+from placekin.sources.page_xml import SplitInsidePage
 
 # Files are committed in groups of at least this many; a failure costs only the work of its group.
 FILES_PER_COMMIT = 9
 MAX_COMMITS = 8
 
 
+class Done(NamedTuple):
+    """The attempt that parsed a file, and the size that the file had."""
+
+    attempt: str
+    size: int
+
+
 class ParsedDump:
     """Where the files of one kind and snapshot are parsed to."""
 
@@ -38,24 +49,35 @@ class ParsedDump:
         self.kind = kind
         self.snapshot = snapshot
 
-    def done(self) -> set[str]:
+    def done(self) -> dict[str, Done]:
         """The units, as text, whose output is complete."""
-        attempts = self._complete_attempts()
-        markers = (marker.split("/") for marker in self.folder.find("*/_done/*"))
-        return {unquote(unit) for attempt, _, unit in markers if attempt in attempts}
+        complete = {marker.split("/")[0] for marker in self.folder.find(f"*/{COMPLETE}")}
+        markers = (marker.split("/") for marker in self.folder.find("*/_done/*/*"))
+        return {
+            unquote(unit): Done(attempt, int(size))
+            for attempt, _, unit, size in markers
+            if attempt in complete
+        }
 
     def ingest(self, dump: Dump, files_per_commit: int = FILES_PER_COMMIT) -> list[str]:
         """Parse the snapshot's files that are not done yet, and return their units."""
-        paths = defaultdict(list)
-        for path, unit in self._with_unit(dump.paths).where("unit is not null").collect():
-            paths[unit].append(path)
-        pending = sorted(paths.keys() - self.done())
-        group_size = max(files_per_commit, math.ceil(len(pending) / MAX_COMMITS))
+        files = self.kind.units(dump.files, self.snapshot)
+        sizes = {unit: done.size for unit, done in self.done().items()}
+        pending = sorted(unit for unit in files if sizes.get(unit) != _size(files[unit]))
+        # Every group of a mixed table would have to scan all of it.
+        groups = 1 if dump.is_mixed else MAX_COMMITS
+        group_size = max(files_per_commit, math.ceil(len(pending) / groups))
+        first = 1 + max(map(int, self.folder.find("[0-9]" * DIGITS)), default=0)
         commits = (
-            partial(self._commit, dump, group, [path for unit in group for path in paths[unit]])
-            for group in batched(pending, group_size)
+            partial(self._commit, dump, number, {unit: files[unit] for unit in group})
+            for number, group in enumerate(batched(pending, group_size), first)
         )
-        side_by_side(self.spark, *commits)
+        try:
+            side_by_side(self.spark, *commits)
+        except PythonException as failure:
+            if SplitInsidePage.__name__ not in str(failure) or dump.whole_files:
+                raise
+            self.ingest(replace(dump, whole_files=True), files_per_commit)
         return pending
 
     def records(self) -> DataFrame:
@@ -66,15 +88,13 @@ class ParsedDump:
         """The bad records, with their path and what is wrong with them."""
         return self._read("quarantine", QUARANTINE_FIELDS).drop(self.kind.unit)
 
-    def _with_unit(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
-
-    def _commit(self, dump: Dump, units: Sequence[str], paths: list[str]) -> None:
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        pages = dump.pages.where(F.col("dump_path").isin(paths))
-        if not dump.splittable:
-            pages = spread(pages, even_parts=False)
-        parsed = parse_pages(self._with_unit(pages)).selectExpr(
+    def _commit(self, dump: Dump, number: int, files: dict[str, list[Row]]) -> None:
+        attempt = f"{number:0{DIGITS}d}"
+        pages = dump.pages([file.dump_path for group in files.values() for file in group])
+        pages = pages.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
+        if dump.needs_dealing:
+            pages = _deal(pages, {unit: _size(group) for unit, group in files.items()})
+        parsed = parse_pages(pages).selectExpr(
             "if(problem is null, 'records', 'quarantine') as kind",
             f"unit as {self.kind.unit}",
             *self.kind.fields,
@@ -82,20 +102,32 @@ class ParsedDump:
         )
         writer = parsed.write.options(**GZIP).partitionBy("kind", self.kind.unit)
         writer.json(f"{self.folder.path}/{attempt}")
-        for unit in units:
-            self.folder.touch(f"{attempt}/_done/{quote(unit, safe='')}")
+        for unit, group in files.items():
+            self.folder.touch(f"{attempt}/_done/{quote(unit, safe='')}/{_size(group)}")
         self.folder.touch(f"{attempt}/{COMPLETE}")
 
-    def _complete_attempts(self) -> set[str]:
-        return {marker.split("/")[0] for marker in self.folder.find(f"*/{COMPLETE}")}
-
     def _read(self, part: str, fields: Sequence[str]) -> DataFrame:
         types = {**dict.fromkeys(fields, "string"), self.kind.unit: self.kind.unit_type}
         reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
-        attempts = self._complete_attempts()
-        parts = [
-            reader.json(f"{self.folder.path}/{found}", mode="FAILFAST")
-            for found in self.folder.find(f"*/kind={part}")
-            if found.split("/")[0] in attempts
-        ]
+        done, parts = self.done(), []
+        for found in self.folder.find(f"*/kind={part}"):
+            if units := [unit for unit in done if done[unit].attempt == found.split("/")[0]]:
+                rows = reader.options(**WHOLE_LINES).json(f"{self.folder.path}/{found}")
+                parts.append(rows.where(F.col(self.kind.unit).cast("string").isin(units)))
         return reduce(DataFrame.union, parts or [reader.json([])]).select(self.kind.unit, *fields)
+
+
+def _size(files: list[Row]) -> int:
+    return sum(file.size for file in files)
+
+
+def _deal(pages: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Give each unit tasks of its own, as many as its size calls for; a task writes one file."""
+    per_byte = task_count(pages.sparkSession) / max(sum(sizes.values()), 1)
+    tasks, shares = 0, []
+    for unit, size in sizes.items():
+        count = max(round(size * per_byte), 1)
+        shares += [F.lit(unit), F.lit([tasks, count])]
+        tasks += count
+    share = F.create_map(*shares)[F.col("unit")]
+    return pages.repartitionById(tasks, share[0] + F.pmod(F.hash("page_xml"), share[1]))

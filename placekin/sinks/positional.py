@@ -9,10 +9,13 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from placekin.operators.staging import shared_folder
+from placekin.session import is_local
+
 ROWS_PER_FILE = 16_384
 
 
@@ -27,6 +30,7 @@ def write_positional(
     By default all other columns go to the folder itself. `exports` instead maps subfolders to their
     columns, as {exported name: column}, and fills all of them in the same pass.
     """
+    require_shared(rows.sparkSession, folder)
     exports = exports or {"": {name: name for name in rows.columns if name != "pos"}}
 
     def write_range(key: tuple, table: pa.Table) -> pa.Table:
@@ -51,22 +55,40 @@ def write_positional(
     return written or 0
 
 
+def file_name(first: int) -> str:
+    """The name of the file that starts at a position."""
+    return f"{first:012d}.arrow"
+
+
+def put_file(folder: str, name: str, content: bytes | pa.Buffer) -> None:
+    """The file gets its name only when it is whole, and then replaces any earlier one at once."""
+    if _is_on_disk(folder):
+        system, root = fs.LocalFileSystem(), folder.removeprefix("file:").removeprefix("//")
+    else:
+        system, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    system.create_dir(root)
+    with system.open_output_stream(draft) as sink:
+        sink.write(content)
+    system.move(draft, f"{root}/{name}")
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """A cluster may write to a plain path only if its shared folder shows that it mounts one."""
+    if _is_on_disk(folder) and not is_local(spark) and not _is_on_disk(shared_folder(spark)):
+        raise ValueError(f"{folder} would be another folder on each executor")
+
+
 def _write_files(
     table: pa.Table, folder: str, exports: Mapping[str, Mapping[str, str]], first: int
 ) -> None:
-    """Files get their names only when whole, so a retried task just replaces its own."""
-    system, root = _open_folder(folder)
     for subfolder, columns in exports.items():
         part = pa.table({exported: table[column] for exported, column in columns.items()})
-        target = f"{root}/{subfolder}".rstrip("/")
-        draft = f"{target}/_draft-{uuid.uuid4().hex}"
-        system.create_dir(target)
-        with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, part.schema) as out:
-            out.write_table(part.combine_chunks())
-        system.move(draft, f"{target}/{first:012d}.arrow")
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if "://" not in folder:
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, part.schema) as stream:
+            stream.write_table(part.combine_chunks())
+        put_file(f"{folder}/{subfolder}".rstrip("/"), file_name(first), content.getvalue())
+
+
+def _is_on_disk(folder: str) -> bool:
+    return folder.startswith("file:") or ":/" not in folder

@@ -4,44 +4,30 @@ A dump comes from the tables `history_dump` and `article_dump`, or from the comp
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
-from typing import NamedTuple
-from xml.etree import ElementTree
+from functools import cached_property
+from itertools import batched, groupby
+from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from placekin.operators.staging import stage
 from placekin.session import prepare
+from placekin.sources import page_xml
 from placekin.sources.tables import has_table, read_table
 
 HISTORY_SHARDS = 27
 
-# The declared schema: each string column, with the path of its element in a page or a revision.
-PAGE_FIELDS = {"rpageid": "id", "rpagens": "ns", "rtitle": "title"}
-REVISION_FIELDS = {"rid": "id", "rtime": "timestamp", "rtext": "text"}
-CONTRIBUTOR_FIELDS = {"runm": "username", "ruid": "id", "ruip": "ip"}
-FIELDS = [*PAGE_FIELDS, *REVISION_FIELDS, *CONTRIBUTOR_FIELDS]
+FIELDS = [*page_xml.PAGE_FIELDS, *page_xml.REVISION_FIELDS, *page_xml.CONTRIBUTOR_FIELDS]
 QUARANTINE_FIELDS = ("dump_path", "problem", "page_xml")
 PARSED_COLUMNS = ["unit", *QUARANTINE_FIELDS, *FIELDS]
 
+PAGES_PER_BATCH = 256
 ROWS_PER_BATCH = 4096
-NO_CONTRIBUTOR = (None,) * len(CONTRIBUTOR_FIELDS)
-
-
-class Dump(NamedTuple):
-    """The (dump_path, page_xml) of every page element, and each `dump_path` without reading it.
-
-    Unless it is `splittable`, each of its files is read by one task, however large it is.
-    """
-
-    pages: DataFrame
-    paths: DataFrame
-    splittable: bool = True
 
 
 @dataclass(frozen=True)
@@ -65,6 +51,14 @@ class DumpKind:
         found = F.regexp_extract("dump_path", pattern + r"\z", re.compile(pattern).groups)
         return F.nullif(found, F.lit("")).cast(self.unit_type)
 
+    def units(self, files: Iterable[Row], snapshot: str) -> dict[str, list[Row]]:
+        """The snapshot's files among these, by their unit as text."""
+        pattern, units = re.compile(self.pattern.format(snapshot=snapshot) + r"\Z"), {}
+        for file in files:
+            if found := pattern.search(file.dump_path):
+                units.setdefault(found[pattern.groups], []).append(file)
+        return units
+
 
 HISTORY = DumpKind(
     table="history_dump",
@@ -89,29 +83,92 @@ def snapshot_of(day: date) -> str:
     return f"{day:%Y%m}01"
 
 
-def read_dump(spark: SparkSession, folder: str, kind: DumpKind) -> Dump:
+def read_dump(spark: SparkSession, folder: str, kind: DumpKind) -> "Dump":
     """The folder's table of that kind if it has one, else the dump files in and below it."""
-    if not has_table(spark, folder, kind.table):
-        return read_dump_files(spark, folder, kind)
-    pages = read_table(spark, folder, kind.table).select("dump_path", "page_xml")
-    return Dump(pages, pages.select("dump_path").distinct())
+    source = DumpTable if has_table(spark, folder, kind.table) else DumpFiles
+    return source(prepare(spark), folder, kind)
+
+
+@dataclass
+class DumpTable:
+    """A dump whose page elements are the rows of a table."""
 
+    spark: SparkSession
+    folder: str
+    kind: DumpKind
 
-def read_dump_files(spark: SparkSession, folder: str, kind: DumpKind) -> Dump:
-    """Cut gzip or bzip2 dump files into page elements; a filter on `dump_path` skips whole files.
+    def pages(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """(dump_path, page_xml) of every page element, or of those in the given files."""
+        rows = read_table(self.spark, self.folder, self.kind.table).select("dump_path", "page_xml")
+        return _only(rows, paths)
 
-    Records are cut at opening tags, so a page that breaks off does not swallow the next one.
+    @cached_property
+    def files(self) -> list[Row]:
+        """(dump_path, size, parts): each file's records, and the parts of the table they lie in."""
+        rows = self.pages().selectExpr("dump_path", "spark_partition_id() as part")
+        measures = (F.expr("count(*) as size"), F.expr("collect_set(part) as parts"))
+        return rows.groupBy("dump_path").agg(*measures).collect()
+
+    @property
+    def is_mixed(self) -> bool:
+        """Whether the rows of the files are interleaved, so that none can be read on its own."""
+        parts = [part for file in self.files for part in file.parts]
+        return len(parts) > 2 * (len(self.files) + len(set(parts)))
+
+    @property
+    def needs_dealing(self) -> bool:
+        """Whether pages have to be shuffled to give each task an even share of one file."""
+        return self.is_mixed
+
+
+@dataclass
+class DumpFiles:
+    """A dump in gzip or bzip2 files, with the same members as `DumpTable`.
+
+    Spark reads a large bzip2 file in parts. With `whole_files`, they are put together again before
+    they are cut into pages.
     """
-    chosen = {"pathGlobFilter": kind.glob, "recursiveFileLookup": True}
-    path = F.col("_metadata.file_path").alias("dump_path")
-    pieces = prepare(spark).read.text(folder, lineSep="<page>", **chosen)
-    is_header = F.col("value").rlike(r"\A\uFEFF?\s*+(<\?xml|<mediawiki|\z)")
-    body = F.rtrim(F.regexp_replace("value", r"</mediawiki>\s*+\z", ""), F.lit(" \t\r\n"))
-    return Dump(
-        pieces.where(~is_header).select(path, F.concat(F.lit("<page>"), body).alias("page_xml")),
-        spark.read.load(folder, format="binaryFile", **chosen).select(path),
-        splittable=not kind.glob.endswith(".gz"),
-    )
+
+    spark: SparkSession
+    folder: str
+    kind: DumpKind
+    whole_files: bool = False
+    is_mixed = False
+
+    def pages(self, paths: Sequence[str] | None = None) -> DataFrame:
+        pieces = self._read("text", lineSep=page_xml.PAGE_START).selectExpr(
+            "_metadata.file_path as dump_path",
+            "_metadata.file_block_start as start",
+            "_metadata.file_block_start + _metadata.file_block_length >= _metadata.file_size",
+            "value",
+        )
+        pieces = _only(pieces.toDF("dump_path", "start", "is_last", "value"), paths)
+        if self.whole_files:
+            pieces = (
+                pieces.withColumn("place", F.monotonically_increasing_id())
+                .repartition("dump_path")
+                .sortWithinPartitions("dump_path", "start", "place")
+                .selectExpr("dump_path", "0 as start", "true as is_last", "value")
+            )
+        return pieces.mapInArrow(_join_pieces, "dump_path string, page_xml string")
+
+    @cached_property
+    def files(self) -> list[Row]:
+        listed = self._read("binaryFile")
+        return listed.selectExpr("_metadata.file_path as dump_path", "length as size").collect()
+
+    @property
+    def needs_dealing(self) -> bool:
+        sizes = [file.size for file in self.files]
+        in_one_task = self.whole_files or self.kind.glob.endswith(".gz")
+        return in_one_task and max(sizes) * self.spark.sparkContext.defaultParallelism > sum(sizes)
+
+    def _read(self, source: str, **options: str) -> DataFrame:
+        chosen = {"pathGlobFilter": self.kind.glob, "recursiveFileLookup": True}
+        return self.spark.read.load(self.folder, source, **chosen, **options)
+
+
+Dump = DumpTable | DumpFiles
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -156,40 +213,38 @@ def shard_inventory(history_dump: DataFrame) -> DataFrame:
     )
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for record in zip(*batch.columns)
-        for row in _parse_record(*(value.as_py() for value in record))
+def _only(rows: DataFrame, paths: Sequence[str] | None) -> DataFrame:
+    return rows if paths is None else rows.where(F.col("dump_path").isin(list(paths)))
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _batches(rows: Iterable[tuple], names: list[str], size: int) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(rows, size):
+        yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*chunk)], names)
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = (
+        (path, page)
+        for (path, start, is_last), pieces in groupby(_tuples(batches), lambda piece: piece[:3])
+        for page in page_xml.join_pages((text for *_, text in pieces), start == 0, is_last)
     )
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        columns = [pa.array(values, pa.string()) for values in zip(*chunk)]
-        yield pa.record_batch(columns, names=PARSED_COLUMNS)
+    return _batches(pages, ["dump_path", "page_xml"], PAGES_PER_BATCH)
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for record in _tuples(batches) for row in _parse_record(*record))
+    return _batches(rows, PARSED_COLUMNS, ROWS_PER_BATCH)
 
 
-def _parse_record(unit: str, path: str, page_xml: str | None) -> Iterator[tuple]:
+def _parse_record(unit: str, path: str, xml: str | None) -> Iterable[tuple]:
     try:
-        page = ElementTree.fromstring(page_xml or "")
-        _drop_namespace(page)
-        if page.tag != "page":
-            raise ValueError(f"the root element is {page.tag}")
-    except (ElementTree.ParseError, ValueError) as problem:
-        yield (unit, path, str(problem), page_xml, *[None] * len(FIELDS))
-        return
-    start = (unit, *[None] * len(QUARANTINE_FIELDS), *_texts(page, PAGE_FIELDS))
-    for revision in page.findall("revision"):
-        contributor = revision.find("contributor")
-        user = NO_CONTRIBUTOR if contributor is None else _texts(contributor, CONTRIBUTOR_FIELDS)
-        yield (*start, *_texts(revision, REVISION_FIELDS), *user)
-
-
-def _drop_namespace(page: ElementTree.Element) -> None:
-    """A page that was cut out by an XML tool repeats the default namespace of its file."""
-    if page.tag.startswith("{"):
-        for element in page.iter():
-            element.tag = element.tag.rpartition("}")[2]
-
-
-def _texts(parent: ElementTree.Element, fields: dict[str, str]) -> list[str | None]:
-    return [parent.findtext(tag) or None for tag in fields.values()]
+        found = page_xml.revisions(xml or "")
+    except (ParseError, ValueError) as problem:
+        return [(unit, path, str(problem), xml, *[None] * len(FIELDS))]
+    start = (unit, *[None] * len(QUARANTINE_FIELDS))
+    return (start + fields for fields in found)

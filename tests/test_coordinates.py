@@ -4,6 +4,8 @@ import pytest
 
 from placekin.operators.coordinates import coordinate_records
 from placekin.operators.infobox import own_coordinates
+from placekin.plans.ingest import extract_infobox_coordinates, locate_place_articles
+from tests.wiki import MARCH, write_tables
 
 TEMPLATES = {
     "{{coord|12.5|-7.25}}": (12.5, -7.25),
@@ -42,6 +44,20 @@ ARTICLES = {
     "<ref>{{coord|1|1}}</ref> {{coord|2,5|n|3|e}}": (2.5, 3, "repaired", 0),
     "{{coord|1,5|1|display=title}} {{coord|2|2}}": (2, 2, "inline", 1),
     "{{Infobox\n| coordinates = {{coord|1|1 {{coord|2|2}}\n}}": (2, 2, "inline", 0),
+    "{{Infobox|latitude = 33.9 S|longitude = 70.6 W}}": (-33.9, -70.6, "fields", 0),
+    "{{Infobox|latitude=4°5′|longitude=-7°1′}}": (4 + 5 / 60, -7 - 1 / 60, "fields", 0),
+    "{{Infobox|latitude=33°45′S|longitude=18° 30′ 36″ E}}": (-33.75, 18.51, "fields", 0),
+    "{{ INFOBOX_lake|Latd=|latd=4 <!-- 5 -->|lats=36|longd=6}}": (4.01, 6, "fields", 0),
+    "{{Infobox|latitude=-4 S|longitude=6|lat_deg=5|lon_deg=7}}": (5, 7, "fields", 0),
+    "{{Infobox|in=[[A|lat=1]]|module={{Infobox|lat=4|long=6}}}}": (4, 6, "fields", 0),
+    "{{Infobox\n|latitude=4\n|longitude=6\nNever closed.": (4, 6, "fields", 0),
+    "{{Location map~|X|lat=1|long=1}} {{coord|2|2}}": (2, 2, "inline", 0),
+    "{{efn|{{coord|1|1}}}} {{small|{{coord|2|2}}}}": (2, 2, "inline", 1),
+    "{{coord|4°30′|N|7°|E}}": (4.5, 7, "repaired", 0),
+    "{{Infobox|latitude=4|longitude=6|globe=moon}} {{coord|4|6}}": None,
+    "{{Infobox|latitude=4}} {{Infobox|longitude=6}}": None,
+    "{{Infobox|latitude=4 E|longitude=6 N}}": None,
+    "{{Infobox|capital_coordinates={{coord|1|1}}|capital_latd=1|capital_longd=1}}": None,
     "* {{coord|1|1}}\n* {{coord|2|2}}": None,
     "{{coord|1|1|globe:mars}}": None,
     "{{Infobox\n| latitude = 4\n| longitude =\n}}": None,
@@ -76,3 +92,12 @@ def test_long_and_hostile_texts_are_read_to_their_end(spark, extract):
 @pytest.mark.parametrize("namespace", ["1", "00", " 0", None])
 def test_only_articles_have_a_place(spark, namespace):
     assert coordinate_records(saves(spark, ["{{coord|1|2}}"], namespace)).isEmpty()
+
+
+@pytest.mark.parametrize("job", [extract_infobox_coordinates, locate_place_articles])
+def test_jobs_place_the_articles_of_their_table(spark, tmp_path, job):
+    rows = [(rid, str(rid), "0", "Title", text) for rid, text in enumerate(ARTICLES)]
+    dated = [(*row[:4], MARCH, row[4]) for row in rows]
+    found = job(spark, write_tables(tmp_path, place_articles=rows, article_texts=dated)).collect()
+    expected = {str(rid): place[2] for rid, place in enumerate(ARTICLES.values()) if place}
+    assert {row.id: row.source for row in found} == expected

@@ -10,7 +10,8 @@ from tests.compare import assert_as_defined
 
 WIKIS = ("sample_wiki", "odd_wiki", "empty_wiki")
 DEFINED = [name for name in JOBS if name in FILES]
-OTHERS = [name for name in JOBS if name not in FILES]
+# A release describes its exports even if they are empty.
+OTHERS = [name for name in JOBS if name not in FILES and name != "publish_export_manifest"]
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import tracemalloc
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from placekin.plans import ingest
 from placekin.sinks.parsed_dump import ParsedDump
 from placekin.sinks.versions import Output
+from placekin.sources import page_xml as xml_source
 from placekin.sources.dumps import ARTICLES, HISTORY, read_dump
 from tests.compare import assert_same_rows
 from tests.plain_dumps import article_records, history_records
@@ -54,10 +56,100 @@ def test_compressed_files_are_chosen_by_month_and_a_cut_page_harms_no_other(
     assert bad.page_xml == cut and bad.problem and bad.dump_path.endswith(path_of(1))
 
 
+@pytest.mark.parametrize("kind, path_of", [(HISTORY, history_path), (ARTICLES, article_path)])
+def test_files_give_the_rows_of_the_table_whatever_a_page_holds(spark, tmp_path, kind, path_of):
+    quoted = f"<![CDATA[{page_xml(9, [BOT])}]]><!-- <page> <![CDATA[ -->"
+    pages = [
+        page_xml(1, [BOT]).replace("<page>", '<page xml:lang="en">'),
+        page_xml(2, [BOT], "x").replace(">x<", f">{quoted}<"),
+        page_xml(3, [BOT]).replace("<page>", "<page\n><pages/><pageid>7</pageid>"),
+        page_xml(4, [BOT])[:40] + "<![CDATA[ broken off",
+        page_xml(5, [BOT, BOT]),
+    ]
+    write_dump_file(tmp_path / "files", path_of(1), "<!-- one <page> each -->", *pages)
+    write_tables(tmp_path / "table", **{kind.table: [(0, path_of(1), page) for page in pages]})
+    from_files, from_table = (
+        ingest.ingest(str(tmp_path / source), Output(spark), kind, date(2024, 3, 1))
+        for source in ("files", "table")
+    )
+    records = from_files.records().collect()
+    assert sorted(row.rpageid for row in records) == ["1", "2", "3", "5", "5"]
+    assert_same_rows(records, from_table.records().collect())
+    assert [row.page_xml for row in from_files.quarantine().collect()] == [pages[3]]
+
+
+def test_a_bzip2_file_may_be_split_where_a_page_is_only_quoted(spark, settings, tmp_path):
+    texts = ["".join(f"<page>{n * 7919 % 100_003 + at}" for n in range(9000)) for at in range(30)]
+    pages = [page_xml(1, [BOT], "x").replace(">x<", f"><![CDATA[{text}]]><") for text in texts]
+    write_dump_file(tmp_path, article_path(1), *pages)
+    with settings({"spark.sql.files.maxPartitionBytes": "100k"}):
+        records = ingest.ingest_article_dump(spark, str(tmp_path)).collect()
+    assert sorted(row.rtext for row in records) == sorted(texts)
+
+
+def test_a_long_history_is_never_held_as_a_tree(monkeypatch):
+    monkeypatch.setattr(xml_source, "STEP_CHARS", 10_000)
+    xml = page_xml(None, [BOT] * 20_000).replace("</page>", "<id>7</id></page>")
+    tracemalloc.start()
+    found = sum(record[0] == "7" for record in xml_source.revisions(xml))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 20_000 and peak < len(xml) / 4
+    with pytest.raises(SyntaxError):
+        xml_source.revisions(xml[:-1])
+
+
+@pytest.mark.parametrize("source", ["files", "mixed table"])
+def test_output_files_grow_with_tasks_plus_shards(spark, settings, tmp_path, source):
+    for shard in (1, 2, 3) if source == "files" else ():
+        write_dump_file(tmp_path, history_path(shard), *(page_xml(n, [BOT]) for n in range(80)))
+    for part in range(80) if source != "files" else ():
+        rows = [(part, history_path(shard), page_xml(part, [BOT])) for shard in (1, 2, 3)]
+        write_tables(tmp_path, history_dump=rows)
+    with settings({"spark.sql.shuffle.partitions": "24", "spark.sql.files.minPartitionNum": "20"}):
+        assert ingest.ingest_history_dump(spark, str(tmp_path), f"{tmp_path}/out").count() == 240
+    assert 3 < len(list(tmp_path.glob("out/**/*.json.gz"))) <= 24 + 3
+
+
+def test_huge_records_are_read_back(spark, tmp_path):
+    good, bad = page_xml(1, [BOT], "x" * 25_000_000), "<page>" + "y" * 25_000_000
+    rows = [(1, article_path(1), good), (2, article_path(1), bad)]
+    folder, output = write_tables(tmp_path, article_dump=rows, history_dump=[]), f"{tmp_path}/out"
+    assert ingest.dump_quarantine_report(spark, folder, output).first().xml_bytes == len(bad)
+    records = ingest.ingest_article_dump(spark, folder, output)
+    assert records.selectExpr("length(rtext)").collect() == [(25_000_000,)]
+
+
+def test_redirects_are_followed_to_their_end(spark, tmp_path):
+    pages = [(n, f"Step {n}", f"#REDIRECT [[Step {n + 1}]]") for n in range(1, 12)]
+    pages += [
+        (12, "Step 12", "{{coord|1|2}}"),
+        (13, "Step 12", "#REDIRECT [[Plain]]"),
+        (20, "Plain", " #REDIRECT [[Step 1]]"),
+        (21, "Spelled", "#redirect\n[[ _Plain_#History|label]] {{coord|1|2}}"),
+        (None, "Nameless", "#REDIRECT[[Dead end]]"),
+        (23, "Dead end", "#REDIRECT [[plain]]"),
+        (24, "Section", "#REDIRECT [[#Top]]"),
+        *((n, f"Ring {n}", f"#REDIRECT [[Ring {30 + n % 3}_]]") for n in (29, 30)),
+        *((n, f"Ring {n}", f"#REDIRECT [[Ring {63 - n}]]") for n in (31, 32)),
+    ]
+    dump = [(0, article_path(1), page_xml(n, [BOT], text, title)) for n, title, text in pages]
+    output = Output(spark)
+    folder = write_tables(tmp_path, article_dump=dump + dump[:1])
+    places = [(f"Step {n}", str(n), "place", "12", "Step 12", 12 - n) for n in range(1, 12)]
+    lost = [("Nameless", None, "broken"), ("Dead end", "23", "broken"), ("Section", "24", "broken")]
+    lost += [(f"Ring {n}", str(n), "loop") for n in range(29, 33)]
+    assert_same_rows(
+        ingest.resolve_title_redirects(spark, folder, output.path).collect(),
+        [*places, ("Spelled", "21", "other", "20", "Plain", 1), *(x + (None,) * 3 for x in lost)],
+    )
+    assert (output / "20240301/other_names").read_table().count() == len(places)
+
+
 def test_a_restart_parses_only_unfinished_shards(spark, odd_wiki):
     parsed = ParsedDump(Output(spark), HISTORY, "20240301")
     dump = read_dump(spark, odd_wiki, HISTORY)
-    with stop_before_marker("_done/2$"), pytest.raises(Stopped):
+    with stop_before_marker("_done/2/"), pytest.raises(Stopped):
         parsed.ingest(dump, files_per_commit=1)
     assert {row.shard for row in parsed.records().collect()} == {1, 27}
 

@@ -3,19 +3,23 @@
 import gzip
 import json
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from placekin.functions import codes
 from placekin.operators.title_search import indexed_titles, match_phrases, match_words
 from placekin.params import Params
-from placekin.plans import densify, encoding, publish, titles
+from placekin.plans import densify, encoding, publish, release, titles
+from placekin.sinks import positional
 from placekin.sinks.positional import write_positional
 from placekin.sinks.versions import Output
 from placekin.sources.tables import read_table
 from tests.compare import assert_as_defined, defined_rows
+from tests.stops import Stopped, stop_before_marker
 from tests.wiki import read_rows
 
 
@@ -96,3 +100,63 @@ def test_exports_that_do_not_fit_together_are_refused(spark, cells, complaint):
         (output / f"{name}.noindex").publish(partial(write_positional, rows))
     with pytest.raises(publish.BrokenExport, match=complaint):
         publish.decode_exports(output, Params(neighbors=1))
+
+
+def load_through_manifest(folder):
+    exports = json.loads((folder / "manifest.json").read_text())["exports"]
+    return {
+        export["name"]: pa.concat_tables(
+            pa.ipc.open_stream(folder / file["path"]).read_all() for file in export["files"]
+        )
+        for export in exports
+    }
+
+
+def test_a_release_is_loaded_through_its_manifest_and_replaced_only_when_whole(
+    spark, odd_wiki, empty_wiki, tmp_path
+):
+    before = release.publish_export_manifest(spark, empty_wiki, str(tmp_path)).collect()
+    assert {(row.first_page + row.row_count, row.checksum) for row in before} == {(1, 0)}
+    with stop_before_marker("ranks/.*_COMPLETE"), pytest.raises(Stopped):
+        release.publish_export_manifest(spark, odd_wiki, str(tmp_path))
+    assert len(load_through_manifest(tmp_path)["pages.noindex"]) == 0
+
+    summary = release.publish_export_manifest(spark, odd_wiki, str(tmp_path)).collect()
+    exports = load_through_manifest(tmp_path)
+    far = sorted(defined_rows("publish_packed_far_tops", odd_wiki), key=lambda row: row.pop("pos"))
+    assert exports["topsFarPacked20.noindex"].to_pylist() == far
+    assert len(summary) == len(before) == len(exports) == 43
+    for name, first_page, rows, columns, checksum, _ in summary:
+        values = [
+            len((row["title"] or "").encode()) if first_page else sum(row.values())
+            for row in exports[name].to_pylist()
+        ]
+        assert (first_page + rows, columns) == (len(far), ",".join(exports[name].column_names))
+        assert checksum == sum(at * value for at, value in enumerate(values, 1)) % 1_000_000_007
+
+
+@pytest.mark.parametrize(
+    "files, complaint",
+    [
+        ([(0, 0, 2), (2, 3, 1)], "gap or overlap"),
+        ([(0, 0, 3), (2, 3, 1)], "gap or overlap"),
+        ([(0, 0, 2), (9, 2, 2)], "missing"),
+    ],
+)
+def test_a_release_that_differs_from_its_manifest_is_refused(spark, tmp_path, files, complaint):
+    write_positional(spark.range(4).selectExpr("id pos", "1 ps1"), str(tmp_path), rows_per_file=2)
+    listed = [
+        {"path": positional.file_name(name), "first_position": first, "row_count": rows}
+        for name, first, rows in files
+    ]
+    export = {"name": "ps1", "first_page": 0, "row_count": 4, "files": listed}
+    (tmp_path / "manifest.json").write_text(json.dumps({"exports": [export]}))
+    with pytest.raises((publish.BrokenExport, PythonException), match=complaint):
+        release.load_release(Output(spark, str(tmp_path))).collect()
+
+
+def test_a_cluster_does_not_export_to_its_executors_own_disks():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://store/shared")
+    positional.require_shared(SimpleNamespace(sparkContext=context), "hdfs://store/map")
+    with pytest.raises(ValueError, match="each executor"):
+        positional.require_shared(SimpleNamespace(sparkContext=context), "file:/map")

@@ -5,18 +5,20 @@ from datetime import date
 import pytest
 
 from placekin.params import Params
+from placekin.plans import release, serving, titles
 from placekin.plans.ingest import select_geotagged_history
 from placekin.plans.list_reports import mutual_far_pairs
 from placekin.plans.rebuild import monthly_rebuild
+from placekin.sinks.versions import Output
 from tests.compare import assert_as_defined, assert_same_rows, defined_rows
 from tests.plain_dumps import article_records, history_records
 from tests.stops import Stopped, stop_before_marker
-from tests.wiki import MARCH, write_tables
+from tests.wiki import MARCH, odd_tables, write_tables
 
 OUTPUTS = {
     "select": ["coordinates", "page_id_set", "pruned"],
     "number": ["page_dictionary", "user_dictionary", "pages", "pages_dropped", "edit_counts"],
-    "titles": ["title_index", "pages.noindex"],
+    "titles": ["title_index", "prefix_completions", "pages.noindex"],
     "compare": ["lists"],
     "publish": [
         *["tops", "topsPacked", "topsFarPacked"],
@@ -63,6 +65,36 @@ def test_reports_run_on_the_output_of_a_rebuild(spark, rebuilt, sample_wiki, tmp
     assert_as_defined(twins.toArrow(), "mutual_far_pairs", parsed_wiki(sample_wiki, tmp_path))
 
 
+def test_a_rebuild_answers_searches_and_lookups_by_itself(spark, rebuilt, sample_wiki, tmp_path):
+    stored, wiki = str(rebuilt[0]), parsed_wiki(sample_wiki, tmp_path)
+    known = [row["title"] for row in defined_rows("build_page_table", wiki) if row["title"]]
+    typed = [(n, title[: 2 + 3 * (n % 9)], MARCH) for n, title in enumerate(known)]
+    write_tables(tmp_path, title_searches=typed)
+    only_searches = write_tables(tmp_path / "searches", title_searches=typed)
+    for job in (titles.title_search, titles.title_autocomplete, serving.serve_related_places):
+        assert_as_defined(job(spark, only_searches, stored).toArrow(), job.__name__, wiki)
+    numbers = serving.lookup_by_number(spark, f"{stored}/20240301")
+    assert not any("pruned" in path for path in numbers.inputFiles())
+    assert_as_defined(numbers.toArrow(), "lookup_by_number", wiki)
+
+    month = Output(spark, stored) / "20240301"
+    asked = [("page", 1), ("page", 1), ("user", 0), ("user", 2**40), ("page", None), ("x", 1)]
+    answers = serving.look_up(month, spark.createDataFrame(asked, "kind string, dense_id bigint"))
+    assert sorted(row[:2] for row in answers.collect()) == [("page", 1), ("user", 0)]
+    assert release.load_release(month).count() == 43
+
+
+def test_a_rerun_takes_in_what_has_arrived_since_and_otherwise_does_nothing(spark, tmp_path):
+    tables, output = odd_tables(), tmp_path / "out"
+    early = [row for row in tables["history_dump"][::2] if "history27" not in row[1]]
+    late = [row for row in tables["history_dump"] if row not in early]
+    for history, articles in (([], []), (early, tables["article_dump"]), (late, []), ([], [])):
+        folder = write_tables(tmp_path / "in", history_dump=history, article_dump=articles)
+        result = monthly_rebuild(spark, folder, str(output))
+    assert_same_rows(result.collect(), published_lists(parsed_wiki(folder, tmp_path)))
+    assert len(list(output.glob("20240301/lists/*/_COMPLETE"))) == 3
+
+
 def test_a_restart_with_other_constants_is_refused(spark, rebuilt, sample_wiki):
     with pytest.raises(ValueError, match="far_km=500"):
         monthly_rebuild(spark, sample_wiki, str(rebuilt[0]), params=Params(far_km=100))
@@ -86,7 +118,7 @@ def test_a_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, odd_wiki,
 def test_too_few_shards_stop_the_run_before_anything_is_published(spark, odd_wiki, tmp_path):
     with pytest.raises(FileNotFoundError, match="3 of 27"):
         monthly_rebuild(spark, odd_wiki, str(tmp_path), min_shards=27)
-    assert not (tmp_path / "20240301/_finished").exists()
+    assert [path.name for path in (tmp_path / "20240301").iterdir()] == ["_params"]
 
 
 def test_geotagged_history_is_the_history_of_articles_with_a_place(spark, odd_wiki, tmp_path):
