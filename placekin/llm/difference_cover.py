@@ -14,7 +14,7 @@ to ranges of keys, and the ranks back to the blocks.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,28 +41,23 @@ NAMED_PLACE = np.dtype([("place", np.uint32), ("name", NAME)])
 
 @dataclass(frozen=True)
 class Sizing:
-    """The bytes of a block and the records of a range bound a task's memory.
-
-    A sort shuffles its ranges in several waves, and needs disk space for only one at a time.
-    """
+    """The bytes of a block and the records of a range, which bound a task's memory."""
 
     block_bytes: int = 1 << 20
     range_records: int = 400_000
-    waves: int = 2
 
 
 def repeated_spans(
     scratch: Scratch, strings: DataFrame, depth: int, sizing: Sizing = Sizing()
 ) -> DataFrame:
-    """(key, start, end): the bytes of strings (key, owner, data) that repeat a lower owner's.
+    """(doc_id, start, end): the bytes of strings (doc_id, start, data) that a lower id has too.
 
-    A byte does if it lies in `depth` consecutive bytes that a string of a lower owner also has.
+    That is, they lie in `depth` consecutive bytes that also occur in a string with a lower id. The
+    depth is at least `LEAST_MERGE_DEPTH`.
     """
-    if depth < LEAST_MERGE_DEPTH:
-        raise ValueError(f"the depth must be at least {LEAST_MERGE_DEPTH}")
     blocks, top = _Blocks(scratch, strings, sizing), _Level(depth)
     _rank_sampled_suffixes(blocks, top)
-    schema = f"key {strings.schema['key'].dataType.simpleString()}, start bigint, end bigint"
+    schema = "doc_id bigint, start bigint, end bigint"
     return blocks.sort(_Suffixes(top), _compare_adjacent, partial(_spans, depth=depth), schema)
 
 
@@ -202,15 +197,12 @@ class _Blocks:
 
     def __init__(self, scratch: Scratch, strings: DataFrame, sizing: Sizing):
         self._scratch, self._sizing = scratch, sizing
-        size = strings.selectExpr("sum(length(data))").first()[0] or 0
+        blocks = (strings.selectExpr("sum(length(data))").first()[0] or 0) // sizing.block_bytes + 1
+        lists = "owners array<bigint>, starts array<bigint>, sizes array<bigint>"
         self._table = scratch.table(
-            strings.selectExpr("*", f"pmod(xxhash64(key), {size // sizing.block_bytes + 1}) as block")
+            strings.selectExpr("*", f"pmod(xxhash64(doc_id, start), {blocks}) as block")
             .groupBy("block")
-            .applyInArrow(
-                _new_block,
-                f"block bigint, keys array<{strings.schema['key'].dataType.simpleString()}>, "
-                "owners array<bigint>, sizes array<bigint>, data binary",
-            )
+            .applyInArrow(_new_block, f"block bigint, {lists}, data binary")
         )
 
     def store_names(self, order: Order, column: str, used_up: tuple[str, ...] = ()) -> None:
@@ -227,21 +219,18 @@ class _Blocks:
             PARCEL,
         )
         posts = self._scratch.spark.sparkContext.broadcast(_Posts.of(sample.toArrow(), order))
-        waves = self._sizing.waves
-        answers = [
-            self._scratch.table(
-                self._table.mapInArrow(partial(_deal, posts=posts, wave=wave, waves=waves), PARCEL)
-                .groupBy("address")
-                .applyInArrow(lambda rows: pa.table(answer(rows, posts.value)), PARCEL)
-            )
-            for wave in range(waves)
-        ]
+        # Storing the answers frees the disk of the far larger shuffle that they come from.
+        answers = self._scratch.table(
+            self._table.mapInArrow(partial(_deal, posts=posts), PARCEL)
+            .groupBy("address")
+            .applyInArrow(lambda rows: pa.table(answer(rows, posts.value)), PARCEL)
+        )
         received = self._scratch.table(
             self._table.groupBy("block")
-            .cogroup(reduce(DataFrame.union, answers).groupBy("address"))
+            .cogroup(answers.groupBy("address"))
             .applyInArrow(lambda block, rows: receive(block, rows), schema)
         )
-        self._scratch.release(self._table, *answers)
+        self._scratch.release(self._table, answers)
         return received
 
 
@@ -298,10 +287,10 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _new_block(strings: pa.Table) -> pa.Table:
-    strings = strings.sort_by([("owner", "ascending"), ("data", "ascending")])
-    keys, owners, data = (strings[name].combine_chunks() for name in ("key", "owner", "data"))
+    strings = strings.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    owners, starts, data = (strings[name].combine_chunks() for name in ("doc_id", "start", "data"))
     texts = Texts.of(data)
-    arrays = {"keys": keys, "owners": owners, "sizes": texts.sizes}
+    arrays = {"owners": owners, "starts": starts, "sizes": texts.sizes}
     lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in arrays.items()}
     return pa.table({"block": strings["block"][:1], **lists, "data": [texts.data]})
 
@@ -312,13 +301,11 @@ def _sample(batches: Iterator[pa.RecordBatch], order: Order, share: float) -> It
         yield parcels(records["block"], records)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast, wave: int, waves: int) -> Iterator:
+def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast) -> Iterator[pa.RecordBatch]:
     order = posts.value.order
     for block in _each_block(batches):
         records = order.records(block)
-        addresses = count_below(records, posts.value.records, _with_ties(order))
-        now = np.flatnonzero(addresses % waves == wave)
-        yield parcels(addresses[now], records.take(now))
+        yield parcels(count_below(records, posts.value.records, _with_ties(order)), records)
 
 
 def _name_by_rank(rows: pa.Table, posts: _Posts) -> pa.RecordBatch:
@@ -367,6 +354,6 @@ def _spans(block: pa.Table, rows: pa.Table, depth: int) -> pa.Table:
     places = np.sort(contents(rows, PLACE)["place"]).astype(np.int64)
     bounds = bounds_of(_array(block, "sizes"))
     strings = bounds.searchsorted(places, "right") - 1
-    places -= bounds[strings]
-    strings, starts, ends = merge_spans(strings, places, places + depth)
-    return pa.table({"key": block["keys"][0].values.take(strings), "start": starts, "end": ends})
+    places += (_array(block, "starts") - bounds[:-1])[strings]
+    spans = merge_spans(_array(block, "owners")[strings], places, places + depth)
+    return pa.table(list(spans), ["doc_id", "start", "end"])

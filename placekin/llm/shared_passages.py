@@ -2,7 +2,8 @@
 
 Equal windows of bytes have the same minimizer, the least hash of their k-grams. So a window whose
 minimizer no other document has cannot be shared. Neighbouring windows mostly have one minimizer,
-which makes this test about twelve times smaller than the text has positions.
+so there are far fewer to shuffle than positions: the fewer, the shorter the k-grams are. Longer
+ones in turn let fewer windows pass by chance.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from placekin.llm.arrays import GOLDEN, changes, cut_by_size, mix, ranges, sliding_minimum
 from placekin.llm.parcels import PARCEL, contents, parcels
-from placekin.llm.texts import Texts, eight_bytes, keyed_portions
+from placekin.llm.texts import Texts, eight_bytes, portions
 
 # `count` windows from `start` on that have one minimizer; `shared` if that is already known.
 RUN = np.dtype(
@@ -28,22 +29,26 @@ RUN = np.dtype(
     ]
 )
 
-# The runs of so much text are sent at a time, and meet in one task.
-BUCKET_BYTES = 12 << 20
+# About so many runs are sent at a time, and meet in one task.
+BUCKET_RUNS = 1 << 20
 # A passage ends before a minimizer that is divisible by this, and after so many windows at most.
 RUNS_PER_PASSAGE = 16
 WINDOWS_PER_PASSAGE = 4096
 
 
-def shared_passages(texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, passages): spans (start, size) of texts (doc_id, text) that hold all shared windows.
+def shared_passages(parts: DataFrame, window: int, gram: int) -> DataFrame:
+    """(doc_id, passages): spans (start, size) that hold all windows which documents share.
 
-    Where a passage ends follows from the bytes there, so copies of a long stretch fall into equal
+    `parts` (doc_id, start, data) are the stretches of the documents that are to be looked at. Where
+    a passage ends follows from the bytes there, so copies of a long stretch fall into equal
     passages. Consecutive ones overlap by one byte less than a window.
     """
-    buckets = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // BUCKET_BYTES + 1
+    size = parts.selectExpr("sum(length(data))").first()[0] or 0
+    bucket_bytes = BUCKET_RUNS * (window - gram + 2) // 2
+    buckets = size // bucket_bytes + 1
+    send = partial(_send_runs, window=window, gram=gram, buckets=buckets, limit=bucket_bytes)
     return (
-        texts.mapInArrow(partial(_send_runs, window=window, buckets=buckets), PARCEL)
+        parts.mapInArrow(send, PARCEL)
         .groupBy("address")
         .applyInArrow(lambda rows: _return_shared_runs(rows, buckets), PARCEL)
         .groupBy("address")
@@ -54,8 +59,7 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _runs(doc_ids: np.ndarray, texts: Texts, window: int) -> np.ndarray:
-    gram = window * 9 // 16
+def _runs(parts: pa.RecordBatch, texts: Texts, window: int, gram: int) -> np.ndarray:
     lanes = mix(eight_bytes(texts.data) << 8 * max(8 - gram, 0))
     count = max(len(lanes) - gram + 1, 0)
     hashes = lanes[max(gram - 8, 0) :][:count].copy()
@@ -73,8 +77,9 @@ def _runs(doc_ids: np.ndarray, texts: Texts, window: int) -> np.ndarray:
     inside = np.flatnonzero(edges[:-1] < limits[owners])
     starts, owners = edges[inside], owners[inside]
     runs = np.zeros(len(inside), RUN)
-    runs["minimizer"], runs["doc_id"] = minimizers[starts], doc_ids[owners]
-    runs["start"], runs["count"] = starts - texts.bounds[owners], edges[inside + 1] - starts
+    runs["minimizer"], runs["doc_id"] = minimizers[starts], parts["doc_id"].to_numpy()[owners]
+    shifts = parts["start"].to_numpy() - texts.bounds[:-1]
+    runs["start"], runs["count"] = starts + shifts[owners], edges[inside + 1] - starts
     return runs
 
 
@@ -94,15 +99,19 @@ def _home(runs: np.ndarray, buckets: int) -> np.ndarray:
     return mix(runs["doc_id"].view(np.uint64)) % buckets
 
 
-def _send_runs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator:
+def _send_runs(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int, buckets: int, limit: int
+) -> Iterator[pa.RecordBatch]:
     """Send runs to their minimizer's bucket, but of those known to be shared only one.
 
     The others go by document, so a passage that most documents have fills no bucket.
     """
     for batch in batches:
-        for rows in cut_by_size(pc.binary_length(batch["text"]).to_numpy(), BUCKET_BYTES):
-            portions = keyed_portions([batch[rows]])
-            runs = np.concatenate([_runs(ids.to_numpy(), texts, window) for ids, texts in portions])
+        for together in cut_by_size(pc.binary_length(batch["data"]).to_numpy(), limit):
+            parts = batch[together]
+            runs = np.concatenate(
+                [_runs(parts[rows], texts, window, gram) for rows, texts in portions(parts["data"])]
+            )
             envoys = _mark_shared(runs)
             settled = runs["shared"].copy()
             settled[envoys] = False

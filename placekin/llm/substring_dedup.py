@@ -6,6 +6,7 @@ The latter is also what keeps a text that is copied a million times from being s
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from placekin.llm.texts import portions
 from placekin.operators.joins import lookup
 from placekin.operators.staging import spread
 
-RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+
+# The corpus is sifted cheaply and what is left of it sharply, by k-grams of these shares of a window.
+GRAM_SHARES = (0.56, 0.84)
 
 
 def drop_repeated_substrings(
@@ -39,34 +43,43 @@ def drop_repeated_substrings(
         raise ValueError(f"min_bytes must be at least {LEAST_MERGE_DEPTH}")
     scratch = Scratch(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) as doc_id", "binary(coalesce(text, '')) as text")
-    spans = scratch.table(shared_passages(spread(texts).where("doc_id is not null"), min_bytes))
+    parts = spread(texts).where("doc_id is not null").selectExpr("doc_id", "0L start", "text data")
+    found, sifted = [], []
+    for share in GRAM_SHARES:
+        sifted.append(_sift(scratch, texts, parts, min_bytes, round(share * min_bytes)))
+        copies = sifted[-1].where("data is null").select("doc_id", "start", "end")
+        found.append(scratch.table(copies))
+        parts = sifted[-1].where("data is not null").drop("end")
+    scratch.release(*sifted[:-1])
+    found.append(repeated_spans(scratch, parts, min_bytes, sizing))
+    removed = scratch.result(
+        reduce(DataFrame.union, found)
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(start, end)) as removed"))
+    )
+    return texts.join(removed.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, RESULT)
+
+
+def _sift(scratch: Scratch, texts: DataFrame, parts: DataFrame, window: int, gram: int) -> DataFrame:
+    """(doc_id, start, end, data): the passages within the parts that may be shared.
+
+    `data` is null if a document with a lower id has an equal passage, by a 128-bit hash.
+    """
+    spans = scratch.table(shared_passages(parts, window, gram))
+    passage = "struct(it.start as start, substring(text, it.start + 1, it.size) as data)"
     passages = scratch.table(
         texts.join(spans.hint("shuffle_hash"), "doc_id")
-        .selectExpr(
-            "doc_id",
-            "inline(transform(passages, p -> "
-            "struct(p.start as start, substring(text, p.start + 1, p.size) as data)))",
+        .selectExpr("doc_id", f"inline(transform(passages, it -> {passage}))")
+        .selectExpr("*", "xxhash64(0, data) as high", "xxhash64(1, data) as low")
+    )
+    firsts = passages.groupBy("high", "low").agg(F.expr("min(doc_id) as first_id"))
+    sifted = scratch.table(
+        lookup(passages, firsts, ["high", "low"]).selectExpr(
+            "doc_id", "start", "start + length(data) as end", "if(doc_id = first_id, data, null) data"
         )
-        .selectExpr("*", "struct(xxhash64(0, data) as high, xxhash64(1, data) as low) as key")
     )
-    copies = scratch.table(passages.selectExpr("key", "doc_id", "start", "length(data) as size"))
-    distinct = scratch.table(passages.groupBy("key", "data").agg(F.expr("min(doc_id) as owner")))
     scratch.release(spans, passages)
-
-    repeats = (
-        repeated_spans(scratch, distinct, min_bytes, sizing)
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(start, end)) as repeats"))
-    )
-    verdicts = distinct.select("key", "owner").join(repeats, "key", "left")
-    whole = "array(struct(0L as start, bigint(size) as end))"
-    removed = scratch.result(
-        lookup(copies, verdicts, "key")
-        .selectExpr("doc_id", "start", f"explode(if(doc_id > owner, {whole}, repeats)) as part")
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(start + part.start, start + part.end)) as removed"))
-    )
-    return texts.join(removed.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, RESULT)
+    return sifted
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
