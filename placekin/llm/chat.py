@@ -142,7 +142,8 @@ def _key(rows: DataFrame) -> str:
 
 
 def _broadcast_encoder(rows: DataFrame, tokenizer: str | None) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(Encoder(tokenizer or default_tokenizer(), MARKS))
+    encoder = Encoder(tokenizer or default_tokenizer(), MARKS)
+    return rows.sparkSession.sparkContext.broadcast(encoder)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -191,13 +192,14 @@ def _format(
         ids, bounds = encoder.value.encode(rendered)
         trained = 3 * np.flatnonzero([turn["role"] in trained_roles for turn in turns]) + 1
         spans = edges[trained], edges[trained + 1 + train_on_end]
+        mask = span_mask(encoder.value.offsets(ids), *spans)
         yield record_batch(
             conv_id=pa.array([part[0]["conv_id"] for part in parts]),
             part=pa.array(numbers, pa.int64()),
             whole=[part[0]["whole"] for part in parts],
             text=pa.array([rendered[at] for at in range(len(parts))], pa.string()),
             ids=pa.ListArray.from_arrays(bounds, ids.view(np.int32)),
-            loss_mask=pa.ListArray.from_arrays(bounds, span_mask(encoder.value.offsets(ids), *spans)),
+            loss_mask=pa.ListArray.from_arrays(bounds, mask),
         )
 
 
@@ -214,13 +216,13 @@ def _read(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.
             turns = record_batch(
                 role=_unescaped(tokens, starts + 1, separators),
                 text=_unescaped(tokens, separators + 1, ends),
-            )
+            ).to_struct_array()
             # Every row begins outside the mask, so the changes after the first pair up as runs.
             flips = np.flatnonzero(changes(np.append(mask, False)))[1:]
             edges = tokens.bounds[bounds].tolist()
             yield record_batch(
                 **{name: batch[name] for name in ("conv_id", "part", "whole")},
-                turns=pa.ListArray.from_arrays(starts.searchsorted(bounds), turns.to_struct_array()),
+                turns=pa.ListArray.from_arrays(starts.searchsorted(bounds), turns),
                 trained=pa.ListArray.from_arrays(
                     flips[::2].searchsorted(bounds), _unescaped(tokens, flips[::2], flips[1::2])
                 ),

@@ -48,7 +48,7 @@ class ChosenPaths:
 
     @property
     def min_agreement(self) -> int:
-        """The tokens that two sets must share to be kept; it costs a tenth of the allowed misses."""
+        """The tokens that two sets must share; asking that costs a tenth of the misses."""
         return int(np.searchsorted(np.cumsum(self._agreements()), (1 - self.recall) / 10, "right"))
 
     def runs_needed(self, depth: int) -> int:
@@ -59,8 +59,8 @@ class ChosenPaths:
         for _ in range(depth):
             parted = 1 - shared * together
             together = 1 - parted**branches * (1 - extra + extra * parted)
-        chances = self._agreements()
-        return next(runs for runs in count(1) if chances @ (1 - together) ** runs <= 1 - self.recall)
+        chances, missed = self._agreements(), 1 - together
+        return next(runs for runs in count(1) if chances @ missed**runs <= 1 - self.recall)
 
     def _agreements(self) -> np.ndarray:
         """The probability of each number of tokens that a pair at the threshold may share."""
@@ -119,7 +119,7 @@ def _run_together(
         .agg(F.expr("sort_array(collect_list(struct(doc_id, tokens))) as members"))
         .where("size(members) > 1")
         .select("members")
-        .mapInArrow(partial(_brute_force, least=paths.min_agreement), "doc_id bigint, leader bigint")
+        .mapInArrow(partial(_brute_force, least=paths.min_agreement), "doc_id long, leader long")
     )
     links = scratch.table(reduce(DataFrame.union, stars, compared).distinct())
     scratch.release(*tables)
@@ -137,7 +137,7 @@ def _split(seats: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 
 def _large_buckets(seats: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """(path, leader, alike): the buckets beyond the size, from sums that combine before the shuffle.
+    """(path, leader, alike): the buckets beyond the size, from sums that tasks can combine.
 
     Taken as +1 or -1, a bit of a token has a squared mean that estimates the share of pairs with
     the same token there. Beyond a mean similarity of the threshold squared, children would together
@@ -166,6 +166,7 @@ def _brute_force(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         for first, last in pairwise(bounds_of(batch["members"].value_lengths().to_numpy())):
             bucket = marks[first:last]
             agreements = (bucket[:, None] == bucket).view(np.uint8).sum(2, dtype=np.uint8)
-            leaders[first:last] = first + lowest_connected(len(bucket), *np.where(agreements >= least))
+            close = np.nonzero(agreements >= least)
+            leaders[first:last] = first + lowest_connected(len(bucket), *close)
         led = np.flatnonzero(leaders != np.arange(len(marks)))
         yield record_batch(doc_id=doc_ids.take(led), leader=doc_ids.take(leaders[led]))

@@ -127,7 +127,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
 def _document_seeds(
     batches: Iterator[pa.RecordBatch], spans: list[int], screen: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """One row with the number of words of each document, and one per seed that passes the screen."""
+    """One row with the word count of each document, and one per seed that passes the screen."""
     for doc_ids, texts in keyed_portions(batches):
         words = texts.words()
         hashes, none = words.hashes(), np.zeros(0, np.int64)

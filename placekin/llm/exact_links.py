@@ -112,8 +112,8 @@ def _centre(sample: pa.Table, comparison: Comparison) -> pa.Table:
 
 def _mark_core(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator:
     for batch in batches:
-        core = []
-        for own, stored in zip(shingle_sets(batch["text"], comparison.shingle_words), batch["centre"]):
+        sets, core = shingle_sets(batch["text"], comparison.shingle_words), []
+        for own, stored in zip(sets, batch["centre"]):
             centre = np.frombuffer(stored.as_py(), np.uint64)
             common = len(np.intersect1d(own, centre, assume_unique=True))
             core.append(_reaches(common, len(own) + len(centre), (1 + comparison.threshold) / 2))
@@ -144,7 +144,7 @@ def _seat_large_groups(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _compare(tile: pa.Table, comparison: Comparison) -> pa.Table:
-    """Compare the two slices of a tile with each other, or else each of its groups within itself."""
+    """Compare the two slices of a tile with each other, or else each group within itself."""
     across = len(set(tile["tile"][0].as_py()[1:])) == 2
     tile = tile.sort_by([("group", "ascending"), ("doc_id", "ascending")])
     names = ("doc_id", "group", "slice", "copies")

@@ -77,7 +77,8 @@ def similarity_classes(
             "doc_id as copy_of",
         )
     )
-    return scratch.result(lookup(sketches.select("doc_id", "digest"), verdicts, "digest").drop("digest"))
+    judged = lookup(sketches.select("doc_id", "digest"), verdicts, "digest")
+    return scratch.result(judged.drop("digest"))
 
 
 def drop_near_duplicates(

@@ -121,6 +121,6 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies, by five-word shingles at 0.8, and its number of links."""
+    """Each document's class of near copies, by five-word shingles at 0.8, and its links."""
     classes = similarity_classes(read_table(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", "n_links")

@@ -205,7 +205,8 @@ def _search(
     vectors, files = vectors.reshape(len(ids), -1), InvertedFiles(*stored)
     query_ids, queries = _matrix(block, pivots.shape[1])
     orders, norms, found = nearest_pivots(queries, pivots, prefix), _norms(vectors), []
-    depth = min(max(math.ceil(reranked * len(ids)), MIN_RERANKED_PER_NEIGHBOR * neighbors), len(ids))
+    least = MIN_RERANKED_PER_NEIGHBOR * neighbors
+    depth = min(max(math.ceil(reranked * len(ids)), least), len(ids))
     for query_id, query, norm, order in zip(query_ids, queries, _norms(queries), orders):
         ranking = files.footrule(order) * len(ids) + np.arange(len(ids))
         near = np.sort(np.argpartition(ranking, depth - 1)[:depth])

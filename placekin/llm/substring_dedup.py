@@ -23,7 +23,7 @@ from placekin.operators.staging import spread
 
 RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
-# The corpus is sifted cheaply and what is left of it sharply, by k-grams of these shares of a window.
+# The corpus is sifted cheaply and what is left sharply, by k-grams of these shares of a window.
 GRAM_SHARES = (0.56, 0.84)
 
 
@@ -60,7 +60,9 @@ def drop_repeated_substrings(
     return texts.join(removed.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, RESULT)
 
 
-def _sift(scratch: Scratch, texts: DataFrame, parts: DataFrame, window: int, gram: int) -> DataFrame:
+def _sift(
+    scratch: Scratch, texts: DataFrame, parts: DataFrame, window: int, gram: int
+) -> DataFrame:
     """(doc_id, start, end, data): the passages within the parts that may be shared.
 
     `data` is null if a document with a lower id has an equal passage, by a 128-bit hash.
@@ -75,7 +77,10 @@ def _sift(scratch: Scratch, texts: DataFrame, parts: DataFrame, window: int, gra
     firsts = passages.groupBy("high", "low").agg(F.expr("min(doc_id) as first_id"))
     sifted = scratch.table(
         lookup(passages, firsts, ["high", "low"]).selectExpr(
-            "doc_id", "start", "start + length(data) as end", "if(doc_id = first_id, data, null) data"
+            "doc_id",
+            "start",
+            "start + length(data) as end",
+            "if(doc_id = first_id, data, null) as data",
         )
     )
     scratch.release(spans, passages)
