@@ -26,9 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten documents share. A document stays even if no line is left."""
-    stripped = drop_frequent_lines(docs.selectExpr("doc_id", "text", "struct(* except (text)) rest"))
+    rows = docs.selectExpr("doc_id", "text", "struct(* except (text)) as rest")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return stripped.select([changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
+    columns = (changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
+    return drop_frequent_lines(rows).select(*columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
