@@ -1,4 +1,4 @@
-"""Distributed suffix sorting by the difference cover {1, 2} modulo 3 (Karkkainen and Sanders, 2003).
+"""Suffix sorting by the difference cover {1, 2} modulo 3 (Kärkkäinen and Sanders, ICALP 2003).
 
 1. The triples at the sampled positions, those not divisible by 3, are sorted and named by rank.
 2. The names form a string of two thirds the length, whose suffixes are ranked recursively.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import bounds_of, changes, merge_spans
-from placekin.llm.parcels import PARCEL, compress, contents, decompress, parcels
+from placekin.llm.parcels import FAN_OUT, PARCEL, Route, compress, contents, decompress, parcels
 from placekin.llm.record_order import View, count_below, count_smaller
 from placekin.llm.scratch import Scratch
 from placekin.llm.texts import Texts
@@ -35,16 +35,20 @@ SAMPLES_PER_RANGE = 32
 RANK_BITS = 23
 
 NAME = np.dtype(np.uint64)
-PLACE = np.dtype([("place", np.uint32)])
 NAMED_PLACE = np.dtype([("place", np.uint32), ("name", NAME)])
 
 
 @dataclass(frozen=True)
 class Sizing:
-    """The bytes of a block and the records of a range, which bound a task's memory."""
+    """The bytes of a block and the records of a range, which bound a task's memory.
+
+    `max_ranges` bounds the sample that is collected to choose the ranges; beyond it they grow.
+    """
 
     block_bytes: int = 1 << 20
     range_records: int = 400_000
+    max_ranges: int = 1 << 17
+    fan_out: int = FAN_OUT
 
 
 def repeated_spans(
@@ -163,7 +167,8 @@ class _Suffixes:
     @property
     def views(self) -> list[View]:
         def fields(kind: int, shift: int) -> list[str]:
-            head, tail = ([f"symbol{at}" for at in ats] for ats in (range(shift), self.tail[shift:]))
+            head = [f"symbol{offset}" for offset in range(shift)]
+            tail = [f"symbol{offset}" for offset in self.tail[shift:]]
             return [*head, f"rank{(kind + shift) % 3}", *tail]
 
         shifts = {(0, 1): 1, (1, 2): 0, (2, 0): 2}
@@ -172,7 +177,8 @@ class _Suffixes:
     @property
     def dtype(self) -> np.dtype:
         owner = [] if self.level.parent else [("owner", np.int64)]
-        return _record_type(self.level, (0, 1, *self.tail), [("rank1", NAME), ("rank2", NAME), *owner])
+        more = [("rank1", NAME), ("rank2", NAME), *owner]
+        return _record_type(self.level, (0, 1, *self.tail), more)
 
     def records(self, block: pa.Table, share: float = 1.0) -> np.ndarray:
         room = self.level.room(block)
@@ -190,6 +196,8 @@ class _Suffixes:
 
 
 Order = _Tuples | _Suffixes
+# Records of a range that go back to their blocks, and a name for each.
+Named = tuple[np.ndarray, np.ndarray]
 
 
 class _Blocks:
@@ -197,7 +205,9 @@ class _Blocks:
 
     def __init__(self, scratch: Scratch, strings: DataFrame, sizing: Sizing):
         self._scratch, self._sizing = scratch, sizing
-        blocks = (strings.selectExpr("sum(length(data))").first()[0] or 0) // sizing.block_bytes + 1
+        size = strings.selectExpr("sum(length(data))").first()[0] or 0
+        blocks = size // sizing.block_bytes + 1
+        self._size, self._homeward = size, Route(NAMED_PLACE, blocks, sizing.fan_out)
         lists = "owners array<bigint>, starts array<bigint>, sizes array<bigint>"
         self._table = scratch.table(
             strings.selectExpr("*", f"pmod(xxhash64(doc_id, start), {blocks}) as block")
@@ -214,20 +224,21 @@ class _Blocks:
 
     def sort(self, order: Order, answer: Callable, receive: Callable, schema) -> DataFrame:
         """Let each range `answer` its records, and replace the blocks by what they `receive`."""
-        sample = self._table.mapInArrow(
-            partial(_sample, order=order, share=SAMPLES_PER_RANGE / self._sizing.range_records),
-            PARCEL,
-        )
+        sizing, homeward = self._sizing, self._homeward
+        share = SAMPLES_PER_RANGE / max(sizing.range_records, self._size / sizing.max_ranges)
+        sample = self._table.mapInArrow(partial(_sample, order=order, share=share), PARCEL)
         posts = self._scratch.spark.sparkContext.broadcast(_Posts.of(sample.toArrow(), order))
+        outward = Route(order.dtype, len(posts.value.records) + 1, sizing.fan_out)
+        ranges = outward.deliver(
+            self._table.mapInArrow(partial(_deal, posts=posts, route=outward), PARCEL)
+        )
         # Storing the answers frees the disk of the far larger shuffle that they come from.
         answers = self._scratch.table(
-            self._table.mapInArrow(partial(_deal, posts=posts), PARCEL)
-            .groupBy("address")
-            .applyInArrow(lambda rows: pa.table(answer(rows, posts.value)), PARCEL)
+            ranges.applyInArrow(lambda rows: _reply(rows, answer, posts.value, homeward), PARCEL)
         )
         received = self._scratch.table(
             self._table.groupBy("block")
-            .cogroup(answers.groupBy("address"))
+            .cogroup(homeward.deliver(answers))
             .applyInArrow(lambda block, rows: receive(block, rows), schema)
         )
         self._scratch.release(self._table, answers)
@@ -267,7 +278,8 @@ def _with_ties(order: Order) -> list[View]:
 
 def _record_type(level: _Level, offsets, more: list) -> np.dtype:
     symbols = [(f"symbol{offset}", level.symbol_type) for offset in offsets]
-    return np.dtype([*more, *symbols, ("block", np.uint32), ("place", np.uint32), ("kind", np.uint8)])
+    origin = [("block", np.uint32), ("place", np.uint32), ("kind", np.uint8)]
+    return np.dtype([*more, *symbols, *origin])
 
 
 def _new_records(
@@ -301,30 +313,34 @@ def _sample(batches: Iterator[pa.RecordBatch], order: Order, share: float) -> It
         yield parcels(records["block"], records)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast, route: Route) -> Iterator:
     order = posts.value.order
     for block in _each_block(batches):
         records = order.records(block)
-        yield parcels(count_below(records, posts.value.records, _with_ties(order)), records)
+        yield route.pack(count_below(records, posts.value.records, _with_ties(order)), records)
+
+
+def _reply(rows: pa.Table, answer: Callable[..., Named], posts: _Posts, route: Route) -> pa.Table:
+    records, names = answer(rows["address"][0].as_py(), contents(rows, posts.order.dtype), posts)
+    named = np.empty(len(records), NAMED_PLACE)
+    named["place"], named["name"] = records["place"], names
+    return pa.table(route.pack(records["block"], named))
 
 
-def _name_by_rank(rows: pa.Table, posts: _Posts) -> pa.RecordBatch:
+def _name_by_rank(number: int, records: np.ndarray, posts: _Posts) -> Named:
     """Names that need no counts from other ranges: twice the range's number, then the local rank.
 
     The key of a post may occur in several ranges, and takes an odd number between theirs.
     """
-    number, records = rows["address"][0].as_py(), contents(rows, posts.order.dtype)
     ends = slice(max(number - 1, 0), number + 1)
     ranks = count_smaller(np.concatenate([records, posts.records[ends]]), posts.order.views)
     ranks, end_ranks = np.split(ranks, [len(records)])
     if len(records) >> RANK_BITS:
-        raise OverflowError(f"a range of {len(records)} records is too large; lower range_records")
+        raise OverflowError(f"a range of {len(records)} records is too large; raise max_ranges")
     names = (2 * number << RANK_BITS) + ranks
     for local, among_posts in zip(end_ranks, posts.ranks[ends]):
         names[ranks == local] = (2 * among_posts + 1) << RANK_BITS
-    named = np.empty(len(records), NAMED_PLACE)
-    named["place"], named["name"] = records["place"], names
-    return parcels(records["block"], named)
+    return records, names
 
 
 def _store_names(block: pa.Table, rows: pa.Table, kept: list[str], column: str) -> pa.Table:
@@ -334,24 +350,23 @@ def _store_names(block: pa.Table, rows: pa.Table, kept: list[str], column: str)
     return block.select(kept).append_column(column, [[compress(names)]])
 
 
-def _compare_adjacent(rows: pa.Table, posts: _Posts) -> pa.RecordBatch:
+def _compare_adjacent(number: int, records: np.ndarray, posts: _Posts) -> Named:
     """The suffixes of a range whose run of equal prefixes in the suffix array has a lower owner.
 
     Equal prefixes are cut into ranges only between owners, so the post before the range has a lower
     owner than its equals here, and stands for all earlier ranges.
     """
-    number, records = rows["address"][0].as_py(), contents(rows, posts.order.dtype)
     suffixes = np.concatenate([records, posts.records[:number][-1:]])
     prefixes = count_smaller(suffixes, posts.order.views)
     suffix_array = np.argsort(prefixes)
     differs, owners = changes(prefixes[suffix_array]), suffixes["owner"][suffix_array]
     lowest = np.minimum.reduceat(owners, np.flatnonzero(differs))[np.cumsum(differs) - 1]
     repeated = np.sort(suffix_array[owners > lowest])
-    return parcels(records["block"][repeated], records["place"][repeated].view(PLACE))
+    return records.take(repeated), np.zeros(len(repeated), NAME)
 
 
 def _spans(block: pa.Table, rows: pa.Table, depth: int) -> pa.Table:
-    places = np.sort(contents(rows, PLACE)["place"]).astype(np.int64)
+    places = np.sort(contents(rows, NAMED_PLACE)["place"]).astype(np.int64)
     bounds = bounds_of(_array(block, "sizes"))
     strings = bounds.searchsorted(places, "right") - 1
     places += (_array(block, "starts") - bounds[:-1])[strings]

@@ -4,13 +4,66 @@ A Spark row per byte of a corpus would cost far more than the byte. So the recor
 to one address travel together, as one compressed row, and Spark groups these parcels by address.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from placekin.llm.arrays import changes, record_batch
+from placekin.llm.arrays import changes, cut_by_size, record_batch
 
 PARCEL = "address bigint, payload binary"
 
+FAN_OUT = 4096
+# A relay opens parcels of so many compressed bytes at a time.
+RELAY_BYTES = 8 << 20
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records of one type to the addresses from 0 up to `addresses`.
+
+    With more addresses than `fan_out`, a parcel would hold only a few records. They then travel in
+    two steps: to a relay for a run of addresses, and from there on to their own.
+    """
+
+    dtype: np.dtype
+    addresses: int
+    fan_out: int = FAN_OUT
+
+    def pack(self, addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """The parcels that a task sends."""
+        if self._stride == 1:
+            return parcels(addresses, records)
+        labelled = np.empty(len(records), self._labelled)
+        labelled["address"], labelled["record"] = addresses, records
+        return parcels(addresses // self._stride, labelled)
+
+    def deliver(self, sent: DataFrame) -> GroupedData:
+        """The parcels of all tasks, grouped by `address`."""
+        if self._stride > 1:
+            # A relay has as many tasks as it has addresses to serve.
+            relays = sent.repartition("address", F.expr(f"pmod(hash(payload), {self._stride})"))
+            sent = relays.sortWithinPartitions("address").mapInArrow(self._forward, PARCEL)
+        return sent.groupBy("address")
+
+    @property
+    def _stride(self) -> int:
+        return -(-self.addresses // self.fan_out)
+
+    @property
+    def _labelled(self) -> np.dtype:
+        return np.dtype([("address", np.uint32), ("record", self.dtype)])
+
+    def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in cut_by_size(pc.binary_length(batch["payload"]).to_numpy(), RELAY_BYTES):
+                labelled = contents(batch[rows], self._labelled)
+                yield parcels(labelled["address"], labelled["record"].copy())
+
 
 def compress(records: np.ndarray) -> bytes:
     """The records' number, then all their first bytes, all their second bytes and so on."""
@@ -35,7 +88,7 @@ def parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     return record_batch(address=distinct, payload=pa.array(payloads, pa.binary()))
 
 
-def contents(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
+def contents(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """The records of all the parcels."""
     parts = [decompress(payload.as_py(), dtype).view(np.uint8) for payload in rows["payload"]]
     return np.concatenate([np.zeros(0, np.uint8), *parts]).view(dtype)
