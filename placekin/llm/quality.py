@@ -15,7 +15,7 @@ def fit_quality(
     """Learn `quality` from labels (doc_id, quality) and the texts of their documents.
 
     At most `max_examples` labelled documents, chosen by a hash of their id, are measured and
-    collected. Labels other than 0 and 1 and labels without a document are ignored; of several
+    collected. Labels other than 0 and 1 and those of absent or blank texts are ignored; of several
     labels of a document the lowest counts. Without any example of label 0, all texts pass.
     """
     known = (
@@ -32,6 +32,7 @@ def fit_quality(
         .groupBy("doc_id", "quality")
         .agg(F.expr("min(statistics) as statistics"))
         .select("doc_id", "quality", "statistics.*")
+        .where("words > 0")
         .toArrow()
         .sort_by("doc_id")
     )
