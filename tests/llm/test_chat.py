@@ -86,8 +86,8 @@ def test_parts_join_to_the_encoding_of_the_whole(spark):
         assert len(parts) > 10 if conv_id == 5 else len(parts) == 1
 
 
-def test_round_trip_of_the_sample(spark, sample_wiki):
-    turns = read_table(spark, sample_wiki, "conversations")
+def test_round_trip_of_the_sample(spark, sample_corpus):
+    turns = read_table(spark, sample_corpus, "conversations")
     assert_same_rows(chat_round_trip(turns).collect(), expected_digests(turns.collect()))
 
 

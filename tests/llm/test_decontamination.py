@@ -58,7 +58,7 @@ def test_a_twentieth_of_the_words_is_enough(spark):
     assert drop_contaminated(rows, frame(spark, [], SCHEMAS["benchmark"])).count() == 2
 
 
-def test_job_meets_its_definition(spark, sample_wiki):
-    found = benchmark_overlap(spark, sample_wiki).collect()
+def test_job_meets_its_definition(spark, sample_corpus):
+    found = benchmark_overlap(spark, sample_corpus).collect()
     assert any(row.contaminated for row in found)
-    assert_same_rows(found, defined_rows("benchmark_overlap", sample_wiki))
+    assert_same_rows(found, defined_rows("benchmark_overlap", sample_corpus))

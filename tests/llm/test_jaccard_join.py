@@ -85,6 +85,6 @@ def test_components_of_chains_too_large_for_one_task(spark):
     assert dict(found.collect()) == {node: min(chain) for chain in chains for node in chain}
 
 
-def test_job_against_brute_force(spark, sample_wiki):
-    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_wiki, "documents")]
-    assert_same_rows(near_duplicate_classes(spark, sample_wiki).collect(), brute_force(rows))
+def test_job_against_brute_force(spark, sample_corpus):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_corpus, "documents")]
+    assert_same_rows(near_duplicate_classes(spark, sample_corpus).collect(), brute_force(rows))

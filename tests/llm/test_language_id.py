@@ -47,8 +47,8 @@ def test_nothing_learned_means_nothing_determined(spark):
     assert guessed.select("lang_pred", "score").collect() == [("und", 0.0)]
 
 
-def test_held_out_accuracy(spark, sample_wiki):
-    truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_wiki, "documents")}
-    rows = document_languages(spark, sample_wiki).collect()
+def test_held_out_accuracy(spark, sample_corpus):
+    truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_corpus, "documents")}
+    rows = document_languages(spark, sample_corpus).collect()
     assert len(rows) == len(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97

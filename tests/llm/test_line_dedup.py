@@ -35,9 +35,9 @@ def test_odd_rows_against_brute_force(spark):
     assert_same_rows(found, brute_force(rows, 3))
 
 
-def test_job_meets_its_definition_without_python(spark, sample_wiki, capsys):
-    result = boilerplate_lines(spark, sample_wiki)
-    assert_same_rows(result.collect(), defined_rows("boilerplate_lines", sample_wiki))
+def test_job_meets_its_definition_without_python(spark, sample_corpus, capsys):
+    result = boilerplate_lines(spark, sample_corpus)
+    assert_same_rows(result.collect(), defined_rows("boilerplate_lines", sample_corpus))
     result.explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan

@@ -74,9 +74,9 @@ def test_repeated_rows_are_packed_twice(spark):
     assert sorted((piece.offset, piece.length) for piece in pieces) == [(0, 2), (2, 2)]
 
 
-def test_job_packs_the_sample_without_padding(spark, sample_wiki):
-    documents = [(row["doc_id"], row["text"]) for row in read_rows(sample_wiki, "documents")]
-    pieces, contexts = packed_sequences(spark, sample_wiki).collect(), defaultdict(set)
+def test_job_packs_the_sample_without_padding(spark, sample_corpus):
+    documents = [(row["doc_id"], row["text"]) for row in read_rows(sample_corpus, "documents")]
+    pieces, contexts = packed_sequences(spark, sample_corpus).collect(), defaultdict(set)
     assert assert_packed(pieces, documents) <= 1
     for piece in pieces:
         contexts[piece.step].add(piece.context)

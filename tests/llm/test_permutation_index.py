@@ -59,7 +59,7 @@ def test_fewer_candidates_than_wanted(spark):
     assert_same_rows(found, [(0, 1, 1, 0.0), (1, 1, 0, 0.0)])
 
 
-def test_recall_on_the_sample(spark, sample_wiki):
-    vectors = {row["vec_id"]: row["embedding"] for row in read_rows(sample_wiki, "embeddings")}
-    found = nearest_embeddings(spark, sample_wiki).collect()
+def test_recall_on_the_sample(spark, sample_corpus):
+    vectors = {row["vec_id"]: row["embedding"] for row in read_rows(sample_corpus, "embeddings")}
+    found = nearest_embeddings(spark, sample_corpus).collect()
     assert recall_of(found, vectors, [key for key in vectors if key % 50 == 0], 5) >= 0.9

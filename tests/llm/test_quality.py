@@ -55,10 +55,10 @@ def test_rules_learn_a_conjunction_and_compile_to_a_column(spark):
     assert len(model.weights) < 60 and " and " in str(model)
 
 
-def test_held_out_accuracy(spark, sample_wiki):
-    truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_wiki, "labels")}
-    rows = quality_scores(spark, sample_wiki).collect()
-    assert len(rows) == len(read_rows(sample_wiki, "documents"))
+def test_held_out_accuracy(spark, sample_corpus):
+    truth = {row["doc_id"]: row["quality"] for row in read_rows(sample_corpus, "labels")}
+    rows = quality_scores(spark, sample_corpus).collect()
+    assert len(rows) == len(read_rows(sample_corpus, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in judged]) >= 0.97

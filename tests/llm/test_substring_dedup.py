@@ -40,7 +40,7 @@ def patchwork(size: int) -> list[tuple]:
 @pytest.mark.parametrize("size", [7, 50, 130])
 def test_many_blocks_and_ranges_against_brute_force(spark, size):
     rows = patchwork(size)
-    sizing = Sizing(block_bytes=9000, range_records=4000)
+    sizing = Sizing(block_bytes=9000, range_records=4000, fan_out=3 if size == 50 else 100)
     found = drop_repeated_substrings(frame(spark, rows), size, sizing).collect()
     spelled = [(a, b, [list(span) for span in spans], bytes(kept)) for a, b, spans, kept in found]
     assert_same_rows(spelled, brute_force(rows, size))
@@ -70,10 +70,10 @@ def test_merging_by_views_gives_the_suffix_order():
         assert found.tolist() == [sum(x < prefix for x in prefixes[::step]) for prefix in prefixes]
 
 
-def test_job_against_brute_force(spark, sample_wiki):
-    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_wiki, "documents")]
+def test_job_against_brute_force(spark, sample_corpus):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_corpus, "documents")]
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 50)
     ]
-    assert_same_rows(repeated_substrings(spark, sample_wiki).collect(), expected)
+    assert_same_rows(repeated_substrings(spark, sample_corpus).collect(), expected)

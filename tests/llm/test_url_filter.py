@@ -69,7 +69,7 @@ def test_examples_carry_over_to_new_names(spark, word_counts):
     )
 
 
-def test_sample_pages_without_a_rule_go_by_their_host(spark, sample_wiki):
-    rows = url_verdicts(spark, sample_wiki).where("rule is null").collect()
+def test_sample_pages_without_a_rule_go_by_their_host(spark, sample_corpus):
+    rows = url_verdicts(spark, sample_corpus).where("rule is null").collect()
     unwanted = [any(word in row.host for word in UNWANTED_WORDS) for row in rows]
     assert any(unwanted) and [row.verdict == "block" for row in rows] == unwanted
