@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import ranges, record_batch
-from placekin.llm.texts import keyed_portions
+from placekin.llm.texts import Texts, keyed_portions
 from placekin.llm.tokenizing import PORTION_BYTES, TOKEN, Encoder, default_tokenizer
 from placekin.operators.staging import spread
+from placekin.session import task_count
 
 PIECE = "start bigint, doc_tokens bigint, ids binary"
 PLACE = ("length", "sequence_id", "offset", "context", "step", "device")
@@ -76,7 +77,8 @@ def pack_documents(
         spread(texts)
         .mapInArrow(cut, f"{key}, {PIECE}")
         # The pieces of a very long document spread over all shards.
-        .withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, start, ids), {shards})"))
+        .withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, start, ids), {shards}))"))
+        .repartitionById(min(shards, 4 * task_count(texts.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda shard: _pack_shard(shard, layout),
@@ -99,7 +101,7 @@ def pack_tiers(lengths: list[int], tiers: tuple[int, ...]) -> dict[int, list[lis
 def balance_steps(
     sequences: list[list[Piece]], devices: int, per_device: int
 ) -> Iterator[list[tuple[int, list[Piece]]]]:
-    """Steps of (device, sequence). Sequences of like attention cost are dealt out back and forth."""
+    """Steps of (device, sequence). Those of like attention cost are dealt out back and forth."""
     by_cost = sorted(sequences, key=lambda pieces: -sum(piece.length**2 for piece in pieces))
     turns = [*range(devices), *reversed(range(devices))]
     for step in batched(by_cost, devices * per_device):
@@ -129,13 +131,12 @@ def _cut_documents(
         counts = -(-sizes // longest)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = longest * ranges(np.zeros_like(counts), counts)
-        cuts = (TOKEN.itemsize * np.append(bounds[owners] + starts, len(ids))).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+        cuts = TOKEN.itemsize * np.append(bounds[owners] + starts, len(ids))
         yield record_batch(
             doc_id=doc_ids.take(owners),
             start=starts,
             doc_tokens=sizes[owners],
-            ids=pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+            ids=Texts(ids.tobytes(), cuts).column().cast(pa.binary()),
         )
 
 
@@ -150,7 +151,8 @@ def _pack_shard(shard: pa.Table, layout: Layout) -> pa.Table:
             for device, pieces in step:
                 offset = 0
                 for length, row, skip in pieces:
-                    placed.append((row, skip, length, sequence_id, offset, context, step_id, device))
+                    place = (length, sequence_id, offset, context, step_id, device)
+                    placed.append((row, skip, *place))
                     piece_ids.append(ids[row][TOKEN.itemsize * skip :][: TOKEN.itemsize * length])
                     offset += length
                 sequence_id += 1

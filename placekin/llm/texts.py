@@ -42,6 +42,11 @@ class Texts:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def column(self) -> pa.LargeBinaryArray:
+        """The texts as an Arrow column, without a copy."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def translated(self, table: bytes) -> np.ndarray:
         """Every byte replaced by its entry in a table of 256."""
         return np.frombuffer(self.data.translate(table), np.uint8)

@@ -3,7 +3,8 @@
 import json
 import os
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, chain, islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ CHUNKS_PER_CALL = 2048
 # Every white-space character beyond ASCII has one of these as its last byte but one.
 SPACE_MARKS = bytes({chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()})
 NO_SPACE_MARK = bytes(byte not in SPACE_MARKS for byte in range(256))
+ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 
 
 def default_tokenizer() -> str:
@@ -34,8 +36,8 @@ def default_tokenizer() -> str:
 class Encoder:
     """Gives the same ids as the tokenizer, but asks it only about chunks that it has not seen.
 
-    A byte-level pre-tokenizer never joins a visible character to the white space after it. Texts
-    are cut there into chunks, mostly a space and a word, of which a corpus has few distinct ones.
+    A byte-level pre-tokenizer never joins a visible character to the white space after it, nor a
+    word to punctuation. Texts are cut there into chunks, of which a corpus has few distinct ones.
     Broadcast an encoder: tasks then need no file, and each Python worker keeps its cache.
     """
 
@@ -46,16 +48,15 @@ class Encoder:
         self.tokenizer.add_special_tokens(list(control_tokens))
         if not _is_plain_byte_level(json.loads(self.tokenizer.to_str())):
             raise ValueError(f"{path} is not a byte-level tokenizer that leaves texts as they are")
+        added = "".join(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        self._punctuation = bytes(chr(byte) in set(punctuation) - set(added) for byte in range(256))
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids among them."""
-        cuts = _chunk_bounds(texts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        coded = chunks.dictionary_encode()
-        distinct = self._encode_chunks(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded = Texts.of(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        cuts = _chunk_bounds(texts, self._punctuation)
+        coded = Texts(texts.data, cuts).column().view(pa.large_string()).dictionary_encode()
+        encoded = Texts.of(self._look_up(coded.dictionary).take(coded.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, texts.bounds)] // TOKEN.itemsize
         return np.frombuffer(encoded.data, TOKEN), bounds
 
@@ -67,23 +68,27 @@ class Encoder:
         """The bytes of the tokens, one after the other."""
         return Texts.of(self._token_bytes.take(ids))
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
         if len(self._cache) > CACHED_CHUNKS:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, chunks))
-        missing = [at for at, known in enumerate(encoded) if known is None]
-        for first in range(0, len(missing), CHUNKS_PER_CALL):
-            places = missing[first : first + CHUNKS_PER_CALL]
-            new = [chunks[at] for at in places]
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, sizes = np.array(found.ids, TOKEN), [len(chunk.encode()) for chunk in new]
-            bounds = TOKEN.itemsize * np.searchsorted(self.offsets(ids), bounds_of(sizes))
-            data = ids.tobytes()
-            for at, size, (start, end) in zip(places, sizes, pairwise(bounds.tolist())):
-                encoded[at] = data[start:end]
-                if size <= CACHED_CHUNK_BYTES:
-                    self._cache[chunks[at]] = encoded[at]
-        return encoded
+            # Frequent chunks tend to be met early.
+            self._cache = dict(islice(self._cache.items(), CACHED_CHUNKS * 3 // 4))
+        spelled = chunks.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, spelled.tolist())), pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new, sizes = spelled[is_new], pc.binary_length(chunks).to_numpy()[is_new]
+        encoded, is_short = self._tokenize(new.tolist(), sizes), sizes <= CACHED_CHUNK_BYTES
+        self._cache.update(zip(new[is_short], encoded.to_numpy(zero_copy_only=False)[is_short]))
+        return pc.replace_with_mask(known, is_new, encoded)
+
+    def _tokenize(self, chunks: list[str], sizes: np.ndarray) -> pa.Array:
+        encode = self.tokenizer.encode_batch_fast
+        calls = (
+            encode([list(some)], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for some in batched(chunks, CHUNKS_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(calls), TOKEN)
+        bounds = np.searchsorted(self.offsets(ids), bounds_of(sizes))
+        return Texts(ids.tobytes(), TOKEN.itemsize * bounds).column()
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
@@ -92,8 +97,8 @@ class Encoder:
         unhide = {256 + place: byte for place, byte in enumerate(hidden)}
         added, vocabulary = self.tokenizer.get_added_tokens_decoder(), self.tokenizer.get_vocab()
         spelled = [b""] * (max(vocabulary.values()) + 1)
-        for token, at in vocabulary.items():
-            spelled[at] = token.encode() if at in added else token.translate(unhide).encode("latin1")
+        for text, at in vocabulary.items():
+            spelled[at] = text.encode() if at in added else text.translate(unhide).encode("latin1")
         return pa.array(spelled, pa.large_binary())
 
     @cached_property
@@ -115,11 +120,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _chunk_bounds(texts: Texts) -> np.ndarray:
-    """The bounds of the texts, and every space or line feed that surely follows no white space."""
+def _chunk_bounds(texts: Texts, punctuation_bytes: bytes) -> np.ndarray:
+    """The bounds of the texts, and the places where no token can span the bytes on either side."""
     data = np.frombuffer(texts.data, np.uint8)
     cut = np.zeros(len(data) + 1, bool)
     visible = (data[1:-1] > 32) & ((data[1:-1] < 128) | texts.translated(NO_SPACE_MARK)[:-2])
     cut[2:-1] = ((data[2:] == 32) | (data[2:] == 10)) & visible
+    cut[1:-1] |= (texts.translated(ALPHANUMERIC)[:-1] & texts.translated(punctuation_bytes)[1:]) > 0
     cut[texts.bounds] = True
     return np.flatnonzero(cut)
