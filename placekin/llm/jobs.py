@@ -1,6 +1,6 @@
 """Each operator over a whole table of a folder, with production settings and a compact result.
 
-Texts appear in these results as digests, so that two runs over a corpus are cheap to compare.
+Changed texts appear in them as digests, so that two runs over a corpus are cheap to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,11 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as text and token ids, with a loss mask over what the assistant says."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what their ids and loss masks give back."""
     return digest_conversations(read_back(format_conversations(turns)))
@@ -124,3 +129,20 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, by five-word shingles at 0.8, and its links."""
     classes = similarity_classes(read_table(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        url_verdicts,
+        boilerplate_lines,
+        repeated_substrings,
+        formatted_conversations,
+        benchmark_overlap,
+        packed_sequences,
+        document_languages,
+        nearest_embeddings,
+        near_duplicate_classes,
+    )
+}

@@ -3,6 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from placekin.llm import __main__ as command_line
 from placekin.llm import jobs
 from placekin.llm.scratch import Scratch
 from placekin.llm.tables import SCHEMAS
@@ -48,3 +49,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 )
 def test_empty_tables(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_command_line_saves_the_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    folder = write_corpus(tmp_path, documents=[(1, "one\ntwo")])
+    command_line.main(["boilerplate_lines", folder, f"{folder}/out"])
+    assert spark.read.parquet(f"{folder}/out").first()[:3] == (1, 2, 0)
