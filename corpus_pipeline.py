@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: python corpus_pipeline.py FOLDER OUTPUT.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, further ones included. An empty
@@ -6,6 +6,8 @@ table stays empty. Null and blank texts go in the first stage; a row without `do
 with nothing and stays; rows that repeat an id are one document, and all of them stay or go.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from placekin.llm.packing import pack_documents
 from placekin.llm.quality import drop_low_quality
 from placekin.llm.scratch import Scratch
 from placekin.llm.tables import read_table
+from placekin.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.result(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
