@@ -58,18 +58,19 @@ def likely_slips(pages: DataFrame, lists: DataFrame, within_km: float) -> DataFr
     """
     readings = {"none": ("lat", "lng"), **SLIPS}
     fixes = ", ".join(f"'{slip}', {lat}, {lng}" for slip, (lat, lng) in readings.items())
+    simplest_first = f"array_position(array{tuple(readings)}, slip)"
     places = pages.selectExpr("page as neighbor", "lat as entry_lat", "lng as entry_lng")
     benefit = "if(slip = 'none', 2, 1)"
     supported = (
         pages.where(is_located())
         .join(lookup(lists, places, "neighbor"), "page", "left")
         .selectExpr("*", f"stack({len(readings)}, {fixes}) as (slip, fixed_lat, fixed_lng)")
-        .where("abs(fixed_lat) <= 90 and (slip = 'none' or abs(fixed_lng) <= 180)")
+        .where("abs(fixed_lat) <= 90")
         .withColumn("km", distance_km("entry_lat", "entry_lng", "fixed_lat", "fixed_lng"))
         .groupBy("page", "slip", "fixed_lat", "fixed_lng")
         .agg(F.expr(f"count_if(km < {benefit} * {double(within_km)}) as supporters"))
     )
-    best = top_per_group(supported, "page", f"{benefit} * supporters desc, slip != 'none', slip", 1)
+    best = top_per_group(supported, "page", f"{benefit} * supporters desc, {simplest_first}", 1)
     return pages.join(best.where("slip != 'none'").drop("rank"), "page")
 
 
