@@ -7,6 +7,7 @@ without one do they take the titles from the history.
 from pyspark.sql import DataFrame, SparkSession
 
 from placekin.operators import title_search as search
+from placekin.operators.history import marginals
 from placekin.operators.joins import lookup
 from placekin.operators.staging import spread
 from placekin.plans.snapshot import EditMatrix, Snapshot
@@ -46,11 +47,15 @@ def stored_index(stored: Output) -> list[DataFrame]:
     return [(stored / name).read_table() for name in INDEXES]
 
 
-def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def title_lookup(spark: SparkSession, folder: str, stored: str = "") -> DataFrame:
     """The pages whose title is exactly the typed text, with coordinate and number of users."""
     searches = read_table(spark, folder, "title_searches").withColumnRenamed("typed_text", "title")
-    found = searches.join(EditMatrix.read(spark, folder).pages, "title")
-    return found.select("search_id", "page", "lat", "lng", "users")
+    if found := find_stored(spark, ("pages", "edit_counts"), stored, folder):
+        users = marginals((found / "edit_counts").read_table(), "page", "users")
+        pages = (found / "pages").read_table().join(users, "page")
+    else:
+        pages = EditMatrix.read(spark, folder).pages
+    return searches.join(pages, "title").select("search_id", "page", "lat", "lng", "users")
 
 
 def title_search(spark: SparkSession, folder: str, stored: str = "") -> DataFrame:

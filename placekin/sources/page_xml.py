@@ -11,7 +11,7 @@ REVISION_FIELDS = {"rid": "id", "rtime": "timestamp", "rtext": "text"}
 CONTRIBUTOR_FIELDS = {"runm": "username", "ruid": "id", "ruip": "ip"}
 
 PAGE_START = "<page"
-AFTER_TAG_NAME = tuple("> \t\r\n/")
+AFTER_TAG_NAME = ("", *"> \t\r\n/")
 FILE_START = re.compile(r"\uFEFF?\s*+(<\?xml|<mediawiki|<!|\Z)")
 FILE_END = re.compile(r"</mediawiki\s*>(?:\s|<!--.*?-->)*+\Z", re.DOTALL)
 
@@ -37,8 +37,8 @@ def join_pages(pieces: Iterable[str], at_file_start: bool, at_file_end: bool) ->
     records = _records(iter(pieces), at_file_end)
     if at_file_start and not FILE_START.match(header := next(records, "")):
         yield header
-    for record in records:
-        if not record.startswith(AFTER_TAG_NAME):
+    for number, record in enumerate(records, at_file_start):
+        if number == 0 and record[:1] not in AFTER_TAG_NAME:
             raise SplitInsidePage(PAGE_START + record[:40])
         end = FILE_END.match(record, max(record.rfind("</mediawiki"), 0))
         yield PAGE_START + record[: end and end.start()].rstrip(" \t\r\n")
@@ -72,7 +72,7 @@ def _records(pieces: Iterator[str], at_file_end: bool) -> Iterator[str]:
         if closer:
             quoted.append(piece)
             size += len(piece)
-        elif record and piece.startswith(AFTER_TAG_NAME):
+        elif record and piece[:1] in AFTER_TAG_NAME:
             yield PAGE_START.join(record)
             record = [piece]
         else:

@@ -1,6 +1,7 @@
 import os
 from contextlib import contextmanager
 
+import hypothesis
 import pytest
 
 from placekin.session import build_session
@@ -9,6 +10,12 @@ from tests.wiki import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Generated cases are the same in every run, and a busy machine does not fail them.
+hypothesis.settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=["too_slow"]
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

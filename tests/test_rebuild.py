@@ -71,7 +71,8 @@ def test_a_rebuild_answers_searches_and_lookups_by_itself(spark, rebuilt, sample
     typed = [(n, title[: 2 + 3 * (n % 9)], MARCH) for n, title in enumerate(known)]
     write_tables(tmp_path, title_searches=typed)
     only_searches = write_tables(tmp_path / "searches", title_searches=typed)
-    for job in (titles.title_search, titles.title_autocomplete, serving.serve_related_places):
+    searching = (titles.title_lookup, titles.title_search, titles.title_autocomplete)
+    for job in (*searching, serving.serve_related_places):
         assert_as_defined(job(spark, only_searches, stored).toArrow(), job.__name__, wiki)
     numbers = serving.lookup_by_number(spark, f"{stored}/20240301")
     assert not any("pruned" in path for path in numbers.inputFiles())
