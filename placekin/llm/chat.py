@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import bounds_of, changes, cut_by_size, ranges, record_batch
+from placekin.llm.shipping import broadcast_with_code
 from placekin.llm.texts import Texts
 from placekin.llm.tokenizing import PORTION_BYTES, Encoder, default_tokenizer
 from placekin.operators.staging import stage_table
@@ -142,8 +143,7 @@ def _key(rows: DataFrame) -> str:
 
 
 def _broadcast_encoder(rows: DataFrame, tokenizer: str | None) -> Broadcast:
-    encoder = Encoder(tokenizer or default_tokenizer(), MARKS)
-    return rows.sparkSession.sparkContext.broadcast(encoder)
+    return broadcast_with_code(rows.sparkSession, Encoder(tokenizer or default_tokenizer(), MARKS))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

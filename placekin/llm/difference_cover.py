@@ -26,6 +26,7 @@ from placekin.llm.arrays import bounds_of, changes, merge_spans
 from placekin.llm.parcels import FAN_OUT, PARCEL, Route, compress, contents, decompress, parcels
 from placekin.llm.record_order import View, count_below, count_smaller
 from placekin.llm.scratch import Scratch
+from placekin.llm.shipping import broadcast_with_code
 from placekin.llm.texts import Texts
 
 # From this depth on, a prefix holds a whole sampled triple wherever it starts.
@@ -227,8 +228,9 @@ class _Blocks:
         sizing, homeward = self._sizing, self._homeward
         share = SAMPLES_PER_RANGE / max(sizing.range_records, self._size / sizing.max_ranges)
         sample = self._table.mapInArrow(partial(_sample, order=order, share=share), PARCEL)
-        posts = self._scratch.spark.sparkContext.broadcast(_Posts.of(sample.toArrow(), order))
-        outward = Route(order.dtype, len(posts.value.records) + 1, sizing.fan_out)
+        chosen = _Posts.of(sample.toArrow(), order)
+        posts = broadcast_with_code(self._scratch.spark, chosen)
+        outward = Route(order.dtype, len(chosen.records) + 1, sizing.fan_out)
         ranges = outward.deliver(
             self._table.mapInArrow(partial(_deal, posts=posts, route=outward), PARCEL)
         )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import ranges, record_batch
+from placekin.llm.shipping import broadcast_with_code
 from placekin.llm.texts import Texts, keyed_portions
 from placekin.llm.tokenizing import PORTION_BYTES, TOKEN, Encoder, default_tokenizer
 from placekin.operators.staging import spread
@@ -71,7 +72,7 @@ def pack_documents(
     key = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0L) + {ROW_BYTES})").first()[0] or 0
     shards = size // layout.shard_bytes + 1
-    encoder = texts.sparkSession.sparkContext.broadcast(Encoder(tokenizer or default_tokenizer()))
+    encoder = broadcast_with_code(texts.sparkSession, Encoder(tokenizer or default_tokenizer()))
     cut = partial(_cut_documents, encoder=encoder, end_id=end_id, longest=max(layout.tiers))
     return (
         spread(texts)

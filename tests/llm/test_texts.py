@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 from placekin.llm.arrays import merge_spans, sliding_minimum
 from placekin.llm.parcels import contents, parcels
 from placekin.llm.scratch import Scratch
+from placekin.llm.shipping import broadcast_with_code
 from placekin.llm.texts import Texts, portions
 from placekin.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.corpus import words_of
@@ -54,6 +57,12 @@ def test_encoder_agrees_with_the_tokenizer_and_decodes_exactly(encoder, tokenize
     assert encoder.offsets(ids)[bounds].tolist() == given_texts.bounds.tolist()
 
 
+def test_a_broadcast_encoder_loads_where_the_library_is_not_installed(spark, encoder, tmp_path):
+    script = "import pickle, sys; assert pickle.load(open(sys.argv[1], 'rb')).offsets([0])[1] == 1"
+    sent = broadcast_with_code(spark, encoder)
+    subprocess.run([sys.executable, "-I", "-c", script, sent._path], cwd=tmp_path, check=True)
+
+
 def test_encoder_refuses_a_tokenizer_that_changes_texts():
     with pytest.raises(ValueError, match="byte-level"):
         Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
