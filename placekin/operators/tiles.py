@@ -92,7 +92,7 @@ def map_tiles(vectors: PageVectors, work: TileWork, schema: str) -> DataFrame:
     """Run `work` on every tile and return the columns that it yields."""
     strands, blocks = vectors.grid
     if strands > 1:
-        return _run(_shares_across_strands(vectors), strands * blocks, work, schema)
+        return _run(shares_across_strands(vectors), strands * blocks, work, schema)
     users = vectors.cells.groupBy("user_key").agg(*_sides(vectors.cells))
     linking = users.where("size(others) > 1 or exists(own, it -> it.page != get(others, 0).page)")
     return _run(_by_block(linking, blocks).withColumnRenamed("block", "tile"), blocks, work, schema)
@@ -130,7 +130,7 @@ def _by_block(users: DataFrame, blocks: int) -> DataFrame:
     return users.selectExpr("*", own_blocks).withColumn("own", in_block)
 
 
-def _shares_across_strands(vectors: PageVectors) -> DataFrame:
+def shares_across_strands(vectors: PageVectors) -> DataFrame:
     """A user's cells in a strand go to their tiles by themselves, each side in a row of its own.
 
     So no task has to hold all strands of a bot, let alone their pairs.
@@ -144,7 +144,9 @@ def _shares_across_strands(vectors: PageVectors) -> DataFrame:
         F.expr("collect_list(strand) filter (where size(others) > 0) as strands"),
     )
     is_lone = "size(array_union(own.page, others.page)) = 1 as is_lone"
-    pieces = lookup(pieces.selectExpr("*", is_lone), reach, "user_key")
+    pieces = lookup(pieces.selectExpr("*", is_lone), reach, "user_key").repartition(
+        task_count(cells.sparkSession), "user_key", "strand"
+    )
     asking = _by_block(pieces, blocks).withColumn("strand", F.explode("strands"))
     offering = pieces.where("size(others) > 0").withColumn("block", F.explode("blocks"))
     own, others = (

@@ -1,5 +1,6 @@
 """What has to hold on a cluster: hot keys are split, nothing is gathered, and tasks may fail."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from placekin.operators.feed import thin_copies
 from placekin.operators.joins import BROADCAST_BYTES_SETTING, KeySet, broadcast_if_few
 from placekin.operators.ranking import number_rows, top_per_group
 from placekin.operators.staging import shared_folder, spread
-from placekin.operators.tiles import STRAND_CELLS_SETTING
+from placekin.operators.tiles import STRAND_CELLS_SETTING, Grid, PageVectors, shares_across_strands
 from placekin.operators.weighting import with_document_frequency
 from placekin.plans.snapshot import Snapshot
 from placekin.session import LOCAL_DEFAULTS, prepare
@@ -93,6 +94,14 @@ def test_a_key_that_is_hot_on_both_sides_is_paired_in_bounded_blocks(spark, sett
     assert rows.iloc[:, 2].value_counts().max() < len(rows) / 10
 
 
+def test_the_strands_of_a_bot_are_sent_to_their_tiles_by_many_tasks(spark, settings):
+    cells = spark.range(3200).selectExpr("'bot' user_key", "int(id) page", "1D weight", "1D unit")
+    with settings(AS_IF_HUGE):
+        shares = shares_across_strands(PageVectors(cells, Grid(32, 32)))
+        senders = Counter(shares.select(F.spark_partition_id()).collect())
+    assert senders.total() == 2 * 32 * 32 and max(senders.values()) <= senders.total() / 6
+
+
 def test_a_cluster_keeps_its_own_partition_sizes():
     chosen = {}
     conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
