@@ -209,9 +209,9 @@ class _Blocks:
         size = strings.selectExpr("sum(length(data))").first()[0] or 0
         blocks = size // sizing.block_bytes + 1
         self._size, self._homeward = size, Route(NAMED_PLACE, blocks, sizing.fan_out)
-        lists = "owners array<bigint>, starts array<bigint>, sizes array<bigint>"
+        lists = "owners array<bigint>, starts array<array<bigint>>, sizes array<bigint>"
         self._table = scratch.table(
-            strings.selectExpr("*", f"pmod(xxhash64(doc_id, start), {blocks}) as block")
+            strings.selectExpr("*", f"pmod(xxhash64(doc_id, data), {blocks}) as block")
             .groupBy("block")
             .applyInArrow(_new_block, f"block bigint, {lists}, data binary")
         )
@@ -301,8 +301,10 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _new_block(strings: pa.Table) -> pa.Table:
-    strings = strings.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    owners, starts, data = (strings[name].combine_chunks() for name in ("doc_id", "start", "data"))
+    """A string that a document has many times, as periodic text does, is held once."""
+    equal = strings.group_by(["doc_id", "data"], use_threads=False)
+    distinct = equal.aggregate([("start", "list")]).sort_by("doc_id")
+    owners, data, starts = (distinct[x].combine_chunks() for x in ("doc_id", "data", "start_list"))
     texts = Texts.of(data)
     arrays = {"owners": owners, "starts": starts, "sizes": texts.sizes}
     lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in arrays.items()}
@@ -371,6 +373,9 @@ def _spans(block: pa.Table, rows: pa.Table, depth: int) -> pa.Table:
     places = np.sort(contents(rows, NAMED_PLACE)["place"]).astype(np.int64)
     bounds = bounds_of(_array(block, "sizes"))
     strings = bounds.searchsorted(places, "right") - 1
-    places += (_array(block, "starts") - bounds[:-1])[strings]
-    spans = merge_spans(_array(block, "owners")[strings], places, places + depth)
-    return pa.table(list(spans), ["doc_id", "start", "end"])
+    places -= bounds[strings]
+    strings, starts, ends = merge_spans(strings, places, places + depth)
+    origins = block["starts"][0].values.take(strings)
+    span, shifts = origins.value_parent_indices().to_numpy(), origins.flatten().to_numpy()
+    owners = _array(block, "owners")[strings[span]]
+    return pa.table({"doc_id": owners, "start": starts[span] + shifts, "end": ends[span] + shifts})

@@ -17,7 +17,7 @@ from placekin.llm.arrays import bounds_of, merge_spans, record_batch
 from placekin.llm.difference_cover import LEAST_MERGE_DEPTH, Sizing, repeated_spans
 from placekin.llm.scratch import Scratch
 from placekin.llm.shared_passages import shared_passages
-from placekin.llm.texts import portions
+from placekin.llm.texts import Texts, portions
 from placekin.operators.joins import lookup
 from placekin.operators.staging import spread
 
@@ -99,14 +99,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flips = (np.column_stack([starts, ends]) + texts.bounds[owners, None]).ravel()
             lengths = np.diff(flips, prepend=0, append=len(texts.data))
             stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
-            kept_bounds = (texts.bounds - bounds_of(ends - starts)[bounds]).astype(np.int32)
-            kept = np.frombuffer(texts.data, np.uint8)[stays]
+            kept = Texts(
+                np.frombuffer(texts.data, np.uint8)[stays].tobytes(),
+                texts.bounds - bounds_of(ends - starts)[bounds],
+            )
             spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
             yield record_batch(
                 doc_id=batch["doc_id"][rows],
                 n_bytes=texts.sizes,
                 removed=pa.ListArray.from_arrays(bounds, spans),
-                kept=pa.Array.from_buffers(
-                    pa.binary(), len(texts), [None, pa.py_buffer(kept_bounds), pa.py_buffer(kept)]
-                ),
+                kept=kept.column().cast(pa.binary()),
             )
