@@ -32,6 +32,8 @@ from placekin.sources.page_xml import SplitInsidePage
 FILES_PER_COMMIT = 9
 MAX_COMMITS = 8
 
+ATTEMPTS = "attempt-" + "[0-9]" * DIGITS
+
 
 class Done(NamedTuple):
     """The attempt that parsed a file, and the size that the file had."""
@@ -67,7 +69,7 @@ class ParsedDump:
         # Every group of a mixed table would have to scan all of it.
         groups = 1 if dump.is_mixed else MAX_COMMITS
         group_size = max(files_per_commit, math.ceil(len(pending) / groups))
-        first = 1 + max(map(int, self.folder.find("[0-9]" * DIGITS)), default=0)
+        first = 1 + max((int(name[-DIGITS:]) for name in self.folder.find(ATTEMPTS)), default=0)
         commits = (
             partial(self._commit, dump, number, {unit: files[unit] for unit in group})
             for number, group in enumerate(batched(pending, group_size), first)
@@ -89,7 +91,7 @@ class ParsedDump:
         return self._read("quarantine", QUARANTINE_FIELDS).drop(self.kind.unit)
 
     def _commit(self, dump: Dump, number: int, files: dict[str, list[Row]]) -> None:
-        attempt = f"{number:0{DIGITS}d}"
+        attempt = f"attempt-{number:0{DIGITS}d}"
         pages = dump.pages([file.dump_path for group in files.values() for file in group])
         pages = pages.withColumn("unit", self.kind.unit_of(self.snapshot).cast("string"))
         if dump.needs_dealing:
