@@ -19,7 +19,7 @@ TOKEN = np.dtype("<u4")
 
 # So much text is encoded at a time, and so many chunks of at most so many bytes are remembered.
 PORTION_BYTES = 2 << 20
-CACHED_CHUNKS, CACHED_CHUNK_BYTES = 650_000, 40
+CACHED_CHUNKS, CACHED_CHUNK_BYTES = 330_000, 40
 CHUNKS_PER_CALL = 2048
 
 # Every white-space character beyond ASCII has one of these as its last byte but one.
