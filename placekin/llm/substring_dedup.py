@@ -13,15 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekin.llm.arrays import bounds_of, merge_spans, record_batch
+from placekin.llm.arrays import merge_spans, record_batch
 from placekin.llm.difference_cover import LEAST_MERGE_DEPTH, Sizing, repeated_spans
 from placekin.llm.scratch import Scratch
 from placekin.llm.shared_passages import shared_passages
-from placekin.llm.texts import Texts, portions
 from placekin.operators.joins import lookup
 from placekin.operators.staging import spread
 
-RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+REMOVED = "doc_id bigint, removed array<struct<start bigint, end bigint>>"
 
 # The corpus is sifted cheaply and what is left sharply, by k-grams of these shares of a window.
 GRAM_SHARES = (0.56, 0.84)
@@ -56,8 +55,19 @@ def drop_repeated_substrings(
         reduce(DataFrame.union, found)
         .groupBy("doc_id")
         .agg(F.expr("collect_list(struct(start, end)) as removed"))
+        .mapInArrow(_merge, REMOVED)
+    )
+    # Spark joins the bytes of strings as they are, whether or not they are whole characters.
+    gaps = _over_whole_text(
+        "zip_with(array_prepend(removed.end, 0L), array_append(removed.start, n_bytes), "
+        "(start, stop) -> string(substring(whole, start + 1, stop - start)))"
+    )
+    return (
+        texts.join(removed.hint("shuffle_hash"), "doc_id", "left")
+        .withColumn("n_bytes", F.expr("bigint(length(text))"))
+        .withColumn("removed", F.expr("coalesce(removed, array())"))
+        .selectExpr("doc_id", "n_bytes", "removed", f"binary(array_join({gaps}, '')) as kept")
     )
-    return texts.join(removed.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, RESULT)
 
 
 def _sift(
@@ -68,10 +78,11 @@ def _sift(
     `data` is null if a document with a lower id has an equal passage, by a 128-bit hash.
     """
     spans = scratch.table(shared_passages(parts, window, gram))
-    passage = "struct(it.start as start, substring(text, it.start + 1, it.size) as data)"
+    passage = "struct(it.start as start, substring(whole, it.start + 1, it.size) as data)"
+    cut_out = _over_whole_text(f"transform(passages, it -> {passage})")
     passages = scratch.table(
         texts.join(spans.hint("shuffle_hash"), "doc_id")
-        .selectExpr("doc_id", f"inline(transform(passages, it -> {passage}))")
+        .selectExpr("doc_id", f"inline({cut_out})")
         .selectExpr("*", "xxhash64(0, data) as high", "xxhash64(1, data) as low")
     )
     firsts = passages.groupBy("high", "low").agg(F.expr("min(doc_id) as first_id"))
@@ -87,26 +98,16 @@ def _sift(
     return sifted
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _over_whole_text(expression: str) -> str:
+    """SQL in which `whole` is the text. A lambda that named the column would copy it each time."""
+    return f"transform(array(text), whole -> {expression})[0]"
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in portions(batch["text"]):
-            found = batch["removed"][rows]
-            owners = np.repeat(np.arange(len(texts)), found.value_lengths().fill_null(0))
-            edges = (np.minimum(edge, texts.sizes[owners]) for edge in found.flatten().flatten())
-            owners, starts, ends = merge_spans(owners, *edges)
-            bounds = owners.searchsorted(np.arange(len(texts) + 1))
-            # Kept and removed stretches alternate through the whole portion.
-            flips = (np.column_stack([starts, ends]) + texts.bounds[owners, None]).ravel()
-            lengths = np.diff(flips, prepend=0, append=len(texts.data))
-            stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
-            kept = Texts(
-                np.frombuffer(texts.data, np.uint8)[stays].tobytes(),
-                texts.bounds - bounds_of(ends - starts)[bounds],
-            )
-            spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-            yield record_batch(
-                doc_id=batch["doc_id"][rows],
-                n_bytes=texts.sizes,
-                removed=pa.ListArray.from_arrays(bounds, spans),
-                kept=kept.column().cast(pa.binary()),
-            )
+        found, rows = batch["removed"], np.arange(batch.num_rows + 1)
+        edges = (edge.to_numpy() for edge in found.flatten().flatten())
+        owners, starts, ends = merge_spans(np.repeat(rows[:-1], found.value_lengths()), *edges)
+        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        removed = pa.ListArray.from_arrays(owners.searchsorted(rows), spans)
+        yield record_batch(doc_id=batch["doc_id"], removed=removed)
