@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import bounds_of, changes, merge_spans
-from placekin.llm.parcels import FAN_OUT, PARCEL, Route, compress, contents, decompress, parcels
+from placekin.llm.parcels import (
+    FAN_OUT,
+    PARCEL,
+    Route,
+    compress,
+    contents,
+    decompress,
+    joined,
+    parcels,
+)
 from placekin.llm.record_order import View, count_below, count_smaller
 from placekin.llm.scratch import Scratch
 from placekin.llm.shipping import broadcast_with_code
@@ -337,7 +346,7 @@ def _name_by_rank(number: int, records: np.ndarray, posts: _Posts) -> Named:
     The key of a post may occur in several ranges, and takes an odd number between theirs.
     """
     ends = slice(max(number - 1, 0), number + 1)
-    ranks = count_smaller(np.concatenate([records, posts.records[ends]]), posts.order.views)
+    ranks = count_smaller(joined([records, posts.records[ends]], records.dtype), posts.order.views)
     ranks, end_ranks = np.split(ranks, [len(records)])
     if len(records) >> RANK_BITS:
         raise OverflowError(f"a range of {len(records)} records is too large; raise max_ranges")
@@ -360,7 +369,7 @@ def _compare_adjacent(number: int, records: np.ndarray, posts: _Posts) -> Named:
     Equal prefixes are cut into ranges only between owners, so the post before the range has a lower
     owner than its equals here, and stands for all earlier ranges.
     """
-    suffixes = np.concatenate([records, posts.records[:number][-1:]])
+    suffixes = joined([records, posts.records[:number][-1:]], records.dtype)
     prefixes = count_smaller(suffixes, posts.order.views)
     suffix_array = np.argsort(prefixes)
     differs, owners = changes(prefixes[suffix_array]), suffixes["owner"][suffix_array]

@@ -4,7 +4,7 @@ A Spark row per byte of a corpus would cost far more than the byte. So the recor
 to one address travel together, as one compressed row, and Spark groups these parcels by address.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,5 +90,10 @@ def parcels(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
 
 def contents(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """The records of all the parcels."""
-    parts = [decompress(payload.as_py(), dtype).view(np.uint8) for payload in rows["payload"]]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(dtype)
+    return joined((decompress(payload.as_py(), dtype) for payload in rows["payload"]), dtype)
+
+
+def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """Arrays of records as one. They are copied as bytes, where numpy would go field by field."""
+    plain = (part.view(np.uint8) for part in parts)
+    return np.concatenate([np.zeros(0, np.uint8), *plain]).view(dtype)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from placekin.llm.arrays import GOLDEN, changes, cut_by_size, mix, ranges, sliding_minimum
-from placekin.llm.parcels import PARCEL, Route, contents
+from placekin.llm.parcels import PARCEL, Route, contents, joined
 from placekin.llm.texts import Texts, eight_bytes, portions
 
 # `count` windows from `start` on that have one minimizer; `shared` if that is already known.
@@ -34,6 +34,8 @@ BUCKET_RUNS = 1 << 20
 # A passage ends before a minimizer that is divisible by this, and after so many windows at most.
 RUNS_PER_PASSAGE = 16
 WINDOWS_PER_PASSAGE = 4096
+# So many windows are hashed at a time, however long a text is; their hashes fit the CPU's cache.
+WINDOWS_PER_SLICE = 1 << 14
 
 
 def shared_passages(parts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -55,25 +57,38 @@ def shared_passages(parts: DataFrame, window: int, gram: int) -> DataFrame:
     )
 
 
+def minimizer_changes(data: bytes, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose minimizer is not that of the window before, and their minimizers."""
+    words, places, minimizers = eight_bytes(data), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first in range(0, len(data) - window + 1, WINDOWS_PER_SLICE):
+        lanes = words[first : first + WINDOWS_PER_SLICE + window - 1] << 8 * max(8 - gram, 0)
+        count = len(lanes) - gram + 1
+        hashes = lanes[max(gram - 8, 0) :][:count] * GOLDEN
+        for offset in range(0, gram - 8, 8):
+            hashes += lanes[offset : offset + count]
+            hashes *= GOLDEN
+        least = sliding_minimum(hashes, window - gram + 1)
+        changed = np.flatnonzero(changes(least))
+        places.append(first + changed)
+        minimizers.append(least[changed])
+    places, minimizers = np.concatenate(places), np.concatenate(minimizers)
+    changed = changes(minimizers)
+    return places[changed], mix(minimizers[changed])
+
+
 def _runs(parts: pa.RecordBatch, texts: Texts, window: int, gram: int) -> np.ndarray:
-    lanes = mix(eight_bytes(texts.data) << 8 * max(8 - gram, 0))
-    count = max(len(lanes) - gram + 1, 0)
-    hashes = lanes[max(gram - 8, 0) :][:count].copy()
-    for offset in range(0, gram - 8, 8):
-        hashes *= GOLDEN
-        hashes += lanes[offset : offset + count]
-    minimizers = sliding_minimum(hashes, window - gram + 1)
+    places, minimizers = minimizer_changes(texts.data, window, gram)
     # A run also ends where a text's last window does, and those after it belong to no text.
     limits = np.maximum(texts.bounds[1:] - window + 1, texts.bounds[:-1])
-    begins = np.zeros(len(lanes) + 1, bool)
-    begins[: len(minimizers)] = changes(minimizers)
-    begins[texts.bounds], begins[limits] = True, True
+    begins = np.zeros(len(texts.data) + 1, bool)
+    begins[places], begins[texts.bounds], begins[limits] = True, True, True
     edges = np.flatnonzero(begins)
     owners = np.repeat(np.arange(len(texts)), np.diff(edges.searchsorted(texts.bounds)))
     inside = np.flatnonzero(edges[:-1] < limits[owners])
     starts, owners = edges[inside], owners[inside]
     runs = np.zeros(len(inside), RUN)
-    runs["minimizer"], runs["doc_id"] = minimizers[starts], parts["doc_id"].to_numpy()[owners]
+    runs["minimizer"] = minimizers[places.searchsorted(starts, "right") - 1]
+    runs["doc_id"] = parts["doc_id"].to_numpy()[owners]
     shifts = parts["start"].to_numpy() - texts.bounds[:-1]
     runs["start"], runs["count"] = starts + shifts[owners], edges[inside + 1] - starts
     return runs
@@ -81,18 +96,25 @@ def _runs(parts: pa.RecordBatch, texts: Texts, window: int, gram: int) -> np.nda
 
 def _mark_shared(runs: np.ndarray) -> np.ndarray:
     """Mark the runs whose minimizer is in several documents; return one run of each minimizer."""
-    order = np.argsort(runs["minimizer"])
-    differs, doc_ids = changes(runs["minimizer"][order]), runs["doc_id"][order]
+    minimizers, doc_ids = (np.ascontiguousarray(runs[name]) for name in ("minimizer", "doc_id"))
+    order = np.argsort(minimizers)
+    differs, doc_ids = changes(minimizers[order]), doc_ids[order]
     firsts = np.flatnonzero(differs)
     several = np.zeros(len(firsts) + 1, bool)
     groups = np.cumsum(differs)
     several[groups[changes(doc_ids) & ~differs]] = True
-    runs["shared"][order[several[groups]]] = True
+    shared = np.zeros(len(runs), bool)
+    shared[order] = several[groups]
+    runs["shared"] |= shared
     return order[firsts]
 
 
+def _address(hashes: np.ndarray, route: Route) -> np.ndarray:
+    return (hashes >> 32) * route.addresses >> 32
+
+
 def _home(runs: np.ndarray, route: Route) -> np.ndarray:
-    return mix(runs["doc_id"].view(np.uint64)) % route.addresses
+    return _address(mix(runs["doc_id"].astype(np.uint64)), route)
 
 
 def _send_runs(
@@ -105,13 +127,12 @@ def _send_runs(
     for batch in batches:
         for together in cut_by_size(pc.binary_length(batch["data"]).to_numpy(), limit):
             parts = batch[together]
-            runs = np.concatenate(
-                [_runs(parts[rows], texts, window, gram) for rows, texts in portions(parts["data"])]
-            )
+            portioned = portions(parts["data"])
+            runs = joined((_runs(parts[at], texts, window, gram) for at, texts in portioned), RUN)
             envoys = _mark_shared(runs)
             settled = runs["shared"].copy()
             settled[envoys] = False
-            meeting = mix(runs["minimizer"]) % route.addresses
+            meeting = _address(runs["minimizer"], route)
             yield route.pack(np.where(settled, _home(runs, route), meeting), runs)
 
 

@@ -7,6 +7,7 @@ import pytest
 from placekin.llm.difference_cover import Sizing
 from placekin.llm.jobs import repeated_substrings
 from placekin.llm.record_order import count_below, count_smaller
+from placekin.llm.shared_passages import WINDOWS_PER_SLICE, minimizer_changes
 from placekin.llm.substring_dedup import drop_repeated_substrings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows
@@ -53,6 +54,23 @@ def test_a_window_that_fills_several_ranges(spark):
     assert {row.doc_id: bytes(row.kept) for row in found} == expected
 
 
+def test_a_run_may_begin_and_end_inside_a_character(spark):
+    # The first characters share their last byte, and the last characters their first byte.
+    rows = [(1, f"\u00e9{'x' * 5}\u00e8"), (2, f"a\u0129{'x' * 5}\u00eaz")]
+    found = drop_repeated_substrings(frame(spark, rows), 7).where("doc_id = 2").first()
+    assert (found.removed, bytes(found.kept)) == ([(2, 9)], b"a\xc4\xaaz")
+
+
+@pytest.mark.parametrize("window, gram", [(7, 4), (50, 28), (50, 42)])
+def test_a_minimizer_follows_from_its_window_alone(window, gram):
+    data = bytes(random.Random(0).choices(b"ab ", k=WINDOWS_PER_SLICE + 200))
+    places, minimizers = minimizer_changes(data, window, gram)
+    assert (minimizers[1:] != minimizers[:-1]).all()
+    for at in range(WINDOWS_PER_SLICE - 100, len(data) - window + 1):
+        alone = minimizer_changes(data[at : at + window], window, gram)[1]
+        assert alone.tolist() == [minimizers[places.searchsorted(at, "right") - 1]]
+
+
 def test_merging_by_views_gives_the_suffix_order():
     text = "".join(random.Random(0).choices("ab", k=400)).encode()
     count, names = len(text) - 8, sorted({text[at : at + 6] for at in range(len(text))})
