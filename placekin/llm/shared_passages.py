@@ -95,7 +95,10 @@ def _runs(parts: pa.RecordBatch, texts: Texts, window: int, gram: int) -> np.nda
 
 
 def _mark_shared(runs: np.ndarray) -> np.ndarray:
-    """Mark the runs whose minimizer is in several documents; return one run of each minimizer."""
+    """Mark the runs whose minimizer is in several documents; return one run of each minimizer.
+
+    A run that is already marked stands for other documents too, whose runs may not be here.
+    """
     minimizers, doc_ids = (np.ascontiguousarray(runs[name]) for name in ("minimizer", "doc_id"))
     order = np.argsort(minimizers)
     differs, doc_ids = changes(minimizers[order]), doc_ids[order]
@@ -103,9 +106,10 @@ def _mark_shared(runs: np.ndarray) -> np.ndarray:
     several = np.zeros(len(firsts) + 1, bool)
     groups = np.cumsum(differs)
     several[groups[changes(doc_ids) & ~differs]] = True
-    shared = np.zeros(len(runs), bool)
+    shared = runs["shared"].copy()
+    several[groups[shared[order]]] = True
     shared[order] = several[groups]
-    runs["shared"] |= shared
+    runs["shared"] = shared
     return order[firsts]
 
 

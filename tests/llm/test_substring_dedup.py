@@ -54,6 +54,20 @@ def test_a_window_that_fills_several_ranges(spark):
     assert {row.doc_id: bytes(row.kept) for row in found} == expected
 
 
+def test_passages_of_one_document_in_different_batches(spark, settings, monkeypatch):
+    monkeypatch.setattr("placekin.llm.shared_passages.BUCKET_RUNS", 64)
+    # Made-up pairs of texts: the later one has thrice what the earlier one has once.
+    rows = []
+    for at in range(60):
+        quote, others = prose(at, 20)[:50], [prose(100 + 6 * at + nth, 15) for nth in range(6)]
+        rows += [(2 * at + 1, quote.join(others[:4])), (2 * at, quote.join(others[4:]))]
+    # In one partition the passages of a pair stay together, and a batch ends among them.
+    with settings({"spark.sql.shuffle.partitions": "1"}):
+        found = drop_repeated_substrings(frame(spark, rows), 50).collect()
+    expected = {doc_id: kept for doc_id, _, _, kept in brute_force(rows, 50)}
+    assert {row.doc_id: bytes(row.kept) for row in found} == expected
+
+
 def test_a_run_may_begin_and_end_inside_a_character(spark):
     # The first characters share their last byte, and the last characters their first byte.
     rows = [(1, f"\u00e9{'x' * 5}\u00e8"), (2, f"a\u0129{'x' * 5}\u00eaz")]
