@@ -32,13 +32,14 @@ def top_neighbors(
     limit: int,
     min_kms: Sequence[float] = (0,),
     eligible: Callable[[Tile], PairTest] | None = None,
+    champions: int | None = None,
 ) -> DataFrame:
     """One exact list per page and least distance: (min_km, page, rank, neighbor, score).
 
     Pairs at an unknown distance may enter every list, and ties go to the lower neighbor. Instead of
     a distance, `eligible` may tell which pairs of a tile can be listed.
     """
-    lists = contenders(vectors, limit, min_kms, eligible)
+    lists = contenders(vectors, limit, min_kms, eligible, champions)
     if vectors.grid.strands == 1:
         return lists
     return top_per_group(lists, "page, min_km", BY_SCORE, limit)
@@ -49,6 +50,7 @@ def contenders(
     limit: int,
     min_kms: Sequence[float] = (0,),
     eligible: Callable[[Tile], PairTest] | None = None,
+    champions: int | None = None,
 ) -> DataFrame:
     """What the tiles find for the lists, ranked within each strand.
 
@@ -61,7 +63,7 @@ def contenders(
         return map_tiles(vectors, search_tile, LISTS)
     cells = stage_table(vectors.cells)
     lowered = vectors._replace(cells=cells.withColumn("weight", F.col("weight") * (1 - BAR_MARGIN)))
-    drafts = map_champions(lowered, CHAMPIONS_PER_ENTRY * limit, search_tile, LISTS)
+    drafts = map_champions(lowered, champions or CHAMPIONS_PER_ENTRY * limit, search_tile, LISTS)
     entries = (
         F.max(F.when(F.col("min_km") == km, F.col(name))).alias(f"own_{name}_{nth}")
         for nth, km in enumerate(sorted(set(min_kms)))
@@ -73,25 +75,11 @@ def contenders(
 
 
 def rough_neighbors(vectors: PageVectors, limit: int, champions: int) -> DataFrame:
-    """(page, rank, neighbor, score) among the `champions` pages to which each user matters most.
+    """Exact (page, rank, neighbor, score), searched from rough lists of each user's `champions`.
 
-    Twice as many as are wanted are chosen by those terms alone, and then scored in full.
+    Those only set the bars of `contenders`, so their number changes the work and never the result.
     """
-    cells = stage_table(vectors.cells)
-    choose = partial(_best_of_tile, limit=2 * limit, kms=[0])
-    chosen = map_champions(vectors._replace(cells=cells), champions, choose, LISTS)
-    per_page = chosen.groupBy("page").agg(F.expr("collect_list(neighbor) as chosen"))
-    terms = lookup(cells, per_page, "page").selectExpr(
-        "page", "user_key", "weight", "explode(chosen) as neighbor"
-    )
-    units = cells.selectExpr("user_key", "page as neighbor", "unit")
-    scores = (
-        lookup(terms, units, ["neighbor", "user_key"])
-        .groupBy("page", "neighbor")
-        .agg(F.expr("sum(weight * unit) as score"))
-    )
-    best = top_per_group(scores, "page", BY_SCORE, limit)
-    return best.select("page", "rank", "neighbor", "score")
+    return top_neighbors(vectors, limit, champions=champions).drop("min_km")
 
 
 def variant_lists(vectors: PageVectors, variants: Sequence[str], params: Params) -> DataFrame:

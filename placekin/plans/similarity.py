@@ -32,9 +32,9 @@ def similar_far_pages(spark: SparkSession, folder: str, params: Params = DEFAULT
 def approx_similar_pages(
     spark: SparkSession, folder: str, params: Params = DEFAULTS, champions: int = 128
 ) -> DataFrame:
-    """Nearly the same lists, with true scores, for work that is linear in the matrix.
+    """The same lists, with true scores, without scoring the pairs that cannot enter them.
 
-    A neighbor is found only through users for whom it is among the `champions` heaviest pages.
+    Each user's `champions` heaviest pages only bound the search; no neighbor is missed.
     """
     vectors = EditMatrix.read(spark, folder, params).vectors()
     return rough_neighbors(vectors, params.neighbors, champions)

@@ -96,6 +96,25 @@ def test_approximate_lists_find_nearly_all_neighbors_with_true_scores(spark, sam
         assert ranks == list(range(1, 21))[: len(ranks)]
 
 
+@pytest.mark.parametrize("strand_cells", ["2000000", "150"])
+def test_twins_that_are_no_champions_of_their_users_list_each_other(
+    spark, settings, tmp_path, strand_cells
+):
+    # Three made-up users share pages 1 and 2, and each has 130 heavier pages alone.
+    edits = [(user, page) for user in (1, 2, 3) for page in (1, 2, *range(2 + user, 393, 3))]
+    revisions = [
+        (at, str(page), "0", None, f"User{user}", str(user), None, 1)
+        for at, (user, page) in enumerate(edits)
+    ]
+    coords = [(str(page), None, None, None) for page in range(1, 393)]
+    wiki = write_tables(tmp_path / "twins", coords=coords, revisions=revisions)
+    with settings({STRAND_CELLS_SETTING: strand_cells}):
+        lists = similarity.approx_similar_pages(spark, wiki).toArrow()
+    best = {row["page"]: row["neighbor"] for row in lists.to_pylist() if row["rank"] == 1}
+    assert (best[1], best[2]) == (2, 1)
+    assert_as_defined(lists, "similar_pages", wiki)
+
+
 def test_approximate_lists_are_the_same_on_every_grid(spark, sample_wiki):
     vectors = EditMatrix.read(spark, sample_wiki).vectors()
     one, several = (
