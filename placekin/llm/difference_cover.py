@@ -23,16 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placekin.llm.arrays import bounds_of, changes, merge_spans
-from placekin.llm.parcels import (
-    FAN_OUT,
-    PARCEL,
-    Route,
-    compress,
-    contents,
-    decompress,
-    joined,
-    parcels,
-)
+from placekin.llm.parcels import PARCEL, compress, contents, decompress, joined, parcels
 from placekin.llm.record_order import View, count_below, count_smaller
 from placekin.llm.scratch import Scratch
 from placekin.llm.shipping import broadcast_with_code
@@ -58,7 +49,6 @@ class Sizing:
     block_bytes: int = 1 << 20
     range_records: int = 400_000
     max_ranges: int = 1 << 17
-    fan_out: int = FAN_OUT
 
 
 def repeated_spans(
@@ -215,9 +205,8 @@ class _Blocks:
 
     def __init__(self, scratch: Scratch, strings: DataFrame, sizing: Sizing):
         self._scratch, self._sizing = scratch, sizing
-        size = strings.selectExpr("sum(length(data))").first()[0] or 0
-        blocks = size // sizing.block_bytes + 1
-        self._size, self._homeward = size, Route(NAMED_PLACE, blocks, sizing.fan_out)
+        self._size = strings.selectExpr("sum(length(data))").first()[0] or 0
+        blocks = self._size // sizing.block_bytes + 1
         lists = "owners array<bigint>, starts array<array<bigint>>, sizes array<bigint>"
         self._table = scratch.table(
             strings.selectExpr("*", f"pmod(xxhash64(doc_id, data), {blocks}) as block")
@@ -234,22 +223,19 @@ class _Blocks:
 
     def sort(self, order: Order, answer: Callable, receive: Callable, schema) -> DataFrame:
         """Let each range `answer` its records, and replace the blocks by what they `receive`."""
-        sizing, homeward = self._sizing, self._homeward
+        sizing = self._sizing
         share = SAMPLES_PER_RANGE / max(sizing.range_records, self._size / sizing.max_ranges)
         sample = self._table.mapInArrow(partial(_sample, order=order, share=share), PARCEL)
         chosen = _Posts.of(sample.toArrow(), order)
         posts = broadcast_with_code(self._scratch.spark, chosen)
-        outward = Route(order.dtype, len(chosen.records) + 1, sizing.fan_out)
-        ranges = outward.deliver(
-            self._table.mapInArrow(partial(_deal, posts=posts, route=outward), PARCEL)
-        )
+        ranges = self._table.mapInArrow(partial(_deal, posts=posts), PARCEL).groupBy("address")
         # Storing the answers frees the disk of the far larger shuffle that they come from.
         answers = self._scratch.table(
-            ranges.applyInArrow(lambda rows: _reply(rows, answer, posts.value, homeward), PARCEL)
+            ranges.applyInArrow(lambda rows: _reply(rows, answer, posts.value), PARCEL)
         )
         received = self._scratch.table(
             self._table.groupBy("block")
-            .cogroup(homeward.deliver(answers))
+            .cogroup(answers.groupBy("address"))
             .applyInArrow(lambda block, rows: receive(block, rows), schema)
         )
         self._scratch.release(self._table, answers)
@@ -326,18 +312,18 @@ def _sample(batches: Iterator[pa.RecordBatch], order: Order, share: float) -> It
         yield parcels(records["block"], records)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast, route: Route) -> Iterator:
+def _deal(batches: Iterator[pa.RecordBatch], posts: Broadcast) -> Iterator:
     order = posts.value.order
     for block in _each_block(batches):
         records = order.records(block)
-        yield route.pack(count_below(records, posts.value.records, _with_ties(order)), records)
+        yield parcels(count_below(records, posts.value.records, _with_ties(order)), records)
 
 
-def _reply(rows: pa.Table, answer: Callable[..., Named], posts: _Posts, route: Route) -> pa.Table:
+def _reply(rows: pa.Table, answer: Callable[..., Named], posts: _Posts) -> pa.Table:
     records, names = answer(rows["address"][0].as_py(), contents(rows, posts.order.dtype), posts)
     named = np.empty(len(records), NAMED_PLACE)
     named["place"], named["name"] = records["place"], names
-    return pa.table(route.pack(records["block"], named))
+    return pa.table(parcels(records["block"], named))
 
 
 def _name_by_rank(number: int, records: np.ndarray, posts: _Posts) -> Named:

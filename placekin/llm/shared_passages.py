@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from placekin.llm.arrays import GOLDEN, changes, cut_by_size, mix, ranges, sliding_minimum
-from placekin.llm.parcels import PARCEL, Route, contents, joined
+from placekin.llm.parcels import PARCEL, contents, joined, parcels
 from placekin.llm.texts import Texts, eight_bytes, portions
 
 # `count` windows from `start` on that have one minimizer; `shared` if that is already known.
@@ -47,11 +47,11 @@ def shared_passages(parts: DataFrame, window: int, gram: int) -> DataFrame:
     """
     size = parts.selectExpr("sum(length(data))").first()[0] or 0
     bucket_bytes = BUCKET_RUNS * (window - gram + 2) // 2
-    route = Route(RUN, size // bucket_bytes + 1)
-    send = partial(_send_runs, window=window, gram=gram, route=route, limit=bucket_bytes)
-    by_minimizer = route.deliver(parts.mapInArrow(send, PARCEL))
-    shared = by_minimizer.applyInArrow(lambda rows: _return_shared_runs(rows, route), PARCEL)
-    return route.deliver(shared).applyInArrow(
+    buckets = size // bucket_bytes + 1
+    send = partial(_send_runs, window=window, gram=gram, buckets=buckets, limit=bucket_bytes)
+    by_minimizer = parts.mapInArrow(send, PARCEL).groupBy("address")
+    shared = by_minimizer.applyInArrow(lambda rows: _return_shared_runs(rows, buckets), PARCEL)
+    return shared.groupBy("address").applyInArrow(
         lambda rows: _passages(rows, window),
         "doc_id bigint, passages array<struct<start bigint, size bigint>>",
     )
@@ -113,16 +113,16 @@ def _mark_shared(runs: np.ndarray) -> np.ndarray:
     return order[firsts]
 
 
-def _address(hashes: np.ndarray, route: Route) -> np.ndarray:
-    return (hashes >> 32) * route.addresses >> 32
+def _address(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 32) * buckets >> 32
 
 
-def _home(runs: np.ndarray, route: Route) -> np.ndarray:
-    return _address(mix(runs["doc_id"].astype(np.uint64)), route)
+def _home(runs: np.ndarray, buckets: int) -> np.ndarray:
+    return _address(mix(runs["doc_id"].astype(np.uint64)), buckets)
 
 
 def _send_runs(
-    batches: Iterator[pa.RecordBatch], window: int, gram: int, route: Route, limit: int
+    batches: Iterator[pa.RecordBatch], window: int, gram: int, buckets: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Send runs to their minimizer's bucket, but of those known to be shared only one.
 
@@ -136,16 +136,16 @@ def _send_runs(
             envoys = _mark_shared(runs)
             settled = runs["shared"].copy()
             settled[envoys] = False
-            meeting = _address(runs["minimizer"], route)
-            yield route.pack(np.where(settled, _home(runs, route), meeting), runs)
+            meeting = _address(runs["minimizer"], buckets)
+            yield parcels(np.where(settled, _home(runs, buckets), meeting), runs)
 
 
-def _return_shared_runs(rows: pa.Table, route: Route) -> pa.Table:
+def _return_shared_runs(rows: pa.Table, buckets: int) -> pa.Table:
     runs = contents(rows, RUN)
     _mark_shared(runs)
     runs = runs.take(np.flatnonzero(runs["shared"]))
     runs["minimizer"] %= RUNS_PER_PASSAGE
-    return pa.table(route.pack(_home(runs, route), runs))
+    return pa.table(parcels(_home(runs, buckets), runs))
 
 
 def _passages(rows: pa.Table, window: int) -> pa.Table:

@@ -7,7 +7,7 @@ import pytest
 from placekin.llm.difference_cover import Sizing
 from placekin.llm.jobs import repeated_substrings
 from placekin.llm.record_order import count_below, count_smaller
-from placekin.llm.shared_passages import WINDOWS_PER_SLICE, minimizer_changes
+from placekin.llm.shared_passages import WINDOWS_PER_SLICE, minimizer_changes, shared_passages
 from placekin.llm.substring_dedup import drop_repeated_substrings
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, read_rows
@@ -41,7 +41,7 @@ def patchwork(size: int) -> list[tuple]:
 @pytest.mark.parametrize("size", [7, 50, 130])
 def test_many_blocks_and_ranges_against_brute_force(spark, size):
     rows = patchwork(size)
-    sizing = Sizing(block_bytes=9000, range_records=4000, fan_out=3 if size == 50 else 100)
+    sizing = Sizing(block_bytes=9000, range_records=4000)
     found = drop_repeated_substrings(frame(spark, rows), size, sizing).collect()
     spelled = [(a, b, [list(span) for span in spans], bytes(kept)) for a, b, spans, kept in found]
     assert_same_rows(spelled, brute_force(rows, size))
@@ -68,6 +68,18 @@ def test_passages_of_one_document_in_different_batches(spark, settings, monkeypa
     assert {row.doc_id: bytes(row.kept) for row in found} == expected
 
 
+def test_thousands_of_buckets_take_no_more_shuffles_than_one(spark, monkeypatch):
+    rows = [(at, 0, f"{prose(at, 60)} {prose(at % 7, 20)}".encode()) for at in range(60)]
+    parts = spark.createDataFrame(rows, "doc_id bigint, start bigint, data binary")
+    one = shared_passages(parts, 50, 42)
+    # A bucket for every five bytes makes about 6,000.
+    monkeypatch.setattr("placekin.llm.shared_passages.BUCKET_RUNS", 1)
+    many = shared_passages(parts, 50, 42)
+    plans = [found._jdf.queryExecution().executedPlan().toString() for found in (one, many)]
+    assert [plan.count("Exchange") for plan in plans] == [2, 2]
+    assert_same_rows(many.collect(), one.collect())
+
+
 def test_a_run_may_begin_and_end_inside_a_character(spark):
     # The first characters share their last byte, and the last characters their first byte.
     rows = [(1, f"\u00e9{'x' * 5}\u00e8"), (2, f"a\u0129{'x' * 5}\u00eaz")]
