@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from placekin.functions.rounding import grade_sql
 from placekin.operators.joins import lookup
 from placekin.operators.ranking import top_per_group
 from placekin.operators.staging import stage_table
-from placekin.operators.tile_search import Goal, PairTest, Tile, search
-from placekin.operators.tiles import PageVectors, map_champions, map_tiles
+from placekin.operators.tile_search import Goal, PairTest, Tile, grade, search
+from placekin.operators.tiles import PageVectors, TileWork, map_champions, map_tiles
 from placekin.params import FAR, NEAR, Params
 
 UNKNOWN_BAND = -1
@@ -26,6 +27,8 @@ BY_SCORE = f"{grade_sql('score')} desc, neighbor"
 CHAMPIONS_PER_ENTRY = 3
 BAR_MARGIN = 1e-12
 
+LISTS_PER_BATCH = 4096
+
 
 def top_neighbors(
     vectors: PageVectors,
@@ -92,13 +95,13 @@ def variant_lists(vectors: PageVectors, variants: Sequence[str], params: Params)
 def pairs_above(vectors: PageVectors, min_cosine: float) -> DataFrame:
     """(page, neighbor, cosine) of every pair with at least that true cosine, lower page first."""
 
-    def above_in_tile(tile: Tile) -> Iterator[dict]:
+    def above_in_slice(tile: Tile) -> Iterator[dict]:
         pages, others = tile.own.pages, tile.others.pages
         return search(tile, Goal(floor=min_cosine), lambda row, column: pages[row] < others[column])
 
     units = vectors.cells.selectExpr("user_key", "page", "unit as weight", "unit")
     schema = "page int, neighbor int, score double"
-    pairs = map_tiles(PageVectors(units, vectors.grid), above_in_tile, schema)
+    pairs = map_tiles(PageVectors(units, vectors.grid), _each_slice(above_in_slice), schema)
     return pairs.withColumnRenamed("score", "cosine")
 
 
@@ -111,7 +114,7 @@ def scores_by_distance(vectors: PageVectors, bands_km: Sequence[int]) -> DataFra
     # An unknown distance is NaN, which sorts after infinity and so into the last band.
     upper_ends = [chord(km) ** 2 for km in bands_km[1:]] + [np.inf]
 
-    def totals_of_tile(tile: Tile) -> Iterator[dict]:
+    def totals_of_slice(tile: Tile) -> Iterator[dict]:
         apart = _squared_chords(tile)
         pairs, total, best = np.zeros(len(bands), int), np.zeros(len(bands)), np.zeros(len(bands))
         for probe in tile.probe().batches():
@@ -122,8 +125,9 @@ def scores_by_distance(vectors: PageVectors, bands_km: Sequence[int]) -> DataFra
             np.maximum.at(best, band, score)
         yield {"band_km": bands, "pairs": pairs, "total": total, "best": best}
 
+    schema = "band_km int, pairs bigint, total double, best double"
     return (
-        map_tiles(vectors, totals_of_tile, "band_km int, pairs bigint, total double, best double")
+        map_tiles(vectors, _each_slice(totals_of_slice), schema)
         .where("pairs > 0")
         .groupBy("band_km")
         .agg(
@@ -166,17 +170,65 @@ def with_distance(
     return placed.withColumn("km", distance_km("lat_a", "lng_a", "lat_b", "lng_b"))
 
 
+class _Leaders:
+    """The best neighbors so far of a block's pages, by rank. Free places have a negative score."""
+
+    def __init__(self, pages: np.ndarray, limit: int):
+        self.pages, self.limit = pages, limit
+        self.score = np.full((len(pages), limit), -1.0)
+        self.neighbor = np.zeros((len(pages), limit), np.int32)
+
+    def goal(self, pages: np.ndarray, least: np.ndarray | float, neighbor: np.ndarray | float):
+        """To outrank the last entry of a whole list, or else to reach the given bar."""
+        at = self.pages.searchsorted(pages)
+        is_whole = self.score[at, -1] >= 0
+        score = np.where(is_whole, self.score[at, -1], least)
+        return Goal(self.limit, bars=(score, np.where(is_whole, self.neighbor[at, -1], neighbor)))
+
+    def admit(self, found: dict[str, np.ndarray]) -> None:
+        pages, row = np.unique(found["page"], return_inverse=True)
+        at, room = self.pages.searchsorted(pages), ((0, 0), (0, self.limit))
+        score = np.pad(self.score[at], room, constant_values=-1)
+        neighbor = np.pad(self.neighbor[at], room)
+        place = row, self.limit + found["rank"] - 1
+        score[place], neighbor[place] = found["score"], found["neighbor"]
+        best = np.lexsort((neighbor, -grade(score)))[:, : self.limit]
+        self.score[at] = np.take_along_axis(score, best, 1)
+        self.neighbor[at] = np.take_along_axis(neighbor, best, 1)
+
+    def lists(self) -> Iterator[dict]:
+        for start in range(0, len(self.pages), LISTS_PER_BATCH):
+            row, place = np.nonzero(self.score[start : start + LISTS_PER_BATCH] >= 0)
+            yield {
+                "page": self.pages[start + row],
+                "rank": place + 1,
+                "neighbor": self.neighbor[start + row, place],
+                "score": self.score[start + row, place],
+            }
+
+
+def _each_slice(work: Callable[[Tile], Iterator[dict]]) -> TileWork:
+    return lambda _, slices: chain.from_iterable(map(work, slices))
+
+
 def _best_of_tile(
-    tile: Tile,
+    pages: np.ndarray,
+    slices: Iterator[Tile],
     limit: int,
     kms: Sequence[float],
     eligible: Callable[[Tile], PairTest] | None = None,
     has_bars: bool = False,
 ) -> Iterator[dict]:
-    for nth, km in enumerate(kms):
-        goal = Goal(limit, bars=_bars(tile, nth) if has_bars else None)
-        allowed = _not_within(tile, km) if km else eligible and eligible(tile)
-        for found in search(tile, goal, allowed):
+    """What earlier slices gave a page is the bar for the later ones."""
+    leaders = [_Leaders(pages, limit) for _ in kms]
+    for tile in slices:
+        for nth, km in enumerate(kms):
+            bars = _bars(tile, nth) if has_bars else (0.0, np.inf)
+            allowed = _not_within(tile, km) if km else eligible and eligible(tile)
+            for found in search(tile, leaders[nth].goal(tile.own.pages, *bars), allowed):
+                leaders[nth].admit(found)
+    for km, best in zip(kms, leaders):
+        for found in best.lists():
             yield {"min_km": np.full(len(found["page"]), float(km)), **found}
 
 

@@ -43,14 +43,18 @@ class Goal(NamedTuple):
 class Side:
     """The cells on one side of a tile. `slot` is the place of a cell's page in `pages`."""
 
-    def __init__(self, cells_per_user: pa.ChunkedArray):
-        lists = cells_per_user.combine_chunks()
-        self._cells = lists.flatten()
-        self.user = lists.value_parent_indices().to_numpy()
+    def __init__(self, cells: pa.Table, user: pa.Array | pa.ChunkedArray):
+        self._cells, self.user = cells, np.asarray(user, np.int64)
         self.pages, self.slot = np.unique(self.field("page"), return_inverse=True)
 
+    @classmethod
+    def of_lists(cls, cells_per_user: pa.ChunkedArray) -> "Side":
+        lists = cells_per_user.combine_chunks()
+        cells = pa.Table.from_struct_array(lists.flatten())
+        return cls(cells, lists.value_parent_indices())
+
     def field(self, name: str) -> np.ndarray:
-        return self._cells.field(name).to_numpy(zero_copy_only=False)
+        return self._cells[name].to_numpy()
 
     def places(self) -> np.ndarray:
         """The x, y and z of every page on the unit sphere; NaN where it is not located."""
@@ -61,25 +65,31 @@ class Side:
 
 
 class Tile:
-    """The `own` pages as rows of cells, and the `others` as each user's sorted list of columns."""
+    """The `own` pages as rows of cells, and the `others` as each user's sorted list of columns.
+
+    It is made of these two sides, or of a table with each user's lists of cells under their names.
+    """
 
-    def __init__(self, users: pa.Table):
-        self.own, self.others = own, others = Side(users["own"]), Side(users["others"])
+    def __init__(self, sides: tuple[Side, Side] | pa.Table):
+        if isinstance(sides, pa.Table):
+            sides = Side.of_lists(sides["own"]), Side.of_lists(sides["others"])
+        self.own, self.others = own, others = sides
+        users = max(side.user.max(initial=0) for side in sides) + 1
         self.width = len(others.pages)
 
         by_row = np.argsort(own.slot)
         self.user, self.weight = own.user[by_row], own.field("weight")[by_row]
         self.row_start, self.row_size = _extents(own.slot, len(own.pages))
 
-        heaviest, unit = np.zeros(len(users)), others.field("unit")
+        heaviest, unit = np.zeros(users), others.field("unit")
         np.maximum.at(heaviest, self.user, self.weight)
         ceiling = np.maximum(unit, NEGLIGIBLE / heaviest[others.user])
         order = np.lexsort((others.slot, -ceiling, others.user))
         self.column, self.unit, self.ceiling = others.slot[order], unit[order], ceiling[order]
-        self.next_ceiling = _next_lower(others.user, self.ceiling)
-        self.list_start, self.list_size = _extents(others.user, len(users))
+        self.next_ceiling = _next_lower(others.user[order], self.ceiling)
+        self.list_start, self.list_size = _extents(others.user, users)
 
-        keys = others.user * self.width + self.column
+        keys = others.user[order] * self.width + self.column
         self._by_key = np.argsort(keys)
         self._keys = keys[self._by_key]
 
@@ -178,20 +188,20 @@ def _settle(probe: Probe, goal: Goal, allowed: PairTest | None) -> tuple[np.ndar
 
     # A contender has to outrank the last entry of the list that the terms read so far would give.
     beyond_all = np.full(len(probe.rows), probe.tile.width)
-    bar, bar_column = np.full(len(probe.rows), _grade(goal.floor)), beyond_all.copy()
+    bar, bar_column = np.full(len(probe.rows), grade(goal.floor)), beyond_all.copy()
     if goal.bars:
         least, neighbor = (values[probe.rows] for values in goal.bars)
         # The neighbor may lie in another strand, and so between two columns.
         bar_column = probe.tile.others.pages.searchsorted(neighbor, "right") - 0.5
-        bar = _grade(least)
+        bar = grade(least)
     if goal.limit:
         last = _ranks(row, score) == goal.limit
         last &= _reaches(score, column, bar[row], bar_column[row])
-        bar[row[last]], bar_column[row[last]] = _grade(score[last]), column[last]
+        bar[row[last]], bar_column[row[last]] = grade(score[last]), column[last]
 
     rest, rest_of_earlier = probe.unread_at_most(beyond_all), probe.unread_at_most(bar_column)
-    unseen_may_win_tie = (rest_of_earlier > 0) & (_grade(rest_of_earlier) >= bar)
-    unseen_may_enter = ((rest > 0) & (_grade(rest) > bar)) | unseen_may_win_tie
+    unseen_may_win_tie = (rest_of_earlier > 0) & (grade(rest_of_earlier) >= bar)
+    unseen_may_enter = ((rest > 0) & (grade(rest) > bar)) | unseen_may_win_tie
     contends = _reaches(score + rest[row], column, bar[row], bar_column[row])
     # Looking up the unread terms of many more contenders than can win costs more than reading on.
     surplus = np.bincount(row[contends], minlength=len(bar)) - (goal.limit or 0)
@@ -205,19 +215,19 @@ def _settle(probe: Probe, goal: Goal, allowed: PairTest | None) -> tuple[np.ndar
 
 
 def _reaches(score: np.ndarray, column: np.ndarray, bar: np.ndarray, bar_column: np.ndarray):
-    return np.where(column <= bar_column, _grade(score) >= bar, _grade(score) > bar)
+    return np.where(column <= bar_column, grade(score) >= bar, grade(score) > bar)
 
 
-def _grade(score: np.ndarray | float) -> np.ndarray:
+def grade(score: np.ndarray | float) -> np.ndarray:
     return np.rint(score * 10.0**SCORE_DECIMALS)
 
 
 def _ranks(row: np.ndarray, score: np.ndarray) -> np.ndarray:
     """Ranks from 1 by descending grade within the sorted rows; ties keep their order."""
-    grade, (start, _) = _grade(score).astype(int), _extents(row, 0)
-    span = int(grade.max(initial=0)) + 1
+    grades, (start, _) = grade(score).astype(int), _extents(row, 0)
+    span = int(grades.max(initial=0)) + 1
     # One combined key sorts five times faster than two, as long as it fits an integer.
-    keys = [row * span - grade] if len(start) * span < 2**63 else [-grade, row]
+    keys = [row * span - grades] if len(start) * span < 2**63 else [-grades, row]
     rank = np.empty(len(row), np.int32)
     rank[np.lexsort(keys)] = np.arange(1, len(row) + 1) - start[row]
     return rank
