@@ -68,16 +68,15 @@ class Grid(NamedTuple):
 
     @classmethod
     def for_cores(cls, shape: MatrixShape, cores: int, strand_cells: int = STRAND_CELLS) -> "Grid":
-        """As few strands as memory and balance allow, and enough blocks for a tile per core."""
+        """As few strands as balance allows, and enough blocks for memory and a tile per core."""
         _, cells, widest = shape
         if not cells:
             return cls(1, 1)
         tiles = min(cores, cells / MIN_BLOCK_CELLS)
-        for_memory = cells / strand_cells
         # A page with more than a tile's share of the cells would draw most of a strand to one task.
-        for_hot_page = min(tiles * widest / cells, math.isqrt(int(tiles)))
-        strands = math.ceil(max(for_memory, for_hot_page))
-        return cls(strands, strands * math.ceil(tiles / strands**2))
+        strands = max(math.ceil(min(tiles * widest / cells, math.isqrt(int(tiles)))), 1)
+        for_cores = strands * math.ceil(tiles / strands**2)
+        return cls(strands, for_cores * math.ceil(cells / strand_cells / for_cores))
 
 
 class PageVectors(NamedTuple):

@@ -56,8 +56,9 @@ def test_pairs_are_found_across_strands(spark, settings, sample_wiki, job):
         (500, 400, 8000, Grid(1, 1)),
         (10**6, 1000, 8, Grid(1, 8)),
         (10**6, 333_333, 64, Grid(8, 8)),
-        (10**7, 1000, 100, Grid(5, 20)),
-        (10**9, 1000, 8000, Grid(500, 500)),
+        (10**7, 1000, 100, Grid(1, 100)),
+        (10**9, 1000, 8000, Grid(1, 8000)),
+        (4 * 10**7, 1000, 12, Grid(1, 24)),
     ],
 )
 def test_grid_grows_with_the_matrix_the_cluster_and_a_hot_page(cells, widest, cores, grid):
