@@ -130,6 +130,21 @@ def test_recommendations_are_the_best_of_the_whole_walk(spark, settings, strand_
     np.testing.assert_allclose(found, -np.sort(-chances)[:, :30] * (df >= 3)[:, None], atol=1e-11)
 
 
+def test_a_prolific_editor_is_not_spelled_out_for_every_busy_page(spark, monkeypatch):
+    crowds = [(str(page), f"visitor {page // 3} {nth}") for page in range(42) for nth in range(70)]
+    cells = crowds + [(str(page), "prolific") for page in range(2000)]
+    factors, search = [], recommend.top_neighbors
+
+    def counting_search(vectors, *args, **options):
+        factors.append(vectors.cells.count())
+        return search(vectors, *args, **options)
+
+    monkeypatch.setattr(recommend, "top_neighbors", counting_search)
+    model = recommend.Recommender(spark.createDataFrame(cells, ["rpageid", "user_key"]), DEFAULTS)
+    assert model.recommend(10).count() == 10 * 14 * 70
+    assert factors[0] < 4 * len(cells)
+
+
 def test_later_edits_do_not_influence_recommendations(spark, odd_wiki, tmp_path):
     tables = odd_tables()
     training = [row for row in tables["revisions"] if row[3] is not None and row[3] < "2023-03-01"]
