@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from placekin.operators import tile_search
 from placekin.operators.tile_search import Goal, Probe, Tile, search
 from tests.compare import assert_same_rows
 
@@ -109,3 +110,31 @@ def test_work_for_a_bot_grows_with_its_pages_not_with_their_pairs(monkeypatch, b
     monkeypatch.setattr(Probe, "read", counting_read)
     assert len(found(weights, Goal(limit=20))) == 20 * pages
     assert sum(pairs_seen) < 50 * pages
+
+
+@pytest.fixture
+def probed_rows(monkeypatch):
+    """The rows of every probe that is made."""
+    probed, make = [], Probe.__init__
+
+    def noting_make(probe, tile, rows, depths):
+        probed.append(rows.tolist())
+        make(probe, tile, rows, depths)
+
+    monkeypatch.setattr(Probe, "__init__", noting_make)
+    return probed
+
+
+def test_a_large_block_is_searched_a_few_pages_at_a_time(monkeypatch, probed_rows):
+    monkeypatch.setattr(tile_search, "CELLS_PER_PROBE", 100)
+    weights = np.random.default_rng(0).uniform(0.1, 1, (300, 4))
+    assert_same_rows(found(weights, Goal(20)), brute_force(weights, Goal(20)))
+    assert max(map(len, probed_rows)) == 25
+
+
+def test_pages_that_cannot_reach_their_bar_are_not_searched(probed_rows):
+    weights = np.random.default_rng(0).uniform(0.1, 1, (100, 4))
+    bars = np.where(np.arange(100) < 10, 0.0, 4.0), np.full(100, np.inf)
+    expected = [row for row in brute_force(weights, Goal(20)) if row[0] < 10]
+    assert_same_rows(found(weights, Goal(20, bars=bars)), expected)
+    assert set().union(*probed_rows) == set(range(10))
