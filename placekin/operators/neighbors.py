@@ -227,6 +227,8 @@ def _best_of_tile(
             allowed = _not_within(tile, km) if km else eligible and eligible(tile)
             for found in search(tile, leaders[nth].goal(tile.own.pages, *bars), allowed):
                 leaders[nth].admit(found)
+        # Otherwise this slice would stay in memory while the next one is made.
+        tile = allowed = None
     for km, best in zip(kms, leaders):
         for found in best.lists():
             yield {"min_km": np.full(len(found["page"]), float(km)), **found}

@@ -12,6 +12,7 @@ page. Only if a hot page would draw most cells to one task are the neighbors dea
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -257,12 +258,16 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _matched(block: pa.Table, slices: Iterator[pa.Table]) -> Iterator[Tile]:
-    """Each slice against those cells of the block whose users occur in it."""
-    for others in slices:
-        users = others["user"].combine_chunks().dictionary_encode()
-        own_user = pc.index_in(block["user"], users.dictionary)
-        own = block.drop_columns("user").filter(own_user.is_valid())
-        yield Tile((Side(own, own_user.drop_null()), Side(others, users.indices)))
+    """A `Tile` for each slice. Nothing here keeps one alive while the next is made."""
+    return map(partial(_match, block), slices)
+
+
+def _match(block: pa.Table, others: pa.Table) -> Tile:
+    """A slice against those cells of the block whose users occur in it."""
+    users = others["user"].combine_chunks().dictionary_encode()
+    own_user = pc.index_in(block["user"], users.dictionary)
+    own = block.drop_columns("user").filter(own_user.is_valid())
+    return Tile((Side(own, own_user.drop_null()), Side(others, users.indices)))
 
 
 def _strand_cells(spark: SparkSession) -> int:

@@ -1,10 +1,12 @@
 """A task sees its neighbors a slice at a time, and finds the same lists as from all at once."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from placekin.operators import tiles
+from placekin.operators import neighbors, tiles
 from placekin.operators.neighbors import top_neighbors
 from placekin.operators.tile_search import Goal
 from placekin.operators.tiles import STRAND_CELLS_SETTING, Grid, PageVectors
@@ -41,3 +43,25 @@ def test_slices_never_part_the_cells_of_a_page(batch_rows):
     cells = pa.table({"page": [9, 9, 8, 7, 7, 7, 7, 7, 6, 5, 4, 4, 0]})
     slices = tiles._slices(iter(cells.to_batches(batch_rows)), 3)
     assert [rows["page"].to_pylist() for rows in slices] == [[9, 9, 8], [7] * 5, [6, 5, 4, 4], [0]]
+
+
+def test_a_slice_is_let_go_before_the_next_one_is_read():
+    pages = np.arange(30)
+    block, others = (
+        pa.table({"user": pages % 2, "page": pages, side: np.ones(30)})
+        for side in ("weight", "unit")
+    )
+    alive, held = weakref.WeakSet(), []
+
+    def slices():
+        for start in (0, 10, 20):
+            held.append(len(alive))
+            yield others[start : start + 10]
+
+    def any_pair(tile):
+        alive.add(tile)
+        return lambda row, column: column < tile.width
+
+    lists = neighbors._best_of_tile(pages, tiles._matched(block, slices()), 20, [0], any_pair)
+    assert sum(len(found["page"]) for found in lists) == 30 * 14
+    assert held == [0, 0, 0]
