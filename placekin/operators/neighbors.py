@@ -20,6 +20,8 @@ from placekin.params import FAR, NEAR, Params
 UNKNOWN_BAND = -1
 
 LISTS = "min_km double, page int, rank int, neighbor int, score double"
+OWN_PLACE, NEIGHBOR_PLACE = ("lat_a", "lng_a"), ("lat_b", "lng_b")
+PLACED_LISTS = ", ".join([LISTS, *(f"{name} float" for name in OWN_PLACE + NEIGHBOR_PLACE)])
 BY_SCORE = f"{grade_sql('score')} desc, neighbor"
 
 # Bars come from so many times a list's length of each user's pages. They are lowered by more than
@@ -36,13 +38,15 @@ def top_neighbors(
     min_kms: Sequence[float] = (0,),
     eligible: Callable[[Tile], PairTest] | None = None,
     champions: int | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """One exact list per page and least distance: (min_km, page, rank, neighbor, score).
 
     Pairs at an unknown distance may enter every list, and ties go to the lower neighbor. Instead of
-    a distance, `eligible` may tell which pairs of a tile can be listed.
+    a distance, `eligible` may tell which pairs of a tile can be listed. If `placed`, the rows
+    also have the 32-bit coordinates of both pages, which saves `with_distance` its joins.
     """
-    lists = contenders(vectors, limit, min_kms, eligible, champions)
+    lists = contenders(vectors, limit, min_kms, eligible, champions, placed)
     if vectors.grid.strands == 1:
         return lists
     return top_per_group(lists, "page, min_km", BY_SCORE, limit)
@@ -54,6 +58,7 @@ def contenders(
     min_kms: Sequence[float] = (0,),
     eligible: Callable[[Tile], PairTest] | None = None,
     champions: int | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """What the tiles find for the lists, ranked within each strand.
 
@@ -61,20 +66,21 @@ def contenders(
     from its users' champions alone. Its last entry is a bar that the true list cannot fall below,
     and tiles neither search nor report anything beneath it.
     """
-    search_tile = partial(_best_of_tile, limit=limit, kms=sorted(set(min_kms)), eligible=eligible)
+    kms, schema = sorted(set(min_kms)), PLACED_LISTS if placed else LISTS
+    search_tile = partial(_best_of_tile, limit=limit, kms=kms, eligible=eligible, placed=placed)
     if vectors.grid.strands == 1 or eligible:
-        return map_tiles(vectors, search_tile, LISTS)
+        return map_tiles(vectors, search_tile, schema)
     cells = stage_table(vectors.cells)
     lowered = vectors._replace(cells=cells.withColumn("weight", F.col("weight") * (1 - BAR_MARGIN)))
-    drafts = map_champions(lowered, champions or CHAMPIONS_PER_ENTRY * limit, search_tile, LISTS)
+    drafts = map_champions(lowered, champions or CHAMPIONS_PER_ENTRY * limit, search_tile, schema)
     entries = (
         F.max(F.when(F.col("min_km") == km, F.col(name))).alias(f"own_{name}_{nth}")
-        for nth, km in enumerate(sorted(set(min_kms)))
+        for nth, km in enumerate(kms)
         for name in ("score", "neighbor")
     )
     bars = drafts.where(f"rank = {limit}").groupBy("page").agg(*entries)
     barred = vectors._replace(cells=lookup(cells, bars, "page", "left"))
-    return map_tiles(barred, partial(search_tile, has_bars=True), LISTS)
+    return map_tiles(barred, partial(search_tile, has_bars=True), schema)
 
 
 def rough_neighbors(vectors: PageVectors, limit: int, champions: int) -> DataFrame:
@@ -155,10 +161,15 @@ def mutual_pairs(lists: DataFrame) -> DataFrame:
 def describe_pairs(
     pairs: DataFrame, pages: DataFrame, *columns: str, ends: Sequence[str] = ("page", "neighbor")
 ) -> DataFrame:
-    """Add columns of `pages` for both ends of each pair, with the suffixes _a and _b."""
+    """Add columns of `pages` for both ends of each pair, with the suffixes _a and _b.
+
+    Only those that the pairs do not have yet are looked up.
+    """
     for end, suffix in zip(ends, "ab"):
-        renamed = (f"{column} as {column}_{suffix}" for column in columns)
-        pairs = lookup(pairs, pages.selectExpr(f"page as {end}", *renamed), end)
+        missing = [column for column in columns if f"{column}_{suffix}" not in pairs.columns]
+        if missing:
+            renamed = (f"{column} as {column}_{suffix}" for column in missing)
+            pairs = lookup(pairs, pages.selectExpr(f"page as {end}", *renamed), end)
     return pairs
 
 
@@ -171,12 +182,17 @@ def with_distance(
 
 
 class _Leaders:
-    """The best neighbors so far of a block's pages, by rank. Free places have a negative score."""
+    """The best neighbors so far of a block's pages, by rank. Free places have a negative score.
+
+    `notes` name further values that stay with each entry.
+    """
 
-    def __init__(self, pages: np.ndarray, limit: int):
+    def __init__(self, pages: np.ndarray, limit: int, notes: Sequence[str] = ()):
         self.pages, self.limit = pages, limit
         self.score = np.full((len(pages), limit), -1.0)
         self.neighbor = np.zeros((len(pages), limit), np.int32)
+        self._entries = {"score": self.score, "neighbor": self.neighbor}
+        self._entries |= {name: np.zeros((len(pages), limit), np.float32) for name in notes}
 
     def goal(self, pages: np.ndarray, least: np.ndarray | float, neighbor: np.ndarray | float):
         """To outrank the last entry of a whole list, or else to reach the given bar."""
@@ -188,23 +204,19 @@ class _Leaders:
     def admit(self, found: dict[str, np.ndarray]) -> None:
         pages, row = np.unique(found["page"], return_inverse=True)
         at, room = self.pages.searchsorted(pages), ((0, 0), (0, self.limit))
-        score = np.pad(self.score[at], room, constant_values=-1)
-        neighbor = np.pad(self.neighbor[at], room)
-        place = row, self.limit + found["rank"] - 1
-        score[place], neighbor[place] = found["score"], found["neighbor"]
-        best = np.lexsort((neighbor, -grade(score)))[:, : self.limit]
-        self.score[at] = np.take_along_axis(score, best, 1)
-        self.neighbor[at] = np.take_along_axis(neighbor, best, 1)
+        both = {}
+        for name, held in self._entries.items():
+            both[name] = np.pad(held[at], room, constant_values=-1)
+            both[name][row, self.limit + found["rank"] - 1] = found[name]
+        best = np.lexsort((both["neighbor"], -grade(both["score"])))[:, : self.limit]
+        for name, held in self._entries.items():
+            held[at] = np.take_along_axis(both[name], best, 1)
 
     def lists(self) -> Iterator[dict]:
         for start in range(0, len(self.pages), LISTS_PER_BATCH):
             row, place = np.nonzero(self.score[start : start + LISTS_PER_BATCH] >= 0)
-            yield {
-                "page": self.pages[start + row],
-                "rank": place + 1,
-                "neighbor": self.neighbor[start + row, place],
-                "score": self.score[start + row, place],
-            }
+            entries = {name: held[start + row, place] for name, held in self._entries.items()}
+            yield {"page": self.pages[start + row], "rank": place + 1, **entries}
 
 
 def _each_slice(work: Callable[[Tile], Iterator[dict]]) -> TileWork:
@@ -218,19 +230,28 @@ def _best_of_tile(
     kms: Sequence[float],
     eligible: Callable[[Tile], PairTest] | None = None,
     has_bars: bool = False,
+    placed: bool = False,
 ) -> Iterator[dict]:
     """What earlier slices gave a page is the bar for the later ones."""
-    leaders = [_Leaders(pages, limit) for _ in kms]
+    leaders = [_Leaders(pages, limit, NEIGHBOR_PLACE if placed else ()) for _ in kms]
+    degrees = np.zeros((2, len(pages)), np.float32)
     for tile in slices:
+        if placed:
+            degrees[:, pages.searchsorted(tile.own.pages)] = tile.own.degrees
         for nth, km in enumerate(kms):
             bars = _bars(tile, nth) if has_bars else (0.0, np.inf)
             allowed = _not_within(tile, km) if km else eligible and eligible(tile)
             for found in search(tile, leaders[nth].goal(tile.own.pages, *bars), allowed):
+                if placed:
+                    column = tile.others.pages.searchsorted(found["neighbor"])
+                    found.update(zip(NEIGHBOR_PLACE, tile.others.degrees[:, column]))
                 leaders[nth].admit(found)
         # Otherwise this slice would stay in memory while the next one is made.
         tile = allowed = None
     for km, best in zip(kms, leaders):
         for found in best.lists():
+            if placed:
+                found.update(zip(OWN_PLACE, degrees[:, pages.searchsorted(found["page"])]))
             yield {"min_km": np.full(len(found["page"]), float(km)), **found}
 
 
@@ -242,7 +263,7 @@ def _bars(tile: Tile, nth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _squared_chords(tile: Tile) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    axes = list(zip(tile.own.places(), tile.others.places()))
+    axes = list(zip(tile.own.places, tile.others.places))
     return lambda row, column: sum((own[row] - other[column]) ** 2 for own, other in axes)
 
 

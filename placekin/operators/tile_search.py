@@ -6,6 +6,7 @@ only a page whose result the rest could still change is read again, deeper where
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -57,10 +58,17 @@ class Side:
     def field(self, name: str) -> np.ndarray:
         return self._cells[name].to_numpy()
 
+    @cached_property
+    def degrees(self) -> np.ndarray:
+        """The latitude and longitude of every page; NaN where one is null."""
+        cell = np.empty(len(self.pages), int)
+        cell[self.slot] = np.arange(len(self.slot))
+        return np.array([self.field("lat")[cell], self.field("lng")[cell]])
+
+    @cached_property
     def places(self) -> np.ndarray:
         """The x, y and z of every page on the unit sphere; NaN where it is not located."""
-        lat, lng = angles = np.empty((2, len(self.pages)))
-        angles[:, self.slot] = np.radians([self.field("lat"), self.field("lng")], dtype=float)
+        lat, lng = angles = np.radians(self.degrees, dtype=float)
         angles[~np.isfinite(angles)] = np.nan
         return np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
 

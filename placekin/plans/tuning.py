@@ -31,7 +31,7 @@ def far_distance_sweep(
 ) -> DataFrame:
     """Size and quality of the far lists for several least distances, all from one shuffle."""
     matrix = EditMatrix.read(spark, folder, params)
-    lists = top_neighbors(matrix.vectors(located=True), params.neighbors, min_kms)
+    lists = top_neighbors(matrix.vectors(located=True), params.neighbors, min_kms, placed=True)
     measured = with_distance(lists, matrix.places)
     every_limit = spark.range(1).select(F.explode(F.lit(list(min_kms))).alias("min_km"))
     return (

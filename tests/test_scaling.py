@@ -102,6 +102,14 @@ def test_the_strands_of_a_bot_are_sent_to_their_tiles_by_many_tasks(spark, setti
     assert senders.total() == 2 * 32 * 32 and max(senders.values()) <= senders.total() / 6
 
 
+def test_the_lists_of_a_distance_sweep_are_summed_where_they_are_found(spark, settings, odd_wiki):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "0"}):
+        sweep = JOBS["far_distance_sweep"](spark, odd_wiki)
+        after_the_search = final_plan(sweep).split("MapInArrow")[0]
+        assert_as_defined(sweep.toArrow(), "far_distance_sweep", odd_wiki)
+    assert "Join" not in after_the_search and after_the_search.count("Exchange") == 1
+
+
 def test_a_cluster_keeps_its_own_partition_sizes():
     chosen = {}
     conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)

@@ -43,6 +43,19 @@ def test_every_grid_gives_the_same_result(spark, odd_wiki, grid):
     assert_as_defined(totals.toArrow(), "similarity_by_distance", odd_wiki)
 
 
+@pytest.mark.parametrize("grid", [Grid(1, 3), Grid(2, 2)], ids=str)
+def test_placed_lists_give_the_distances_of_the_page_table(spark, settings, odd_wiki, grid):
+    matrix = EditMatrix.read(spark, odd_wiki)
+    vectors = matrix.vectors(located=True)._replace(grid=grid)
+    with settings({STRAND_CELLS_SETTING: "100"}):
+        lists = top_neighbors(vectors, 20, (0, 500), placed=True)
+        carried = neighbors.with_distance(lists, matrix.places)
+        bare = carried.selectExpr("page", "neighbor", "km as carried")
+        rows = neighbors.with_distance(bare, matrix.places).collect()
+    assert {row.km is None for row in rows} == {True, False}
+    assert [row.carried for row in rows] == [row.km for row in rows]
+
+
 @pytest.mark.parametrize("job", [similarity.cosine_pairs, similarity.approx_editor_overlap])
 def test_pairs_are_found_across_strands(spark, settings, sample_wiki, job):
     with settings({STRAND_CELLS_SETTING: "2000"}):
