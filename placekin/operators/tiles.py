@@ -35,6 +35,9 @@ from placekin.session import task_count
 STRAND_CELLS_SETTING = "spark.placekin.strandCells"
 STRAND_CELLS = 2_000_000
 
+# A task also holds the lists of its block's pages, so pages count as at least this many cells each.
+MIN_PAGE_CELLS = 8
+
 # Strands are split into blocks to keep all cores busy, but not into smaller ones than this.
 MIN_BLOCK_CELLS = 8192
 
@@ -70,14 +73,15 @@ class Grid(NamedTuple):
     @classmethod
     def for_cores(cls, shape: MatrixShape, cores: int, strand_cells: int = STRAND_CELLS) -> "Grid":
         """As few strands as balance allows, and enough blocks for memory and a tile per core."""
-        _, cells, widest = shape
+        pages, cells, widest = shape
         if not cells:
             return cls(1, 1)
         tiles = min(cores, cells / MIN_BLOCK_CELLS)
         # A page with more than a tile's share of the cells would draw most of a strand to one task.
         strands = max(math.ceil(min(tiles * widest / cells, math.isqrt(int(tiles)))), 1)
         for_cores = strands * math.ceil(tiles / strands**2)
-        return cls(strands, for_cores * math.ceil(cells / strand_cells / for_cores))
+        held = max(cells, MIN_PAGE_CELLS * pages)
+        return cls(strands, for_cores * math.ceil(held / strand_cells / for_cores))
 
 
 class PageVectors(NamedTuple):

@@ -78,6 +78,13 @@ def test_grid_grows_with_the_matrix_the_cluster_and_a_hot_page(cells, widest, co
     assert Grid.for_cores(MatrixShape(cells // 10, cells, widest), cores) == grid
 
 
+@pytest.mark.parametrize("pages", [10**6, 24 * 10**6, 10**9])
+@pytest.mark.parametrize("users_per_page", [1, 3])
+def test_a_block_has_few_lists_to_hold_however_few_users_its_pages_have(pages, users_per_page):
+    grid = Grid.for_cores(MatrixShape(pages, pages * users_per_page, users_per_page), 12)
+    assert pages / grid.blocks <= 250_000
+
+
 def test_a_faded_bot_links_nothing_but_a_nearly_faded_one_ties_everything(spark, tmp_path):
     pages = range(10_000, 37_615)
     coords = [(str(page), None, None, None) for page in pages]
