@@ -35,11 +35,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_table(rows: DataFrame) -> DataFrame:
-    """Like `stage`, but as Parquet, which gives the planner a true size, not an estimate."""
+def stage_table(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Like `stage`, but as Parquet, which gives the planner a true size, not an estimate.
+
+    A `compact` table takes less disk for a little more work.
+    """
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd" if compact else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

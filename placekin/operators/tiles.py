@@ -124,18 +124,31 @@ def map_champions(vectors: PageVectors, champions: int, work: TileWork, schema:
 
 
 def cells_by_block(cells: DataFrame, blocks: int) -> DataFrame:
-    """Each weight for the `tile` of its block, and each unit for all blocks of its `user`."""
+    """Each weight for the `tile` of its block, and each unit for all blocks of its `user`.
+
+    If no two of the user's pages share a block, a unit skips its own, where it would link nothing.
+    """
     place, notes = _extras(cells)
-    cells = stage_table(cells.select("user_key", "page", "weight", "unit", *place, *notes))
+    cells = cells.select("user_key", "page", "weight", "unit", *place, *notes)
+    cells = stage_table(cells, compact=True)
     reach = cells.groupBy("user_key").agg(
         F.expr(f"collect_set(page % {blocks}) filter (where weight is not null) as blocks"),
         F.expr("count(weight) > 0 and count(unit) > 0 and min(page) < max(page) as is_linking"),
+        F.expr("count(*) as cells"),
+    )
+    users = reach.where("is_linking").selectExpr(
+        "user_key",
+        "sort_array(blocks) as blocks",
+        "size(blocks) = cells as is_scattered",
+        "monotonically_increasing_id() as user",
     )
-    users = reach.where("is_linking").withColumn("user", F.monotonically_increasing_id())
     own_block = f"array(nvl2(weight, page % {blocks}, null))"
-    targets = f"posexplode({own_block} || nvl2(unit, blocks, array())) as (copy, tile)"
+    linked = f"if(is_scattered, array_remove(blocks, page % {blocks}), blocks)"
+    targets = f"posexplode({own_block} || nvl2(unit, {linked}, array())) as (copy, tile)"
     return (
-        lookup(cells, stage_table(users), "user_key")
+        lookup(cells, stage_table(users, compact=True), "user_key")
+        # The many copies compress better if each user's follow one another.
+        .sortWithinPartitions("user", "page")
         .selectExpr("*", targets)
         .where("tile is not null")
         .selectExpr(

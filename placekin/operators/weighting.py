@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placekin.functions.weights import bell_weight, is_kept
 from placekin.operators.joins import broadcast_if_few, lookup
+from placekin.operators.staging import stage_table
 from placekin.operators.tiles import Grid, MatrixShape, PageVectors
 from placekin.params import Params
 
@@ -14,6 +15,18 @@ def with_document_frequency(cells: DataFrame) -> DataFrame:
     return lookup(cells, cells.groupBy("user_key").agg(F.expr("count(*) as df")), "user_key")
 
 
+def with_numbered_users(cells: DataFrame) -> DataFrame:
+    """Like `with_document_frequency`, and replace each `user_key` by a number of its own.
+
+    Numbers are much cheaper to move than names, but mean nothing outside the returned rows.
+    """
+    users = cells.groupBy("user_key").agg(F.expr("count(*) as df"))
+    numbered = stage_table(users.withColumn("_number", F.monotonically_increasing_id()))
+    return lookup(cells, numbered, "user_key").selectExpr(
+        "_number as user_key", "* except (user_key, _number)"
+    )
+
+
 def weigh(cells: DataFrame, params: Params) -> DataFrame:
     """Add `weight` to cells that have `edits` and `df`, however small it is."""
     weight = bell_weight("edits", "df", params.bell_centre, params.bell_divisor)

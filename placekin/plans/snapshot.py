@@ -15,9 +15,14 @@ from placekin.operators import history
 from placekin.operators.joins import KeySet, broadcast_if_few
 from placekin.operators.neighbors import variant_lists
 from placekin.operators.packing import encode
-from placekin.operators.staging import side_by_side, stage
+from placekin.operators.staging import side_by_side, stage, stage_table
 from placekin.operators.tiles import MatrixShape, PageVectors
-from placekin.operators.weighting import page_vectors, weigh, with_document_frequency
+from placekin.operators.weighting import (
+    page_vectors,
+    weigh,
+    with_document_frequency,
+    with_numbered_users,
+)
 from placekin.params import DEFAULTS, FAR, Params
 from placekin.sinks.versions import Output
 from placekin.sources.dumps import HISTORY
@@ -93,7 +98,7 @@ class Snapshot:
                 F.count_if(~is_earlier).alias("later"),
             )
 
-        return stage(self.geotagged_ids.keep(self.revisions, count))
+        return stage_table(self.geotagged_ids.keep(self.revisions, count), compact=True)
 
 
 class EditMatrix:
@@ -152,17 +157,30 @@ class EditMatrix:
         """(user_key, rpageid, edits, df)"""
         return stage(with_document_frequency(self.cells))
 
-    def vectors(self, located: bool = False, params: Params | None = None) -> PageVectors:
-        """The weighted cells, with their pages' places if `located`, perhaps by other params."""
-        spark = self.cells.sparkSession
-        cells, shape = side_by_side(spark, lambda: self.cells_with_df, lambda: self.shape)
+    @cached_property
+    def _nameless_cells(self) -> DataFrame:
+        return stage_table(with_numbered_users(self.cells), compact=True)
+
+    def vectors(
+        self, located: bool = False, params: Params | None = None, named: bool = True
+    ) -> PageVectors:
+        """The weighted cells, with their pages' places if `located`, perhaps by other params.
+
+        Unless `named`, a `user_key` is a number that holds only within this matrix.
+        """
+        cells, shape = side_by_side(
+            self.cells.sparkSession,
+            lambda: self.cells_with_df if named else self._nameless_cells,
+            lambda: self.shape,
+        )
         weights = weigh(cells, params or self.params)
         pages = self.pages if located else self.page_ids
         return page_vectors(weights, pages, "rpageid", shape)
 
     def lists(self, *variants: str) -> DataFrame:
         """(variant, page, rank, neighbor, score). To be staged by a job that reads it twice."""
-        return variant_lists(self.vectors(located=FAR in variants), variants, self.params)
+        vectors = self.vectors(located=FAR in variants, named=False)
+        return variant_lists(vectors, variants, self.params)
 
     def codes(self, *variants: str) -> DataFrame:
         """The lists as published: (variant, page, rank, neighbor, code, packed)."""

@@ -8,13 +8,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from placekin.jobs import JOBS
-from placekin.operators import joins
+from placekin.operators import joins, neighbors
 from placekin.operators.feed import thin_copies
 from placekin.operators.joins import BROADCAST_BYTES_SETTING, KeySet, broadcast_if_few
 from placekin.operators.ranking import number_rows, top_per_group
 from placekin.operators.staging import shared_folder, spread
 from placekin.operators.tiles import STRAND_CELLS_SETTING, Grid, PageVectors, shares_across_strands
-from placekin.operators.weighting import with_document_frequency
+from placekin.operators.weighting import with_document_frequency, with_numbered_users
 from placekin.plans.snapshot import Snapshot
 from placekin.session import LOCAL_DEFAULTS, prepare
 from tests.compare import assert_as_defined
@@ -49,6 +49,14 @@ def test_the_cells_of_a_bot_are_joined_in_many_tasks(skewed_cells):
     assert "skew=true" in final_plan(with_document_frequency(skewed_cells))
 
 
+def test_every_user_gets_one_number_and_a_bot_gets_it_in_many_tasks(skewed_cells):
+    numbered = with_numbered_users(skewed_cells.withColumn("name", F.col("user_key")))
+    assert "skew=true" in final_plan(numbered)
+    users = numbered.groupBy("name", "user_key", "df").count().toArrow().to_pydict()
+    assert len(users["name"]) == len(set(users["name"])) == len(set(users["user_key"])) == 80_001
+    assert users["df"] == users["count"]
+
+
 def test_a_key_set_too_large_to_broadcast_gives_the_same_rows(spark, settings, skewed_cells):
     ids = spark.range(1000).selectExpr("if(id < 400, 'hot', string(id)) as rpageid")
     small = KeySet(ids, "rpageid")
@@ -110,6 +118,19 @@ def test_the_lists_of_a_distance_sweep_are_summed_where_they_are_found(spark, se
     assert "Join" not in after_the_search and after_the_search.count("Exchange") == 1
 
 
+def test_both_runs_of_a_comparison_search_without_user_names(spark, monkeypatch, odd_wiki):
+    key_types, map_tiles = [], neighbors.map_tiles
+
+    def noting_map_tiles(vectors, work, schema):
+        key_types.append(dict(vectors.cells.dtypes)["user_key"])
+        return map_tiles(vectors, work, schema)
+
+    monkeypatch.setattr(neighbors, "map_tiles", noting_map_tiles)
+    churn = JOBS["snapshot_neighbor_churn"](spark, odd_wiki)
+    assert_as_defined(churn.toArrow(), "snapshot_neighbor_churn", odd_wiki)
+    assert key_types == ["bigint", "bigint"]
+
+
 def test_a_cluster_keeps_its_own_partition_sizes():
     chosen = {}
     conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)

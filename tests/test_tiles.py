@@ -38,6 +38,16 @@ def test_a_task_holds_few_neighbors_at_once_and_misses_none(spark, settings, gri
     assert_same_rows(rows, brute_force(weights, Goal(20)))
 
 
+def test_pages_skip_their_own_block_unless_their_user_has_two_in_one(spark):
+    apart = [("apart", 0, 1.0), ("apart", 1, 1.0)]
+    together = [("together", 2, 1.0), ("together", 6, 1.0)]
+    one_asks = [("one asks", 3, 1.0), ("one asks", 7, None)]
+    schema = "user_key string, page int, weight double"
+    cells = spark.createDataFrame(apart + together + one_asks, schema).selectExpr("*", "1D as unit")
+    offered = tiles.cells_by_block(cells, 4).where("unit is not null").select("page", "tile")
+    assert_same_rows(offered.collect(), [(0, 1), (1, 0), (2, 2), (6, 2), (3, 3), (7, 3)])
+
+
 @pytest.mark.parametrize("batch_rows", [1, 2, 5, 100])
 def test_slices_never_part_the_cells_of_a_page(batch_rows):
     cells = pa.table({"page": [9, 9, 8, 7, 7, 7, 7, 7, 6, 5, 4, 4, 0]})
