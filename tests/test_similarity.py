@@ -8,7 +8,7 @@ from placekin.operators import neighbors
 from placekin.operators.neighbors import scores_by_distance, top_neighbors, variant_lists
 from placekin.operators.tiles import STRAND_CELLS_SETTING, Grid, MatrixShape, PageVectors
 from placekin.params import DEFAULTS, FAR, NEAR, Params
-from placekin.plans import similarity
+from placekin.plans import encoding, similarity
 from placekin.plans.snapshot import EditMatrix
 from placekin.plans.tuning import BANDS_KM
 from tests.compare import assert_as_defined, assert_same_rows, defined_rows
@@ -85,6 +85,27 @@ def test_a_block_has_few_lists_to_hold_however_few_users_its_pages_have(pages, u
     assert pages / grid.blocks <= 250_000
 
 
+def test_a_task_holds_both_lists_for_few_pages_at_once(spark, settings, monkeypatch, tmp_path):
+    # Each of these made-up pages has a single user.
+    pages = range(1, 401)
+    revisions = [(page, str(page), "0", None, f"User{page % 9}", None, None, 1) for page in pages]
+    coords = [(str(page), None, page / 10, page / 5) for page in pages]
+    wiki = write_tables(tmp_path / "stubs", coords=coords, revisions=revisions)
+    map_tiles = neighbors.map_tiles
+
+    def map_small_tiles(vectors, work, schema):
+        def work_on_few(block, slices):
+            if len(block) > 50:
+                raise MemoryError(f"the lists of {len(block)} pages at once")
+            return work(block, slices)
+
+        return map_tiles(vectors, work_on_few, schema)
+
+    monkeypatch.setattr(neighbors, "map_tiles", map_small_tiles)
+    with settings({STRAND_CELLS_SETTING: "400"}):
+        assert_as_defined(encoding.log_codes(spark, wiki).toArrow(), "log_codes", wiki)
+
+
 def test_a_faded_bot_links_nothing_but_a_nearly_faded_one_ties_everything(spark, tmp_path):
     pages = range(10_000, 37_615)
     coords = [(str(page), None, None, None) for page in pages]
